@@ -1,5 +1,6 @@
 """The texts that a chat model is shown: instruction, question, and the markers around turns."""
 
+import functools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -58,8 +59,9 @@ class ChatTemplate:
 
     def prefix(self, role: Text) -> Column:
         """What stands before a turn of this role."""
-        role = F.lit(role)
-        named = F.concat(F.lit(self.before_role), role, F.lit(self.after_role))
+        named = F.concat(F.lit(self.before_role), F.lit(role), F.lit(self.after_role))
+        if isinstance(role, str):
+            return F.lit(self.prefixes.get(role, named))
         listed = (F.when(role == name, prefix) for name, prefix in self.prefixes.items())
         return F.coalesce(*listed, named)
 
@@ -91,14 +93,21 @@ def narrative(types: Mapping[str, str], absent: Column | None = None) -> Column:
     ``types`` holds the source's columns and their Spark types. Where rows come from sources with
     different columns, ``absent`` lists for each row the names that its own source lacks.
     """
-    width = max(map(len, CAPTIONS.values()))
-    pieces = [F.lit(NARRATIVE_OPENING + "\n")]
-    for name, caption in CAPTIONS.items():
-        shown = format_value(column(name), types[name]) if name in types else F.lit(ABSENT_PRINT)
+    pieces = []
+    for name in CAPTIONS:
+        line_start, shown = _field_line(name, types.get(name))
         if absent is not None:
             shown = F.when(F.array_contains(absent, name), ABSENT_PRINT).otherwise(shown)
-        pieces += [F.lit(f"\n  {caption:<{width}}: "), shown]
-    return F.concat(*pieces, F.lit("\n\n" + NARRATIVE_CLOSING))
+        pieces += [line_start, shown]
+    return F.concat(F.lit(NARRATIVE_OPENING + "\n"), *pieces, F.lit("\n\n" + NARRATIVE_CLOSING))
+
+
+@functools.cache
+def _field_line(name: str, kind: str | None) -> tuple[Column, Column]:
+    """The caption and the value of a line. Cached, as they take many JVM calls to build."""
+    width = max(map(len, CAPTIONS.values()))
+    shown = format_value(column(name), kind) if kind else F.lit(ABSENT_PRINT)
+    return F.lit(f"\n  {CAPTIONS[name]:<{width}}: "), shown
 
 
 def chat_messages(turns: Sequence[Turn]) -> Column:

@@ -1,5 +1,7 @@
 """Missing values, and converting cells between text and numbers."""
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,9 +41,12 @@ def column(name: str) -> Column:
 
 def text_or_null(text: Column) -> Column:
     """The text verbatim, or null if it stands for a missing value."""
-    # Catalyst folds this into one constant array; ``isin`` would send each text on its own.
-    missing = F.split(F.lit(",".join(MISSING_TEXTS)), ",")
-    return F.when(~F.array_contains(missing, text), text)
+    return F.when(~F.array_contains(_missing_texts(), text), text)
+
+
+@functools.cache
+def _missing_texts() -> Column:
+    return F.lit(list(MISSING_TEXTS))
 
 
 def value_or_null(value: Column, kind: str) -> Column:

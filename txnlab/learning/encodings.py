@@ -98,15 +98,9 @@ WALLET_FIELDS = Encoding(
     ],
 )
 
-# The lines of a prompt, with every digit as 0 and no fractions. Numbers then count by their
+# The lines of a prompt, with each digit and each fraction as a 0. Numbers then count by their
 # magnitude, and ids collapse into their format.
 PROMPT_LINES = Encoding(
     inputs={"prompt": "string"},
-    bags=[
-        r"""array_distinct(split(
-            regexp_replace(
-                translate(lower(coalesce(_input.prompt, '')), '123456789', '000000000'),
-                r'(?<=0)\.0+', ''),
-            r'\n'))"""
-    ],
+    bags=[r"split(regexp_replace(coalesce(_input.prompt, ''), r'[1-9.](?:(?<=\.)\d+)?', '0'), '\n')"],
 )

@@ -28,17 +28,20 @@ from txnlab.learning.softmax import descend
 from txnlab.operators.batching import EPOCHS, LAYOUT
 from txnlab.operators.labelling import class_index
 from txnlab.operators.ordering import SEED, draw_range, random_draw, with_row_key
+from txnlab.schemas import TRANSACTION_KEY, ddl
 from txnlab.sources.workspace import checkpointed, staged
 
 log = logging.getLogger(__name__)
 
-LEARNING_RATE = 0.8
+LEARNING_RATE = 0.4
 ROWS_PER_SHARD = 25_000
 SHARDS_PER_STEP = 20_000
 
-_UNITS_PER_WEIGHT = 2**30
-_UNITS_PER_LOSS = 2**20
-_LOSS_CELL = -1
+# Changes and losses are summed as whole multiples of this.
+_UNIT = 2.0**-30
+
+# A shard reports its mean loss beside its changes, as if it were one more bucket.
+_LOSS_BUCKET = -1
 
 
 @dataclasses.dataclass(frozen=True)
@@ -87,20 +90,22 @@ class TrainingRun:
 def encode_examples(
     rows: DataFrame,
     model: Classifier,
-    key: Sequence[str] | None,
+    key: Sequence[str] = TRANSACTION_KEY,
     label: str = "label",
     rows_per_shard: int = ROWS_PER_SHARD,
     shards_per_step: int = SHARDS_PER_STEP,
 ) -> TrainingSet:
     """Encode labelled rows for ``model``, once for any number of epochs and runs.
 
-    ``key`` must be unique; pass ``None`` if the rows have no key. Raises ``ValueError`` on a label
-    that the model does not have.
+    ``key`` spreads examples that look alike over the shards. Rows that lack its columns are given
+    a key, at the cost of a shuffle. Raises ``ValueError`` on a label that the model does not have.
     """
     target = class_index(column(label), model.labels).alias("target")
-    encoded = model.encoding.with_features(rows).select("features", target, *map(column, key or ()))
-    if not key:
-        encoded = with_row_key(encoded)
+    encoded = model.encoding.with_features(rows)
+    if key and set(key) <= set(rows.columns):
+        encoded = encoded.select("features", target, *map(column, key))
+    else:
+        encoded = with_row_key(encoded.select("features", target))
     identity = random_draw(encoded.columns, SEED, "example").alias("example")
     encoded = checkpointed(encoded.select(identity, "features", "target"))
 
@@ -174,7 +179,8 @@ def _take_step(
     epoch, place = divmod(step - 1, len(examples.slices))
     rows = examples.slices[place]
     total_steps = schedule.epochs * len(examples.slices)
-    peak_rate, batch_size, n_labels = schedule.learning_rate, schedule.batch_size, len(model.labels)
+    peak_rate, batch_size = schedule.learning_rate, schedule.batch_size
+    per_label = [f"label_{no}" for no in range(len(model.labels))]
     shared = rows.sparkSession.sparkContext.broadcast((model.buckets, model.weights))
 
     def learn(shard: pa.Table) -> pa.Table:
@@ -183,29 +189,22 @@ def _take_step(
         rates = peak_rate * (1 + np.cos(np.pi * progress)) / 2
         features, targets = shard["features"].combine_chunks(), shard["target"].to_numpy()
         used, changes, loss = descend(features, targets, *shared.value, rates, batch_size)
-        cells = used[:, None].astype(np.int64) * n_labels + np.arange(n_labels)
-        units = np.append(changes * _UNITS_PER_WEIGHT, loss * _UNITS_PER_LOSS)
-        return pa.table(
-            {
-                "cell": np.append(cells, _LOSS_CELL),
-                "units": np.rint(units).astype(np.int64),
-                "divisor": np.append(np.ones_like(cells), shard.num_rows),
-            }
-        )
+        report = np.vstack([np.full(len(per_label), loss / shard.num_rows), changes])
+        columns = [np.append(_LOSS_BUCKET, used), *np.rint(report.T / _UNIT)]
+        return pa.table([values.astype(np.int64) for values in columns], ["bucket", *per_label])
 
     draw = random_draw(["example"], schedule.seed, f"epoch {epoch + 1}")
-    means = (
-        rows.withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(examples.shards_per_slice))})
+    summed = (
+        rows.withColumns({"draw": draw, "shard": draw % examples.shards_per_slice})
         .groupBy("shard")
-        .applyInArrow(learn, "cell bigint, units bigint, divisor bigint")
-        .groupBy("cell")
-        .agg((F.sum("units") / F.sum("divisor")).alias("mean"))
+        .applyInArrow(learn, ddl(dict.fromkeys(["bucket", *per_label], "bigint")))
+        .groupBy("bucket")
+        .agg(F.count("*"), *map(F.sum, per_label))
         .toArrow()
-        .sort_by("cell")
     )
     shared.destroy()
-    if means.num_rows == 0:
+    if summed.num_rows == 0:
         return model, 0.0
-    cells, units = means["cell"].to_numpy(), means["mean"].to_numpy()
-    changes = units[1:].reshape(-1, n_labels) / _UNITS_PER_WEIGHT
-    return model.adjusted(cells[1::n_labels] // n_labels, changes), float(units[0]) / _UNITS_PER_LOSS
+    buckets, n_shards, *sums = (values.to_numpy() for values in summed.sort_by("bucket").columns)
+    means = np.stack(sums, axis=1) * _UNIT / n_shards[:, None]
+    return model.adjusted(buckets[1:], means[1:]), float(means[0, 0])

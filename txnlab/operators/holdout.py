@@ -2,23 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlab.functions.labels import LABELS
-from txnlab.functions.values import column
-from txnlab.operators.balancing import count_classes, mark_balanced
+from txnlab.functions.values import column, floor_div
+from txnlab.operators.balancing import ClassCounts
 from txnlab.operators.labelling import class_index
 from txnlab.operators.ordering import SEED
-from txnlab.operators.splitting import stratified_split
+from txnlab.operators.sampling import random_parts, stratum_sizes
 
 TRAIN = "train"
-HELD_OUT = "held_out"
 UNUSED = "unused"
+HELD_OUT = "held_out"
 SET_ASIDE = "set_aside"
 
-# With these shares, the held-out rows are exactly the last phase of the standard split.
-_RATIOS = (0.7, 0.3)
+# With this share, the held-out rows are exactly the last phase of the standard split.
+_PERCENT_AVAILABLE = 70
 
 
 def with_usage(
@@ -34,19 +34,24 @@ def with_usage(
     Rows with an unlisted label are ``set_aside``, and a random 30% of each class is ``held_out``.
     Of the rest, every positive and as many random negatives are ``train``; the other negatives
     are ``unused``. If that cannot be balanced, ``strict`` raises ``ValueError``; otherwise all
-    negatives are taken.
+    negatives are taken. One random order per class serves both choices, in two narrow passes.
     """
     indexed = rows.withColumn("_class", class_index(column(label), labels))
-    split = stratified_split(indexed, key, ["_class"], _RATIOS, seed, name="_part")
-    flag = F.when(F.col("_part") == 1, (F.col("_class") > 0).cast("int"))
-    counts = count_classes(split, flag)
+    sizes = stratum_sizes(indexed, ["_class"]).dropna().toArrow()
+    available = {
+        row["_class"]: row["stratum_size"] * _PERCENT_AVAILABLE // 100 for row in sizes.to_pylist()
+    }
+    n_clean = available.pop(0, 0)
+    n_fraud = sum(available.values())
     if strict:
-        counts.require_balanceable()
-    usage = (
-        F.when(F.col("_class").isNull(), SET_ASIDE)
-        .when(F.col("_part") == 2, HELD_OUT)
-        .when(F.col("_kept"), TRAIN)
-        .otherwise(UNUSED)
-    )
-    marked = mark_balanced(split, flag, counts, key, seed)
-    return marked.withColumn("usage", usage).drop("_class", "_part", "_kept")
+        ClassCounts(n_fraud, n_clean, 0).require_balanceable()
+
+    def cuts(size: Column) -> list[Column]:
+        n_available = floor_div(size * _PERCENT_AVAILABLE, 100)
+        return [F.least(n_available, F.lit(n_fraud)), n_available]
+
+    known_sizes = rows.sparkSession.createDataFrame(sizes)
+    dealt = random_parts(indexed, cuts, key, ["_class"], seed, "_part", known_sizes)
+    listed = F.element_at(F.lit([TRAIN, UNUSED, HELD_OUT]), F.col("_part"))
+    usage = F.when(F.isnull("_class"), SET_ASIDE).otherwise(listed)
+    return dealt.withColumn("usage", usage).drop("_class", "_part")

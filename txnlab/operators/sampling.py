@@ -44,7 +44,7 @@ def mark_sample(
     """Add ``_sampled``, which is true on exactly ``n`` of the ``population`` eligible rows."""
     if not 0 <= n <= population:
         raise ValueError(f"cannot draw {n} of {population} rows without replacement")
-    eligible = eligible.eqNullSafe(True)
+    eligible = F.coalesce(eligible, F.lit(False))
     if n in (0, population):
         return rows.withColumn("_sampled", eligible & F.lit(n > 0))
 
@@ -72,15 +72,23 @@ def random_parts(
     strata: Sequence[str],
     seed: int = SEED,
     name: str = "part",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Deal each stratum at random into parts of exact sizes, numbered from 1.
 
     ``cuts`` maps a stratum's size to the number of rows in its first part, in its first two
-    parts, and so on; it may also use the strata columns. The last part takes the rest.
+    parts, and so on; it may also use the strata columns. The last part takes the rest. Pass
+    :func:`stratum_sizes` as ``sizes`` if they are known, to save counting them.
     """
     draw = random_draw(key, seed, "split")
     counts = cuts(F.col("stratum_size"))
-    limits = _limits_per_stratum(rows.select(*strata, draw.alias("_draw")), counts, strata)
+    sizes = stratum_sizes(rows, strata) if sizes is None else sizes
+    sized = sizes.select(
+        *strata,
+        F.col("stratum_size").alias("_size"),
+        F.array(*counts).cast("array<bigint>").alias("_cuts"),
+    )
+    limits = _limits_per_stratum(rows.select(*strata, draw.alias("_draw")), sized, strata)
     if limits is None:
         numbered = random_position(rows, key, strata, seed, "split", name="_pos")
         part = part_number(F.col("_pos") >= count for count in counts)
@@ -90,20 +98,21 @@ def random_parts(
     return join_groups(rows, limits, strata).withColumn(name, part).drop("_limits")
 
 
+def stratum_sizes(rows: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """The strata columns and ``stratum_size``, for each stratum that has rows."""
+    return rows.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
+
+
 def part_number(beyond_cuts: Iterable[Column]) -> Column:
     """The 1-based part of a row, given for each cut whether the row lies beyond it."""
     return sum((beyond.cast("int") for beyond in beyond_cuts), F.lit(1))
 
 
 def _limits_per_stratum(
-    drawn: DataFrame, counts: Sequence[Column], strata: Sequence[str]
+    drawn: DataFrame, sized: DataFrame, strata: Sequence[str]
 ) -> DataFrame | None:
     """Each stratum's largest draw within each cut, ready to broadcast; ``None`` if unsettled."""
-    sized = drawn.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
-    cuts = F.array(*counts).cast("array<bigint>")
-    sizes = fetch_if_small(
-        sized.select(*strata, F.col("stratum_size").alias("_size"), cuts.alias("_cuts"))
-    )
+    sizes = fetch_if_small(sized)
     if sizes is None:
         return None
 

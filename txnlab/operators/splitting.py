@@ -46,10 +46,9 @@ def stratified_split(
     strata: Sequence[str] = ("label",),
     ratios: Sequence[float] = RATIOS,
     seed: int = SEED,
-    name: str = "phase",
 ) -> DataFrame:
     """Add ``phase`` at random. Of a stratum's n rows, phases 1 to k get floor(n * their share)."""
-    return random_parts(rows, _phase_cuts(ratios), key, strata, seed, name)
+    return random_parts(rows, _phase_cuts(ratios), key, strata, seed, name="phase")
 
 
 def sequential_split(

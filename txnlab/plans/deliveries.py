@@ -6,7 +6,7 @@ Every job stores the records that it could not read, with their raw text and the
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlab.functions.prompts import CHATML, ChatTemplate
@@ -89,11 +89,8 @@ def balance_files(
     folder = f"{output}/balanced"
     _write_shuffled(dealt.where(F.col("part") == 1), passed, folder, seed, records_per_part)
 
-    reader = files.sparkSession.read.options(**csv_tables.READ_OPTIONS)
-    stored = reader.schema("first_field string, file_id bigint").csv(folder)
-    written = stored.groupBy("file_id").agg(F.count("*").alias("n_written"))
     n_written = F.when(F.col("status") == "ok", F.col("n_written")).otherwise(0)
-    report = checked.join(written, "file_id", "left")
+    report = checked.join(_count_written(files.sparkSession, folder), "file_id", "left")
     return report.select("file_id", "status", "n_fraud", "n_clean", n_written.alias("n_written"))
 
 
@@ -131,3 +128,11 @@ def _write_shuffled(
     lines = headers.union(bodies).repartitionById(n_tasks, F.col("task").cast("int"))
     ordered = lines.sortWithinPartitions("file_id", "draw", "line").select("file_id", "line")
     outputs.replace_parts(ordered, folder, ["file_id"], (), "text")
+
+
+def _count_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored records of each file. Headers differ, so they are read as records and taken off."""
+    reader = spark.read.options(**csv_tables.READ_OPTIONS).option("header", False)
+    stored = reader.schema("first_field string, file_id bigint").csv(folder)
+    parts = stored.groupBy("file_id", "_metadata.file_name").count()
+    return parts.groupBy("file_id").agg(F.sum(F.col("count") - 1).alias("n_written"))

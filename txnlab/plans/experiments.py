@@ -35,7 +35,7 @@ def compare_schedules(
     require_apart(spark, model_dir, train, held_out)
     start = Classifier.untrained()
     unseen = load_examples(spark, held_out, start)
-    examples = encode_examples(load_examples(spark, train, start), start, key=None)
+    examples = encode_examples(load_examples(spark, train, start), start)
     grid = sorted(itertools.product(epochs, rate_divisors))
 
     @inheritable_thread_target(spark)

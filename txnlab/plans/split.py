@@ -41,15 +41,17 @@ def split_csv(
     each phase and label, each phase's total, and the ratio that was asked for.
     """
     require_apart(spark, output, source)
-    phases = [{"phase": phase} for phase in phase_numbers(ratios)]
+    phases = phase_numbers(ratios)
     text = read_csv_text(spark, source)
     require_columns(text, [*TRANSACTION_KEY, *LABEL_COLUMNS], source)
 
     labelled = staged(text.withColumn("_label", canonical_label(*map(F.col, LABEL_COLUMNS))))
     phased = stratified_split(labelled, TRANSACTION_KEY, ["_label"], ratios, seed)
-    write_csv_parts(phased.drop("_label"), f"{output}/phases", ["phase"], phases)
+    parts = [{"phase": phase} for phase in phases]
+    write_csv_parts(phased.drop("_label"), f"{output}/phases", ["phase"], parts)
 
-    summary = split_summary(with_label(read_csv_text(spark, f"{output}/phases")))
+    written = read_csv_text(spark, f"{output}/phases").where(F.col("phase").isin(*phases))
+    summary = split_summary(with_label(written))
     ratio = F.element_at(F.lit([float(share) for share in phase_shares(ratios)]), F.col("phase"))
     ordered = summary.orderBy("phase", F.desc("n_rows"), "label")
     write_csv(ordered.withColumn("ratio", ratio), f"{output}/summary")

@@ -18,9 +18,6 @@ from txnlab.sources.outputs import part_path, require_apart
 
 log = logging.getLogger(__name__)
 
-# A prompt sets several times as many features as the fields do, so each must move less.
-TEXT_SCHEDULE = Schedule(learning_rate=0.5)
-
 
 def train_model(
     spark: SparkSession,
@@ -45,7 +42,7 @@ def train_model(
     require_apart(spark, model_dir, checkpoint_dir, dataset)
     require_apart(spark, checkpoint_dir, dataset)
     start = start or Classifier.untrained()
-    examples = encode_examples(load_examples(spark, dataset, start, template), start, key=None)
+    examples = encode_examples(load_examples(spark, dataset, start, template), start)
     checkpoints = Checkpoints(spark, checkpoint_dir, checkpoint_every)
     run = fit(start, examples, schedule, checkpoints, resume, max_steps)
     if run.finished:

@@ -17,7 +17,7 @@ from txnlab.operators.ordering import with_row_key
 from txnlab.plans.experiments import compare_schedules
 from txnlab.plans.prepare import balance_and_split, write_phase_examples
 from txnlab.plans.score import score_table
-from txnlab.plans.train import TEXT_SCHEDULE, train_model, train_phases
+from txnlab.plans.train import train_model, train_phases
 from txnlab.schemas import TRANSACTION_KEY
 from txnlab.sources.datasets import write_dataset, write_dataset_parts
 from txnlab.sources.outputs import part_path
@@ -114,11 +114,11 @@ def train_phased(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`train_classifier`, for a model that sees nothing but the chat texts."""
-    examples = with_text(_with_usage(read_cards(spark, data_dir)))
+    examples = with_text(spread(_with_usage(read_cards(spark, data_dir))))
     dataset, checkpoints, model_dir = _run_folders(spark)
     write_dataset(_used_as(examples, TRAIN).select("text"), dataset)
     reader = Classifier.untrained(PROMPT_LINES)
-    train_model(spark, dataset, checkpoints, model_dir, TEXT_SCHEDULE, start=reader)
+    train_model(spark, dataset, checkpoints, model_dir, start=reader)
 
     prompt, _ = split_answer(F.col("text"))
     asked = examples.select("transaction_id", "label", "usage", prompt.alias("prompt"))

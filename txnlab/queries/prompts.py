@@ -157,14 +157,22 @@ _FIELDS = ", ".join(
     for name in CAPTIONS
 )
 
+# DuckDB's parser also takes trailing commas, NaN and Infinity, none of which is JSON.
+_IS_JSON = r"""
+    json_valid(body)
+    AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[]}]|nan|inf')
+"""
+
 PARSE_REQUESTS_SQL = f"""
     WITH valid AS (
-        SELECT request_id, CASE WHEN json_valid(body) THEN body END AS body FROM score_requests
+        SELECT request_id, CASE WHEN {_IS_JSON} THEN body END AS body FROM score_requests
     ),
     opened AS (
         SELECT request_id, json_type(body) = 'OBJECT' AS is_object, body -> '$.model' AS named,
-               [turn FOR turn IN (body -> '$.messages[*]') IF (turn ->> '$.role') = 'user'][-1]
-               -> '$.content' AS asked
+               json_extract([
+                   turn FOR turn IN json_extract(body, '$.messages[*]')
+                   IF json_extract_string(turn, '$.role') = 'user'
+               ][-1], '$.content') AS asked
         FROM valid
     ),
     texts AS (

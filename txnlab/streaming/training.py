@@ -54,6 +54,6 @@ def _learn(rows: DataFrame, phase: int, folder: str, first: Schedule) -> None:
 
     flag = (class_index(F.col("label"), model.labels) > 0).cast("int")
     balanced = undersample(rows, flag, count_classes(rows, flag), TRANSACTION_KEY, first.seed)
-    examples = encode_examples(balanced, model, TRANSACTION_KEY)
+    examples = encode_examples(balanced, model)
     trained = fit(model, examples, phase_schedule(phase, first)).model
     save_model(spark, trained, part_path(models, phase=phase))
