@@ -12,20 +12,19 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of an RFC 4180 record, still quoted, or null if the quoting is broken."""
+def split_record(record: Column) -> Column:
+    """The fields of an RFC 4180 record, never trimmed, or null if the quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), quoted)
-
-
-def unquote(field: Column) -> Column:
-    """The text that one of :func:`raw_fields` stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    plain = F.when(~record.contains('"'), F.split(record, ","))
+    return plain.when(record.rlike(_RECORD), F.transform(quoted, _unquote))
 
 
 def header_names(header: Column) -> Column:
     """The column names of a header record, less a byte-order mark; none if it is malformed."""
     text = F.regexp_replace(header, r"\A\uFEFF", "")
-    names = F.when(text != "", F.transform(raw_fields(text), unquote))
-    return F.coalesce(names, F.array().cast("array<string>"))
+    return F.coalesce(F.when(text != "", split_record(text)), F.array().cast("array<string>"))
+
+
+def _unquote(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

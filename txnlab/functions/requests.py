@@ -55,7 +55,11 @@ def last_user_content(messages: Column) -> Column:
     return F.try_variant_get(F.try_element_at(asked, F.lit(-1)), "$.content", "variant")
 
 
-def field_line(*captions: str) -> str:
-    """A pattern for a line that gives one of ``captions`` a value, which is its first group."""
-    choices = "|".join(rf"\Q{caption}\E" for caption in captions)
-    return rf"(?dm)^ *+(?:{choices}) *+: (.*)"
+def line_caption(line: Column) -> Column:
+    """What precedes the first ``": "`` of a line, less outer spaces; null if there is none."""
+    return F.when(line.contains(": "), F.trim(F.substring_index(line, ": ", 1)))
+
+
+def line_value(line: Column) -> Column:
+    """What follows the first ``": "`` of a line, verbatim."""
+    return F.substr(line, F.instr(line, ": ") + 2)

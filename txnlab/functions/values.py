@@ -34,19 +34,26 @@ MISSING_PRINT = "nan"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
+@functools.lru_cache(maxsize=1024)
 def column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+@functools.lru_cache(maxsize=128, typed=True)
+def constant_array(*values: object) -> Column:
+    """An array literal. It is cached, because every element takes several JVM calls to build."""
+    return F.array(*map(F.lit, values))
+
+
 def text_or_null(text: Column) -> Column:
     """The text verbatim, or null if it stands for a missing value."""
-    return F.when(~F.array_contains(_missing_texts(), text), text)
+    return F.when(~text.isin(*_missing_literals()), text)
 
 
 @functools.cache
-def _missing_texts() -> Column:
-    return F.lit(list(MISSING_TEXTS))
+def _missing_literals() -> tuple[Column, ...]:
+    return tuple(map(F.lit, MISSING_TEXTS))
 
 
 def value_or_null(value: Column, kind: str) -> Column:

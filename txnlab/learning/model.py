@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlab.functions.labels import LABELS
+from txnlab.functions.values import constant_array
 from txnlab.learning.encodings import CARD_FIELDS, Encoding
 from txnlab.learning.softmax import best_classes, weights_of
 from txnlab.sources import filesystem
@@ -58,7 +59,7 @@ class Classifier:
         def best_class(batch: pa.Array) -> pa.Array:
             return best_classes(batch, *shared.value)
 
-        return F.get(F.lit(list(self.labels)), best_class(features))
+        return F.get(constant_array(*self.labels), best_class(features))
 
     def to_json(self) -> dict[str, Any]:
         """The whole model as plain values, from which it is restored to the last bit."""

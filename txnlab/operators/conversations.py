@@ -8,7 +8,7 @@ from txnlab.functions.values import floor_div
 from txnlab.operators.lookups import broadcast_if_small
 from txnlab.operators.ordering import sorted_position
 
-TURNS_PER_PASSAGE = 100_000
+TURNS_PER_PASSAGE = 10_000
 
 
 def render_conversations(

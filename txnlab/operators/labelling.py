@@ -13,7 +13,7 @@ from txnlab.functions.labels import (
     label_slug,
     slug_label,
 )
-from txnlab.functions.values import column
+from txnlab.functions.values import column, constant_array
 from txnlab.operators.lookups import broadcast_if_small, fetch_settings
 from txnlab.schemas import require_columns
 
@@ -49,7 +49,7 @@ def load_catalog(table: DataFrame) -> Mapping[str, str | None]:
 
 def class_index(label: Column, labels: Sequence) -> Column:
     """The label's 0-based place in ``labels``, whatever the data holds; null if it is unlisted."""
-    place = F.array_position(F.lit(list(labels)), label) if labels else F.lit(0)
+    place = F.array_position(constant_array(*labels), label) if labels else F.lit(0)
     return F.when(place > 0, place - 1).cast("int")
 
 

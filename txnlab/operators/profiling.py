@@ -56,17 +56,18 @@ def frequent_values(rows: DataFrame, names: Sequence[str], share: float) -> Data
 
 def field_cardinality(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each ``column_name``, its exact ``n_missing`` and its sketched ``approx_distinct``."""
-    profiles = []
-    for name, value in zip(names, _present_values(rows, names), strict=True):
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count_if(value.isNull()).alias("n_missing"),
-                F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-            )
+    hashes = (F.when(F.isnotnull(cell), F.xxhash64(cell)) for cell in _present_values(rows, names))
+    hashed = rows.select(*hashes).toDF(*names)
+    profiles = (
+        F.struct(
+            F.lit(name),
+            F.count("*") - F.count(column(name)),
+            F.hll_sketch_estimate(F.hll_sketch_agg(column(name), _SKETCH_BITS)),
         )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+        for name in names
+    )
+    listed = hashed.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return listed.toDF("column_name", "n_missing", "approx_distinct")
 
 
 def _present_values(rows: DataFrame, names: Sequence[str]) -> list[Column]:

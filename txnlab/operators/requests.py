@@ -1,17 +1,18 @@
 """Transactions to chat-completion requests, and raw requests back to transactions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlab.functions.prompts import CAPTIONS, chat_messages, narrative, system_prompt
 from txnlab.functions.requests import (
-    field_line,
     json_string,
     last_user_content,
+    line_caption,
+    line_value,
     parse_body,
     request_body,
 )
-from txnlab.functions.values import column, parse_decimal, text_or_null
+from txnlab.functions.values import column, constant_array, parse_decimal, text_or_null
 
 OK = "ok"
 
@@ -38,18 +39,24 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         body.isNotNull().alias("_is_object"),
         json_string(body["model"]).alias("model"),
         last_user_content(body["messages"]).alias("_content"),
-    ).withColumn("_content", json_string(F.col("_content")))
+    )
+    lines = F.split(json_string(F.col("_content")), "\n")
+    captioned = asked.withColumn("_lines", lines).withColumns(
+        {
+            "_captions": F.transform("_lines", line_caption),
+            "_values": F.transform("_lines", lambda line: text_or_null(line_value(line))),
+        }
+    )
 
-    content = F.col("_content")
+    captions, values = F.col("_captions"), F.col("_values")
     status = (
         F.when(~F.col("_is_object"), "bad_json")
-        .when(content.rlike(field_line(*CAPTIONS.values())), OK)
+        .when(F.arrays_overlap(captions, constant_array(*CAPTIONS.values())), OK)
         .otherwise("no_transaction")
     )
-    fields = [_field(content, name).alias(name) for name in CAPTIONS]
-    return asked.select(*others, status.alias("status"), "model", *fields)
-
-
-def _field(content: Column, name: str) -> Column:
-    text = F.regexp_extract(content, field_line(CAPTIONS[name]), 1)
-    return parse_decimal(text) if name == "amount" else text_or_null(text)
+    fields = (
+        F.get(values, F.array_position(captions, caption).cast("int") - 1).alias(name)
+        for name, caption in CAPTIONS.items()
+    )
+    texts = captioned.select(*others, status.alias("status"), "model", *fields)
+    return texts.withColumn("amount", parse_decimal(F.col("amount")))

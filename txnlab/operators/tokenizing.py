@@ -1,9 +1,9 @@
 """Token ids for training texts, and reports on what a sequence limit would cut."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlab.operators.splitting import label_or_total
@@ -20,44 +20,29 @@ TOKENS_AFTER_ANSWER = 2
 _QUANTILE_ACCURACY = 10_000
 
 
-def tokenize_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``text`` with ``input_ids``, all of its tokens."""
-    ids = _from_tokens(rows, vocabulary, lambda tokens: tokens, "array<int>")
-    return rows.withColumn("input_ids", ids).drop("text")
-
-
-def count_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``text`` with ``n_tokens``. The ids themselves never leave the Python worker."""
-    count = _from_tokens(rows, vocabulary, lambda tokens: tokens.value_lengths(), "int")
-    return rows.withColumn("n_tokens", count).drop("text")
-
+def tokenize_text(
+    rows: DataFrame, vocabulary: Vocabulary, max_seq_len: int | None = MAX_SEQ_LEN
+) -> DataFrame:
+    """Replace ``text`` with ``n_tokens``, ``input_ids`` and whether they were ``truncated``.
 
-def _from_tokens(
-    rows: DataFrame, vocabulary: Vocabulary, pick: Callable[[pa.ListArray], pa.Array], kind: str
-) -> Column:
+    The whole text is counted, and its first ``max_seq_len`` ids are kept, or all with ``None``.
+    The answer comes last in an example, so it is the first thing that the cap removes.
+    """
     require_columns(rows, ["text"])
     encoder = rows.sparkSession.sparkContext.broadcast(vocabulary.encoder)
 
-    @F.arrow_udf(kind)
+    @F.arrow_udf("n_tokens int, input_ids array<int>")
     def tokenize(texts: pa.Array) -> pa.Array:
-        return pick(encode_texts(encoder.value, texts))
-
-    return tokenize("text")
+        return encode_texts(encoder.value, texts, max_seq_len)
 
+    tokenized = rows.withColumn("_tokens", tokenize("text")).select("*", "_tokens.*")
+    truncated = F.col("n_tokens") > F.size("input_ids")
+    return tokenized.withColumn("truncated", truncated).drop("text", "_tokens")
 
-def truncate_tokens(tokenized: DataFrame, max_seq_len: int = MAX_SEQ_LEN) -> DataFrame:
-    """Cap ``input_ids``, adding the full ``n_tokens`` and whether the example was ``truncated``.
 
-    The answer comes last in an example, so it is the first thing that a cap removes.
-    """
-    n_tokens = F.size("input_ids")
-    return tokenized.withColumns(
-        {
-            "n_tokens": n_tokens,
-            "input_ids": F.slice("input_ids", 1, max_seq_len),
-            "truncated": n_tokens > max_seq_len,
-        }
-    )
+def count_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``text`` with ``n_tokens``, without sending the ids back from the Python worker."""
+    return tokenize_text(rows, vocabulary, max_seq_len=1).drop("input_ids", "truncated")
 
 
 def truncation_losses(

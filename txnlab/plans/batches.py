@@ -14,7 +14,7 @@ from txnlab.operators.batching import (
     pad_batches,
 )
 from txnlab.operators.ordering import SEED
-from txnlab.operators.tokenizing import MAX_SEQ_LEN, tokenize_text, truncate_tokens
+from txnlab.operators.tokenizing import MAX_SEQ_LEN, tokenize_text
 from txnlab.schemas import TRANSACTION_KEY, require_columns
 from txnlab.sources.datasets import read_dataset, write_dataset_parts
 from txnlab.sources.vocabulary import Vocabulary
@@ -37,7 +37,7 @@ def write_training_batches(
     epochs use it, and the rows of a batch lie together in one file.
     """
     require_columns(examples, ["phase", *TRANSACTION_KEY, "text"], "the phased dataset")
-    tokenized = truncate_tokens(tokenize_text(examples, vocabulary), max_seq_len)
+    tokenized = tokenize_text(examples, vocabulary, max_seq_len)
     ids = tokenized.select("phase", *TRANSACTION_KEY, "input_ids")
     placed = epoch_batches(ids, TRANSACTION_KEY, epochs_of_phase(epochs), layout, ["phase"], seed)
     padded = pad_batches(placed, ["phase", "epoch", "batch"], vocabulary.pad_id)

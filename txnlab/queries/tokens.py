@@ -29,16 +29,14 @@ def tokenize_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "prepared")
     write_dataset(_examples(spark, data_dir).select("transaction_id", "text"), folder)
     tokenized = tokenizing.tokenize_text(read_dataset(spark, folder), default_vocabulary())
-    capped = tokenizing.truncate_tokens(tokenized)
-    return capped.select("transaction_id", "n_tokens", "input_ids", "truncated")
+    return tokenized.select("transaction_id", "n_tokens", "input_ids", "truncated")
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capped token ids and full token count of each document, in whatever language."""
     documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     tokenized = tokenizing.tokenize_text(documents, default_vocabulary(markers=()))
-    capped = tokenizing.truncate_tokens(tokenized)
-    return capped.select("doc_id", "n_tokens", "input_ids", "truncated")
+    return tokenized.select("doc_id", "n_tokens", "input_ids", "truncated")
 
 
 def truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +75,7 @@ def pad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     batched = numbered.withColumn("batch", floor_div(F.col("pos"), batching.LAYOUT.batch_size))
     # Batches are brought together while their rows are small; the ids then never leave their task.
     together = batched.repartition(shuffle_partitions(spark), "batch").sortWithinPartitions("batch")
-    capped = tokenizing.truncate_tokens(tokenizing.tokenize_text(with_text(together), vocabulary))
+    capped = tokenizing.tokenize_text(with_text(together), vocabulary)
     padded = batching.pad_batches(capped, ["batch"], vocabulary.pad_id)
     return padded.select("transaction_id", "batch", "n_real", "input_ids", "attention_mask")
 

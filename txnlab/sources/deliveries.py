@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlab.functions.csv_text import header_names, raw_fields, unquote
-from txnlab.functions.values import parse_decimal, text_or_null
+from txnlab.functions.csv_text import header_names, split_record
+from txnlab.functions.values import constant_array, parse_decimal, text_or_null
 from txnlab.operators.lookups import broadcast_if_small
 from txnlab.schemas import CARD_COLUMNS, LABEL_COLUMNS
 
@@ -31,8 +31,8 @@ def describe_headers(files: DataFrame) -> DataFrame:
     names = F.col("names")
     return files.withColumn("names", header_names(F.col("header_text"))).withColumns(
         {
-            "absent": F.array_except(F.lit(list(CARD_COLUMNS)), names),
-            "absent_labels": F.array_except(F.lit(list(LABEL_COLUMNS)), names),
+            "absent": F.array_except(constant_array(*CARD_COLUMNS), names),
+            "absent_labels": F.array_except(constant_array(*LABEL_COLUMNS), names),
             "flag_place": F.get(F.array_remove(_places(names, FLAG_NAMES), -1), 0),
         }
     )
@@ -51,15 +51,13 @@ def parse_records(files: DataFrame, records: DataFrame) -> DataFrame:
         _places(F.col("names"), CARD_COLUMNS).alias("places"),
     )
     fields = F.col("fields")
-    places = {name: F.col("places")[no] for no, name in enumerate(CARD_COLUMNS)}
+    places = {name: F.expr(f"places[{no}]") for no, name in enumerate(CARD_COLUMNS)}
     places["flag"] = F.col("flag_place")
     cells = (
         records.where(F.col("raw_text") != "")
         .join(broadcast_if_small(layouts), "file_id")
-        .withColumn("fields", raw_fields(F.col("raw_text")))
-        .withColumns(
-            {name: text_or_null(unquote(F.get(fields, place))) for name, place in places.items()}
-        )
+        .withColumn("fields", F.transform(split_record(F.col("raw_text")), text_or_null))
+        .withColumns({name: F.get(fields, place) for name, place in places.items()})
     )
 
     numbers = {name: parse_decimal(F.col(name)) for name in (*_NUMERIC, "flag")}
@@ -106,5 +104,5 @@ def validate_files(files: DataFrame, records: DataFrame) -> DataFrame:
 def _places(names: Column, wanted: Sequence[str]) -> Column:
     """The 0-based place where each wanted name first occurs, or -1."""
     return F.transform(
-        F.lit(list(wanted)), lambda name: (F.array_position(names, name) - 1).cast("int")
+        constant_array(*wanted), lambda name: (F.array_position(names, name) - 1).cast("int")
     )

@@ -5,9 +5,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Looked up by its whole name: going package by package searches every jar at each step.
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
