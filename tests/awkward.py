@@ -36,7 +36,8 @@ TIMESTAMPS = [
     *("2025-03-09T02:30:00", "2025-03-09T02:30:00Z", "2025-03-09T08:00:00+05:30"),
     *("2025-03-09T02:00:00-00:30", "2025-03-09T02:30:00.000001Z", "2025-03-09T02:30:00.1234567Z"),
     *("2025-03-09T02:30:00+18:00", "2025-03-09T02:30:00+18:01", "2025-03-09T02:30:00+01:60"),
-    *("2025-03-09 02:30:00", "2025-03-09T02:30:00Z\n", "1500-03-01T00:00:00", "9999-12-31T23:59:59Z"),
+    *("2025-03-09 02:30:00", "2025-03-09T02:30:00Z\n"),
+    *("1500-03-01T00:00:00", "9999-12-31T23:59:59Z"),
 ]
 FRAUD_TYPES = [
     *(None, "", "N/A", " N/A", "  ", "clean", " Card Testing ", "\x1c\xa0phishing\u2003\n"),
@@ -93,7 +94,8 @@ def wallet_transfers():
     for no in range(250):
         flag, amount = rng.choice([0, 0, 0, 0, 1, None, 2]), rng.choice([*AMOUNTS, 20.0, 30.0])
         after = 0.0 if flag == 1 else 50.0
-        rows.append((no, rng.choice(["peer", "N/A"]), amount, None, 80.0, after, no, 1.0, 2.0, flag))
+        kind = rng.choice(["peer", "N/A"])
+        rows.append((no, kind, amount, None, 80.0, after, no, 1.0, 2.0, flag))
     return rows
 
 
@@ -135,7 +137,8 @@ def request_bodies():
     return [
         *(body(("system", "x"), ("user", by_hand.narrative(row))) for row in cards(60, seed=3)),
         *(None, "", "null", "[]", f"[{sound}]", "{}", "5", '"{}"', "a=1", sound[:-1], sound[:40]),
-        *(sound + " x", sound + sound, sound + "}", sound + "]", f"{sound},{sound}", f"\n {sound}\n"),
+        *(sound + " x", sound + sound, sound + "}", sound + "]", f"{sound},{sound}"),
+        f"\n {sound}\n",
         *("{'model': 'm'}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"model": "x\ny"}'),
         *(body(model=5), body(model=None), body(model=""), body(model=["m"]), body(messages="[]")),
         body(messages={"role": "user", "content": line}),
@@ -143,7 +146,8 @@ def request_bodies():
         body(("user", line), ("assistant", "Card ID: 2"), ("user", "Card ID: 3\nCard ID: 4")),
         *(body(("user", line), ("user", last)) for last in ("hello", None, 5, [line])),
         *(body(("User", line)), body(("user", "card id: 1")), body(("user", "Card ID:1"))),
-        *(body(("user", "Card ID: ")), body(("user", "\tCard ID: 1")), body(("user", "x\rCard ID: 1"))),
+        *(body(("user", "Card ID: ")), body(("user", "\tCard ID: 1"))),
+        body(("user", "x\rCard ID: 1")),
         body(("user", "Merchant City  :  a: b \r\nAmount (USD):  1e2 \nDevice ID: x\u2028y")),
         body(("user", "Amount (USD): $4\nAmount (USD): 5\nMerchant Country: NA")),
     ]
@@ -154,7 +158,8 @@ def write_tables(folder):
         pq.write_table(arrow_table(rows, columns), f"{folder}/{name}.parquet", row_group_size=200)
 
     def arrival(no):
-        return datetime.datetime(2025, 3, 9, 0, 59, 59, 999_999) + datetime.timedelta(minutes=no * 7)
+        first = datetime.datetime(2025, 3, 9, 0, 59, 59, 999_999)
+        return first + datetime.timedelta(minutes=no * 7)
 
     def strings(names):
         return dict.fromkeys(names.split(), "string")
@@ -162,7 +167,9 @@ def write_tables(folder):
     incoming = [row | {"received_at": arrival(no)} for no, row in enumerate(cards(150, seed=4))]
     requests = [(no, arrival(no), body) for no, body in enumerate(request_bodies())]
     lines = [(file_id, line) for file_id, some in CSV_LINES.items() for line in some]
-    turns = [(no % 5, [None, 1, 2, 2][no % 4], TEXTS[no % 3], text) for no, text in enumerate(TEXTS * 4)]
+    turns = [
+        (no % 5, [None, 1, 2, 2][no % 4], TEXTS[no % 3], text) for no, text in enumerate(TEXTS * 4)
+    ]
 
     write("card_transactions", cards(), CARD_COLUMNS)
     write("wallet_transfers", wallet_transfers(), {k.lower(): v for k, v in WALLET_COLUMNS.items()})
@@ -182,7 +189,7 @@ def write_tables(folder):
     )
     write(
         "label_aliases",
-        [("", "UNTYPED"), ("card-testing", "phishing"), ("phishing", "Other"), ("Geo Anomaly", "X")],
+        {"": "UNTYPED", "card-testing": "phishing", "phishing": "Other", "Clean": "X"}.items(),
         strings("raw_key label"),
     )
     write(

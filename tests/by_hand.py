@@ -46,7 +46,7 @@ def present(value):
 
 
 def decimal(text):
-    spelled = text is not None and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.A)
+    spelled = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text or "", re.A)
     return float(text) if spelled else None
 
 
@@ -72,7 +72,8 @@ def chatml(turns):
 
 
 def example_text(row):
-    return chatml([("system", system_prompt()), ("user", narrative(row)), ("assistant", label(row))])
+    turns = {"system": system_prompt(), "user": narrative(row), "assistant": label(row)}
+    return chatml(turns.items())
 
 
 def instant(text):

@@ -1,0 +1,75 @@
+import json
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests import awkward, by_hand
+from txnlab.learning.chat_model import load_chat_model
+from txnlab.learning.checkpoints import AUTO
+from txnlab.learning.trainer import Schedule
+from txnlab.operators.examples import prompts_and_answers, with_prompt, with_text
+from txnlab.operators.labelling import with_label
+from txnlab.plans.finetune import finetune, generate_labels, pretrain
+from txnlab.queries import chat_models
+from txnlab.schemas import CARD_COLUMNS
+from txnlab.sources.datasets import write_dataset
+from txnlab.sources.vocabulary import default_vocabulary
+
+# These chat turns are made up for the tests.
+GREETING = "Good morning, and thank you very much for calling our little bank today!"
+TURNS = [("assistant", GREETING)] * 40 + [("user", "Hello?")] * 90 + [("assistant", None)]
+
+
+@pytest.fixture(scope="module")
+def base_dir(frame, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("base"))
+    pretrain(frame(TURNS, role="string", text="string"), default_vocabulary(), folder, Schedule(1))
+    return folder
+
+
+def test_a_pretrained_model_writes_what_assistants_wrote_up_to_the_limit(spark, frame, base_dir):
+    model, asked = load_chat_model(spark, base_dir), frame([("Hi",), (None,)], prompt="string")
+    assert [row.answer for row in model.generate(asked, max_tokens=50).collect()] == [GREETING] * 2
+    assert model.generate(asked).first().answer == GREETING.partition(" our")[0]
+
+
+def test_serving_shows_the_same_prompt_as_training(cards):
+    trained_on = prompts_and_answers(with_text(with_label(cards)))
+    assert with_prompt(cards).select("prompt").collect() == trained_on.select("prompt").collect()
+
+
+def test_fine_tuning_resumes_from_small_checkpoints_and_saves_a_whole_model(
+    spark, frame, cards, base_dir, at
+):
+    def run(name, **options):
+        folders = at("data"), at(f"{name}-checkpoints"), at(name)
+        return finetune(spark, base_dir, *folders, Schedule(epochs=2), **options)
+
+    write_dataset(with_text(with_label(cards)).select("text"), at("data"))
+    straight = run("straight").model
+    run("broken", max_steps=1)
+    assert run("broken", resume=AUTO).resumed_step == 1
+    assert load_chat_model(spark, at("broken")).digits.to_json() == straight.to_json()
+    checkpoint = json.loads(Path(at("broken-checkpoints/checkpoint-2.json")).read_text())
+    assert len(checkpoint["changed"]["buckets"]) < len(straight.buckets)
+
+    unseen = awkward.cards(seed=9, dirt=0)
+    answers = generate_labels(frame(unseen, **CARD_COLUMNS), at("broken")).collect()
+    right = [row.answer == by_hand.label(card) for row, card in zip(answers, unseen, strict=True)]
+    assert sum(right) > 0.95 * len(unseen)
+
+
+def test_every_phase_answers_held_out_transactions_with_labels(spark, data_dir):
+    phases = chat_models.finetune_language_model(spark, data_dir).collect()
+    assert [row.phase for row in phases] == [1, 2, 3]
+    assert all(row.share_valid > 0.99 and row.quality > 0.8 for row in phases)
+
+
+def test_every_incoming_transaction_gets_a_written_label(spark, data_dir):
+    answers = chat_models.generate_labels_language_model(spark, data_dir)
+    n_rows, n_labels, n_clean = answers.agg(
+        F.count("answer"), F.count_if("is_label"), F.count_if(F.col("answer") == "CLEAN")
+    ).first()
+    assert n_rows == len(by_hand.table(data_dir, "incoming_transactions"))
+    assert n_labels > 0.99 * n_rows and 0.7 < n_clean / n_rows < 0.98

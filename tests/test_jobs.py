@@ -90,7 +90,8 @@ def test_balancing_again_changes_neither_the_backup_nor_the_rows(spark, csv_file
         "balanced": (2 * N_FRAUD, N_FRAUD, N_FRAUD, 17, 0),
     }
     expected = [(run_no, place, *counts) for run_no in (1, 2) for place, counts in places.items()]
-    assert sorted(audit_rerun(spark, csv_file(CARDS), at("out"), at("backup")).collect()) == expected
+    audit = audit_rerun(spark, csv_file(CARDS), at("out"), at("backup"))
+    assert sorted(audit.collect()) == expected
 
 
 def test_phase_files_are_disjoint_complete_and_summarised(spark, csv_file, at):
@@ -166,7 +167,7 @@ def test_refused_files_and_bad_records_are_reported(spark, delivered, at, caplog
 
 
 def test_a_large_file_is_balanced_in_parts_that_each_have_its_header(frame, at):
-    files = frame([(1, "big.csv", "n,isFraud,n")], file_id="bigint", file_name="string", header_text="string")
+    files = frame([(1, "n,isFraud,n")], file_id="bigint", header_text="string")
     lines = [(no, 1, f'{no},{int(no < 50)},"a\n{no}"') for no in range(400)]
     records = frame(lines, record_id="bigint", file_id="bigint", raw_text="string")
     report = balance_files(files, records, at("out"), records_per_part=10)

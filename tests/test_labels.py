@@ -53,7 +53,8 @@ def test_label_columns_can_have_other_names_but_must_exist(frame):
 
 
 def test_aliases_apply_once_and_only_to_flagged_rows(frame):
-    aliases = frame([("", "BLANK"), ("a", "b"), ("b", "C"), ("D", "X")], raw_key="string", label="string")
+    entries = [("", "BLANK"), ("a", "b"), ("b", "C"), ("D", "X")]
+    aliases = frame(entries, raw_key="string", label="string")
     cases = [(0, "a", "CLEAN"), (1, " A ", "b"), (1, None, "BLANK"), (1, "D", "D")]
     rows = frame(cases, is_fraud="int", fraud_type="string", expected="string")
     assert all(row.label == row.expected for row in with_aliased_label(rows, aliases).collect())
@@ -81,6 +82,7 @@ def test_class_index_comes_from_the_catalogue(frame):
 
 def test_an_oversized_catalogue_is_refused(frame, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_SETTING_ROWS", 1)
-    catalog = frame([("A", 1, None), ("B", 2, None)], label="string", sort_no="int", meaning="string")
+    entries = [("A", 1, None), ("B", 2, None)]
+    catalog = frame(entries, label="string", sort_no="int", meaning="string")
     with pytest.raises(ValueError, match="label catalogue"):
         load_catalog(catalog)

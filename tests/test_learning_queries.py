@@ -1,5 +1,6 @@
 import collections
 import math
+import operator
 
 import numpy as np
 import pytest
@@ -22,9 +23,10 @@ def held_out(classified):
     return {row["transaction_id"]: row for row in classified if row["usage"] == "held_out"}
 
 
-def test_the_classifier_is_measured_on_rows_that_it_never_saw(spark, data_dir, classified, held_out):
+def test_the_classifier_is_measured_on_unseen_rows(spark, data_dir, classified, held_out):
     split = sampling.stratified_split(spark, data_dir).collect()
-    assert held_out.keys() == {r.transaction_id for r in split if r.phase == 3 and r.label in LABELS}
+    last_phase = {row.transaction_id for row in split if row.phase == 3 and row.label in LABELS}
+    assert held_out.keys() == last_phase
     kinds = collections.Counter((row["usage"], row["label"] == "CLEAN") for row in classified)
     assert kinds["train", True] == kinds["train", False] and kinds["unused", False] == 0
     assert all((row["usage"] == "set_aside") != (row["label"] in LABELS) for row in classified)
@@ -41,12 +43,13 @@ def test_confusion_matrix_and_metrics(spark, data_dir, held_out):
     assert metrics.keys() == set(LABELS)
     for label in ("CLEAN", "CARD_TESTING"):
         precision, recall = pairs[label, label] / given[label], pairs[label, label] / true[label]
-        assert metrics[label][-3:] == pytest.approx((precision, recall, 2 / (1 / precision + 1 / recall)))
+        f1 = 2 / (1 / precision + 1 / recall)
+        assert metrics[label][-3:] == pytest.approx((precision, recall, f1))
 
 
 def test_resumed_training_agrees_with_an_unbroken_run(spark, data_dir, classified):
     rows = sorted(learning.resume_training(spark, data_dir).collect())
-    expected = sorted((row["transaction_id"], row["predicted"], row["predicted"]) for row in classified)
+    expected = sorted((r["transaction_id"], r["predicted"], r["predicted"]) for r in classified)
     assert [(row[0], row.predicted_straight, row.predicted_resumed) for row in rows] == expected
     assert 0 < rows[0].resumed_step < rows[0].total_steps
 
@@ -69,11 +72,13 @@ def test_experiments_pick_the_best_schedule(spark, data_dir, held_out):
     rows = sorted(learning.training_experiments(spark, data_dir).collect())
     assert [row[:2] for row in rows] == [(2, 1), (2, 2), (2, 4), (3, 1), (3, 2), (3, 4)]
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.quality)]
-    assert (rows[3].n_held_out, rows[3].quality) == (len(held_out), pytest.approx(quality(held_out.values())))
+    assert rows[3].n_held_out == len(held_out)
+    assert rows[3].quality == pytest.approx(quality(held_out.values()))
 
 
 def test_the_wallet_flag_is_learned(spark, either_dir):
-    sizes = collections.Counter(row["isfraud"] for row in by_hand.table(either_dir, "wallet_transfers"))
+    transfers = by_hand.table(either_dir, "wallet_transfers")
+    sizes = collections.Counter(row["isfraud"] for row in transfers)
     rows = sorted(learning.train_wallet_classifier(spark, either_dir).collect())
     assert [row[:2] for row in rows] == [(0, 0), (0, 1), (1, 0), (1, 1)]
     assert all(row.n_class == sizes[row.isfraud] - sizes[row.isfraud] * 7 // 10 for row in rows)
@@ -83,8 +88,8 @@ def test_the_wallet_flag_is_learned(spark, either_dir):
 def test_batch_and_stream_score_every_row_alike(spark, data_dir):
     scored = dicts(learning.score_batch(spark, data_dir))
     incoming = by_hand.table(data_dir, "incoming_transactions")
-    identities = [[(r["transaction_id"], r["received_at"]) for r in rows] for rows in (scored, incoming)]
-    assert bag(identities[0]) == bag(identities[1])
+    identity = operator.itemgetter("transaction_id", "received_at")
+    assert bag(map(identity, scored)) == bag(map(identity, incoming))
     labels = collections.Counter(row["predicted"] for row in scored)
     assert len(labels) >= 4 and 0.7 < labels["CLEAN"] / len(scored) < 0.98
     assert bag(dicts(serving.score_stream(spark, data_dir))) == bag(scored)
@@ -102,7 +107,7 @@ def test_every_request_is_answered_once(spark, either_dir):
 def clean_probabilities_by_newton(rows, penalty):
     def features(row):
         texts = ("merchant_category", "merchant_country", "transaction_type")
-        found = {("constant", 1)} | {(n, row[n]) for n in texts if by_hand.present(row[n]) is not None}
+        found = {"constant"} | {(name, row[name]) for name in texts if by_hand.present(row[name])}
         if row["amount"] is not None and 0 <= row["amount"] < math.inf:
             found.add(("band", math.frexp(row["amount"] + 1)[1]))
         return found
@@ -126,11 +131,13 @@ def clean_probabilities_by_newton(rows, penalty):
         move = np.linalg.solve(hessian, gradient.ravel()).reshape(weights.shape)
         weights -= move / max(np.abs(move).max(), 1)
     assert np.abs(gradient).max() < 1e-12
-    return dict(zip((row["transaction_id"] for row in rows), probabilities(design)[:, 0], strict=True))
+    keys = [row["transaction_id"] for row in rows]
+    return dict(zip(keys, probabilities(design)[:, 0], strict=True))
 
 
 def test_the_baseline_reaches_the_exact_minimum(spark, either_dir):
-    expected = clean_probabilities_by_newton(by_hand.table(either_dir, "card_transactions"), PENALTY)
+    rows = by_hand.table(either_dir, "card_transactions")
+    expected = clean_probabilities_by_newton(rows, PENALTY)
     found = learning.softmax_baseline(spark, either_dir).select("transaction_id", "p_clean")
     assert dict(found.collect()) == pytest.approx(expected, abs=1e-6)
 

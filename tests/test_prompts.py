@@ -79,8 +79,8 @@ def test_request_bodies_are_json_that_reads_back_exactly(cards):
             {"role": "system", "content": system_prompt()},
             {"role": "user", "content": by_hand.narrative(source)},
         ]
-        expected = {"model": "models/final", "messages": turns, "max_tokens": 10, "temperature": 0.0}
-        assert json.loads(row.body) == expected and "\n" not in row.body
+        settings = {"model": "models/final", "max_tokens": 10, "temperature": 0.0}
+        assert json.loads(row.body) == settings | {"messages": turns} and "\n" not in row.body
         assert [turn.asDict() for turn in row.messages] == turns
 
 

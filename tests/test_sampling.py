@@ -88,7 +88,8 @@ def test_a_shuffle_is_a_permutation_that_ignores_partitioning(spark):
 
 
 def test_sorted_positions_restart_in_each_stratum(spark):
-    group = F.when(F.col("id") % 10 < 7, "hot").when(F.col("id") % 10 < 9, F.col("id").cast("string"))
+    digit = F.col("id") % 10
+    group = F.when(digit < 7, "hot").when(digit < 9, F.col("id").cast("string"))
     rows = spark.range(2000).withColumn("group", group)
     members = collections.defaultdict(list)
     for row in sorted(rows.collect(), reverse=True):
@@ -152,14 +153,16 @@ def test_every_class_is_split_exactly(frame, sizes):
     labels = [f"L{no}" for no, size in enumerate([*sizes, 90]) for _ in range(size)]
     split = stratified_split(frame(enumerate(labels), id="int", label="string"), ["id"]).collect()
     assert sorted(row.id for row in split) == list(range(len(labels)))
-    assert collections.Counter((row.label, row.phase) for row in split) == by_hand.phase_sizes(labels)
+    found = collections.Counter((row.label, row.phase) for row in split)
+    assert found == by_hand.phase_sizes(labels)
 
 
 def test_a_balanced_set_of_2980_rows_gives_the_expected_phases(frame):
     sizes = {"CLEAN": 1490, "TESTING": 800, "GEO": 400, "TAKEOVER": 210, "RING": 80}
     rows = frame(enumerate(collections.Counter(sizes).elements()), id="int", label="string")
-    summary = split_summary(stratified_split(rows, ["id"])).groupBy("label").pivot("phase").sum("n_rows")
-    assert {row[0]: row[1:] for row in summary.collect()} == {
+    summary = split_summary(stratified_split(rows, ["id"]))
+    by_label = summary.groupBy("label").pivot("phase").sum("n_rows")
+    assert {row[0]: row[1:] for row in by_label.collect()} == {
         "CLEAN": (596, 447, 447),
         "TESTING": (320, 240, 240),
         "GEO": (160, 120, 120),

@@ -36,7 +36,13 @@ def test_query_equals_its_sql(spark, either_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["relabel_with_aliases", "value_counts", "split_summary", "prepare_csv_files", "balance_csv_files"],
+    [
+        "relabel_with_aliases",
+        "value_counts",
+        "split_summary",
+        "prepare_csv_files",
+        "balance_csv_files",
+    ],
 )
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, name, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_ROWS", 0)

@@ -1,3 +1,4 @@
+import itertools
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -32,7 +33,8 @@ def failing(spark):
 def test_any_text_survives_csv_here_and_in_another_reader(spark, frame, at):
     # Deliberately corrupted text, made up for the test.
     rng, signs = random.Random(0), 'a ",\n\r\\\t\x00#\ufeffé🛒\'\u2028'
-    rows = [tuple("".join(rng.choices(signs, k=rng.randint(1, 5))) for _ in "ab") for _ in range(5000)]
+    texts = ("".join(rng.choices(signs, k=rng.randint(1, 5))) for _ in range(10_000))
+    rows = list(itertools.batched(texts, 2))
     write_csv(frame(rows, a="string", b="string"), at("out"))
     assert bag(read_csv(spark, at("out"), {}).collect()) == bag(rows)
     assert bag(by_hand.csv_records(at("out"))[1]) == bag(rows)
@@ -54,6 +56,15 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_csv_text(spark, str(tmp_path)).collect()
 
 
+def test_copying_a_csv_takes_short_records_but_never_cuts_a_long_one(spark, tmp_path):
+    (tmp_path / "short.csv").write_bytes(b'a,b,c\r\n1,"x\ny"\r\n\r\n"2"\r\n3,4,5\r\n')
+    rows = csv_tables.read_csv_whole(spark, str(tmp_path / "short.csv")).collect()
+    assert rows == [("1", "x\ny", None), ("2", None, None), ("3", "4", "5")]
+    (tmp_path / "long.csv").write_text("a,b\n1,2\n3,4,5\n")
+    with pytest.raises(SPARK_ERRORS, match="malformed CSV record: 3,4,5"):
+        csv_tables.read_csv_whole(spark, str(tmp_path / "long.csv")).collect()
+
+
 def test_row_order_is_kept_across_files(spark, at, monkeypatch):
     monkeypatch.setitem(csv_tables.WRITE_OPTIONS, "maxRecordsPerFile", 300)
     shuffled = sort_randomly(spark.range(5000), ["id"])
@@ -135,6 +146,14 @@ def test_a_json_file_that_was_cut_short_reads_as_absent(spark, at):
     assert filesystem.read_json(spark, at("state.json")) is None
 
 
+def test_a_working_copy_is_removed_afterwards(spark):
+    with workspace.working_copy(spark.range(5)) as copy:
+        files = copy.inputFiles()
+        assert copy.count() == 5
+    assert files and not any(filesystem.exists(spark, path) for path in files)
+    assert filesystem.exists(spark, workspace.shared_folder(spark))
+
+
 def test_intermediate_results_go_to_the_configured_folder():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -29,7 +29,7 @@ REQUESTS = [(no, None, body) for no, body in enumerate(awkward.request_bodies())
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Delivers rows, runs the stream, then loses its last commit as a crash would and runs again."""
+    """Delivers rows, runs the stream, loses its last commit as a crash would, and runs again."""
     inbox, output = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
 

@@ -67,7 +67,7 @@ def test_known_ids_and_a_huge_run_of_spaces(tokenizer):
     texts = pa.array(["hello world", "<|endoftext|><|im_start|><|im_end|>", spaces])
     expected = [[31373, 995], [50256, 50257, 50258], tokenizer.encode(spaces).ids]
     assert encode_texts(vocabulary.encoder, texts).field("input_ids").to_pylist() == expected
-    assert vocabulary.pad_id == PAD and not isinstance(vocabulary.encoder, Tokenizer)
+    assert not isinstance(vocabulary.encoder, Tokenizer)
 
 
 def test_any_other_tokenizer_file_works_too(frame):
@@ -76,8 +76,8 @@ def test_any_other_tokenizer_file_works_too(frame):
     expected = Tokenizer.from_file(path).encode("Hello  World\nagain", add_special_tokens=False).ids
     tokenized = tokenize_text(texts, load_vocabulary(path), max_seq_len=None)
     assert tokenized.collect() == [(len(expected), expected, False), (0, [], False)]
-    with pytest.raises(ValueError, match="to pad with"):
-        load_vocabulary(path, pad_token="<no such token>")
+    with pytest.raises(ValueError, match="has no token"):
+        load_vocabulary(path).id_of("<no such token>")
 
 
 def test_examples_are_capped(spark, awkward_dir, ids_of):
@@ -113,8 +113,14 @@ def test_length_quantiles(spark, awkward_dir, lengths_by_label):
         assert row[1:] == (len(lengths), *quantiles, lengths[-1])
 
 
-def test_batches_in_id_order_are_padded(spark, awkward_dir, ids_of):
-    rows = sorted(queries.pad_batches(spark, awkward_dir).collect())
+@pytest.mark.parametrize("rows_per_transfer", [3, 10_000])
+def test_batches_in_id_order_are_padded(spark, awkward_dir, ids_of, rows_per_transfer):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, rows_per_transfer)
+    try:
+        rows = sorted(queries.pad_batches(spark, awkward_dir).collect())
+    finally:
+        spark.conf.unset(setting)
     assert [(row.transaction_id, row.batch, row.n_real) for row in rows] == [
         (key, pos // 4, min(len(ids_of[key]), 512)) for pos, key in enumerate(sorted(CARDS))
     ]
@@ -165,5 +171,5 @@ def test_resuming_neither_skips_nor_repeats_an_example(spark, awkward_dir):
 def test_checkpoints_are_periodic_and_end_each_epoch(spark, steps_done, rows_left):
     layout = BatchLayout(batch_size=3, batches_per_step=1, checkpoint_every=4)
     remaining = remaining_batches(spark.range(7), ["id"], 7, steps_done, layout=layout)
-    planned = sorted(epoch_batches(spark.range(7), ["id"], layout=layout).collect(), key=lambda r: r[1:3])
+    planned = epoch_batches(spark.range(7), ["id"], layout=layout).sort("epoch", "pos").collect()
     assert bag(remaining.drop("global_step").collect()) == bag(planned[21 - rows_left :])

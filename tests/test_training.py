@@ -59,7 +59,8 @@ def test_the_model_does_not_depend_on_partitioning(labelled, dropped):
 
 def test_a_resumed_run_ends_with_the_same_model(spark, examples, straight, at):
     def run(**options):
-        return fit(UNTRAINED, examples, TWO_EPOCHS, Checkpoints(spark, at("run"), every=2), **options)
+        checkpoints = Checkpoints(spark, at("run"), every=2)
+        return fit(UNTRAINED, examples, TWO_EPOCHS, checkpoints, **options)
 
     stopped = run(resume=AUTO, max_steps=5)
     assert (stopped.resumed_step, stopped.finished) == (0, False)
@@ -112,7 +113,7 @@ def test_absent_columns_and_missing_values_act_as_nulls(cards, straight):
 
 
 def test_unknown_labels_and_oversized_models_are_refused(cards):
-    with pytest.raises(ValueError, match="label outside"):
+    with pytest.raises(ValueError, match="label that the model lacks"):
         encode_examples(with_label(cards), UNTRAINED)
     with pytest.raises(ValueError, match="must not exceed"):
         Classifier.untrained(Encoding({"amount": "double"}, n_buckets=2**30))

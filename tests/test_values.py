@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward, by_hand
@@ -36,10 +37,10 @@ def test_doubles_print_as_python_prints_them(frame):
     assert printed == list(map(repr, values))
 
 
-def test_missing_cells_of_any_type_print_nan(frame):
-    assert evaluate(frame, [None], "double", lambda x: format_value(x, "double")) == ["nan"]
-    assert evaluate(frame, [None, 7], "int", lambda x: format_value(x, "int")) == ["nan", "7"]
-    assert evaluate(frame, ["NA", "07"], "string", lambda x: format_value(x, "string")) == ["nan", "07"]
+@pytest.mark.parametrize(("kind", "value"), [("double", 7.5), ("int", 7), ("string", "07")])
+def test_missing_cells_of_any_type_print_nan(frame, kind, value):
+    printed = evaluate(frame, [None, value], kind, lambda x: format_value(x, kind))
+    assert printed == ["nan", str(value)]
 
 
 def test_only_decimal_numbers_are_parsed(frame):
@@ -51,8 +52,10 @@ def test_only_decimal_numbers_are_parsed(frame):
 
 def test_division_is_exact_beyond_the_reach_of_doubles(frame):
     values = [0, 15, 16, 17, 2**62 + 1]
-    assert evaluate(frame, values, "bigint", lambda x: floor_div(x, 16)) == [v // 16 for v in values]
-    assert evaluate(frame, values, "bigint", lambda x: ceil_div(x, 16)) == [-(-v // 16) for v in values]
+    divided = evaluate(
+        frame, values, "bigint", lambda x: F.array(floor_div(x, 16), ceil_div(x, 16))
+    )
+    assert divided == [[value // 16, -(-value // 16)] for value in values]
 
 
 def test_instants_ignore_the_session_zone_and_reject_impossible_times(frame):

@@ -1,6 +1,7 @@
 """The jobs as commands. Paths may be on any file system that Spark can reach."""
 
 import argparse
+import functools
 import logging
 from collections.abc import Callable, Sequence
 
@@ -16,15 +17,16 @@ from txnlab.operators.splitting import RATIOS
 from txnlab.operators.tokenizing import MAX_SEQ_LEN
 from txnlab.plans.balance import DATASETS, DEFAULT_DATASET, balance_csv
 from txnlab.plans.batches import write_training_batches
+from txnlab.plans.finetune import finetune, generate_labels, pretrain
 from txnlab.plans.full_run import RunSettings, run_everything
 from txnlab.plans.prepare import prepare_csv, prepare_phased_csv
 from txnlab.plans.reports import log_table
 from txnlab.plans.score import score_table
 from txnlab.plans.split import split_csv
-from txnlab.plans.train import train_model, train_phases
+from txnlab.plans.train import read_examples, train_model, train_phases
 from txnlab.schemas import REQUEST_COLUMNS
 from txnlab.session import build_session
-from txnlab.sources.datasets import read_dataset
+from txnlab.sources.datasets import read_dataset, write_dataset
 from txnlab.sources.tables import read_stream
 from txnlab.sources.vocabulary import CHATML_MARKERS, END_OF_TEXT, load_vocabulary
 from txnlab.streaming.serving import start_answering
@@ -42,10 +44,17 @@ _ARGUMENTS = {
     "backup": {"help": "folder for a copy of the original, which is written only once"},
     "checkpoints": {"help": "folder for training checkpoints"},
     "model": {"help": "folder of the saved model"},
+    "base": {"help": "folder of a saved chat model to start from"},
+    "conversations": {"help": "Parquet table of chat turns, with role and text"},
     "tokenizer": {"help": "the base model's tokenizer.json, on this machine"},
     "--dataset": {"choices": DATASETS, "default": DEFAULT_DATASET, "help": "kind of CSV"},
     "--flag": {"help": "name of the 0/1 column, for a CSV of any other kind"},
     "--key": {"nargs": "+", "help": "unique columns of such a CSV, if it has any"},
+    "--single-line": {
+        "dest": "multi_line",
+        "action": "store_false",
+        "help": "promise that no value holds a line feed, so that many tasks can read one file",
+    },
     "--template": {"choices": TEMPLATES, "default": "chatml", "help": "chat template"},
     "--ratios": {"type": float, "nargs": "+", "default": RATIOS, "help": "share of each phase"},
     "--seed": {"type": int, "default": SEED, "help": "seed of every random choice"},
@@ -59,7 +68,7 @@ _ARGUMENTS = {
     "--max-steps": {"type": int, "help": "stop after this step, to be resumed later"},
     "--batch-size": {"type": int, "default": LAYOUT.batch_size, "help": "examples per batch"},
     "--max-seq-len": {"type": int, "default": MAX_SEQ_LEN, "help": "tokens kept per example"},
-    "--end-token": {"default": END_OF_TEXT, "help": "token that batches are padded with"},
+    "--pad-token": {"default": END_OF_TEXT, "help": "token that batches are padded with"},
     "--every": {"help": "keep running at this interval, such as '30 seconds'"},
 }
 
@@ -79,11 +88,11 @@ def _command(usage: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("balance source output backup --dataset --flag --key --seed")
+@_command("balance source output backup --dataset --flag --key --seed --single-line")
 def _balance(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep all fraud rows of a CSV and as many random clean ones, shuffled."""
     flag, key = (args.flag, args.key) if args.flag else DATASETS[args.dataset]
-    balance_csv(spark, args.source, args.output, args.backup, flag, key, args.seed)
+    balance_csv(spark, args.source, args.output, args.backup, flag, key, args.seed, args.multi_line)
 
 
 @_command("split source output --ratios --seed")
@@ -92,31 +101,34 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> None:
     log_table("Split", split_csv(spark, args.source, args.output, args.ratios, args.seed))
 
 
-@_command("prepare source output --template")
+@_command("prepare source output --template --single-line")
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store one chat-formatted example per transaction of a CSV."""
-    prepare_csv(spark, args.source, args.output, TEMPLATES[args.template])
+    prepare_csv(spark, args.source, args.output, TEMPLATES[args.template], args.multi_line)
 
 
-@_command("prepare-phases source output --template --ratios --seed")
+@_command("prepare-phases source output --template --ratios --seed --single-line")
 def _prepare_phases(spark: SparkSession, args: argparse.Namespace) -> None:
     """Balance and split a CSV, and store the examples of each phase."""
     template = TEMPLATES[args.template]
-    prepare_phased_csv(spark, args.source, args.output, template, args.ratios, args.seed)
+    prepare_phased_csv(
+        spark, args.source, args.output, template, args.ratios, args.seed, args.multi_line
+    )
 
 
 @_command(
-    "batches prepared tokenizer output --phase-epochs --batch-size --max-seq-len --end-token --seed"
+    "batches prepared tokenizer output --phase-epochs --batch-size --max-seq-len --pad-token --seed"
 )
 def _batches(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tokenize, shuffle and pad prepared phases for an outside trainer."""
     write_training_batches(
         read_dataset(spark, args.prepared),
         args.output,
-        load_vocabulary(args.tokenizer, CHATML_MARKERS, args.end_token),
+        load_vocabulary(args.tokenizer, CHATML_MARKERS),
         args.phase_epochs,
         BatchLayout(args.batch_size),
         args.max_seq_len,
+        args.pad_token,
         args.seed,
     )
 
@@ -135,7 +147,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         args.model,
         Schedule(args.epochs, args.learning_rate, seed=args.seed),
         start=load_model(spark, args.start_from) if args.start_from else untrained,
-        template=TEMPLATES[args.template],
+        read=functools.partial(read_examples, template=TEMPLATES[args.template]),
         resume=args.resume,
         checkpoint_every=args.checkpoint_every,
         max_steps=args.max_steps,
@@ -155,6 +167,28 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     score_table(read_dataset(spark, args.incoming, required=()), args.model, args.output)
 
 
+@_command("pretrain conversations tokenizer model")
+def _pretrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make a base chat model from stored conversations."""
+    turns = read_dataset(spark, args.conversations, required=["role", "text"])
+    pretrain(turns, load_vocabulary(args.tokenizer, CHATML_MARKERS), args.model)
+
+
+@_command("finetune base prepared checkpoints model --epochs --learning-rate --seed --resume")
+def _finetune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fine-tune a chat model on prepared texts and save it."""
+    folders = args.base, args.prepared, args.checkpoints, args.model
+    schedule = Schedule(args.epochs, args.learning_rate, seed=args.seed)
+    finetune(spark, *folders, schedule, resume=args.resume)
+
+
+@_command("generate incoming model output")
+def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Have a fine-tuned chat model write a label for each transaction."""
+    incoming = read_dataset(spark, args.incoming, required=())
+    write_dataset(generate_labels(incoming, args.model), args.output)
+
+
 @_command("serve inbox model output --every")
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the chat-completion requests that arrive in a folder."""

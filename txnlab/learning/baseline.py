@@ -32,6 +32,10 @@ _TOLERANCE = 1e-9
 _MAX_ITERATIONS = 2_000
 _HISTORY = 20
 
+# A move must gain this share of what its slope promises, up to the error in summing the loss.
+_LEAST_GAIN = 1e-4
+_SUMMING_ERROR = 1e-13
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
@@ -96,13 +100,16 @@ def fit_baseline(
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         loss, gradient = summed_loss(weights)
-        return loss / n_rows + penalty * (weights**2).sum(), gradient / n_rows + 2 * penalty * weights
+        value = loss / n_rows + penalty * (weights**2).sum()
+        return value, gradient / n_rows + 2 * penalty * weights
 
     curvature = np.repeat(shares[:, None] / len(LABELS) + 2 * penalty, len(LABELS), axis=1)
     return Baseline(vocabularies, _minimise(objective, curvature))
 
 
-def _summed_loss(combinations: DataFrame, vocabularies: list[pa.Array], max_local: int) -> Objective:
+def _summed_loss(
+    combinations: DataFrame, vocabularies: list[pa.Array], max_local: int
+) -> Objective:
     """The loss over all combinations: summed here if they prove few, and otherwise by Spark."""
     n_labels = len(LABELS)
 
@@ -145,11 +152,12 @@ def _minimise(objective: Objective, curvature: np.ndarray) -> np.ndarray:
         if np.abs(gradient).max() < _TOLERANCE:
             return weights
         move = -_newton_direction(gradient, curvature, history)
-        # Close to the minimum, a real gain is smaller than the error in summing the loss.
-        while (trial := objective(weights + move))[0] > value + 1e-4 * np.vdot(gradient, move) + 1e-13:
+        new_value, new_gradient = objective(weights + move)
+        while new_value > value + _LEAST_GAIN * np.vdot(gradient, move) + _SUMMING_ERROR:
             move /= 2
-        history.append((move, trial[1] - gradient))
-        weights, (value, gradient) = weights + move, trial
+            new_value, new_gradient = objective(weights + move)
+        history.append((move, new_gradient - gradient))
+        weights, value, gradient = weights + move, new_value, new_gradient
     raise RuntimeError(f"the baseline did not converge in {_MAX_ITERATIONS} iterations")
 
 

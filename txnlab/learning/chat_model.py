@@ -1,0 +1,84 @@
+"""A small chat model that writes its answer token by token, and trains on CPUs across a cluster.
+
+It is a log-linear n-gram model, not a transformer: it learns short, regular answers such as class
+labels, and it cannot load another model's weights. To fine-tune a transformer, hand the output of
+``txnlab.plans.batches`` to a GPU trainer.
+"""
+
+import dataclasses
+from collections.abc import Iterator
+from typing import Self
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txnlab.functions.requests import MAX_ANSWER_TOKENS
+from txnlab.learning.encodings import PROMPT_LINES
+from txnlab.learning.model import Classifier, load_model
+from txnlab.learning.ngrams import BASE, digit_examples, greedy_answers
+from txnlab.learning.trainer import TrainingSet, store_examples
+from txnlab.operators.ordering import SEED, random_draw, with_row_key
+from txnlab.sources.vocabulary import END_OF_TURN, Vocabulary, encode_texts, read_vocabulary
+
+_ENCODING = dataclasses.replace(PROMPT_LINES, n_buckets=2**16)
+
+# An answer becomes several rows per token, so a batch is expanded this many answers at a time.
+_ANSWERS_AT_ONCE = 500
+
+
+@dataclasses.dataclass(frozen=True)
+class ChatModel:
+    """A vocabulary, and the classifier that picks each next digit of a token id."""
+
+    vocabulary: Vocabulary
+    digits: Classifier
+
+    @classmethod
+    def untrained(cls, vocabulary: Vocabulary) -> Self:
+        """A model that has seen nothing. The vocabulary must have the ChatML markers."""
+        return cls(vocabulary, Classifier.untrained(_ENCODING, range(BASE)))
+
+    def encode_examples(self, rows: DataFrame) -> TrainingSet:
+        """Rows of ``prompt`` and ``answer`` as a training set. The loss covers only answers."""
+        ended = F.concat("answer", F.lit(END_OF_TURN)).alias("answer")
+        keyed = with_row_key(self.digits.encoding.with_features(rows).select("features", ended))
+        encoder = rows.sparkSession.sparkContext.broadcast(self.vocabulary.encoder)
+        sizes = self.vocabulary.n_ids, self.digits.encoding.n_buckets
+
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, batch.num_rows, _ANSWERS_AT_ONCE):
+                    prompts, answers, keys = batch.slice(first, _ANSWERS_AT_ONCE).columns
+                    ids = encode_texts(encoder.value, answers).field("input_ids")
+                    yield from digit_examples(prompts, ids, keys.to_numpy(), *sizes)
+
+        drawn = keyed.select("features", "answer", random_draw(["row_key"], SEED, "example"))
+        return store_examples(
+            drawn.mapInArrow(expand, "example bigint, features array<int>, target int")
+        )
+
+    def generate(
+        self, rows: DataFrame, name: str = "answer", max_tokens: int = MAX_ANSWER_TOKENS
+    ) -> DataFrame:
+        """Add the text that the model writes after each row's ``prompt``, without any sampling."""
+        context = rows.sparkSession.sparkContext
+        digits = self.digits
+        shared = context.broadcast((self.vocabulary.encoder, digits.buckets, digits.weights))
+        sizes = self.vocabulary.n_ids, self.digits.encoding.n_buckets
+        stop_id = self.vocabulary.id_of(END_OF_TURN)
+
+        @F.arrow_udf("string")
+        def write(prompts: pa.Array) -> pa.Array:
+            encoder, *parameters = shared.value
+            answers = greedy_answers(prompts, *parameters, *sizes, stop_id, max_tokens)
+            return pa.array(map(encoder.decode, answers), pa.string())
+
+        encoded = self.digits.encoding.with_features(rows)
+        return encoded.withColumn(name, write("features")).drop("features")
+
+
+def load_chat_model(spark: SparkSession, folder: str) -> ChatModel:
+    """The chat model saved in ``folder``, with the tokenizer that it was trained with."""
+    digits = load_model(spark, folder)
+    return ChatModel(read_vocabulary(spark, folder), digits)

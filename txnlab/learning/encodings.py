@@ -98,9 +98,12 @@ WALLET_FIELDS = Encoding(
     ],
 )
 
-# The lines of a prompt, with each digit and each fraction as a 0. Numbers then count by their
-# magnitude, and ids collapse into their format.
+# A digit, a fraction, or the rest of a word from a digit on if it also has letters.
+_NUMERALS = r"[\d.](?:(?<=\.)\d++|(?<=\d)\d{0,32}+[A-Za-z]\w*+)?"
+
+# The lines of a prompt, with each numeral as a 0. Numbers then count by their magnitude, and ids
+# collapse into their format.
 PROMPT_LINES = Encoding(
     inputs={"prompt": "string"},
-    bags=[r"split(regexp_replace(coalesce(_input.prompt, ''), r'[1-9.](?:(?<=\.)\d+)?', '0'), '\n')"],
+    bags=[f"split(regexp_replace(coalesce(_input.prompt, ''), r'{_NUMERALS}', '0'), chr(10))"],
 )

@@ -1,5 +1,6 @@
 """A trained classifier: saving it, loading it and labelling rows with it."""
 
+import base64
 import dataclasses
 from collections.abc import Mapping, Sequence
 from typing import Any, Self
@@ -18,6 +19,9 @@ from txnlab.sources import filesystem
 # Weights are broadcast, so their number is capped: this many take 128 MB.
 MAX_WEIGHTS = 2**24
 
+# Weights are saved as little-endian doubles, bucket by bucket.
+_STORED_TYPE = "<f8"
+
 
 @dataclasses.dataclass(frozen=True, eq=False)
 class Classifier:
@@ -40,12 +44,23 @@ class Classifier:
         """A model that has seen nothing, and so gives every row the first label."""
         return cls(encoding, list(labels), np.zeros(0, np.int64), np.zeros((0, len(labels))))
 
-    def adjusted(self, buckets: np.ndarray, changes: np.ndarray) -> Self:
-        """A copy with ``changes`` added to the weights of these distinct ``buckets``."""
+    def weights_of(self, buckets: np.ndarray) -> np.ndarray:
+        """The weights of these buckets, which are zero where the model has none yet."""
+        return weights_of(buckets, self.buckets, self.weights)
+
+    def with_weights(self, buckets: np.ndarray, weights: np.ndarray) -> Self:
+        """A copy in which these distinct ``buckets`` have the given ``weights``."""
         merged = np.union1d(self.buckets, buckets)
-        weights = weights_of(merged, self.buckets, self.weights)
-        weights[np.searchsorted(merged, buckets)] += changes
-        return dataclasses.replace(self, buckets=merged, weights=weights)
+        all_weights = self.weights_of(merged)
+        all_weights[np.searchsorted(merged, buckets)] = weights
+        return dataclasses.replace(self, buckets=merged, weights=all_weights)
+
+    def changed_since(self, base: Self) -> Self:
+        """Only those weights that differ from ``base``'s, to be merged back by ``with_weights``."""
+        changed = (self.weights != base.weights_of(self.buckets)).any(axis=1)
+        changed |= ~np.isin(self.buckets, base.buckets)
+        buckets, weights = self.buckets[changed], self.weights[changed]
+        return dataclasses.replace(self, buckets=buckets, weights=weights)
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add each row's most likely label. This needs no shuffle and also works on a stream."""
@@ -67,7 +82,7 @@ class Classifier:
             "encoding": dataclasses.asdict(self.encoding),
             "labels": list(self.labels),
             "buckets": self.buckets.tolist(),
-            "weights": self.weights.tolist(),
+            "weights": base64.b64encode(self.weights.astype(_STORED_TYPE).tobytes()).decode(),
         }
 
     @classmethod
@@ -75,8 +90,9 @@ class Classifier:
         """The inverse of :meth:`to_json`."""
         labels = content["labels"]
         buckets = np.array(content["buckets"], np.int64)
-        weights = np.array(content["weights"], np.float64).reshape(len(buckets), len(labels))
-        return cls(Encoding(**content["encoding"]), labels, buckets, weights)
+        weights = np.frombuffer(base64.b64decode(content["weights"]), _STORED_TYPE)
+        encoding = Encoding(**content["encoding"])
+        return cls(encoding, labels, buckets, weights.reshape(len(buckets), len(labels)))
 
 
 def predict_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:

@@ -1,0 +1,104 @@
+"""What a task does to turn next-token prediction into small classification problems.
+
+A token id is predicted one hexadecimal digit at a time, so a vocabulary of 65,536 takes four
+choices among 16 instead of one among them all. Each choice is made from hashed features: the digits
+so far, combined with the last two tokens and, at the start of an answer, with the prompt. See
+Mikolov et al., "Strategies for Training Large Scale Neural Network Language Models", ASRU 2011.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from txnlab.learning.softmax import best_classes
+
+# Tasks get this module's code along with their data, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BASE = 16
+
+# The prompt steers this many tokens of an answer. Later ones follow from the tokens before them.
+PROMPTED_TOKENS = 2
+
+_NO_TOKEN = -1
+
+
+def digit_examples(
+    prompts: pa.ListArray, answers: pa.ListArray, keys: np.ndarray, n_ids: int, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Rows of ``example``, ``features`` and ``target`` for every digit of every answer token."""
+    tokens = answers.flatten().to_numpy().astype(np.int64)
+    row = answers.value_parent_indices().to_numpy()
+    place = np.arange(len(tokens)) - np.searchsorted(row, row)
+    history = [np.where(place >= back, np.roll(tokens, back), _NO_TOKEN) for back in (1, 2)]
+    steering = prompts.take(pa.array(row, mask=place >= PROMPTED_TOKENS))
+
+    path = tokens + BASE ** _n_digits(n_ids)
+    for _ in range(_n_digits(n_ids)):
+        path, digit = np.divmod(path, BASE)
+        yield pa.record_batch(
+            {
+                "example": _mix(keys[row], place, path),
+                "features": _features(path, history, steering, n_buckets),
+                "target": digit.astype(np.int32),
+            }
+        )
+
+
+def greedy_answers(
+    prompts: pa.ListArray,
+    buckets: np.ndarray,
+    weights: np.ndarray,
+    n_ids: int,
+    n_buckets: int,
+    stop_id: int,
+    max_tokens: int,
+) -> list[list[int]]:
+    """The ids that follow each prompt when every choice goes to its likeliest digit."""
+    written = np.full((len(prompts), 2 + max_tokens), _NO_TOKEN)
+    writing = np.arange(len(prompts))
+    for place in range(max_tokens):
+        history = [written[writing, 2 + place - back] for back in (1, 2)]
+        unsteered = np.full(len(writing), place >= PROMPTED_TOKENS)
+        steering = prompts.take(pa.array(writing, mask=unsteered))
+        path = np.ones(len(writing), np.int64)
+        for _ in range(_n_digits(n_ids)):
+            features = _features(path, history, steering, n_buckets)
+            path = path * BASE + best_classes(features, buckets, weights).to_numpy()
+        tokens = path - BASE ** _n_digits(n_ids)
+        going_on = (tokens != stop_id) & (tokens < n_ids)
+        writing = writing[going_on]
+        written[writing, 2 + place] = tokens[going_on]
+        if not len(writing):
+            break
+    return [[token for token in row if token != _NO_TOKEN] for row in written.tolist()]
+
+
+def _n_digits(n_ids: int) -> int:
+    return len(np.base_repr(n_ids - 1, BASE))
+
+
+def _features(
+    path: np.ndarray, history: list[np.ndarray], prompts: pa.ListArray, n_buckets: int
+) -> pa.ListArray:
+    """``path`` is a 1 and then the digits so far. N-grams and prompts use separate buckets."""
+    half = n_buckets // 2
+    ngrams = np.stack([_mix(path, *history[:length]) for length in range(3)], axis=1)
+    row = prompts.value_parent_indices().to_numpy()
+    steered = half + _mix(ngrams[row, -1], prompts.flatten().to_numpy()) % half
+    starts = np.searchsorted(row, np.arange(len(path) + 1))
+    values = np.insert(steered, np.repeat(starts[:-1], 3), ngrams.ravel() % half)
+    offsets = starts + 3 * np.arange(len(starts))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32))
+
+
+def _mix(*parts: np.ndarray) -> np.ndarray:
+    """A 63-bit hash of each row of the parts, by multiplying with the golden ratio and folding."""
+    mixed = np.full(len(parts[0]), len(parts), np.uint64)
+    for part in (*parts, parts[0]):
+        mixed = (mixed + part.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return (mixed >> np.uint64(1)).astype(np.int64)

@@ -102,7 +102,7 @@ def indicator_loss(
 
 
 def _unpack(features: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct buckets, each feature's place among them, and where each row's features start."""
+    """The distinct buckets, each feature's place among them, and where each row starts."""
     encoded = features.flatten().dictionary_encode()
     starts = features.offsets.to_numpy()
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), starts - starts[0]

@@ -29,7 +29,7 @@ from txnlab.operators.batching import EPOCHS, LAYOUT
 from txnlab.operators.labelling import class_index
 from txnlab.operators.ordering import SEED, draw_range, random_draw, with_row_key
 from txnlab.schemas import TRANSACTION_KEY, ddl
-from txnlab.sources.workspace import checkpointed, staged
+from txnlab.sources.workspace import checkpointed, new_folder, stored_table
 
 log = logging.getLogger(__name__)
 
@@ -92,8 +92,7 @@ def encode_examples(
     model: Classifier,
     key: Sequence[str] = TRANSACTION_KEY,
     label: str = "label",
-    rows_per_shard: int = ROWS_PER_SHARD,
-    shards_per_step: int = SHARDS_PER_STEP,
+    **sharding: int,
 ) -> TrainingSet:
     """Encode labelled rows for ``model``, once for any number of epochs and runs.
 
@@ -107,19 +106,26 @@ def encode_examples(
     else:
         encoded = with_row_key(encoded.select("features", target))
     identity = random_draw(encoded.columns, SEED, "example").alias("example")
-    encoded = checkpointed(encoded.select(identity, "features", "target"))
+    return store_examples(encoded.select(identity, "features", "target"), **sharding)
 
+
+def store_examples(
+    rows: DataFrame, rows_per_shard: int = ROWS_PER_SHARD, shards_per_step: int = SHARDS_PER_STEP
+) -> TrainingSet:
+    """Store rows of ``example`` (a random draw of its own), ``features`` and ``target`` class."""
+    encoded = checkpointed(rows)
     totals = encoded.agg(F.count("*"), F.count("target"), F.bit_xor("example"))
     n_examples, n_known, fingerprint = totals.first()
     if n_known < n_examples:
-        raise ValueError(f"{n_examples - n_known} examples have a label outside {model.labels}")
+        raise ValueError(f"{n_examples - n_known} examples have a label that the model lacks")
 
     n_shards = max(math.ceil(n_examples / rows_per_shard), 1)
     n_slices = math.ceil(n_shards / shards_per_step)
     slices = [encoded]
     if n_slices > 1:
         sliced = encoded.withColumn("slice", draw_range(F.col("example"), n_slices))
-        stored = staged(sliced.hint("rebalance", "slice"), "slice")
+        folder = new_folder(rows.sparkSession, "examples")
+        stored = stored_table(sliced.hint("rebalance", "slice"), folder, "slice")
         slices = [stored.where(F.col("slice") == no) for no in range(n_slices)]
     return TrainingSet(slices, math.ceil(n_shards / n_slices), n_examples, fingerprint or 0)
 
@@ -150,7 +156,8 @@ def fit(
         losses.append(loss)
         log.info("Step %d of %d: training loss %.4f", step, total_steps, loss)
         if checkpoints and (step % checkpoints.every == 0 or step % per_epoch == 0):
-            checkpoints.save(step, {"run": identity, "losses": losses, "model": model.to_json()})
+            changed = model.changed_since(start).to_json()
+            checkpoints.save(step, {"run": identity, "losses": losses, "changed": changed})
     return TrainingRun(model, losses, examples.n_examples, resumed_step, total_steps)
 
 
@@ -170,7 +177,8 @@ def _starting_point(
         return start, []
     if state["run"] != identity:
         raise ValueError("the checkpoint is from a run with other data, settings or start model")
-    return Classifier.from_json(state["model"]), state["losses"]
+    changed = Classifier.from_json(state["changed"])
+    return start.with_weights(changed.buckets, changed.weights), state["losses"]
 
 
 def _take_step(
@@ -207,4 +215,5 @@ def _take_step(
         return model, 0.0
     buckets, n_shards, *sums = (values.to_numpy() for values in summed.sort_by("bucket").columns)
     means = np.stack(sums, axis=1) * _UNIT / n_shards[:, None]
-    return model.adjusted(buckets[1:], means[1:]), float(means[0, 0])
+    used, changes, loss = buckets[1:], means[1:], float(means[0, 0])
+    return model.with_weights(used, model.weights_of(used) + changes), loss

@@ -1,14 +1,19 @@
 """The order in which a trainer sees its examples: epochs, batches, optimizer steps and padding."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlab.functions.values import ceil_div, floor_div
 from txnlab.operators.ordering import SEED, random_position
 from txnlab.operators.tokenizing import MAX_SEQ_LEN
+from txnlab.schemas import ddl
+from txnlab.session import shuffle_partitions
+from txnlab.sources.vocabulary import END_OF_TEXT, Vocabulary, encode_texts
 
 EPOCHS = 3
 PHASE_EPOCHS = (3, 2, 2)
@@ -59,7 +64,7 @@ def epoch_batches(
     seed: int = SEED,
     first_epoch: int = 1,
 ) -> DataFrame:
-    """Repeat each row per ``epoch``, with ``pos`` in that epoch's own order, ``batch`` and ``step``.
+    """Repeat each row per ``epoch``, with its ``pos``, ``batch`` and ``step`` in that epoch.
 
     Each stratum, such as a phase, is a training run of its own. An epoch's order does not depend
     on which other epochs are asked for.
@@ -100,19 +105,64 @@ def pad_batches(rows: DataFrame, batch: Sequence[str], pad_id: int) -> DataFrame
     Adds ``n_real`` and ``attention_mask``. The mask comes from the lengths and not from the ids,
     because the pad token may also occur in a text.
     """
-    n_real = F.col("n_real")
-    measured = rows.withColumn("n_real", F.size("input_ids"))
-    gaps = measured.withColumn("_gap", F.max(n_real).over(Window.partitionBy(*batch)) - n_real)
+    width = F.max(F.size("input_ids")).over(Window.partitionBy(*batch))
+    return _pad_to_width(rows.withColumn("_width", width), pad_id)
+
+
+def tokenize_and_pad(
+    rows: DataFrame,
+    text: Column,
+    keep: Sequence[str],
+    vocabulary: Vocabulary,
+    max_seq_len: int = MAX_SEQ_LEN,
+    pad_token: str = END_OF_TEXT,
+) -> DataFrame:
+    """As tokenizing ``text`` and then :func:`pad_batches` by ``batch``, without shuffling the ids.
+
+    Each batch is brought together while its rows are still small. Its texts are then rendered,
+    tokenized and measured in one pass. Only ``batch`` and the ``keep`` columns stay.
+    """
+    spark = rows.sparkSession
+    encoder = spark.sparkContext.broadcast(vocabulary.encoder)
+    together = rows.repartition(shuffle_partitions(spark), "batch").sortWithinPartitions("batch")
+    texts = together.select(*keep, "batch", text.alias("text"))
+
+    def with_widths(whole: pa.RecordBatch) -> pa.RecordBatch:
+        _, starts, sizes = np.unique(whole["batch"], return_index=True, return_counts=True)
+        widths = np.maximum.reduceat(whole["input_ids"].value_lengths().to_numpy(), starts)
+        return whole.append_column("_width", pa.array(np.repeat(widths, sizes)))
+
+    def tokenize(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for chunk in chunks:
+            ids = encode_texts(encoder.value, chunk["text"], max_seq_len).field("input_ids")
+            tokenized = chunk.drop_columns("text").append_column("input_ids", ids)
+            # The last batch of a chunk may go on in the next one.
+            pending = pa.concat_batches([*unfinished, tokenized])
+            numbers = pending["batch"].to_numpy()
+            last_start = np.searchsorted(numbers, numbers[-1])
+            unfinished = [pending[last_start:]]
+            yield with_widths(pending[:last_start])
+        yield from map(with_widths, unfinished)
+
+    kept = dict(texts.drop("text").dtypes)
+    schema = ddl(kept | {"input_ids": "array<int>", "_width": "int"})
+    return _pad_to_width(texts.mapInArrow(tokenize, schema), vocabulary.id_of(pad_token))
+
+
+def _pad_to_width(rows: DataFrame, pad_id: int) -> DataFrame:
+    n_real = F.size("input_ids")
 
     def padded(values: Column, filler: int) -> Column:
-        return F.concat(values, F.array_repeat(F.lit(filler), F.col("_gap")))
+        return F.concat(values, F.array_repeat(F.lit(filler), F.col("_width") - n_real))
 
-    return gaps.withColumns(
+    return rows.withColumns(
         {
+            "n_real": n_real,
             "input_ids": padded(F.col("input_ids"), pad_id),
             "attention_mask": padded(F.array_repeat(F.lit(1), n_real), 0),
         }
-    ).drop("_gap")
+    ).drop("_width")
 
 
 def token_budget(
@@ -121,7 +171,7 @@ def token_budget(
     layout: BatchLayout = LAYOUT,
     max_seq_len: int = MAX_SEQ_LEN,
 ) -> DataFrame:
-    """From rows of ``phase`` and ``n_tokens``, the batches, steps and tokens that each phase takes."""
+    """From rows of ``phase`` and ``n_tokens``, the batches, steps and tokens of each phase."""
     phases = counted.groupBy("phase").agg(
         F.count("*").alias("n_examples"),
         F.sum(F.least("n_tokens", F.lit(max_seq_len))).alias("tokens"),

@@ -22,12 +22,15 @@ def render_conversations(
     """
     filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     lengths = filled.groupBy("conv_id").count()
-    long_ids = broadcast_if_small(lengths.where(F.col("count") > turns_per_passage).drop("count"))
-
-    texts = _render_whole(filled.join(long_ids, "conv_id", "anti"), template)
-    if not long_ids.isEmpty():
-        long = filled.join(long_ids, "conv_id", "semi")
-        texts = texts.unionByName(_render_in_passages(long, template, turns_per_passage))
+    long_ids = lengths.where(F.col("count") > turns_per_passage).drop("count")
+    if long_ids.isEmpty():
+        texts = _render_whole(filled, template)
+    else:
+        long_ids = broadcast_if_small(long_ids)
+        short, long = (filled.join(long_ids, "conv_id", how) for how in ("anti", "semi"))
+        texts = _render_whole(short, template).unionByName(
+            _render_in_passages(long, template, turns_per_passage)
+        )
     return texts.withColumn("text", template.enclose(F.col("text")))
 
 

@@ -14,6 +14,7 @@ from txnlab.functions.prompts import (
     chat_messages,
     chat_text,
     narrative,
+    split_answer,
     system_prompt,
 )
 from txnlab.functions.values import column
@@ -36,15 +37,37 @@ def with_messages(labelled: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
     return labelled.withColumn("messages", chat_messages(turns))
 
 
+def example_text(
+    labelled: DataFrame,
+    template: ChatTemplate = CHATML,
+    catalog: Catalog = CATALOG,
+    absent: Column | None = None,
+) -> Column:
+    """The example in a base model's template. ``absent`` is as in ``narrative``."""
+    return chat_text(example_turns(narrative(dict(labelled.dtypes), absent), catalog), template)
+
+
 def with_text(
     labelled: DataFrame,
     template: ChatTemplate = CHATML,
     catalog: Catalog = CATALOG,
     absent: Column | None = None,
 ) -> DataFrame:
-    """Add ``text``, the example in a base model's template. ``absent`` is as in ``narrative``."""
-    turns = example_turns(narrative(dict(labelled.dtypes), absent), catalog)
-    return labelled.withColumn("text", chat_text(turns, template))
+    """Add :func:`example_text` as ``text``."""
+    return labelled.withColumn("text", example_text(labelled, template, catalog, absent))
+
+
+def with_prompt(transactions: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """Add ``prompt``, the text of an example up to where its answer would start."""
+    turns = example_turns(narrative(dict(transactions.dtypes)))[:-1]
+    turn_texts = (template.turn(role, content) for role, content in turns)
+    return transactions.withColumn("prompt", F.concat(F.lit(template.text_start), *turn_texts))
+
+
+def prompts_and_answers(examples: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """Each example's ``prompt`` and ``answer``, taken from its ``text`` alone."""
+    prompt, answer = split_answer(F.col("text"), template)
+    return examples.select(prompt.alias("prompt"), answer.alias("answer"))
 
 
 def with_text_per_template(labelled: DataFrame, templates: Mapping[str, ChatTemplate]) -> DataFrame:

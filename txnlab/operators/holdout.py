@@ -21,6 +21,11 @@ SET_ASIDE = "set_aside"
 _PERCENT_AVAILABLE = 70
 
 
+def used_as(rows: DataFrame, *usages: str) -> DataFrame:
+    """The rows that :func:`with_usage` gave one of these usages."""
+    return rows.where(F.col("usage").isin(*usages))
+
+
 def with_usage(
     rows: DataFrame,
     key: Sequence[str],

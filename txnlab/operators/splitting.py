@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlab.functions.values import column, floor_div
+from txnlab.operators.balancing import count_classes, mark_balanced
 from txnlab.operators.ordering import SEED, sorted_position
 from txnlab.operators.sampling import Cuts, part_number, random_parts
+from txnlab.schemas import TRANSACTION_KEY
 
 RATIOS = (0.4, 0.3, 0.3)
 
@@ -51,6 +53,21 @@ def stratified_split(
     return random_parts(rows, _phase_cuts(ratios), key, strata, seed, name="phase")
 
 
+def balanced_phases(
+    labelled: DataFrame, ratios: Sequence[float] = RATIOS, seed: int = SEED
+) -> DataFrame:
+    """Balance transactions, then split them: ``phase`` is null on those that balancing drops.
+
+    Raises ``ValueError`` if there are no positives or too few negatives.
+    """
+    flag = F.col("is_fraud")
+    counts = count_classes(labelled, flag)
+    counts.require_balanceable()
+    marked = mark_balanced(labelled, flag, counts, TRANSACTION_KEY, seed)
+    phased = stratified_split(marked, TRANSACTION_KEY, ["_kept", "label"], ratios, seed)
+    return phased.withColumn("phase", F.when(F.col("_kept"), F.col("phase"))).drop("_kept")
+
+
 def sequential_split(
     rows: DataFrame,
     instant: Column,

@@ -1,5 +1,6 @@
 """The balancing job: a labelled CSV becomes a shuffled CSV that is half fraud and half clean."""
 
+import contextlib
 import logging
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -10,10 +11,10 @@ from txnlab.functions.values import column, parse_decimal
 from txnlab.operators.balancing import ClassCounts, count_classes, undersample
 from txnlab.operators.ordering import SEED, sort_randomly, with_row_key
 from txnlab.schemas import TRANSACTION_KEY, require_columns
-from txnlab.sources.csv_tables import read_csv_text, typed_cells, write_csv
+from txnlab.sources.csv_tables import read_csv_text, read_csv_whole, typed_cells, write_csv
 from txnlab.sources.datasets import read_snapshot, snapshot_once
 from txnlab.sources.outputs import require_apart
-from txnlab.sources.workspace import staged
+from txnlab.sources.workspace import working_copy
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +61,14 @@ def balance_csv(
     flag: str,
     key: Sequence[str] | None = None,
     seed: int = SEED,
+    multi_line: bool = True,
 ) -> BalanceReport:
     """Write every row of ``source`` whose flag is 1, and as many whose flag is 0, shuffled.
 
     Cells stay text, so the job suits any columns and changes nothing but the spelling of missing
     values. ``key`` names unique columns; without one, identical rows are told apart at the cost
     of a shuffle. The original is backed up first, once. An ``output`` of ``None`` balances an
-    earlier output of this job again where it lies.
+    earlier output of this job again where it lies. ``multi_line`` is as in ``read_csv_text``.
 
     Raises ``ValueError``, before writing any balanced data, if there are no positives or too few
     negatives.
@@ -74,21 +76,26 @@ def balance_csv(
     if output is not None:
         require_apart(spark, output, source, backup)
     require_apart(spark, backup, source)
-    text = read_csv_text(spark, source)
+    target = source if output is None else output
+    text = read_csv_whole(spark, source, multi_line)
     require_columns(text, [flag, *(key or ())], source)
-
-    # CSV is parsed once. The passes below read a columnar copy, and a new backup already is one.
-    rows = read_snapshot(spark, backup) if snapshot_once(text, backup) else staged(text)
     number = parse_decimal(column(flag))
-    before = count_classes(rows, number)
-    log.info("%s holds %s", source, before)
-    before.require_balanceable()
 
-    if not key:
-        rows, key = staged(with_row_key(rows.where(number.isin(0, 1)))), ["row_key"]
-    shuffled = sort_randomly(undersample(rows, number, before, key, seed), key, seed)
-    target = source if output is None else output
-    write_csv(shuffled.select(typed_cells(text.columns, {})), target)
+    with contextlib.ExitStack() as copies:
+        # CSV is parsed once. The passes below read a columnar copy, and a new backup is one.
+        if snapshot_once(text, backup):
+            rows = read_snapshot(spark, backup)
+        else:
+            rows = copies.enter_context(working_copy(text))
+        before = count_classes(rows, number)
+        log.info("%s holds %s", source, before)
+        before.require_balanceable()
+
+        if not key:
+            keyed = with_row_key(rows.where(number.isin(0, 1)))
+            rows, key = copies.enter_context(working_copy(keyed)), ["row_key"]
+        shuffled = sort_randomly(undersample(rows, number, before, key, seed), key, seed)
+        write_csv(shuffled.select(typed_cells(text.columns, {})), target)
 
     written = read_csv_text(spark, target)
     after = count_classes(written, number)

@@ -17,7 +17,7 @@ from txnlab.operators.ordering import SEED
 from txnlab.operators.tokenizing import MAX_SEQ_LEN, tokenize_text
 from txnlab.schemas import TRANSACTION_KEY, require_columns
 from txnlab.sources.datasets import read_dataset, write_dataset_parts
-from txnlab.sources.vocabulary import Vocabulary
+from txnlab.sources.vocabulary import END_OF_TEXT, Vocabulary
 
 _PLACE = ("phase", "epoch", "pos", "batch", "step")
 
@@ -29,18 +29,20 @@ def write_training_batches(
     epochs: Sequence[int] = PHASE_EPOCHS,
     layout: BatchLayout = LAYOUT,
     max_seq_len: int = MAX_SEQ_LEN,
+    pad_token: str = END_OF_TEXT,
     seed: int = SEED,
 ) -> DataFrame:
     """Tokenize, shuffle and pad phased examples into ``output/phase=N/epoch=M``; return them all.
 
     ``epochs`` has the number of epochs for each phase. An example is tokenized once, however many
-    epochs use it, and the rows of a batch lie together in one file.
+    epochs use it, and the rows of a batch lie together in one file. Many base models have no pad
+    token, so the default is their end-of-text token.
     """
     require_columns(examples, ["phase", *TRANSACTION_KEY, "text"], "the phased dataset")
     tokenized = tokenize_text(examples, vocabulary, max_seq_len)
     ids = tokenized.select("phase", *TRANSACTION_KEY, "input_ids")
     placed = epoch_batches(ids, TRANSACTION_KEY, epochs_of_phase(epochs), layout, ["phase"], seed)
-    padded = pad_batches(placed, ["phase", "epoch", "batch"], vocabulary.pad_id)
+    padded = pad_batches(placed, ["phase", "epoch", "batch"], vocabulary.id_of(pad_token))
     batches = padded.select(*_PLACE, *TRANSACTION_KEY, "input_ids", "attention_mask")
 
     runs = [

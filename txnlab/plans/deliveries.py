@@ -18,19 +18,22 @@ from txnlab.operators.lookups import broadcast_if_small
 from txnlab.operators.ordering import SEED, draw_range, random_draw
 from txnlab.operators.sampling import random_parts
 from txnlab.plans.reports import log_label_counts, log_table
-from txnlab.schemas import CARD_COLUMNS
 from txnlab.session import shuffle_partitions
 from txnlab.sources import csv_tables, outputs
-from txnlab.sources.datasets import write_dataset, write_dataset_parts
+from txnlab.sources.datasets import read_dataset, write_dataset, write_dataset_parts
 from txnlab.sources.deliveries import bad_records, describe_headers, good_records, parse_records
-from txnlab.sources.workspace import checkpointed, staged
+from txnlab.sources.workspace import checkpointed, working_copy
 
 _RECORD_KEY = ("record_id",)
 
 
 def load_records(files: DataFrame, records: DataFrame, output: str) -> DataFrame:
-    """The good records of all files as one typed transaction table."""
-    return _set_bad_records_aside(parse_records(files, records), output, list(CARD_COLUMNS))
+    """Parse all files into one typed table in ``output/records``, and return its good records."""
+    raw_if_bad = F.when(F.isnotnull("problem"), F.col("raw_text"))
+    parsed = parse_records(files, records).withColumn("raw_text", raw_if_bad).drop("flag")
+    write_dataset(parsed, f"{output}/records")
+    stored = read_dataset(files.sparkSession, f"{output}/records", required=())
+    return _set_bad_records_aside(stored, output).drop("raw_text")
 
 
 def prepare_files(
@@ -68,40 +71,46 @@ def balance_files(
     Returns each file's ``status``, its ``n_fraud`` and ``n_clean``, and the ``n_written`` records
     found in its output. Nothing is written for a file whose status is not ``ok``.
     """
-    good = _set_bad_records_aside(parse_records(files, records), output, ["flag", "raw_text"])
+    folder = f"{output}/balanced"
+    needed = ["record_id", "file_id", "flag", "raw_text", "problem"]
+    with working_copy(parse_records(files, records).select(needed)) as parsed:
+        good = _set_bad_records_aside(parsed, output)
+        checked = checkpointed(_check_classes(files, good))
+        passed = checked.where(F.col("status") == "ok")
+        kept = _undersample_each(good, passed, seed)
+        _write_shuffled(kept, passed, folder, seed, records_per_part)
+
+    n_written = F.when(F.col("status") == "ok", F.col("n_written")).otherwise(0)
+    report = checked.join(_count_written(files.sparkSession, folder), "file_id", "left")
+    return report.select("file_id", "status", "n_fraud", "n_clean", n_written.alias("n_written"))
+
+
+def _set_bad_records_aside(parsed: DataFrame, output: str) -> DataFrame:
+    write_dataset(bad_records(parsed), f"{output}/bad_records")
+    return good_records(parsed)
+
+
+def _check_classes(files: DataFrame, good: DataFrame) -> DataFrame:
     counts = class_counts(good, F.col("flag"), ["file_id"])
+    counted = describe_headers(files).join(counts, "file_id", "left")
     status = (
         F.when(F.col("flag_place").isNull(), "no_label")
         .when(F.col("n_fraud") == 0, "no_fraud")
         .when(F.col("n_clean") < F.col("n_fraud"), "too_few_clean")
         .otherwise("ok")
     )
-    counted = describe_headers(files).join(counts, "file_id", "left").fillna(0, ["n_fraud", "n_clean"])
-    checked = checkpointed(
-        counted.select("file_id", "header_text", status.alias("status"), "n_fraud", "n_clean")
+    return counted.fillna(0, ["n_fraud", "n_clean"]).select(
+        "file_id", "header_text", status.alias("status"), "n_fraud", "n_clean"
     )
-    passed = checked.where(F.col("status") == "ok")
 
-    sizes = broadcast_if_small(passed.select("file_id", "n_fraud"))
+
+def _undersample_each(good: DataFrame, files: DataFrame, seed: int) -> DataFrame:
+    """Of both classes of each file, as many random records as the file has positives."""
+    sizes = broadcast_if_small(files.select("file_id", "n_fraud"))
     candidates = good.where(F.col("flag").isin(0, 1)).join(sizes, "file_id")
     classes = ["file_id", "flag", "n_fraud"]
     dealt = random_parts(candidates, lambda _: [F.col("n_fraud")], _RECORD_KEY, classes, seed)
-    folder = f"{output}/balanced"
-    _write_shuffled(dealt.where(F.col("part") == 1), passed, folder, seed, records_per_part)
-
-    n_written = F.when(F.col("status") == "ok", F.col("n_written")).otherwise(0)
-    report = checked.join(_count_written(files.sparkSession, folder), "file_id", "left")
-    return report.select("file_id", "status", "n_fraud", "n_clean", n_written.alias("n_written"))
-
-
-def _set_bad_records_aside(parsed: DataFrame, output: str, needed: list[str]) -> DataFrame:
-    """Parse once, store the bad records, and return the ``needed`` columns of the good ones."""
-    if "raw_text" not in needed:
-        parsed = parsed.withColumn("raw_text", F.when(F.isnotnull("problem"), F.col("raw_text")))
-    kept = dict.fromkeys(["record_id", "file_id", *needed, "raw_text", "problem"])
-    stored = staged(parsed.select(*kept))
-    write_dataset(bad_records(stored), f"{output}/bad_records")
-    return good_records(stored).select("record_id", "file_id", *needed)
+    return dealt.where(F.col("part") == 1)
 
 
 def _write_shuffled(
@@ -131,7 +140,7 @@ def _write_shuffled(
 
 
 def _count_written(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored records of each file. Headers differ, so they are read as records and taken off."""
+    """Count each file's stored records. Headers differ, so they are read and then taken off."""
     reader = spark.read.options(**csv_tables.READ_OPTIONS).option("header", False)
     stored = reader.schema("first_field string, file_id bigint").csv(folder)
     parts = stored.groupBy("file_id", "_metadata.file_name").count()

@@ -1,0 +1,83 @@
+"""The chat model's jobs: pretrain it, fine-tune it on prepared texts, and have it write labels.
+
+A fine-tuning checkpoint holds only the weights that differ from the base model's. A saved model
+has them merged in and its tokenizer beside them, so it needs no other folder.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txnlab.learning.chat_model import ChatModel, load_chat_model
+from txnlab.learning.model import save_model
+from txnlab.learning.trainer import SCHEDULE, Schedule, TrainingRun, fit
+from txnlab.operators.batching import PHASE_EPOCHS
+from txnlab.operators.examples import prompts_and_answers, with_prompt
+from txnlab.plans.score import select_results
+from txnlab.plans.train import ExampleReader, train_model, train_phases
+from txnlab.sources.datasets import read_dataset
+from txnlab.sources.outputs import part_path, require_apart
+from txnlab.sources.vocabulary import Vocabulary, write_vocabulary
+
+PRETRAINING = Schedule(epochs=1, batch_size=256)
+
+
+def pretrain(
+    turns: DataFrame, vocabulary: Vocabulary, model_dir: str, schedule: Schedule = PRETRAINING
+) -> TrainingRun:
+    """Save a base model that has learned to write the assistant's turns (``role``, ``text``)."""
+    spark, model = turns.sparkSession, ChatModel.untrained(vocabulary)
+    answers = turns.where(F.col("role") == "assistant").select(F.col("text").alias("answer"))
+    run = fit(model.digits, model.encode_examples(answers.dropna()), schedule)
+    write_vocabulary(spark, vocabulary, model_dir)
+    save_model(spark, run.model, model_dir)
+    return run
+
+
+def finetune(
+    spark: SparkSession,
+    base_dir: str,
+    dataset: str,
+    checkpoint_dir: str,
+    model_dir: str,
+    schedule: Schedule = SCHEDULE,
+    **options,
+) -> TrainingRun:
+    """Fine-tune a saved model on prepared ChatML texts. The options are ``train_model``'s."""
+    require_apart(spark, model_dir, base_dir, dataset, checkpoint_dir)
+    base = load_chat_model(spark, base_dir)
+    write_vocabulary(spark, base.vocabulary, model_dir)
+    folders = dataset, checkpoint_dir, model_dir
+    return train_model(spark, *folders, schedule, start=base.digits, read=_reader(base), **options)
+
+
+def finetune_phases(
+    spark: SparkSession,
+    base_dir: str,
+    datasets: str,
+    checkpoints: str,
+    models: str,
+    first: Schedule = SCHEDULE,
+    epochs: Sequence[int] = PHASE_EPOCHS,
+) -> list[ChatModel]:
+    """Fine-tune phase by phase as ``train_phases`` does, and return each phase's saved model."""
+    require_apart(spark, models, base_dir, datasets, checkpoints)
+    base = load_chat_model(spark, base_dir)
+    for phase in range(1, len(epochs) + 1):
+        write_vocabulary(spark, base.vocabulary, part_path(models, phase=phase))
+    folders = datasets, checkpoints, models
+    trained = train_phases(spark, *folders, first, epochs, start=base.digits, read=_reader(base))
+    return [ChatModel(base.vocabulary, digits) for digits in trained]
+
+
+def generate_labels(transactions: DataFrame, model_dir: str) -> DataFrame:
+    """The ``answer`` that the saved chat model writes for each transaction, verbatim."""
+    model = load_chat_model(transactions.sparkSession, model_dir)
+    return select_results(model.generate(with_prompt(transactions)).drop("prompt"), "answer")
+
+
+def _reader(model: ChatModel) -> ExampleReader:
+    return lambda spark, dataset, _: model.encode_examples(
+        prompts_and_answers(read_dataset(spark, dataset))
+    )

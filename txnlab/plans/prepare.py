@@ -11,48 +11,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlab.functions.prompts import CAPTIONS, CHATML, ChatTemplate
-from txnlab.operators.balancing import balance_classes
 from txnlab.operators.examples import select_examples, with_text, with_text_per_template
 from txnlab.operators.labelling import with_label
 from txnlab.operators.ordering import SEED
-from txnlab.operators.splitting import RATIOS, phase_numbers, stratified_split
+from txnlab.operators.splitting import RATIOS, balanced_phases, phase_numbers
 from txnlab.plans.reports import log_label_counts
 from txnlab.schemas import LABEL_COLUMNS, TRANSACTION_KEY, require_columns
 from txnlab.sources.csv_tables import read_csv
 from txnlab.sources.datasets import read_dataset, write_dataset, write_dataset_parts
 from txnlab.sources.outputs import part_path, require_apart
-from txnlab.sources.workspace import checkpointed, staged
+from txnlab.sources.workspace import working_copy
 
 
-def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_labelled_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The label columns of a transaction CSV, and those of the shown columns that it has."""
-    rows = read_csv(spark, path, {"amount": "double", "is_fraud": "double"})
+    rows = read_csv(spark, path, {"amount": "double", "is_fraud": "double"}, multi_line)
     require_columns(rows, LABEL_COLUMNS, path)
     return rows.select(*(name for name in [*CAPTIONS, *LABEL_COLUMNS] if name in rows.columns))
 
 
 def prepare_csv(
-    spark: SparkSession, source: str, output: str, template: ChatTemplate = CHATML
+    spark: SparkSession,
+    source: str,
+    output: str,
+    template: ChatTemplate = CHATML,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Store one example per transaction of the CSV at ``source``, and return the stored dataset."""
     require_apart(spark, output, source)
-    labelled = with_label(read_labelled_csv(spark, source))
+    labelled = with_label(read_labelled_csv(spark, source, multi_line))
     write_dataset(select_examples(with_text(labelled, template)), output)
     stored = read_dataset(spark, output)
     log_label_counts(f"Examples in {output}", stored)
     return stored
 
 
-def balance_and_split(
-    transactions: DataFrame, ratios: Sequence[float] = RATIOS, seed: int = SEED
-) -> DataFrame:
-    """The balanced transactions with their shown fields, ``label`` and random ``phase``."""
-    balanced = balance_classes(with_label(transactions), F.col("is_fraud"), TRANSACTION_KEY, seed)
-    # The split makes three passes, which then read the kept rows instead of the whole table.
-    kept = checkpointed(select_examples(balanced))
-    return stratified_split(kept, TRANSACTION_KEY, ratios=ratios, seed=seed)
-
-
 def prepare_phased_csv(
     spark: SparkSession,
     source: str,
@@ -60,14 +53,16 @@ def prepare_phased_csv(
     template: ChatTemplate = CHATML,
     ratios: Sequence[float] = RATIOS,
     seed: int = SEED,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Balance and split a raw CSV, store a dataset per phase, and return all of them."""
     require_apart(spark, output, source)
     phases = phase_numbers(ratios)
-    transactions = read_labelled_csv(spark, source)
+    transactions = read_labelled_csv(spark, source, multi_line)
     require_columns(transactions, TRANSACTION_KEY, source)
-    phased = balance_and_split(staged(transactions), ratios, seed)
-    write_phase_examples(phased, output, phases, template)
+    with working_copy(transactions) as parsed:
+        phased = balanced_phases(with_label(parsed), ratios, seed)
+        write_phase_examples(phased, output, phases, template)
     stored = read_dataset(spark, output).where(F.col("phase").isin(*phases))
     log_label_counts(f"Examples in {output}", stored, ["phase"])
     return stored

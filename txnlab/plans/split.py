@@ -16,9 +16,9 @@ from txnlab.operators.splitting import (
     stratified_split,
 )
 from txnlab.schemas import LABEL_COLUMNS, TRANSACTION_KEY, require_columns
-from txnlab.sources.csv_tables import read_csv_text, write_csv, write_csv_parts
+from txnlab.sources.csv_tables import read_csv_text, read_csv_whole, write_csv, write_csv_parts
 from txnlab.sources.outputs import part_path, require_apart
-from txnlab.sources.workspace import staged
+from txnlab.sources.workspace import working_copy
 
 _SUMMARY_COLUMNS = {"phase": "int", "label": "string", "n_rows": "bigint", "ratio": "double"}
 
@@ -42,13 +42,14 @@ def split_csv(
     """
     require_apart(spark, output, source)
     phases = phase_numbers(ratios)
-    text = read_csv_text(spark, source)
+    text = read_csv_whole(spark, source)
     require_columns(text, [*TRANSACTION_KEY, *LABEL_COLUMNS], source)
 
-    labelled = staged(text.withColumn("_label", canonical_label(*map(F.col, LABEL_COLUMNS))))
-    phased = stratified_split(labelled, TRANSACTION_KEY, ["_label"], ratios, seed)
-    parts = [{"phase": phase} for phase in phases]
-    write_csv_parts(phased.drop("_label"), f"{output}/phases", ["phase"], parts)
+    label = canonical_label(*map(F.col, LABEL_COLUMNS))
+    with working_copy(text.withColumn("_label", label)) as labelled:
+        phased = stratified_split(labelled, TRANSACTION_KEY, ["_label"], ratios, seed)
+        parts = [{"phase": phase} for phase in phases]
+        write_csv_parts(phased.drop("_label"), f"{output}/phases", ["phase"], parts)
 
     written = read_csv_text(spark, f"{output}/phases").where(F.col("phase").isin(*phases))
     summary = split_summary(with_label(written))

@@ -2,22 +2,55 @@
 
 import dataclasses
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlab.functions.prompts import CHATML, ChatTemplate, split_answer
+from txnlab.functions.prompts import CHATML, ChatTemplate
 from txnlab.learning.checkpoints import AUTO, Checkpoints
 from txnlab.learning.encodings import PROMPT_LINES
 from txnlab.learning.model import Classifier, find_model, load_model, save_model
-from txnlab.learning.trainer import SCHEDULE, Schedule, TrainingRun, encode_examples, fit
+from txnlab.learning.trainer import (
+    SCHEDULE,
+    Schedule,
+    TrainingRun,
+    TrainingSet,
+    encode_examples,
+    fit,
+)
 from txnlab.operators.batching import CHECKPOINT_EVERY, PHASE_EPOCHS
+from txnlab.operators.examples import prompts_and_answers
 from txnlab.sources.datasets import read_dataset
 from txnlab.sources.outputs import part_path, require_apart
 
 log = logging.getLogger(__name__)
 
+ExampleReader = Callable[[SparkSession, str, Classifier], TrainingSet]
+
+
+def load_examples(
+    spark: SparkSession, dataset: str, model: Classifier, template: ChatTemplate = CHATML
+) -> DataFrame:
+    """The inputs that ``model`` reads, and ``label``, for the examples whose label it has.
+
+    A model that reads prompts gets nothing but the dataset's texts, cut up by ``template``.
+    """
+    if model.encoding.inputs == PROMPT_LINES.inputs:
+        rows = prompts_and_answers(read_dataset(spark, dataset), template).toDF("prompt", "label")
+    else:
+        rows = read_dataset(spark, dataset, required=["label"])
+        if not set(model.encoding.inputs) & set(rows.columns):
+            raise ValueError(f"{dataset} has none of {', '.join(model.encoding.inputs)}")
+    return rows.where(F.col("label").isin(*model.labels))
+
+
+def read_examples(
+    spark: SparkSession, dataset: str, model: Classifier, template: ChatTemplate = CHATML
+) -> TrainingSet:
+    """The examples of :func:`load_examples`, encoded for training."""
+    return encode_examples(load_examples(spark, dataset, model, template), model)
+
 
 def train_model(
     spark: SparkSession,
@@ -27,7 +60,7 @@ def train_model(
     schedule: Schedule = SCHEDULE,
     *,
     start: Classifier | None = None,
-    template: ChatTemplate = CHATML,
+    read: ExampleReader = read_examples,
     resume: str | None = None,
     checkpoint_every: int = CHECKPOINT_EVERY,
     max_steps: int | None = None,
@@ -35,14 +68,12 @@ def train_model(
     """Train on the prepared ``dataset`` and, once every step is done, save to ``model_dir``.
 
     ``start`` is the model to continue from, by default an untrained one that reads the card
-    fields. One that reads prompts gets nothing but the dataset's texts, cut up by ``template``.
-    Examples whose label the model lacks are left out. ``resume`` and ``max_steps`` are as in
-    ``fit``.
+    fields. ``resume`` and ``max_steps`` are as in ``fit``.
     """
     require_apart(spark, model_dir, checkpoint_dir, dataset)
     require_apart(spark, checkpoint_dir, dataset)
     start = start or Classifier.untrained()
-    examples = encode_examples(load_examples(spark, dataset, start, template), start)
+    examples = read(spark, dataset, start)
     checkpoints = Checkpoints(spark, checkpoint_dir, checkpoint_every)
     run = fit(start, examples, schedule, checkpoints, resume, max_steps)
     if run.finished:
@@ -51,20 +82,6 @@ def train_model(
     return run
 
 
-def load_examples(
-    spark: SparkSession, dataset: str, model: Classifier, template: ChatTemplate = CHATML
-) -> DataFrame:
-    """The inputs that ``model`` reads, and ``label``, for the examples whose label it has."""
-    if model.encoding.inputs == PROMPT_LINES.inputs:
-        prompt, answer = split_answer(F.col("text"), template)
-        rows = read_dataset(spark, dataset).select(prompt.alias("prompt"), answer.alias("label"))
-    else:
-        rows = read_dataset(spark, dataset, required=["label"])
-        if not set(model.encoding.inputs) & set(rows.columns):
-            raise ValueError(f"{dataset} has none of {', '.join(model.encoding.inputs)}")
-    return rows.where(F.col("label").isin(*model.labels))
-
-
 def phase_schedule(
     phase: int, first: Schedule = SCHEDULE, epochs: Sequence[int] = PHASE_EPOCHS
 ) -> Schedule:
@@ -84,14 +101,18 @@ def train_phase(
     checkpoints: str,
     models: str,
     schedule: Schedule,
+    start: Classifier | None = None,
+    read: ExampleReader = read_examples,
 ) -> TrainingRun:
     """Train one phase from the previous phase's saved model, resuming it if it was interrupted.
 
-    Each of the three folders has a sub-folder ``phase=N`` for each phase.
+    Each of the three folders has a sub-folder ``phase=N`` for each phase. Only the first phase
+    begins from ``start``.
     """
-    start = load_model(spark, part_path(models, phase=phase - 1)) if phase > 1 else None
+    if phase > 1:
+        start = load_model(spark, part_path(models, phase=phase - 1))
     folders = (part_path(folder, phase=phase) for folder in (datasets, checkpoints, models))
-    return train_model(spark, *folders, schedule, start=start, resume=AUTO)
+    return train_model(spark, *folders, schedule, start=start, read=read, resume=AUTO)
 
 
 def train_phases(
@@ -101,6 +122,8 @@ def train_phases(
     models: str,
     first: Schedule = SCHEDULE,
     epochs: Sequence[int] = PHASE_EPOCHS,
+    start: Classifier | None = None,
+    read: ExampleReader = read_examples,
 ) -> list[Classifier]:
     """Train the phases in turn and return their saved models. Finished phases are skipped."""
     trained = []
@@ -110,6 +133,6 @@ def train_phases(
             log.info("Phase %d already has its model at %s", phase, model_dir)
         else:
             schedule = phase_schedule(phase, first, epochs)
-            train_phase(spark, phase, datasets, checkpoints, models, schedule)
+            train_phase(spark, phase, datasets, checkpoints, models, schedule, start, read)
         trained.append(load_model(spark, model_dir))
     return trained

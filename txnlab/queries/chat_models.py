@@ -1,0 +1,65 @@
+"""Fine-tuning the small chat model, and having it write labels.
+
+No pretrained weights come with the library, so both queries first pretrain a base model on the
+stored conversations.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txnlab.functions.labels import LABELS
+from txnlab.learning.evaluation import quality
+from txnlab.operators.examples import with_prompt, with_text
+from txnlab.operators.holdout import HELD_OUT, TRAIN, used_as
+from txnlab.operators.splitting import stratified_split
+from txnlab.plans.finetune import finetune, finetune_phases, generate_labels, pretrain
+from txnlab.plans.prepare import write_phase_examples
+from txnlab.queries.learning import cards_with_usage, run_folders
+from txnlab.schemas import TRANSACTION_KEY
+from txnlab.sources.datasets import write_dataset
+from txnlab.sources.tables import read_table, spread
+from txnlab.sources.vocabulary import default_vocabulary
+from txnlab.sources.workspace import checkpointed, new_folder
+
+
+def _pretrained(spark: SparkSession, data_dir: str) -> str:
+    base_dir = new_folder(spark, "base-model")
+    pretrain(read_table(spark, data_dir, "conversations"), default_vocabulary(), base_dir)
+    return base_dir
+
+
+def finetune_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the chat model answers held-out transactions after each of three phases.
+
+    ``share_valid`` is the share of its answers that are one of the seven labels.
+    """
+    rows = cards_with_usage(spark, data_dir)
+    datasets, *folders = run_folders(spark)
+    phased = stratified_split(checkpointed(used_as(rows, TRAIN)), TRANSACTION_KEY)
+    write_phase_examples(phased, datasets, [1, 2, 3])
+    models = finetune_phases(spark, _pretrained(spark, data_dir), datasets, *folders)
+
+    answered, measures = with_prompt(spread(used_as(rows, HELD_OUT))), []
+    for phase, model in enumerate(models, start=1):
+        answered, answer = model.generate(answered, f"answer_{phase}"), F.col(f"answer_{phase}")
+        measures.append(
+            F.struct(
+                F.lit(phase).alias("phase"),
+                F.count("*").alias("n_held_out"),
+                F.avg(answer.isin(*LABELS).cast("double")).alias("share_valid"),
+                quality(F.col("label"), answer).alias("quality"),
+            )
+        )
+    return answered.agg(F.array(*measures).alias("phases")).select(F.inline("phases"))
+
+
+def generate_labels_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the fine-tuned chat model writes for each unlabelled transaction, in up to 10 tokens."""
+    dataset, checkpoints, model_dir = run_folders(spark)
+    examples = with_text(used_as(cards_with_usage(spark, data_dir), TRAIN))
+    write_dataset(examples.select("text"), dataset)
+    finetune(spark, _pretrained(spark, data_dir), dataset, checkpoints, model_dir)
+
+    incoming = spread(read_table(spark, data_dir, "incoming_transactions"))
+    answers = generate_labels(incoming, model_dir)
+    return answers.withColumn("is_label", F.col("answer").isin(*LABELS))

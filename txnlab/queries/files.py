@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnlab.operators.ordering import sort_randomly
 from txnlab.plans.deliveries import balance_files, load_records, prepare_files
+from txnlab.plans.split import split_csv
 from txnlab.queries import sql_fragments as sql
 from txnlab.queries.sampling import balance_classes, summary_of_split
-from txnlab.operators.ordering import sort_randomly
-from txnlab.plans.split import split_csv
 from txnlab.schemas import CARD_COLUMNS, TRANSACTION_KEY
 from txnlab.sources.csv_tables import read_csv, write_csv
 from txnlab.sources.deliveries import validate_files
@@ -43,7 +43,8 @@ _PARSED = f"""
     unmarked AS (SELECT *, regexp_replace(header_text, '^\ufeff', '') AS header FROM csv_files),
     named AS (SELECT *, coalesce({_fields("nullif(header, '')")}, []) AS names FROM unmarked),
     headers AS (
-        SELECT *, [c FOR c IN [{sql.quoted(*CARD_COLUMNS)}] IF NOT list_contains(names, c)] AS lacks,
+        SELECT *,
+               [c FOR c IN [{sql.quoted(*CARD_COLUMNS)}] IF NOT list_contains(names, c)] AS lacks,
                list_has_all(names, ['is_fraud', 'fraud_type']) AS can_prepare
         FROM named
     ),
@@ -59,7 +60,7 @@ _PARSED = f"""
 
 
 def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good records of files with differing headers as one typed table. Bad ones are set aside."""
+    """The good records of files with differing headers as one typed table; bad ones go aside."""
     return load_records(*_delivered(spark, data_dir), new_folder(spark, "loaded"))
 
 
@@ -92,7 +93,9 @@ def prepare_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 PREPARE_CSV_FILES_SQL = f"""
     WITH {_PARSED},
     slugged AS (SELECT *, {sql.SLUG} AS slug FROM parsed WHERE good AND can_prepare),
-    labelled AS (SELECT *, if(trunc(is_fraud) <> 0, {sql.SLUG_LABEL}, 'CLEAN') AS label FROM slugged)
+    labelled AS (
+        SELECT *, if(trunc(is_fraud) <> 0, {sql.SLUG_LABEL}, 'CLEAN') AS label FROM slugged
+    )
     SELECT record_id, file_id, label, {sql.chatml(question=sql.narrative("lacks"))} AS text
     FROM labelled
 """
@@ -106,12 +109,14 @@ def balance_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 BALANCE_CSV_FILES_SQL = f"""
     WITH {_PARSED},
     flags AS (
-        SELECT file_id,
-               if(list_contains(names, 'is_fraud'), is_fraud, {sql.decimal(_cell("isFraud"))}) AS flag
+        SELECT file_id, if(
+            list_contains(names, 'is_fraud'), is_fraud, {sql.decimal(_cell("isFraud"))}
+        ) AS flag
         FROM parsed WHERE good
     ),
     counted AS (
-        SELECT file_id, count(*) FILTER (flag = 1) AS n_fraud, count(*) FILTER (flag = 0) AS n_clean,
+        SELECT file_id,
+               count(*) FILTER (flag = 1) AS n_fraud, count(*) FILTER (flag = 0) AS n_clean,
                CASE WHEN NOT list_has_any(names, ['is_fraud', 'isFraud']) THEN 'no_label'
                     WHEN n_fraud = 0 THEN 'no_fraud'
                     WHEN n_clean < n_fraud THEN 'too_few_clean'
@@ -141,9 +146,9 @@ WRITE_CSV_ROUNDTRIP_SQL = f"SELECT {_SURVIVING} FROM card_transactions t"
 
 def split_phase_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the balanced transactions into three phase CSVs, and return the summary of the split."""
-    folder = new_folder(spark, "split")
-    write_csv(sort_randomly(balance_classes(spark, data_dir), TRANSACTION_KEY), f"{folder}/balanced")
-    return split_csv(spark, f"{folder}/balanced", f"{folder}/split").drop("ratio")
+    balanced = new_folder(spark, "balanced")
+    write_csv(sort_randomly(balance_classes(spark, data_dir), TRANSACTION_KEY), balanced)
+    return split_csv(spark, balanced, new_folder(spark, "split")).drop("ratio")
 
 
 SPLIT_PHASE_FILES_SQL = summary_of_split(f"""

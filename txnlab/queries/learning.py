@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlab.functions.labels import LABELS
-from txnlab.functions.prompts import split_answer
 from txnlab.learning.baseline import fit_baseline
 from txnlab.learning.checkpoints import AUTO
 from txnlab.learning.encodings import PROMPT_LINES, WALLET_FIELDS
 from txnlab.learning.evaluation import class_metrics, confusion_matrix
 from txnlab.learning.model import Classifier, load_model, predict_with_each
-from txnlab.operators.examples import select_examples, with_text
-from txnlab.operators.holdout import HELD_OUT, TRAIN, with_usage
+from txnlab.operators.examples import select_examples, with_prompt, with_text
+from txnlab.operators.holdout import HELD_OUT, TRAIN, used_as, with_usage
 from txnlab.operators.labelling import with_label
 from txnlab.operators.ordering import with_row_key
+from txnlab.operators.splitting import balanced_phases
 from txnlab.plans.experiments import compare_schedules
-from txnlab.plans.prepare import balance_and_split, write_phase_examples
+from txnlab.plans.prepare import write_phase_examples
 from txnlab.plans.score import score_table
 from txnlab.plans.train import train_model, train_phases
 from txnlab.schemas import TRANSACTION_KEY
@@ -27,15 +27,12 @@ from txnlab.sources.workspace import checkpointed, new_folder
 _WALLET_FLAGS = (0, 1)
 
 
-def _with_usage(cards: DataFrame) -> DataFrame:
-    return with_usage(select_examples(with_label(cards)), TRANSACTION_KEY)
+def cards_with_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shown fields of each transaction, its ``label``, and its ``usage`` in training."""
+    return with_usage(select_examples(with_label(read_cards(spark, data_dir))), TRANSACTION_KEY)
 
 
-def _used_as(rows: DataFrame, usage: str) -> DataFrame:
-    return rows.where(F.col("usage") == usage)
-
-
-def _run_folders(spark: SparkSession) -> tuple[str, str, str]:
+def run_folders(spark: SparkSession) -> tuple[str, str, str]:
     """Fresh places for a run's dataset, checkpoints and model."""
     folder = new_folder(spark, "training")
     return f"{folder}/dataset", f"{folder}/checkpoints", f"{folder}/model"
@@ -43,9 +40,9 @@ def _run_folders(spark: SparkSession) -> tuple[str, str, str]:
 
 def train_card_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     """Train the standard classifier. Returns each row's ``usage``, and the saved model's folder."""
-    rows = _with_usage(read_cards(spark, data_dir))
-    dataset, checkpoints, model_dir = _run_folders(spark)
-    write_dataset(_used_as(rows, TRAIN), dataset)
+    rows = cards_with_usage(spark, data_dir)
+    dataset, checkpoints, model_dir = run_folders(spark)
+    write_dataset(used_as(rows, TRAIN), dataset)
     train_model(spark, dataset, checkpoints, model_dir)
     return rows, model_dir
 
@@ -60,7 +57,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the saved classifier gives each label to held-out rows of each true label."""
     rows, model_dir = train_card_model(spark, data_dir)
-    return confusion_matrix(load_model(spark, model_dir).predict(_used_as(rows, HELD_OUT)))
+    return confusion_matrix(load_model(spark, model_dir).predict(used_as(rows, HELD_OUT)))
 
 
 def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +74,10 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of an unbroken run beside those of one that was stopped and resumed."""
-    rows = _with_usage(read_cards(spark, data_dir))
-    dataset, *straight = _run_folders(spark)
-    _, *broken = _run_folders(spark)
-    write_dataset(_used_as(rows, TRAIN), dataset)
+    rows = cards_with_usage(spark, data_dir)
+    dataset, *straight = run_folders(spark)
+    _, *broken = run_folders(spark)
+    write_dataset(used_as(rows, TRAIN), dataset)
     total_steps = train_model(spark, dataset, *straight).total_steps
     train_model(spark, dataset, *broken, max_steps=total_steps // 2)
     resumed = train_model(spark, dataset, *broken, resume=AUTO)
@@ -100,37 +97,32 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_phased(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's training phase, if any, and what the model after each phase predicts."""
-    cards = read_cards(spark, data_dir)
-    phased = balance_and_split(cards)
-    datasets, checkpoints, model_dirs = _run_folders(spark)
+    phased = balanced_phases(with_label(read_cards(spark, data_dir)))
+    datasets, checkpoints, model_dirs = run_folders(spark)
     write_phase_examples(phased, datasets, [1, 2, 3])
     trained = train_phases(spark, datasets, checkpoints, model_dirs)
 
     models = {f"predicted_{phase}": model for phase, model in enumerate(trained, start=1)}
-    phases = phased.where(F.col("label").isin(*LABELS)).select("transaction_id", "phase")
-    scored = predict_with_each(with_label(cards), models).join(phases, "transaction_id", "left")
-    return scored.select("transaction_id", "label", "phase", *models)
+    phase = F.when(F.col("label").isin(*LABELS), F.col("phase")).alias("phase")
+    return predict_with_each(phased, models).select("transaction_id", "label", phase, *models)
 
 
 def train_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`train_classifier`, for a model that sees nothing but the chat texts."""
-    examples = with_text(spread(_with_usage(read_cards(spark, data_dir))))
-    dataset, checkpoints, model_dir = _run_folders(spark)
-    write_dataset(_used_as(examples, TRAIN).select("text"), dataset)
-    reader = Classifier.untrained(PROMPT_LINES)
-    train_model(spark, dataset, checkpoints, model_dir, start=reader)
-
-    prompt, _ = split_answer(F.col("text"))
-    asked = examples.select("transaction_id", "label", "usage", prompt.alias("prompt"))
-    return load_model(spark, model_dir).predict(asked).drop("prompt")
+    rows = cards_with_usage(spark, data_dir)
+    dataset, checkpoints, model_dir = run_folders(spark)
+    write_dataset(with_text(spread(used_as(rows, TRAIN))).select("text"), dataset)
+    train_model(spark, dataset, checkpoints, model_dir, start=Classifier.untrained(PROMPT_LINES))
+    scored = load_model(spark, model_dir).predict(with_prompt(spread(rows)))
+    return scored.select("transaction_id", "label", "usage", "predicted")
 
 
 def training_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out quality of six schedules on data prepared once. The best model is saved."""
-    rows = _with_usage(read_cards(spark, data_dir))
-    datasets, _, model_dir = _run_folders(spark)
+    rows = cards_with_usage(spark, data_dir)
+    datasets, _, model_dir = run_folders(spark)
     parts = [{"usage": TRAIN}, {"usage": HELD_OUT}]
-    write_dataset_parts(rows.where(F.col("usage").isin(TRAIN, HELD_OUT)), datasets, ["usage"], parts)
+    write_dataset_parts(used_as(rows, TRAIN, HELD_OUT), datasets, ["usage"], parts)
     return compare_schedules(spark, *(part_path(datasets, **part) for part in parts), model_dir)
 
 
@@ -149,12 +141,12 @@ def train_wallet_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = checkpointed(with_row_key(needed))
     rows = with_usage(keyed, ["row_key"], labels=_WALLET_FLAGS, strict=True)
 
-    dataset, checkpoints, model_dir = _run_folders(spark)
-    write_dataset(_used_as(rows, TRAIN), dataset)
+    dataset, checkpoints, model_dir = run_folders(spark)
+    write_dataset(used_as(rows, TRAIN), dataset)
     start = Classifier.untrained(WALLET_FIELDS, _WALLET_FLAGS)
     train_model(spark, dataset, checkpoints, model_dir, start=start)
 
-    scored = load_model(spark, model_dir).predict(_used_as(rows, HELD_OUT))
+    scored = load_model(spark, model_dir).predict(used_as(rows, HELD_OUT))
     return confusion_matrix(scored, _WALLET_FLAGS).select(
         F.col("label").cast("int").alias("isfraud"),
         F.col("predicted").cast("int"),

@@ -114,7 +114,8 @@ def prepare_one_phase_again(spark: SparkSession, data_dir: str) -> DataFrame:
 PREPARE_ONE_PHASE_AGAIN_SQL = f"""
     WITH {sql.IN_TIME_ORDER}
     SELECT transaction_id, phase, label, CASE WHEN phase = 2
-        THEN concat('system: ', {_SYSTEM}, '\nuser: ', {sql.narrative()}, '\nassistant: ', label, '\n')
+        THEN concat('system: ', {_SYSTEM}, '\nuser: ', {sql.narrative()},
+                    '\nassistant: ', label, '\n')
         ELSE {sql.chatml()}
     END AS text
     FROM phased
@@ -143,7 +144,7 @@ def inference_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw request as a typed transaction that a model can score, or with why it is unusable."""
+    """Each raw request as a typed transaction that a model can score, or marked as unusable."""
     raw = read_table(spark, data_dir, "score_requests").select("request_id", "body")
     return requests.parse_requests(spread(raw))
 
@@ -160,7 +161,9 @@ _FIELDS = ", ".join(
 # DuckDB's parser also takes trailing commas, NaN and Infinity, none of which is JSON.
 _IS_JSON = r"""
     json_valid(body)
-    AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[]}]|nan|inf')
+    AND NOT regexp_matches(
+        regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[]}]|nan|inf'
+    )
 """
 
 PARSE_REQUESTS_SQL = f"""
@@ -176,7 +179,8 @@ PARSE_REQUESTS_SQL = f"""
         FROM valid
     ),
     texts AS (
-        SELECT *, CASE WHEN json_type(asked) = 'VARCHAR' THEN asked ->> '$' END AS content FROM opened
+        SELECT *, CASE WHEN json_type(asked) = 'VARCHAR' THEN asked ->> '$' END AS content
+        FROM opened
     )
     SELECT request_id, CASE
         WHEN is_object IS NOT TRUE THEN 'bad_json'

@@ -31,7 +31,7 @@ def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fraud transaction and nearly as many clean ones, at the cost of a count and a filter."""
+    """Every fraud transaction and nearly as many clean ones, by one count and one filter."""
     cards = read_cards(spark, data_dir)
     return balancing.balance_roughly(cards, F.col("is_fraud"), TRANSACTION_KEY)
 

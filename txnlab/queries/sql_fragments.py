@@ -42,7 +42,8 @@ def chatml(system: str = quoted(system_prompt()), question: str = narrative()) -
 SEVEN_LABELS = quoted(*LABELS)
 
 _SPACES = r"[\pZ\x09-\x0d\x1c-\x1f\x85]+"
-_STRIPPED = f"regexp_replace(coalesce({present('fraud_type')}, ''), '^{_SPACES}|{_SPACES}$', '', 'g')"
+_TYPE = f"coalesce({present('fraud_type')}, '')"
+_STRIPPED = f"regexp_replace({_TYPE}, '^{_SPACES}|{_SPACES}$', '', 'g')"
 
 SLUG = f"replace(lower({_STRIPPED}), ' ', '_')"
 
@@ -84,7 +85,7 @@ IN_TIME_ORDER = rf"""
         FROM timed
     ),
     phased AS (
-        SELECT *, CASE WHEN pos < 4 * n // 10 THEN 1 WHEN pos < 7 * n // 10 THEN 2 ELSE 3 END AS phase
+        SELECT *, if(pos < 4 * n // 10, 1, if(pos < 7 * n // 10, 2, 3)) AS phase
         FROM numbered
     )
 """

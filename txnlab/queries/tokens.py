@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from txnlab.functions.prompts import CAPTIONS
 from txnlab.functions.values import floor_div
 from txnlab.operators import batching, tokenizing
-from txnlab.operators.examples import select_examples, with_text
+from txnlab.operators.examples import example_text, select_examples, with_text
 from txnlab.operators.labelling import with_label
 from txnlab.operators.ordering import sorted_position
+from txnlab.operators.splitting import balanced_phases
 from txnlab.plans.batches import write_training_batches
-from txnlab.plans.prepare import balance_and_split
 from txnlab.queries.sampling import phases_in_time_order
 from txnlab.schemas import TRANSACTION_KEY
-from txnlab.session import shuffle_partitions
 from txnlab.sources.datasets import read_dataset, write_dataset
 from txnlab.sources.tables import read_cards, read_table, spread
 from txnlab.sources.vocabulary import default_vocabulary
@@ -69,20 +68,18 @@ def resume_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Examples in id order, padded to the longest of their batch, with their attention masks."""
-    vocabulary = default_vocabulary()
     labelled = select_examples(with_label(read_cards(spark, data_dir)))
     numbered = sorted_position(labelled, [F.col("transaction_id")])
     batched = numbered.withColumn("batch", floor_div(F.col("pos"), batching.LAYOUT.batch_size))
-    # Batches are brought together while their rows are small; the ids then never leave their task.
-    together = batched.repartition(shuffle_partitions(spark), "batch").sortWithinPartitions("batch")
-    capped = tokenizing.tokenize_text(with_text(together), vocabulary)
-    padded = batching.pad_batches(capped, ["batch"], vocabulary.pad_id)
+    text = example_text(batched)
+    padded = batching.tokenize_and_pad(batched, text, TRANSACTION_KEY, default_vocabulary())
     return padded.select("transaction_id", "batch", "n_real", "input_ids", "attention_mask")
 
 
 def phase_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored input of an outside trainer: balanced, split, tokenized, shuffled and padded."""
-    examples = with_text(balance_and_split(read_cards(spark, data_dir)))
+    phased = balanced_phases(with_label(read_cards(spark, data_dir))).dropna(subset="phase")
+    examples = with_text(spread(select_examples(phased, keep=["phase"])))
     return write_training_batches(examples, new_folder(spark, "batches"), default_vocabulary())
 
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from txnlab.functions.csv_text import split_record
 from txnlab.functions.values import column, text_or_null
 from txnlab.operators.ordering import number_rows
 from txnlab.sources import outputs
@@ -48,8 +49,21 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     position. Pass ``multi_line=False`` if no value holds a line feed: one huge file is then read
     by many tasks.
     """
-    options = READ_OPTIONS | {"multiLine": multi_line, "enforceSchema": False}
-    return spark.read.options(**options).csv(path).drop(outputs.WHOLE_COLUMN)
+    return _reader(spark, multi_line).csv(path).drop(outputs.WHOLE_COLUMN)
+
+
+def read_csv_whole(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """As :func:`read_csv_text`, for a job that copies every column and so may lose nothing.
+
+    The scan fails on a record with more fields than the header, which Spark would cut short.
+    """
+    schema = read_csv_text(spark, path, multi_line).schema.add("_misfit", "string")
+    reader = _reader(spark, multi_line).option("columnNameOfCorruptRecord", "_misfit")
+    misfit = F.regexp_replace("_misfit", r"\A[\r\n]+|[\r\n]+\z", "")
+    fits = F.isnull(misfit) | (F.array_size(split_record(misfit)) < len(schema))
+    check = F.assert_true(fits, F.concat(F.lit("malformed CSV record: "), misfit))
+    rows = reader.schema(schema).csv(path).where(F.isnull(check))
+    return rows.drop("_misfit", outputs.WHOLE_COLUMN)
 
 
 def read_csv(
@@ -84,6 +98,10 @@ def typed_cells(names: Iterable[str], types: Mapping[str, str]) -> list[Column]:
     return [_cast(text_or_null(column(name)), types.get(name)).alias(name) for name in names]
 
 
+def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return spark.read.options(**READ_OPTIONS).options(multiLine=multi_line, enforceSchema=False)
+
+
 def _cast(text: Column, kind: str | None) -> Column:
     if kind in (None, "string"):
         return text

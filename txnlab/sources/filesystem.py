@@ -1,12 +1,16 @@
 """Folder listings and small JSON files, on any file system that Spark can reach."""
 
+import contextlib
 import json
+import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-# Looked up by its whole name: going package by package searches every jar at each step.
+# Looked up by their whole names: going package by package searches every jar at each step.
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+_STREAMS_CLASS = "org.apache.commons.io.IOUtils"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -68,13 +72,30 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         system = system.getRawFileSystem()
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(getattr(spark._jvm, _STREAMS_CLASS).toString(stream, "UTF-8"))
     except json.JSONDecodeError:
         return None
     finally:
         stream.close()
 
 
+def unused_path(parent: str, purpose: str) -> str:
+    """A path inside ``parent`` that nothing else has."""
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove that folder, and only it, afterwards."""
+    folder = unused_path(parent, "temporary")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 class RotatingFiles:
     """Writes JSON files and keeps the newest few. It only ever removes files that it made."""
 

@@ -39,7 +39,8 @@ def replace_whole(
 ) -> None:
     """Make ``rows`` the content of ``folder``, keeping their order within and across files."""
     whole = rows.withColumn(WHOLE_COLUMN, F.lit(WHOLE_VALUE))
-    replace_parts(whole, folder, [WHOLE_COLUMN], [{WHOLE_COLUMN: WHOLE_VALUE}], file_format, options)
+    parts = [{WHOLE_COLUMN: WHOLE_VALUE}]
+    replace_parts(whole, folder, [WHOLE_COLUMN], parts, file_format, options)
 
 
 def replace_parts(

@@ -11,13 +11,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from txnlab.sources import filesystem
+
 # Tasks get this module's code along with their data, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 END_OF_TEXT = "<|endoftext|>"
-CHATML_MARKERS = ("<|im_start|>", "<|im_end|>")
+END_OF_TURN = "<|im_end|>"
+CHATML_MARKERS = ("<|im_start|>", END_OF_TURN)
+
+_FILE_NAME = "tokenizer.json"
 
 # How byte-level vocabularies cut text into words. White space is taken in bounded bites, since a
 # single bite of a million spaces overflows the matcher's stack.
@@ -30,32 +36,53 @@ Encoder = Tokenizer | tiktoken.Encoding
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer that can be broadcast, and the id that batches are padded with."""
+    """A tokenizer, and the fastest encoder that gives its ids. The encoder can be broadcast."""
 
+    tokenizer: Tokenizer
     encoder: Encoder
-    pad_id: int
+
+    @property
+    def n_ids(self) -> int:
+        """The number of token ids."""
+        return self.tokenizer.get_vocab_size()
+
+    def id_of(self, token: str) -> int:
+        """The id of a single token, such as a marker."""
+        found = self.tokenizer.token_to_id(token)
+        if found is None:
+            raise ValueError(f"the vocabulary has no token {token!r}")
+        return found
 
 
 @functools.cache
-def load_vocabulary(
-    path: str,
-    markers: Sequence[str] = (),
-    end_token: str = END_OF_TEXT,
-    pad_token: str | None = None,
-) -> Vocabulary:
+def load_vocabulary(path: str, markers: tuple[str, ...] = ()) -> Vocabulary:
     """Load a tokenizer file from this machine; executors receive it by broadcast.
 
     ``markers`` become single tokens wherever they occur, with new ids if the file lacks them.
-    Many models have no pad token, so the end token is the default.
     """
     tokenizer = Tokenizer.from_file(path)
+    tokenizer.add_special_tokens(list(markers))
+    return _vocabulary_of(tokenizer)
+
+
+def write_vocabulary(spark: SparkSession, vocabulary: Vocabulary, model_dir: str) -> None:
+    """Store a vocabulary beside the model that it belongs to."""
+    spec = json.loads(vocabulary.tokenizer.to_str())
+    filesystem.write_json(spark, f"{model_dir}/{_FILE_NAME}", spec)
+
+
+def read_vocabulary(spark: SparkSession, model_dir: str) -> Vocabulary:
+    """The vocabulary stored beside a model."""
+    spec = filesystem.read_json(spark, f"{model_dir}/{_FILE_NAME}")
+    if spec is None:
+        raise FileNotFoundError(f"there is no {_FILE_NAME} in {model_dir}")
+    return _vocabulary_of(Tokenizer.from_str(json.dumps(spec)))
+
+
+def _vocabulary_of(tokenizer: Tokenizer) -> Vocabulary:
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenizer.add_special_tokens(list(markers))
-    pad_id = tokenizer.token_to_id(pad_token or end_token)
-    if pad_id is None:
-        raise ValueError(f"{path} has no token {pad_token or end_token!r} to pad with")
-    return Vocabulary(_as_ranked_bytes(tokenizer) or tokenizer, pad_id)
+    return Vocabulary(tokenizer, _as_ranked_bytes(tokenizer) or tokenizer)
 
 
 def default_vocabulary(markers: Sequence[str] = CHATML_MARKERS) -> Vocabulary:

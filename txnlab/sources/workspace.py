@@ -3,12 +3,15 @@
 What is stored here outlives any executor, so a lost machine never forces a job to start over.
 """
 
+import contextlib
 import functools
 import tempfile
-import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnlab.sources import filesystem
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -28,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return filesystem.unused_path(shared_folder(spark), purpose)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -39,8 +42,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
+def stored_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Compute ``rows`` now into Parquet. Suits later passes over a few columns or partitions."""
-    folder = new_folder(rows.sparkSession, "staged")
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def scratch_folder(spark: SparkSession) -> contextlib.AbstractContextManager[str]:
+    """A new folder inside the shared folder, for the length of a ``with`` block."""
+    return filesystem.temporary_folder(spark, shared_folder(spark))
+
+
+@contextlib.contextmanager
+def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as a :func:`stored_table`, for the length of a ``with`` block."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield stored_table(rows, f"{folder}/rows")

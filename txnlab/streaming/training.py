@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnlab.learning.encodings import CARD_FIELDS
 from txnlab.learning.model import Classifier, find_model, load_model, save_model
 from txnlab.learning.trainer import SCHEDULE, Schedule, encode_examples, fit
 from txnlab.operators.balancing import count_classes, undersample
@@ -26,7 +27,10 @@ def start_training(
     has never seen. The model then learns from the delivery's fraud and as many of its clean rows.
     """
     learn = functools.partial(_learn, folder=folder, first=first)
-    return for_each_delivery(with_label(transactions), learn, folder, every)
+    # Spark cannot prune the columns of a micro-batch, so the unused ones are dropped before it.
+    inputs = (name for name in CARD_FIELDS.inputs if name in transactions.columns)
+    needed = with_label(transactions).select(*TRANSACTION_KEY, "label", *inputs)
+    return for_each_delivery(needed, learn, folder, every)
 
 
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
