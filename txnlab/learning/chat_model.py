@@ -6,9 +6,9 @@ labels, and it cannot load another model's weights. To fine-tune a transformer,
 """
 
 import dataclasses
-from collections.abc import Iterator
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 from txnlab.functions.requests import MAX_ANSWER_TOKENS
 from txnlab.learning.encodings import PROMPT_LINES
 from txnlab.learning.model import Classifier, load_model
-from txnlab.learning.ngrams import BASE, digit_examples, greedy_answers
+from txnlab.learning.ngrams import BASE, digit_choices, greedy_answers
 from txnlab.learning.trainer import TrainingSet, store_examples
-from txnlab.operators.ordering import SEED, random_draw, with_row_key
+from txnlab.operators.ordering import with_row_key
 from txnlab.sources.vocabulary import END_OF_TURN, Vocabulary, encode_texts, read_vocabulary
 
 _ENCODING = dataclasses.replace(PROMPT_LINES, n_buckets=2**16)
 
-# An answer becomes several rows per token, so a batch is expanded this many answers at a time.
-_ANSWERS_AT_ONCE = 500
-
 
 @dataclasses.dataclass(frozen=True)
 class ChatModel:
@@ -39,24 +36,22 @@ class ChatModel:
         """A model that has seen nothing. The vocabulary must have the ChatML markers."""
         return cls(vocabulary, Classifier.untrained(_ENCODING, range(BASE)))
 
-    def encode_examples(self, rows: DataFrame) -> TrainingSet:
-        """Rows of ``prompt`` and ``answer`` as a training set. The loss covers only answers."""
-        ended = F.concat("answer", F.lit(END_OF_TURN)).alias("answer")
+    def encode_examples(self, rows: DataFrame, **sharding: int) -> TrainingSet:
+        """Rows of ``prompt`` and ``answer`` as a training set. The loss covers only answers.
+
+        Answers are stored and shuffled as text, and become choices only inside the training task.
+        """
+        ended = F.concat("answer", F.lit(END_OF_TURN)).alias("target")
         keyed = with_row_key(self.digits.encoding.with_features(rows).select("features", ended))
         encoder = rows.sparkSession.sparkContext.broadcast(self.vocabulary.encoder)
         sizes = self.vocabulary.n_ids, self.digits.encoding.n_buckets
 
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for first in range(0, batch.num_rows, _ANSWERS_AT_ONCE):
-                    prompts, answers, keys = batch.slice(first, _ANSWERS_AT_ONCE).columns
-                    ids = encode_texts(encoder.value, answers).field("input_ids")
-                    yield from digit_examples(prompts, ids, keys.to_numpy(), *sizes)
-
-        drawn = keyed.select("features", "answer", random_draw(["row_key"], SEED, "example"))
-        return store_examples(
-            drawn.mapInArrow(expand, "example bigint, features array<int>, target int")
-        )
+        def unfold(prompts: pa.ListArray, answers: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+            ids = encode_texts(encoder.value, answers).field("input_ids")
+            return digit_choices(prompts, ids, *sizes)
+
+        # An answer takes about one choice per byte.
+        return store_examples(keyed, unfold, F.octet_length("target"), **sharding)
 
     def generate(
         self, rows: DataFrame, name: str = "answer", max_tokens: int = MAX_ANSWER_TOKENS

@@ -101,9 +101,12 @@ WALLET_FIELDS = Encoding(
 # A digit, a fraction, or the rest of a word from a digit on if it also has letters.
 _NUMERALS = r"[\d.](?:(?<=\.)\d++|(?<=\d)\d{0,32}+[A-Za-z]\w*+)?"
 
-# The lines of a prompt, with each numeral as a 0. Numbers then count by their magnitude, and ids
-# collapse into their format.
+# The instruction is the same in every prompt, so where markers allow it, it is not even read.
+_QUESTION = r"substring_index(coalesce(_input.prompt, ''), '<|im_start|>user\n', -1)"
+
+# The lines of the question, with each numeral as a 0. Numbers then count by their magnitude, and
+# ids collapse into their format.
 PROMPT_LINES = Encoding(
     inputs={"prompt": "string"},
-    bags=[f"split(regexp_replace(coalesce(_input.prompt, ''), r'{_NUMERALS}', '0'), chr(10))"],
+    bags=[rf"split(regexp_replace({_QUESTION}, r'{_NUMERALS}', '0'), '\n')"],
 )

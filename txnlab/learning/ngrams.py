@@ -7,7 +7,6 @@ Mikolov et al., "Strategies for Training Large Scale Neural Network Language Mod
 """
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,26 +25,21 @@ PROMPTED_TOKENS = 2
 _NO_TOKEN = -1
 
 
-def digit_examples(
-    prompts: pa.ListArray, answers: pa.ListArray, keys: np.ndarray, n_ids: int, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Rows of ``example``, ``features`` and ``target`` for every digit of every answer token."""
+def digit_choices(
+    prompts: pa.ListArray, answers: pa.ListArray, n_ids: int, n_buckets: int
+) -> tuple[pa.ListArray, np.ndarray]:
+    """The features and the right digit of every choice that writes the answers, token by token."""
     tokens = answers.flatten().to_numpy().astype(np.int64)
     row = answers.value_parent_indices().to_numpy()
     place = np.arange(len(tokens)) - np.searchsorted(row, row)
-    history = [np.where(place >= back, np.roll(tokens, back), _NO_TOKEN) for back in (1, 2)]
-    steering = prompts.take(pa.array(row, mask=place >= PROMPTED_TOKENS))
-
-    path = tokens + BASE ** _n_digits(n_ids)
-    for _ in range(_n_digits(n_ids)):
-        path, digit = np.divmod(path, BASE)
-        yield pa.record_batch(
-            {
-                "example": _mix(keys[row], place, path),
-                "features": _features(path, history, steering, n_buckets),
-                "target": digit.astype(np.int32),
-            }
-        )
+
+    n_digits = _n_digits(n_ids)
+    token, depth = np.divmod(np.arange(len(tokens) * n_digits), n_digits)
+    leading = (tokens[token] + BASE**n_digits) // BASE ** (n_digits - 1 - depth)
+    path, digit = np.divmod(leading, BASE)
+    history = [np.where(place >= back, np.roll(tokens, back), _NO_TOKEN)[token] for back in (1, 2)]
+    steering = prompts.take(pa.array(row[token], mask=place[token] >= PROMPTED_TOKENS))
+    return _features(path, history, steering, n_buckets), digit
 
 
 def greedy_answers(

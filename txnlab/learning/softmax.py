@@ -49,6 +49,7 @@ def descend(
     used, slots, starts = _unpack(features)
     before = weights_of(used, buckets, weights)
     after = before.copy()
+    cells = np.arange(after.size).reshape(after.shape)
     row_of = np.repeat(np.arange(len(targets)), np.diff(starts))
 
     # A feature moves by the mean gradient of the batch's rows that have it. Rare features then
@@ -66,7 +67,9 @@ def descend(
         loss -= logs[truth].sum()
         errors = np.exp(logs)
         errors[truth] -= 1
-        np.subtract.at(after, slots[span], strides[span, None] * errors[row_of[span] - first])
+        moves = strides[span, None] * errors[row_of[span] - first]
+        # NumPy scatters several times faster into a flat array.
+        np.subtract.at(after.ravel(), cells[slots[span]].ravel(), moves.ravel())
     return used, after - before, loss
 
 

@@ -6,7 +6,7 @@ the iterative parameter mixing of McDonald, Hall and Mann (NAACL 2010). MLlib's
 used because they cannot stop part-way through an epoch and carry on to the same result.
 
 Shards depend only on the rows and the seed, and changes are summed as whole numbers. The model is
-therefore the same to the last bit on any cluster, after any task retry and after any restart.
+therefore the same however the input is partitioned, after any task retry and after any restart.
 """
 
 import dataclasses
@@ -14,11 +14,11 @@ import hashlib
 import json
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlab.functions.values import column
@@ -43,6 +43,8 @@ _UNIT = 2.0**-30
 # A shard reports its mean loss beside its changes, as if it were one more bucket.
 _LOSS_BUCKET = -1
 
+Unfold = Callable[[pa.ListArray, pa.Array], tuple[pa.ListArray, np.ndarray]]
+
 
 @dataclasses.dataclass(frozen=True)
 class Schedule:
@@ -67,6 +69,7 @@ class TrainingSet:
 
     slices: Sequence[DataFrame]
     shards_per_slice: int
+    unfold: Unfold
     n_examples: int
     fingerprint: int
 
@@ -105,21 +108,31 @@ def encode_examples(
         encoded = encoded.select("features", target, *map(column, key))
     else:
         encoded = with_row_key(encoded.select("features", target))
-    identity = random_draw(encoded.columns, SEED, "example").alias("example")
-    return store_examples(encoded.select(identity, "features", "target"), **sharding)
+    return store_examples(
+        encoded, lambda features, targets: (features, targets.to_numpy()), F.lit(1), **sharding
+    )
 
 
 def store_examples(
-    rows: DataFrame, rows_per_shard: int = ROWS_PER_SHARD, shards_per_step: int = SHARDS_PER_STEP
+    rows: DataFrame,
+    unfold: Unfold,
+    n_rows: Column,
+    rows_per_shard: int = ROWS_PER_SHARD,
+    shards_per_step: int = SHARDS_PER_STEP,
 ) -> TrainingSet:
-    """Store rows of ``example`` (a random draw of its own), ``features`` and ``target`` class."""
-    encoded = checkpointed(rows)
-    totals = encoded.agg(F.count("*"), F.count("target"), F.bit_xor("example"))
-    n_examples, n_known, fingerprint = totals.first()
+    """Store examples that have ``features``, a ``target`` and, in any other columns, a key.
+
+    Inside a task, ``unfold`` turns them into rows of features and class indexes, about ``n_rows``
+    for each example.
+    """
+    identity = random_draw(rows.columns, SEED, "example").alias("example")
+    encoded = checkpointed(rows.select(identity, "features", "target"))
+    totals = encoded.agg(F.count("*"), F.count("target"), F.sum(n_rows), F.bit_xor("example"))
+    n_examples, n_known, total_rows, fingerprint = totals.first()
     if n_known < n_examples:
         raise ValueError(f"{n_examples - n_known} examples have a label that the model lacks")
 
-    n_shards = max(math.ceil(n_examples / rows_per_shard), 1)
+    n_shards = math.ceil((total_rows or 1) / rows_per_shard)
     n_slices = math.ceil(n_shards / shards_per_step)
     slices = [encoded]
     if n_slices > 1:
@@ -127,7 +140,7 @@ def store_examples(
         folder = new_folder(rows.sparkSession, "examples")
         stored = stored_table(sliced.hint("rebalance", "slice"), folder, "slice")
         slices = [stored.where(F.col("slice") == no) for no in range(n_slices)]
-    return TrainingSet(slices, math.ceil(n_shards / n_slices), n_examples, fingerprint or 0)
+    return TrainingSet(slices, math.ceil(n_shards / n_slices), unfold, n_examples, fingerprint or 0)
 
 
 def fit(
@@ -187,23 +200,26 @@ def _take_step(
     epoch, place = divmod(step - 1, len(examples.slices))
     rows = examples.slices[place]
     total_steps = schedule.epochs * len(examples.slices)
-    peak_rate, batch_size = schedule.learning_rate, schedule.batch_size
+    peak_rate, batch_size, unfold = schedule.learning_rate, schedule.batch_size, examples.unfold
     per_label = [f"label_{no}" for no in range(len(model.labels))]
     shared = rows.sparkSession.sparkContext.broadcast((model.buckets, model.weights))
 
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("draw", "ascending"), ("example", "ascending")])
-        progress = np.linspace(step - 1, step, shard.num_rows, endpoint=False) / total_steps
+        features, targets = unfold(
+            shard["features"].combine_chunks(), shard["target"].combine_chunks()
+        )
+        progress = np.linspace(step - 1, step, len(targets), endpoint=False) / total_steps
         rates = peak_rate * (1 + np.cos(np.pi * progress)) / 2
-        features, targets = shard["features"].combine_chunks(), shard["target"].to_numpy()
         used, changes, loss = descend(features, targets, *shared.value, rates, batch_size)
-        report = np.vstack([np.full(len(per_label), loss / shard.num_rows), changes])
+        report = np.vstack([np.full(len(per_label), loss / len(targets)), changes])
         columns = [np.append(_LOSS_BUCKET, used), *np.rint(report.T / _UNIT)]
         return pa.table([values.astype(np.int64) for values in columns], ["bucket", *per_label])
 
     draw = random_draw(["example"], schedule.seed, f"epoch {epoch + 1}")
     summed = (
-        rows.withColumns({"draw": draw, "shard": draw % examples.shards_per_slice})
+        rows.withColumns({"draw": draw, "shard": (draw % examples.shards_per_slice).cast("int")})
+        .repartitionById(examples.shards_per_slice, "shard")
         .groupBy("shard")
         .applyInArrow(learn, ddl(dict.fromkeys(["bucket", *per_label], "bigint")))
         .groupBy("bucket")

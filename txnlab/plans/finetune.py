@@ -22,6 +22,9 @@ from txnlab.sources.vocabulary import Vocabulary, write_vocabulary
 
 PRETRAINING = Schedule(epochs=1, batch_size=256)
 
+# A shard of prose changes nearly every weight, so it must be large to be worth its report.
+_PRETRAINING_SHARD = 100_000
+
 
 def pretrain(
     turns: DataFrame, vocabulary: Vocabulary, model_dir: str, schedule: Schedule = PRETRAINING
@@ -29,7 +32,8 @@ def pretrain(
     """Save a base model that has learned to write the assistant's turns (``role``, ``text``)."""
     spark, model = turns.sparkSession, ChatModel.untrained(vocabulary)
     answers = turns.where(F.col("role") == "assistant").select(F.col("text").alias("answer"))
-    run = fit(model.digits, model.encode_examples(answers.dropna()), schedule)
+    examples = model.encode_examples(answers.dropna(), rows_per_shard=_PRETRAINING_SHARD)
+    run = fit(model.digits, examples, schedule)
     write_vocabulary(spark, vocabulary, model_dir)
     save_model(spark, run.model, model_dir)
     return run

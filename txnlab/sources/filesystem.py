@@ -48,14 +48,28 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
     return entries.next().getPath().toString() if entries.hasNext() else None
 
 
-def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Write ``content`` to ``path``, making its folder if needed."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` to ``path``, making its folder if needed."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
+    with contextlib.closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text stored at ``path``, or ``None`` if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    if system.getScheme() == "file":
+        # A local file that was cut short would fail its checksum before anyone could look at it.
+        system = system.getRawFileSystem()
+    with contextlib.closing(system.open(location)) as stream:
+        return getattr(spark._jvm, _STREAMS_CLASS).toString(stream, "UTF-8")
+
+
+def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write ``content`` to ``path`` as one JSON object."""
+    write_text(spark, path, json.dumps(content))
 
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
@@ -64,19 +78,10 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     A JSON object only parses once its last byte is there, so such a file is its own proof of
     being finished.
     """
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
-    if system.getScheme() == "file":
-        # A local file that was cut short would fail its checksum before it could be parsed.
-        system = system.getRawFileSystem()
-    stream = system.open(location)
     try:
-        return json.loads(getattr(spark._jvm, _STREAMS_CLASS).toString(stream, "UTF-8"))
+        return json.loads(read_text(spark, path) or "")
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()
 
 
 def unused_path(parent: str, purpose: str) -> str:

@@ -62,27 +62,28 @@ def load_vocabulary(path: str, markers: tuple[str, ...] = ()) -> Vocabulary:
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.add_special_tokens(list(markers))
-    return _vocabulary_of(tokenizer)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _from_spec(tokenizer.to_str())
 
 
 def write_vocabulary(spark: SparkSession, vocabulary: Vocabulary, model_dir: str) -> None:
     """Store a vocabulary beside the model that it belongs to."""
-    spec = json.loads(vocabulary.tokenizer.to_str())
-    filesystem.write_json(spark, f"{model_dir}/{_FILE_NAME}", spec)
+    filesystem.write_text(spark, f"{model_dir}/{_FILE_NAME}", vocabulary.tokenizer.to_str())
 
 
 def read_vocabulary(spark: SparkSession, model_dir: str) -> Vocabulary:
     """The vocabulary stored beside a model."""
-    spec = filesystem.read_json(spark, f"{model_dir}/{_FILE_NAME}")
+    spec = filesystem.read_text(spark, f"{model_dir}/{_FILE_NAME}")
     if spec is None:
         raise FileNotFoundError(f"there is no {_FILE_NAME} in {model_dir}")
-    return _vocabulary_of(Tokenizer.from_str(json.dumps(spec)))
+    return _from_spec(spec)
 
 
-def _vocabulary_of(tokenizer: Tokenizer) -> Vocabulary:
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return Vocabulary(tokenizer, _as_ranked_bytes(tokenizer) or tokenizer)
+@functools.lru_cache(maxsize=4)
+def _from_spec(spec: str) -> Vocabulary:
+    tokenizer = Tokenizer.from_str(spec)
+    return Vocabulary(tokenizer, _as_ranked_bytes(json.loads(spec)) or tokenizer)
 
 
 def default_vocabulary(markers: Sequence[str] = CHATML_MARKERS) -> Vocabulary:
@@ -127,9 +128,8 @@ def _all_ids(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(ids.offsets.take(first_lines), ids.values)
 
 
-def _as_ranked_bytes(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+def _as_ranked_bytes(spec: dict) -> tiktoken.Encoding | None:
     """The same tokenizer for tiktoken, which is several times faster, if it is plain byte BPE."""
-    spec = json.loads(tokenizer.to_str())
     model, cutter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
     plain = (
         spec["normalizer"] is None
