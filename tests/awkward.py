@@ -107,6 +107,7 @@ CSV_FILES = [
     (5, "no records.csv", "is_fraud,fraud_type"),
     (6, "disputes.csv", "is_fraud,isFraud,fraud_type"),
     (7, "spaced.csv", " is_fraud,Fraud_Type"),
+    (8, "unnamed.csv", ""),
 ]
 
 CSV_LINES = {
@@ -123,6 +124,7 @@ CSV_LINES = {
     4: ["1,phishing"],
     6: ["1,0,phishing", "1,0,phishing", "0,0,"],
     7: ["1,phishing"],
+    8: ["one field", "two,fields"],
     99: ["1,no such file"],
 }
 

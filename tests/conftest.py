@@ -15,9 +15,11 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
-            # Tiny jobs end before the optimising compiler or large memory pages could pay off.
-            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
-            "-XX:ReservedCodeCacheSize=512m",
+            # Tiny jobs end before the optimising compiler or large sort buffers could pay off.
+            "spark.driver.extraJavaOptions": (
+                "-Xms2g -Xmn400m -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             # A zone with a half-hour offset and summer time shows any dependence on the zone.

@@ -79,6 +79,16 @@ def test_from_conversations_to_written_labels(spark, csv_file, data_dir, awkward
     assert {"CLEAN", "CARD_TESTING", "MONEY_LAUNDERING_RING"} <= answers
 
 
+def test_delivered_files_are_checked_balanced_and_prepared(spark, awkward_dir, at):
+    tables = f"{awkward_dir}/csv_files.parquet", f"{awkward_dir}/csv_records.parquet"
+    for command in ("check-files", "balance-files", "prepare-files"):
+        succeeds(command, *tables, at(command))
+    for report in ("check-files", "balance-files/report"):
+        reported = [int(record[0]) for record in by_hand.csv_records(at(report))[1]]
+        assert reported == [file_id for file_id, _, _ in awkward.CSV_FILES]
+    assert read_dataset(spark, at("prepare-files/examples/file_id=6")).count() == 3
+
+
 def test_an_unknown_dataset_is_rejected(capsys):
     with pytest.raises(SystemExit):
         main(["balance", "in", "out", "backup", "--dataset", "cheques"])

@@ -5,7 +5,7 @@ import functools
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txnlab.functions.prompts import TEMPLATES
 from txnlab.learning.encodings import CARD_FIELDS, PROMPT_LINES
@@ -17,6 +17,7 @@ from txnlab.operators.splitting import RATIOS
 from txnlab.operators.tokenizing import MAX_SEQ_LEN
 from txnlab.plans.balance import DATASETS, DEFAULT_DATASET, balance_csv
 from txnlab.plans.batches import write_training_batches
+from txnlab.plans.deliveries import balance_files, prepare_files
 from txnlab.plans.finetune import finetune, generate_labels, pretrain
 from txnlab.plans.full_run import RunSettings, run_everything
 from txnlab.plans.prepare import prepare_csv, prepare_phased_csv
@@ -26,7 +27,9 @@ from txnlab.plans.split import split_csv
 from txnlab.plans.train import read_examples, train_model, train_phases
 from txnlab.schemas import REQUEST_COLUMNS
 from txnlab.session import build_session
+from txnlab.sources.csv_tables import write_csv
 from txnlab.sources.datasets import read_dataset, write_dataset
+from txnlab.sources.deliveries import validate_files
 from txnlab.sources.tables import read_stream
 from txnlab.sources.vocabulary import CHATML_MARKERS, END_OF_TEXT, load_vocabulary
 from txnlab.streaming.serving import start_answering
@@ -37,6 +40,8 @@ _ENCODINGS = {"fields": CARD_FIELDS, "text": PROMPT_LINES}
 
 _ARGUMENTS = {
     "source": {"help": "headed CSV of labelled transactions, as a file or a folder"},
+    "files": {"help": "Parquet table of delivered files: file_id, file_name, header_text"},
+    "records": {"help": "Parquet table of their records: record_id, file_id, raw_text"},
     "prepared": {"help": "folder of a prepared dataset"},
     "incoming": {"help": "Parquet table of unlabelled transactions"},
     "inbox": {"help": "folder where Parquet files of raw requests arrive"},
@@ -116,6 +121,25 @@ def _prepare_phases(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+@_command("check-files files records output")
+def _check_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a CSV report of each delivered file's bad records and absent columns."""
+    write_csv(validate_files(*_delivered(spark, args)).orderBy("file_id"), args.output)
+
+
+@_command("balance-files files records output --seed")
+def _balance_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Balance each delivered file on its own."""
+    report = balance_files(*_delivered(spark, args), args.output, args.seed)
+    write_csv(report.orderBy("file_id"), f"{args.output}/report")
+
+
+@_command("prepare-files files records output --template")
+def _prepare_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the examples of each delivered file that has both label columns."""
+    prepare_files(*_delivered(spark, args), args.output, TEMPLATES[args.template])
+
+
 @_command(
     "batches prepared tokenizer output --phase-epochs --batch-size --max-seq-len --pad-token --seed"
 )
@@ -211,6 +235,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     log_table("Stages", run_everything(spark, settings, args.output))
 
 
+def _delivered(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    files = read_dataset(spark, args.files, required=["file_id", "file_name", "header_text"])
+    return files, read_dataset(spark, args.records, required=["record_id", "file_id", "raw_text"])
+
+
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnlab", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

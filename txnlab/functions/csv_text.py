@@ -22,7 +22,7 @@ def split_record(record: Column) -> Column:
 def header_names(header: Column) -> Column:
     """The column names of a header record, less a byte-order mark; none if it is malformed."""
     text = F.regexp_replace(header, r"\A\uFEFF", "")
-    return F.coalesce(F.when(text != "", split_record(text)), F.array().cast("array<string>"))
+    return F.coalesce(split_record(text), F.array().cast("array<string>"))
 
 
 def _unquote(field: Column) -> Column:

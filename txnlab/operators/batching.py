@@ -12,7 +12,6 @@ from txnlab.functions.values import ceil_div, floor_div
 from txnlab.operators.ordering import SEED, random_position
 from txnlab.operators.tokenizing import MAX_SEQ_LEN
 from txnlab.schemas import ddl
-from txnlab.session import shuffle_partitions
 from txnlab.sources.vocabulary import END_OF_TEXT, Vocabulary, encode_texts
 
 EPOCHS = 3
@@ -122,9 +121,8 @@ def tokenize_and_pad(
     Each batch is brought together while its rows are still small. Its texts are then rendered,
     tokenized and measured in one pass. Only ``batch`` and the ``keep`` columns stay.
     """
-    spark = rows.sparkSession
-    encoder = spark.sparkContext.broadcast(vocabulary.encoder)
-    together = rows.repartition(shuffle_partitions(spark), "batch").sortWithinPartitions("batch")
+    encoder = rows.sparkSession.sparkContext.broadcast(vocabulary.encoder)
+    together = rows.repartition("batch").sortWithinPartitions("batch")
     texts = together.select(*keep, "batch", text.alias("text"))
 
     def with_widths(whole: pa.RecordBatch) -> pa.RecordBatch:

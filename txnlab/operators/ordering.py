@@ -5,6 +5,7 @@ blocks instead: tasks number their own blocks, and a running total of block size
 block starts.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow.compute as pc
@@ -21,6 +22,12 @@ SEED = 42
 DRAW_BITS = 63
 
 _BLOCKS_PER_TASK = 8
+
+# The range of rows that a sorting task is given.
+_SMALLEST_TASK = 2_000
+_LARGEST_TASK = 5_000_000
+
+# A row with more than a few copies is multiplied by many tasks, each making a run of them.
 _FEW_COPIES = 8
 _SHORTEST_RUN = 1024
 
@@ -83,13 +90,19 @@ def shuffle_rows(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataF
     return random_position(rows, key, seed=seed).select("pos", *map(column, rows.columns))
 
 
-def sort_randomly(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
+def sort_randomly(
+    rows: DataFrame, key: Sequence[str], seed: int = SEED, n_rows: int | None = None
+) -> DataFrame:
     """Sort into the order of :func:`shuffle_rows`, for a writer that needs no numbers.
 
     Draws are uniform, so their ranges are known without the extra scan that ``orderBy`` makes.
+    Pass ``n_rows`` if it is known, so that the tasks are neither tiny nor huge.
     """
     draw = random_draw(key, seed, "shuffle")
     n_tasks = shuffle_partitions(rows.sparkSession)
+    if n_rows:
+        fewest, most = (math.ceil(n_rows / size) for size in (_LARGEST_TASK, _SMALLEST_TASK))
+        n_tasks = min(max(n_tasks, fewest), most)
     ranged = rows.repartitionById(n_tasks, draw_range(draw, n_tasks))
     return ranged.sortWithinPartitions(draw, *map(column, key))
 

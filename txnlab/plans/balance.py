@@ -94,7 +94,8 @@ def balance_csv(
         if not key:
             keyed = with_row_key(rows.where(number.isin(0, 1)))
             rows, key = copies.enter_context(working_copy(keyed)), ["row_key"]
-        shuffled = sort_randomly(undersample(rows, number, before, key, seed), key, seed)
+        kept = undersample(rows, number, before, key, seed)
+        shuffled = sort_randomly(kept, key, seed, n_rows=2 * before.n_fraud)
         write_csv(shuffled.select(typed_cells(text.columns, {})), target)
 
     written = read_csv_text(spark, target)

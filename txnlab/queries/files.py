@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlab.operators.ordering import sort_randomly
 from txnlab.plans.deliveries import balance_files, load_records, prepare_files
 from txnlab.plans.split import split_csv
 from txnlab.queries import sql_fragments as sql
 from txnlab.queries.sampling import balance_classes, summary_of_split
-from txnlab.schemas import CARD_COLUMNS, TRANSACTION_KEY
+from txnlab.schemas import CARD_COLUMNS
 from txnlab.sources.csv_tables import read_csv, write_csv
 from txnlab.sources.deliveries import validate_files
 from txnlab.sources.tables import read_cards, read_table, spread
@@ -41,7 +40,7 @@ _CARD_NAMES = ", ".join(f'"{name}"' for name in CARD_COLUMNS)
 
 _PARSED = f"""
     unmarked AS (SELECT *, regexp_replace(header_text, '^\ufeff', '') AS header FROM csv_files),
-    named AS (SELECT *, coalesce({_fields("nullif(header, '')")}, []) AS names FROM unmarked),
+    named AS (SELECT *, coalesce({_fields("header")}, []) AS names FROM unmarked),
     headers AS (
         SELECT *,
                [c FOR c IN [{sql.quoted(*CARD_COLUMNS)}] IF NOT list_contains(names, c)] AS lacks,
@@ -147,7 +146,7 @@ WRITE_CSV_ROUNDTRIP_SQL = f"SELECT {_SURVIVING} FROM card_transactions t"
 def split_phase_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the balanced transactions into three phase CSVs, and return the summary of the split."""
     balanced = new_folder(spark, "balanced")
-    write_csv(sort_randomly(balance_classes(spark, data_dir), TRANSACTION_KEY), balanced)
+    write_csv(balance_classes(spark, data_dir), balanced)
     return split_csv(spark, balanced, new_folder(spark, "split")).drop("ratio")
 
 

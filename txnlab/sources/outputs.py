@@ -10,7 +10,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from txnlab.sources import filesystem
@@ -35,12 +35,16 @@ def require_apart(spark: SparkSession, output: str, *others: str) -> None:
 
 
 def replace_whole(
-    rows: DataFrame, folder: str, file_format: str, options: Mapping[str, object] | None = None
+    rows: DataFrame,
+    folder: str,
+    file_format: str,
+    options: Mapping[str, object] | None = None,
+    warn: bool = True,
 ) -> None:
     """Make ``rows`` the content of ``folder``, keeping their order within and across files."""
     whole = rows.withColumn(WHOLE_COLUMN, F.lit(WHOLE_VALUE))
     parts = [{WHOLE_COLUMN: WHOLE_VALUE}]
-    replace_parts(whole, folder, [WHOLE_COLUMN], parts, file_format, options)
+    replace_parts(whole, folder, [WHOLE_COLUMN], parts, file_format, options, warn)
 
 
 def replace_parts(
@@ -50,6 +54,7 @@ def replace_parts(
     parts: Iterable[Part],
     file_format: str,
     options: Mapping[str, object] | None = None,
+    warn: bool = True,
 ) -> None:
     """Store ``rows`` with one sub-folder per value of ``by``, replacing only those sub-folders.
 
@@ -60,10 +65,10 @@ def replace_parts(
     paths = [part_path(folder, **part) for part in parts]
     earlier_files = {path: filesystem.any_file(spark, path) for path in paths}
     for path, earlier_file in earlier_files.items():
-        if earlier_file:
+        if earlier_file and warn:
             log.warning("%s exists and will be replaced", path)
 
-    def overwriting(content: DataFrame):
+    def overwriting(content: DataFrame) -> DataFrameWriter:
         return content.write.mode("overwrite").format(file_format).options(**(options or {}))
 
     overwriting(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(folder)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnlab.sources.datasets import write_dataset
+from txnlab.sources.outputs import replace_whole
 
 
 def append_rows(stream: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -21,7 +21,7 @@ def append_rows(stream: DataFrame, folder: str, every: str | None = None) -> Str
 def keep_current(totals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Replace a dataset with a streaming aggregate after each micro-batch."""
     writer = totals.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda rows, _: write_dataset(rows, folder))
+    writer = writer.foreachBatch(lambda rows, _: replace_whole(rows, folder, "parquet", warn=False))
     return _resumable(writer, folder, every).start()
 
 
