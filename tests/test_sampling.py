@@ -77,7 +77,7 @@ def test_numbering_all_rows_picks_the_same_rows_as_the_band(spark, monkeypatch):
     assert results() == by_band
 
 
-def test_a_shuffle_is_a_permutation_that_ignores_partitioning(spark):
+def test_a_shuffle_is_a_permutation_that_ignores_partitioning(spark, monkeypatch):
     rows = spark.range(3000)
     placed = sorted(shuffle_rows(rows, ["id"]).collect())
     assert [row.pos for row in placed] == list(range(3000))
@@ -85,6 +85,8 @@ def test_a_shuffle_is_a_permutation_that_ignores_partitioning(spark):
     assert ids(sort_randomly(rows, ["id"])) == [row.id for row in placed]
     assert sorted(shuffle_rows(rows, ["id"], seed=1).collect()) != placed
     assert shuffle_rows(rows.limit(0), ["id"]).count() == 0
+    monkeypatch.setattr(lookups, "MAX_ROWS", 0)
+    assert sorted(shuffle_rows(rows, ["id"]).collect()) == placed
 
 
 def test_sorted_positions_restart_in_each_stratum(spark):

@@ -40,6 +40,12 @@ def test_any_text_survives_csv_here_and_in_another_reader(spark, frame, at):
     assert bag(by_hand.csv_records(at("out"))[1]) == bag(rows)
 
 
+def test_a_value_of_millions_of_characters_survives_csv(spark, frame, at):
+    rows = [(' "é,\n\\ ' * 400_000, "last ")]
+    write_csv(frame(rows, a="string", b="string"), at("out"))
+    assert csv_tables.read_csv_whole(spark, at("out")).collect() == rows
+
+
 def test_columns_are_bound_by_name_and_nothing_is_inferred(spark, at):
     Path(at("in.csv")).write_bytes(b'\xef\xbb\xbf"n",id,x\r\n1.0,007,NA\r\n,2025-01-01,1e3\r\n')
     rows = read_csv(spark, at("in.csv"), {"x": "double", "n": "int", "absent": "int"})

@@ -9,7 +9,7 @@ gives no weight to a feature that all rows share.
 
 import collections
 import dataclasses
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -80,22 +80,10 @@ def fit_baseline(
     Rows whose label is not one of the seven are left out.
     """
     columns = _indicator_columns()
-    names = list(columns)
-    per_label = [F.count_if(F.col("label") == label) for label in LABELS]
+    per_label = F.array(*(F.count_if(F.col("label") == label) for label in LABELS))
     known = labelled.where(F.col("label").isin(*LABELS)).withColumns(columns)
-    combinations = checkpointed(known.groupBy(*names).agg(F.array(*per_label).alias("counts")))
-
-    values = combinations.unpivot(["counts"], names, "name", "value")
-    n_holding = F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b))
-    seen = fetch_if_small(values.groupBy("name", "value").agg(n_holding.alias("n")))
-    if seen is None:
-        raise ValueError("too many distinct values for one weight each; use a hashed encoding")
-    n_rows = max((pc.sum(seen["n"]).as_py() or 0) // len(names), 1)
-    seen = seen.drop_null().sort_by("value")
-    by_column = [seen.filter(pc.field("name") == name) for name in names]
-    vocabularies = [part["value"].combine_chunks() for part in by_column]
-    shares = np.concatenate([[n_rows], *(part["n"].to_numpy() for part in by_column)]) / n_rows
-
+    combinations = checkpointed(known.groupBy(*columns).agg(per_label.alias("counts")))
+    n_rows, vocabularies, shares = _seen_values(combinations, list(columns))
     summed_loss = _summed_loss(combinations, vocabularies, max_local)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -107,6 +95,24 @@ def fit_baseline(
     return Baseline(vocabularies, _minimise(objective, curvature))
 
 
+def _seen_values(
+    combinations: DataFrame, names: list[str]
+) -> tuple[int, list[pa.Array], np.ndarray]:
+    """The number of rows, each column's values, and the share of the rows that set each weight."""
+    values = combinations.unpivot(["counts"], names, "name", "value")
+    n_holding = F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b))
+    seen = fetch_if_small(values.groupBy("name", "value").agg(n_holding.alias("n")))
+    if seen is None:
+        raise ValueError("too many distinct values for one weight each; use a hashed encoding")
+
+    # Every row counts once in each column, if only under the null value.
+    n_rows = max((pc.sum(seen["n"]).as_py() or 0) // len(names), 1)
+    present = seen.drop_null().sort_by("value")
+    by_column = [present.filter(pc.field("name") == name) for name in names]
+    shares = np.concatenate([[n_rows], *(part["n"].to_numpy() for part in by_column)]) / n_rows
+    return n_rows, [part["value"].combine_chunks() for part in by_column], shares
+
+
 def _summed_loss(
     combinations: DataFrame, vocabularies: list[pa.Array], max_local: int
 ) -> Objective:
@@ -161,7 +167,10 @@ def _minimise(objective: Objective, curvature: np.ndarray) -> np.ndarray:
     raise RuntimeError(f"the baseline did not converge in {_MAX_ITERATIONS} iterations")
 
 
-def _newton_direction(gradient: np.ndarray, curvature: np.ndarray, history) -> np.ndarray:
+def _newton_direction(
+    gradient: np.ndarray, curvature: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    """The gradient divided by the Hessian, as the recent moves and gradient changes estimate it."""
     direction, shares = gradient.copy(), []
     for move, change in reversed(history):
         shares.append(np.vdot(move, direction) / np.vdot(move, change))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlab.functions.values import column
-from txnlab.operators.lookups import broadcast_if_small, join_groups
+from txnlab.operators.lookups import broadcast_if_small, fetch_if_small, join_groups
 from txnlab.session import shuffle_partitions
 from txnlab.sources.workspace import checkpointed
 
@@ -129,7 +129,9 @@ def sorted_position(
 def _add_block_starts(
     blocked: DataFrame, sizes: DataFrame, strata: Sequence[str], name: str
 ) -> DataFrame:
-    if strata:
+    # Without strata there are only a few blocks per task, and their running total needs no job.
+    table = None if strata else fetch_if_small(sizes)
+    if table is None:
         stratum = Window.partitionBy(*strata)
         totals = {
             "_block_end": F.sum("_block_size").over(stratum.orderBy("_block")),
@@ -137,8 +139,7 @@ def _add_block_starts(
         }
         blocks = broadcast_if_small(sizes.withColumns(totals))
     else:
-        # Without strata there are only a few numbers per task, however many rows there are.
-        table = sizes.toArrow().sort_by("_block")
+        table = table.sort_by("_block")
         table = table.append_column("_block_end", pc.cumulative_sum(table["_block_size"]))
         total = F.lit(pc.sum(table["_block_size"]).as_py()).cast("bigint")
         blocks = sizes.sparkSession.createDataFrame(table).withColumn("stratum_size", total)

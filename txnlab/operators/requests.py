@@ -28,7 +28,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace ``body`` with ``status``, ``model`` and the fields given in its last user turn.
 
     ``status`` is ``bad_json`` unless the body is a JSON object, ``no_transaction`` unless that
-    turn has a field line, and otherwise ``ok``. No body raises an error. Also works on a stream.
+    turn has a field line, and otherwise ``ok``. A malformed body never fails a job or a stream.
     """
     others = [column(name) for name in requests.columns if name != "body"]
     # Catalyst would copy a plain projection, and so the parse, into every filter and field below.
