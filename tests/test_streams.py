@@ -15,11 +15,13 @@ from txnlab.learning.trainer import Schedule, encode_examples, fit
 from txnlab.operators.balancing import balance_classes
 from txnlab.operators.labelling import with_label
 from txnlab.schemas import CARD_COLUMNS, REQUEST_COLUMNS
+from txnlab.session import shuffle_partitions
 from txnlab.sources.datasets import read_dataset
 from txnlab.sources.tables import read_stream
 from txnlab.streaming.balancing import read_balanced_set, start_balancing
 from txnlab.streaming.preparing import start_counting_labels, start_preparing
 from txnlab.streaming.serving import start_answering, start_counting_requests, start_scoring
+from txnlab.streaming.sinks import STATE_PARTITIONS
 from txnlab.streaming.training import read_predictions, start_training
 
 CARDS = awkward.cards()
@@ -67,6 +69,12 @@ def test_label_counts_are_current_after_each_delivery(spark, deliver):
         assert dict(read_dataset(spark, deliver(start_counting_labels, rows), []).collect()) == seen
 
 
+def test_counting_opens_few_state_stores_and_leaves_the_session_alone(spark, deliver):
+    before = shuffle_partitions(spark)
+    stores = Path(deliver(start_counting_labels, CARDS)).glob("_progress/state/0/[0-9]*")
+    assert len(list(stores)) == STATE_PARTITIONS < before == shuffle_partitions(spark)
+
+
 def test_requests_are_counted_once(spark, deliver):
     for rows in (REQUESTS[:70], REQUESTS[70:]):
         output = deliver(start_counting_requests, rows, REQUEST_COLUMNS)

@@ -10,19 +10,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from txnlab.session import using_shuffle_partitions
 from txnlab.sources.outputs import replace_whole
 
+STATE_PARTITIONS = 4
+
 
 def append_rows(stream: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append the stream to a Parquet dataset. Readers see only whole micro-batches."""
     return _resumable(stream.writeStream.format("parquet"), folder, every).start(folder)
 
 
-def keep_current(totals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Replace a dataset with a streaming aggregate after each micro-batch."""
+def keep_current(
+    totals: DataFrame,
+    folder: str,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
+) -> StreamingQuery:
+    """Replace a dataset with a streaming aggregate after each micro-batch.
+
+    Rows are added up before the shuffle, so the state is small however large the stream is. It gets
+    ``state_partitions`` stores, where Spark would open one for each shuffle partition.
+    """
     writer = totals.writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda rows, _: replace_whole(rows, folder, "parquet", warn=False))
-    return _resumable(writer, folder, every).start()
+    # A stream copies the session's settings when it starts.
+    with using_shuffle_partitions(totals.sparkSession, state_partitions):
+        return _resumable(writer, folder, every).start()
 
 
 def for_each_delivery(
