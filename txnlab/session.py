@@ -30,11 +30,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextlib.contextmanager
-def using_shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """Change :func:`shuffle_partitions` for the length of a ``with`` block."""
-    before = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+def using_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set(name, before)
+
+
+def using_shuffle_partitions(
+    spark: SparkSession, n_partitions: int
+) -> contextlib.AbstractContextManager[None]:
+    """Change :func:`shuffle_partitions` for the length of a ``with`` block."""
+    return using_setting(spark, "spark.sql.shuffle.partitions", n_partitions)
