@@ -12,16 +12,15 @@ from txnlab.sources.outputs import require_apart
 IDENTIFYING_COLUMNS = ("transaction_id", "received_at")
 
 
-def select_results(rows: DataFrame, result: str) -> DataFrame:
-    """The ``result`` column with the identifying ones, or with all others if there is no id."""
+def label_transactions(transactions: DataFrame, model: Classifier) -> DataFrame:
+    """One ``predicted`` label per row of a table or stream, repeats included.
+
+    It comes with the identifying columns, or with all others if there is no id.
+    """
+    rows = model.predict(transactions)
     if "transaction_id" not in rows.columns:
         return rows
-    return rows.select(*(name for name in IDENTIFYING_COLUMNS if name in rows.columns), result)
-
-
-def label_transactions(transactions: DataFrame, model: Classifier) -> DataFrame:
-    """One ``predicted`` label per row of a table or stream, repeats included."""
-    return select_results(model.predict(transactions), "predicted")
+    return rows.select(*(name for name in IDENTIFYING_COLUMNS if name in rows.columns), "predicted")
 
 
 def answer_requests(requests: DataFrame, model: Classifier) -> DataFrame:
