@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from txnlab.functions.csv_text import split_record
 from txnlab.functions.values import column, text_or_null
 from txnlab.operators.ordering import number_rows
-from txnlab.sources import outputs
+from txnlab.schemas import ddl
+from txnlab.sources import csv_blocks, outputs
 
-# Quoted line feeds make a CSV file unsplittable, so large tables are written as many files.
+# Most readers cannot split a file with quoted line feeds, so large tables become many files.
 RECORDS_PER_FILE = 1_000_000
 
 WRITE_OPTIONS = {
@@ -38,32 +39,43 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def write_csv_parts(
     rows: DataFrame, folder: str, by: Sequence[str], parts: Iterable[outputs.Part]
 ) -> None:
-    """Write one headed CSV table per value of ``by``, each readable alone."""
-    outputs.replace_parts(rows, folder, by, parts, "csv", WRITE_OPTIONS)
+    """Write one headed CSV table per value of ``by``, each readable alone, in place of all others."""
+    outputs.replace_all_parts(rows, folder, by, parts, "csv", WRITE_OPTIONS)
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Scan headed CSV with every cell as verbatim text, named by the header.
 
     The files of a folder must share one header; the scan fails rather than bind a column by its
-    position. Pass ``multi_line=False`` if no value holds a line feed: one huge file is then read
-    by many tasks.
+    position. One task reads each file, which suits those of :func:`write_csv`, unless
+    ``multi_line=False`` promises that no value holds a line feed.
     """
     return _reader(spark, multi_line).csv(path).drop(outputs.WHOLE_COLUMN)
 
 
 def read_csv_whole(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """As :func:`read_csv_text`, for a job that copies every column and so may lose nothing.
+    """As :func:`read_csv_text`, for CSV from elsewhere, which may be malformed or one huge file.
 
-    The scan fails on a record with more fields than the header, which Spark would cut short.
+    The scan fails on a record with more fields than the header, which Spark would cut short. Where
+    reading by blocks at least doubles the tasks, that is done, for one more scan of the lines.
     """
-    schema = read_csv_text(spark, path, multi_line).schema.add("_misfit", "string")
-    reader = _reader(spark, multi_line).option("columnNameOfCorruptRecord", "_misfit")
+    text = read_csv_text(spark, path, multi_line)
+    lines = csv_blocks.read_lines(spark, path).drop(outputs.WHOLE_COLUMN)
+    header = text.columns[: len(text.columns) - len(lines.columns) + 1]
+    schema = ddl(dict.fromkeys([*header, "_misfit"], "string"))
+    checking = {"columnNameOfCorruptRecord": "_misfit", "columnPruning": "false"}
+    if multi_line and lines.rdd.getNumPartitions() >= 2 * text.rdd.getNumPartitions():
+        cells = F.from_csv("_record", schema, {**READ_OPTIONS, **checking, "header": False})
+        # Catalyst would copy a plain projection, and so the parse, into every filter above it.
+        parsed = csv_blocks.whole_records(lines, header).withColumn("_cells", F.explode(F.array(cells)))
+        rows = parsed.select("_cells.*", *map(column, lines.columns[1:]))
+    else:
+        rows = _reader(spark, multi_line).options(**checking).schema(schema).csv(path)
+
     misfit = F.regexp_replace("_misfit", r"\A[\r\n]+|[\r\n]+\z", "")
-    fits = F.isnull(misfit) | (F.array_size(split_record(misfit)) < len(schema))
+    fits = F.isnull(misfit) | (F.array_size(split_record(misfit)) <= len(header))
     check = F.assert_true(fits, F.concat(F.lit("malformed CSV record: "), misfit))
-    rows = reader.schema(schema).csv(path).where(F.isnull(check))
-    return rows.drop("_misfit", outputs.WHOLE_COLUMN)
+    return rows.where(F.isnull(check)).drop("_misfit", outputs.WHOLE_COLUMN)
 
 
 def read_csv(
@@ -71,9 +83,10 @@ def read_csv(
 ) -> DataFrame:
     """Scan headed CSV, turning missing values into null and casting the columns in ``types``.
 
-    Nothing is inferred, so ids keep their leading zeros and timestamps keep their text.
+    Nothing is inferred, so ids keep their leading zeros and timestamps keep their text. The scan
+    fails, naming the record, if it is too long or a value does not fit its column's type.
     """
-    text = read_csv_text(spark, path, multi_line)
+    text = read_csv_whole(spark, path, multi_line)
     return text.select(typed_cells(text.columns, types))
 
 
@@ -95,17 +108,20 @@ def read_csv_in_order(spark: SparkSession, folder: str, types: Mapping[str, str]
 
 def typed_cells(names: Iterable[str], types: Mapping[str, str]) -> list[Column]:
     """Text columns with missing values as null, cast to their type where ``types`` names one."""
-    return [_cast(text_or_null(column(name)), types.get(name)).alias(name) for name in names]
+    names = list(names)
+    record = F.array_join(F.array(*map(column, names)), ",", "")
+
+    def typed(name: str) -> Column:
+        text, kind = text_or_null(column(name)), types.get(name, "string")
+        if kind == "string":
+            return text
+        refusal = F.raise_error(F.concat(F.lit(f"{name} is no {kind} in the CSV record: "), record))
+        # Exports often write whole numbers as 1.0. A fraction is cut toward zero.
+        number = text.try_cast("decimal(38,18)") if kind in ("int", "bigint") else text
+        return F.coalesce(number.try_cast(kind), F.when(text.isNotNull(), refusal))
+
+    return [typed(name).alias(name) for name in names]
 
 
 def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     return spark.read.options(**READ_OPTIONS).options(multiLine=multi_line, enforceSchema=False)
-
-
-def _cast(text: Column, kind: str | None) -> Column:
-    if kind in (None, "string"):
-        return text
-    if kind in ("int", "bigint"):
-        # Exports often write whole numbers as 1.0. A fraction is cut toward zero.
-        return text.cast("decimal(38,18)").cast(kind)
-    return text.cast(kind)

@@ -24,6 +24,13 @@ def write_dataset_parts(
     outputs.replace_parts(rows, folder, by, parts, "parquet")
 
 
+def write_whole_dataset_in_parts(
+    rows: DataFrame, folder: str, by: Sequence[str], parts: Iterable[outputs.Part] = ()
+) -> None:
+    """Store one dataset per value of ``by``, so that ``folder`` holds these rows and no others."""
+    outputs.replace_all_parts(rows, folder, by, parts, "parquet")
+
+
 def read_dataset(
     spark: SparkSession, folder: str, required: Iterable[str] = ("text",)
 ) -> DataFrame:

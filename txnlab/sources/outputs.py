@@ -47,6 +47,26 @@ def replace_whole(
     replace_parts(whole, folder, [WHOLE_COLUMN], parts, file_format, options, warn)
 
 
+def replace_all_parts(
+    rows: DataFrame,
+    folder: str,
+    by: Sequence[str],
+    parts: Iterable[Part],
+    file_format: str,
+    options: Mapping[str, object] | None = None,
+) -> None:
+    """As :func:`replace_parts`, for a job's whole output: earlier parts without rows are emptied."""
+    earlier: list[Part] = [{}]
+    for name in by:
+        earlier = [
+            {**part, name: found.removeprefix(f"{name}=")}
+            for part in earlier
+            for found in filesystem.list_names(rows.sparkSession, part_path(folder, **part))
+            if found.startswith(f"{name}=")
+        ]
+    replace_parts(rows, folder, by, [*parts, *earlier], file_format, options)
+
+
 def replace_parts(
     rows: DataFrame,
     folder: str,
@@ -91,7 +111,8 @@ def _require_replaceable(rows: DataFrame, folder: str, by: str) -> None:
         return
     inside = filesystem.absolute(spark, folder) + "/"
     being_read = (unquote(uri).replace(":///", ":/", 1) + "/" for uri in rows.inputFiles())
-    if any(path.startswith(inside) for path in being_read):
+    # What a job keeps under a hidden name is no part of the output, and is never replaced.
+    if any(path.startswith(inside) and not path.startswith(f"{inside}_") for path in being_read):
         raise ValueError(f"output {folder} overlaps the input being read")
     foreign = [name for name in names if not name.startswith(f"{by}=")]
     if foreign:
