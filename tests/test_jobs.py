@@ -15,6 +15,7 @@ from txnlab.plans.prepare import (
     prepare_phased_csv,
     template_dataset,
 )
+from txnlab.plans.reports import read_report
 from txnlab.plans.rerun import audit_rerun
 from txnlab.plans.split import phase_csv, split_csv
 from txnlab.schemas import CARD_COLUMNS, WALLET_COLUMNS
@@ -25,6 +26,7 @@ from txnlab.sources.tables import read_table
 CARDS = awkward.cards()
 N_FRAUD = sum(row["is_fraud"] == 1 for row in CARDS)
 N_CLEAN = sum(row["is_fraud"] == 0 for row in CARDS)
+RECORD_COLUMNS = {"record_id": "bigint", "file_id": "bigint", "raw_text": "string"}
 
 
 def without_missing(rows):
@@ -114,6 +116,7 @@ def test_splitting_again_reports_only_the_new_phases(spark, csv_file, at):
     summary = split_csv(spark, source, at("out"), [1, 1])
     assert {row.phase for row in summary.collect()} == {2}
     assert by_hand.csv_records(phase_csv(at("out"), 1)) == ([list(CARD_COLUMNS)], [])
+    assert len(by_hand.csv_records(at("out/phases"))[1]) == 1
 
 
 def test_examples_do_not_depend_on_column_order_or_optional_columns(spark, csv_file, at, caplog):
@@ -143,6 +146,10 @@ def test_prepared_phases_are_balanced_stratified_and_replaced_by_a_rerun(spark,
     assert sizes == by_hand.phase_sizes(map(by_hand.label, kept))
     assert read_dataset(spark, at("out/phase=2")).count() == sum(row.phase == 2 for row in stored)
     assert bag(prepare_phased_csv(spark, source, at("out")).collect()) == bag(stored)
+    prepare_phased_csv(spark, source, at("out"), ratios=[1, 1])
+    halved = read_dataset(spark, at("out")).collect()
+    assert sorted(row.transaction_id for row in halved) == sorted(r.transaction_id for r in stored)
+    assert {row.phase for row in halved} == {1, 2}
 
 
 def test_each_template_has_a_dataset_of_its_own(spark, cards, at):
@@ -166,10 +173,31 @@ def test_refused_files_and_bad_records_are_reported(spark, delivered, at, caplog
     }
 
 
+def test_reports_are_stored_whole_however_many_files_there_are(spark, frame, at):
+    headers = [(no, f"{no}.csv", "is_fraud,fraud_type" if no < 40 else "x") for no in range(150)]
+    files = frame(headers, file_id="bigint", file_name="string", header_text="string")
+    lines = [(no, no // 2, f"{no % 2},phishing") for no in range(300)]
+    prepare_files(files, frame(lines, **RECORD_COLUMNS), at("out"))
+    refused = read_report(spark, at("out"), "refused").collect()
+    assert sorted(row.file_id for row in refused) == list(range(40, 150))
+    counts = [("CLEAN", 1), ("PHISHING", 1), ("total", 2)]
+    expected = [(no, *count) for no in range(40) for count in counts]
+    assert sorted(read_report(spark, at("out"), "labels").collect()) == expected
+
+
+def test_a_file_that_now_fails_keeps_nothing_from_an_earlier_run(frame, at):
+    records = frame([(1, 7, "1,phishing"), (2, 7, "0,")], **RECORD_COLUMNS)
+    for header, n_rows in (("is_fraud,fraud_type", 2), ("flag,kind", 0)):
+        files = frame([(7, "a", header)], file_id="bigint", file_name="string", header_text="string")
+        assert prepare_files(files, records, at("prepared")).count() == n_rows
+        assert balance_files(files, records, at("balanced")).first().n_written == n_rows
+    assert not any(path.stat().st_size for path in Path(at("balanced/balanced")).rglob("part-*"))
+
+
 def test_a_large_file_is_balanced_in_parts_that_each_have_its_header(frame, at):
     files = frame([(1, "n,isFraud,n")], file_id="bigint", header_text="string")
     lines = [(no, 1, f'{no},{int(no < 50)},"a\n{no}"') for no in range(400)]
-    records = frame(lines, record_id="bigint", file_id="bigint", raw_text="string")
+    records = frame(lines, **RECORD_COLUMNS)
     report = balance_files(files, records, at("out"), records_per_part=10)
     assert report.collect() == [(1, "ok", 50, 350, 100)]
     headers, written = by_hand.csv_records(at("out/balanced/file_id=1"))

@@ -17,10 +17,10 @@ from txnlab.operators.labelling import with_label
 from txnlab.operators.lookups import broadcast_if_small
 from txnlab.operators.ordering import SEED, draw_range, random_draw
 from txnlab.operators.sampling import random_parts
-from txnlab.plans.reports import log_label_counts, log_table
+from txnlab.plans.reports import report_label_counts, store_report
 from txnlab.session import shuffle_partitions
 from txnlab.sources import csv_tables, outputs
-from txnlab.sources.datasets import read_dataset, write_dataset, write_dataset_parts
+from txnlab.sources.datasets import read_dataset, write_dataset, write_whole_dataset_in_parts
 from txnlab.sources.deliveries import bad_records, describe_headers, good_records, parse_records
 from txnlab.sources.workspace import checkpointed, working_copy
 
@@ -41,22 +41,23 @@ def prepare_files(
 ) -> DataFrame:
     """Store each file's examples in ``output/examples/file_id=N``, and return them all.
 
-    A file that lacks a label column is refused, and reported with the column that it lacks.
+    A file that lacks a label column is refused. The report ``refused`` lists these with the columns
+    that they lack, and the report ``labels`` has the label distribution of every other file.
     """
     headers = describe_headers(files)
     accepted = F.size("absent_labels") == 0
     refused = headers.where(~accepted).select("file_id", "file_name", "absent_labels")
-    log_table("Refused files", refused.orderBy("file_id"))
+    store_report(refused, output, "refused", ["file_id"])
 
     gaps = broadcast_if_small(headers.where(accepted).select("file_id", "absent"))
     labelled = with_label(load_records(files, records, output).join(gaps, "file_id"))
     rendered = with_text(labelled.sortWithinPartitions("file_id"), template, absent=F.col("absent"))
     examples = select_examples(rendered, keep=["record_id", "file_id"])
-    write_dataset_parts(examples, f"{output}/examples", ["file_id"])
-    log_label_counts(f"Examples in {output}", labelled, ["file_id"])
+    write_whole_dataset_in_parts(examples, f"{output}/examples", ["file_id"])
 
     stored = files.sparkSession.read.schema(examples.schema).parquet(f"{output}/examples")
-    return stored.join(broadcast_if_small(labelled.select("file_id").distinct()), "file_id", "semi")
+    report_label_counts(stored, output, ["file_id"])
+    return stored
 
 
 def balance_files(
@@ -69,7 +70,7 @@ def balance_files(
     """Balance each file on its own into ``output/balanced/file_id=N``, header and records verbatim.
 
     Returns each file's ``status``, its ``n_fraud`` and ``n_clean``, and the ``n_written`` records
-    found in its output. Nothing is written for a file whose status is not ``ok``.
+    found in its output. A file whose status is not ``ok`` has none, even after an earlier run.
     """
     folder = f"{output}/balanced"
     needed = ["record_id", "file_id", "flag", "raw_text", "problem"]
@@ -80,9 +81,8 @@ def balance_files(
         kept = _undersample_each(good, passed, seed)
         _write_shuffled(kept, passed, folder, seed, records_per_part)
 
-    n_written = F.when(F.col("status") == "ok", F.col("n_written")).otherwise(0)
     report = checked.join(_count_written(files.sparkSession, folder), "file_id", "left")
-    return report.select("file_id", "status", "n_fraud", "n_clean", n_written.alias("n_written"))
+    return report.drop("header_text").fillna(0, ["n_written"])
 
 
 def _set_bad_records_aside(parsed: DataFrame, output: str) -> DataFrame:
@@ -136,7 +136,7 @@ def _write_shuffled(
     bodies = kept.select("file_id", first_task + draw_range(draw, n_parts), draw, "raw_text")
     lines = headers.union(bodies).repartitionById(n_tasks, F.col("task").cast("int"))
     ordered = lines.sortWithinPartitions("file_id", "draw", "line").select("file_id", "line")
-    outputs.replace_parts(ordered, folder, ["file_id"], (), "text")
+    outputs.replace_all_parts(ordered, folder, ["file_id"], (), "text")
 
 
 def _count_written(spark: SparkSession, folder: str) -> DataFrame:

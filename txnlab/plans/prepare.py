@@ -15,11 +15,16 @@ from txnlab.operators.examples import select_examples, with_text, with_text_per_
 from txnlab.operators.labelling import with_label
 from txnlab.operators.ordering import SEED
 from txnlab.operators.splitting import RATIOS, balanced_phases, phase_numbers
-from txnlab.plans.reports import log_label_counts
+from txnlab.plans.reports import report_label_counts
 from txnlab.schemas import LABEL_COLUMNS, TRANSACTION_KEY, require_columns
 from txnlab.sources.csv_tables import read_csv
-from txnlab.sources.datasets import read_dataset, write_dataset, write_dataset_parts
-from txnlab.sources.outputs import part_path, require_apart
+from txnlab.sources.datasets import (
+    read_dataset,
+    write_dataset,
+    write_dataset_parts,
+    write_whole_dataset_in_parts,
+)
+from txnlab.sources.outputs import Part, part_path, require_apart
 from txnlab.sources.workspace import working_copy
 
 
@@ -42,7 +47,7 @@ def prepare_csv(
     labelled = with_label(read_labelled_csv(spark, source, multi_line))
     write_dataset(select_examples(with_text(labelled, template)), output)
     stored = read_dataset(spark, output)
-    log_label_counts(f"Examples in {output}", stored)
+    report_label_counts(stored, output)
     return stored
 
 
@@ -62,9 +67,10 @@ def prepare_phased_csv(
     require_columns(transactions, TRANSACTION_KEY, source)
     with working_copy(transactions) as parsed:
         phased = balanced_phases(with_label(parsed), ratios, seed)
-        write_phase_examples(phased, output, phases, template)
-    stored = read_dataset(spark, output).where(F.col("phase").isin(*phases))
-    log_label_counts(f"Examples in {output}", stored, ["phase"])
+        examples, parts = _phase_examples(phased, phases, template)
+        write_whole_dataset_in_parts(examples, output, ["phase"], parts)
+    stored = read_dataset(spark, output)
+    report_label_counts(stored, output, ["phase"])
     return stored
 
 
@@ -72,11 +78,18 @@ def write_phase_examples(
     phased: DataFrame, output: str, phases: Iterable[int], template: ChatTemplate = CHATML
 ) -> None:
     """Store the examples of these ``phases`` in ``output/phase=N``; other phases stay untouched."""
+    examples, parts = _phase_examples(phased, phases, template)
+    write_dataset_parts(examples, output, ["phase"], parts)
+
+
+def _phase_examples(
+    phased: DataFrame, phases: Iterable[int], template: ChatTemplate
+) -> tuple[DataFrame, list[Part]]:
     phases = list(phases)
     # The writer needs each task's rows grouped by phase, and they are far smaller without text.
     grouped = phased.where(F.col("phase").isin(phases)).sortWithinPartitions("phase")
     examples = select_examples(with_text(grouped, template), keep=["phase"])
-    write_dataset_parts(examples, output, ["phase"], [{"phase": phase} for phase in phases])
+    return examples, [{"phase": phase} for phase in phases]
 
 
 def template_dataset(output: str, name: str) -> str:

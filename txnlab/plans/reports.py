@@ -1,27 +1,47 @@
-"""What the jobs write to the log."""
+"""What the jobs report. Each report is stored whole beside its output; the log shows its start."""
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlab.operators.splitting import counts_with_totals
+from txnlab.sources.datasets import read_dataset
+from txnlab.sources.outputs import replace_whole
 
 log = logging.getLogger(__name__)
 
-MAX_LOG_LINES = 100
+_PREVIEW_LINES = 100
+
+
+def report_path(output: str, name: str) -> str:
+    """Where a job keeps one of its reports. Readers of ``output`` itself pass over it."""
+    return f"{output}/_reports/{name}"
+
+
+def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """Load a report that a job stored beside its ``output``."""
+    return read_dataset(spark, report_path(output, name), required=())
 
 
 def log_table(title: str, rows: DataFrame) -> None:
-    """Log a report. One with too many lines for a log ends with a note saying so."""
-    head = rows.take(MAX_LOG_LINES + 1)
-    lines = ["  ".join(map(str, row)) for row in [rows.columns, *head[:MAX_LOG_LINES]]]
-    if len(head) > MAX_LOG_LINES:
-        lines.append("(further lines are not logged)")
+    """Log the start of a table that is stored in full elsewhere."""
+    head = rows.take(_PREVIEW_LINES + 1)
+    lines = ["  ".join(map(str, row)) for row in [rows.columns, *head[:_PREVIEW_LINES]]]
+    if len(head) > _PREVIEW_LINES:
+        lines.append("(the stored table goes on)")
     log.info("%s:\n  %s", title, "\n  ".join(lines))
 
 
-def log_label_counts(title: str, labelled: DataFrame, by: Sequence[str] = ()) -> None:
-    """Log the number of examples and their label distribution, overall or for each group."""
-    log_table(title, counts_with_totals(labelled, by).orderBy(*by, F.desc("n_rows"), "label"))
+def store_report(rows: DataFrame, output: str, name: str, order: Sequence[Column | str]) -> None:
+    """Store a report of any length, and log its first lines in the given ``order``."""
+    replace_whole(rows, report_path(output, name), "parquet", warn=False)
+    if log.isEnabledFor(logging.INFO):
+        stored = read_report(rows.sparkSession, output, name)
+        log_table(report_path(output, name), stored.orderBy(*order))
+
+
+def report_label_counts(labelled: DataFrame, output: str, by: Sequence[str] = ()) -> None:
+    """Store as ``labels`` the number of examples and their distribution, overall or per group."""
+    store_report(counts_with_totals(labelled, by), output, "labels", [*by, F.desc("n_rows"), "label"])
