@@ -115,19 +115,24 @@ def tokenize_and_pad(
     vocabulary: Vocabulary,
     max_seq_len: int = MAX_SEQ_LEN,
     pad_token: str = END_OF_TEXT,
+    batch: Sequence[str] = ("batch",),
 ) -> DataFrame:
     """As tokenizing ``text`` and then :func:`pad_batches` by ``batch``, without shuffling the ids.
 
     Each batch is brought together while its rows are still small. Its texts are then rendered,
-    tokenized and measured in one pass. Only ``batch`` and the ``keep`` columns stay.
+    tokenized and measured in one pass. Only the ``batch`` and ``keep`` columns stay.
     """
     encoder = rows.sparkSession.sparkContext.broadcast(vocabulary.encoder)
-    together = rows.repartition("batch").sortWithinPartitions("batch")
-    texts = together.select(*keep, "batch", text.alias("text"))
+    together = rows.repartition(*batch).sortWithinPartitions(*batch)
+    texts = together.select(*keep, *batch, text.alias("text"))
+
+    def batch_starts(chunk: pa.RecordBatch) -> np.ndarray:
+        return np.flatnonzero(np.any([np.diff(chunk[name], prepend=-1) for name in batch], axis=0))
 
     def with_widths(whole: pa.RecordBatch) -> pa.RecordBatch:
-        _, starts, sizes = np.unique(whole["batch"], return_index=True, return_counts=True)
+        starts = batch_starts(whole)
         widths = np.maximum.reduceat(whole["input_ids"].value_lengths().to_numpy(), starts)
+        sizes = np.diff(starts, append=len(whole))
         return whole.append_column("_width", pa.array(np.repeat(widths, sizes)))
 
     def tokenize(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +142,7 @@ def tokenize_and_pad(
             tokenized = chunk.drop_columns("text").append_column("input_ids", ids)
             # The last batch of a chunk may go on in the next one.
             pending = pa.concat_batches([*unfinished, tokenized])
-            numbers = pending["batch"].to_numpy()
-            last_start = np.searchsorted(numbers, numbers[-1])
+            last_start = batch_starts(pending)[-1]
             unfinished = [pending[last_start:]]
             yield with_widths(pending[:last_start])
         yield from map(with_widths, unfinished)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlab.operators.batching import (
@@ -11,12 +11,12 @@ from txnlab.operators.batching import (
     BatchLayout,
     epoch_batches,
     epochs_of_phase,
-    pad_batches,
+    tokenize_and_pad,
 )
 from txnlab.operators.ordering import SEED
-from txnlab.operators.tokenizing import MAX_SEQ_LEN, tokenize_text
+from txnlab.operators.tokenizing import MAX_SEQ_LEN
 from txnlab.schemas import TRANSACTION_KEY, require_columns
-from txnlab.sources.datasets import read_dataset, write_dataset_parts
+from txnlab.sources.datasets import read_dataset, write_whole_dataset_in_parts
 from txnlab.sources.vocabulary import END_OF_TEXT, Vocabulary
 
 _PLACE = ("phase", "epoch", "pos", "batch", "step")
@@ -31,18 +31,28 @@ def write_training_batches(
     max_seq_len: int = MAX_SEQ_LEN,
     pad_token: str = END_OF_TEXT,
     seed: int = SEED,
+    text: Column | None = None,
 ) -> DataFrame:
     """Tokenize, shuffle and pad phased examples into ``output/phase=N/epoch=M``; return them all.
 
-    ``epochs`` has the number of epochs for each phase. An example is tokenized once, however many
-    epochs use it, and the rows of a batch lie together in one file. Many base models have no pad
-    token, so the default is their end-of-text token.
+    ``epochs`` has the number of epochs for each phase, and the rows of a batch lie together in one
+    file. Many base models have no pad token, so the default is their end-of-text token.
+
+    Token ids are never shuffled. Given the ``text`` as an expression over the examples' fields, the
+    job does not shuffle texts either; by default it is their ``text`` column.
     """
-    require_columns(examples, ["phase", *TRANSACTION_KEY, "text"], "the phased dataset")
-    tokenized = tokenize_text(examples, vocabulary, max_seq_len)
-    ids = tokenized.select("phase", *TRANSACTION_KEY, "input_ids")
-    placed = epoch_batches(ids, TRANSACTION_KEY, epochs_of_phase(epochs), layout, ["phase"], seed)
-    padded = pad_batches(placed, ["phase", "epoch", "batch"], vocabulary.id_of(pad_token))
+    stored_text = ["text"] if text is None else []
+    require_columns(examples, ["phase", *TRANSACTION_KEY, *stored_text], "the phased dataset")
+    placed = epoch_batches(examples, TRANSACTION_KEY, epochs_of_phase(epochs), layout, ["phase"], seed)
+    padded = tokenize_and_pad(
+        placed,
+        F.col("text") if text is None else text,
+        ["pos", "step", *TRANSACTION_KEY],
+        vocabulary,
+        max_seq_len,
+        pad_token,
+        batch=["phase", "epoch", "batch"],
+    )
     batches = padded.select(*_PLACE, *TRANSACTION_KEY, "input_ids", "attention_mask")
 
     runs = [
@@ -50,7 +60,5 @@ def write_training_batches(
         for phase, n_epochs in enumerate(epochs, start=1)
         for epoch in range(1, n_epochs + 1)
     ]
-    write_dataset_parts(batches, output, ["phase", "epoch"], runs)
-    stored = read_dataset(examples.sparkSession, output, required=())
-    in_run = F.col("epoch") <= F.try_element_at(F.lit(list(epochs)), F.col("phase"))
-    return stored.where(in_run).select(*batches.columns)
+    write_whole_dataset_in_parts(batches, output, ["phase", "epoch"], runs)
+    return read_dataset(examples.sparkSession, output, required=()).select(*batches.columns)

@@ -79,8 +79,8 @@ def pad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def phase_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored input of an outside trainer: balanced, split, tokenized, shuffled and padded."""
     phased = balanced_phases(with_label(read_cards(spark, data_dir))).dropna(subset="phase")
-    examples = with_text(spread(select_examples(phased, keep=["phase"])))
-    return write_training_batches(examples, new_folder(spark, "batches"), default_vocabulary())
+    examples, output = select_examples(phased, keep=["phase"]), new_folder(spark, "batches")
+    return write_training_batches(examples, output, default_vocabulary(), text=example_text(examples))
 
 
 def phase_token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
