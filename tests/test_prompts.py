@@ -86,6 +86,17 @@ def test_request_bodies_are_json_that_reads_back_exactly(cards):
 
 def test_requests_are_parsed_as_strictly_as_python_does(frame):
     bodies = [*awkward.request_bodies(), '{"model": "first", "model": "last"}']
+    closers = ['],"x":[1', '],"seal":"x"} junk', ',{"seal":1}', ',{"seal":1}]} junk', ',{"']
+    bodies += [bodies[0] + closer for closer in closers]
+    user = '{"role": "user", "content": "Card ID: 1"}'
+    bodies += [
+        f'{{"messages": [{{"role": "system", "content": "a", "content": "b"}}, {user}]}}',
+        '{"messages": [{"role": "x", "role": "user", "content": "a", "content": "Card ID: 2"}]}',
+        '{"m\\u006fdel": "\\u00e9 \\" $1 \\\\", "_model": "other", "seal": "text", "error": 1}',
+        json.dumps({"messages": [user]}),
+        json.dumps({"messages": f"[{user}]"}),
+        '{"model": "' + '\\"' * 100_000,
+    ]
     parsed = parse_requests(frame([(body,) for body in bodies], body="string"))
     for body, row in zip(bodies, by_hand.dicts(parsed), strict=True):
         assert row == by_hand.parsed_request(body), body

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from txnlab.learning.model import Classifier
+from txnlab.plans import batches
 from txnlab.queries import labels, prompts, sampling, tokens
 from txnlab.sources.tables import read_table
 
@@ -57,9 +58,22 @@ def test_token_ids_are_padded_where_they_are_made(spark, data_dir, plan_of):
     assert not {"Exchange", "Sort"} & set(found[tokenizer:])
 
 
+def test_stored_batches_shuffle_neither_texts_nor_ids(spark, data_dir, plan_of, monkeypatch):
+    plans, write = [], batches.write_whole_dataset_in_parts
+
+    def watched(rows, *arguments):
+        plans.append(plan_of(rows))
+        write(rows.limit(1), *arguments)
+
+    monkeypatch.setattr(batches, "write_whole_dataset_in_parts", watched)
+    tokens.phase_training_batches(spark, data_dir)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plans[0], re.MULTILINE)
+    assert shuffled and not re.search("text#|input_ids#", " ".join(shuffled))
+
+
 def test_a_request_is_parsed_once_even_under_a_filter(spark, data_dir, plan_of):
     plan = plan_of(prompts.parse_requests(spark, data_dir).where("status = 'ok'"))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(values") == 1
 
 
 def test_only_the_needed_columns_are_read(spark, data_dir, plan_of):

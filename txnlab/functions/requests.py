@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 MAX_ANSWER_TOKENS = 10
 TEMPERATURE = 0.0
 
-_ENVELOPE = "bodies array<struct<model: variant, messages: variant>>, seal string, error string"
+# Every string of a body, keys included, gets this mark before it is parsed. Spark reads any JSON
+# value into a string column, and the mark then tells real strings from the text of other values.
+_MARK = "_"
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.?)*+"?)'
+
+_ENVELOPE = "values array<struct<_model: string, _messages: string, seal: int>>, error string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,31 +33,34 @@ def request_body(messages: Column, model: str) -> Column:
 
 
 def parse_body(body: Column) -> Column:
-    """The body's ``model`` and ``messages`` as variants, or null unless it is one JSON object.
+    """The body's marked ``_model`` and ``_messages``, or null unless it is one JSON object.
 
-    Spark stops reading at the end of the first value and would overlook text after it. So the
-    body is parsed inside an envelope, whose seal is only reached if nothing else follows.
+    Spark stops reading at the end of the first value and would overlook text after it. So the body
+    is parsed as the first of two list elements, and the second must be the seal. No body can forge
+    that, since its key has no mark. Of repeated keys the last one counts.
     """
-    sealed = F.concat(F.lit('{"bodies":['), body, F.lit('],"seal":"whole"}'))
+    marked = F.regexp_replace(body, _JSON_STRING, f'"{_MARK}$1')
+    sealed = F.concat(F.lit('{"values":['), marked, F.lit(',{"seal":1}]}'))
 
     def opened(envelope: Column) -> Column:
-        sound = envelope["error"].isNull() & envelope["seal"].isNotNull()
-        return F.when(sound & (F.size(envelope["bodies"]) == 1), F.get(envelope["bodies"], 0))
+        sound = envelope["error"].isNull() & (F.get(envelope["values"], 1)["seal"] == 1)
+        return F.when(sound, F.get(envelope["values"], 0))
 
     # Going through a one-element array binds the envelope, so that it is parsed only once.
     return F.get(F.transform(F.array(F.from_json(sealed, _ENVELOPE, _STRICT_JSON)), opened), 0)
 
 
 def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for any other JSON type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The text of a marked value that is a JSON string; null for any other JSON type."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
 def last_user_content(messages: Column) -> Column:
-    """The content, as a variant, of the last element of ``messages`` whose role is ``user``."""
-    turns = F.try_variant_get(messages, "$", "array<variant>")
-    asked = F.filter(turns, lambda turn: F.try_variant_get(turn, "$.role", "string") == "user")
-    return F.try_variant_get(F.try_element_at(asked, F.lit(-1)), "$.content", "variant")
+    """The marked content of the last element of marked ``messages`` whose role is ``user``."""
+    objects = F.filter(F.from_json(messages, "array<string>"), lambda turn: turn.startswith("{"))
+    turns = F.transform(objects, lambda turn: F.from_json(turn, "_role string, _content string"))
+    asked = F.filter(turns, lambda turn: turn["_role"] == f"{_MARK}user")
+    return F.try_element_at(asked, F.lit(-1))["_content"]
 
 
 def line_caption(line: Column) -> Column:

@@ -37,8 +37,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     asked = opened.select(
         *others,
         body.isNotNull().alias("_is_object"),
-        json_string(body["model"]).alias("model"),
-        last_user_content(body["messages"]).alias("_content"),
+        json_string(body["_model"]).alias("model"),
+        last_user_content(body["_messages"]).alias("_content"),
     )
     lines = F.split(json_string(F.col("_content")), "\n")
     captioned = asked.withColumn("_lines", lines).withColumns(
