@@ -1,4 +1,5 @@
 import random
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,9 +33,11 @@ def test_doubles_print_as_python_prints_them(frame):
     rng = random.Random(0)
     values = [value for value in awkward.AMOUNTS if value is not None]
     values += [rng.choice([-1, 1]) * 10 ** rng.uniform(-12, 17) for _ in range(20_000)]
+    values += [rng.choice([-1, 1]) * 10 ** rng.uniform(16, 36) for _ in range(40_000)]
+    values += [4.952990259160809e18, *struct.unpack("40000d", rng.randbytes(320_000))]
     values += [float(f"{digits}e{power}") for digits in (1, 25, 999) for power in range(-300, 300)]
     printed = evaluate(frame, values, "double", lambda x: format_value(x, "double"))
-    assert printed == list(map(repr, values))
+    assert [(x, text) for x, text in zip(values, printed, strict=True) if text != repr(x)] == []
 
 
 @pytest.mark.parametrize(("kind", "value"), [("double", 7.5), ("int", 7), ("string", "07")])

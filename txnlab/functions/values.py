@@ -82,20 +82,38 @@ def format_double(value: Column) -> Column:
     """
     size = F.abs(value)
     written_out = value.try_cast("decimal(38,21)").cast("string")
-    exponent_forms = [F.format_string(f"%.{places}e", value) for places in (0, 14, 15, 16)]
-    shortest = F.coalesce(
-        *(F.when(form.try_cast("double") == value, form) for form in exponent_forms)
-    )
+    plain_forms = [F.format_string(f"%.{places}e", size) for places in (0, 14, 15, 16)]
+    forms = [plain_forms[0], *_rounded_whole_forms(size), *plain_forms[1:]]
+    shortest = F.coalesce(*(F.when(form.try_cast("double") == size, form) for form in forms))
+    sign = F.when(value < 0, "-").otherwise("")
     return (
         F.when(((size >= 1e-3) & (size < 1e7)) | (size == 0), value.cast("string"))
         .when(F.isnan(value), MISSING_PRINT)
         .when(value == float("inf"), "inf")
         .when(value == float("-inf"), "-inf")
         .when((size >= 1e-4) & (size < 1e16), F.regexp_replace(written_out, r"(?<!\.)0+$", ""))
-        .otherwise(F.regexp_replace(shortest, r"\.?0*e", "e"))
+        .otherwise(F.concat(sign, F.regexp_replace(shortest, r"\.?0*e", "e")))
     )
 
 
+def _rounded_whole_forms(size: Column) -> list[Column]:
+    """A number from 1e17 to 1e34 with 15, 16 and 17 digits, rounded from its exact value.
+
+    Java prints some of these with a digit too many, and rounding its text again can go astray.
+    """
+    shift = F.floor(F.log2(size)) - 55
+    mantissa, scale = (x.cast("long") for x in (size / F.pow(2, shift), F.pow(2, shift)))
+    exact = (mantissa.cast("decimal(18,0)") * scale.cast("decimal(19,0)")).cast("string")
+    leading = F.left(exact, F.lit(18)).cast("long")
+
+    def form(dropped: int) -> Column:
+        digits = floor_div(leading + 10**dropped // 2, 10**dropped).cast("string")
+        text = F.concat(F.overlay(digits, F.lit("."), 2, 0), F.lit("e+"), F.length(exact) - 1)
+        return F.when((size >= 1e17) & (size < 1e34), text)
+
+    return [form(dropped) for dropped in (3, 2, 1)]
+
+
 def format_value(value: Column, kind: str) -> Column:
     """A cell of the Spark type ``kind`` as the text that a model is shown. Never null."""
     if kind == "string":
