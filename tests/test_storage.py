@@ -1,3 +1,4 @@
+import csv
 import itertools
 import random
 from pathlib import Path
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.by_hand import bag
+from txnlab.operators import lookups
 from txnlab.operators.ordering import sort_randomly
+from txnlab.session import using_setting
 from txnlab.sources import csv_tables, filesystem, workspace
 from txnlab.sources.csv_tables import read_csv, read_csv_in_order, read_csv_text, write_csv
 from txnlab.sources.datasets import (
@@ -71,6 +74,32 @@ def test_copying_a_csv_takes_short_records_but_never_cuts_a_long_one(spark, tmp_
         csv_tables.read_csv_whole(spark, str(tmp_path / "long.csv")).collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_feeds_is_read_by_many_tasks(spark, tmp_path, line_end):
+    # Deliberately corrupted text, made up for the test.
+    rng, signs = random.Random(0), 'a ",\n\n\\\t\x00#é🛒'
+    rows = [["".join(rng.choices(signs, k=rng.randint(1, 6))) for _ in "ab"] for _ in range(3000)]
+    rows.insert(1000, ["a value of several blocks\n" * 400, 'and "more"\r\n' * 400])
+    (tmp_path / "phase=2").mkdir()
+    with open(tmp_path / "phase=2/in.csv", "w", newline="", encoding="utf-8-sig") as file:
+        file.write(f'"a",b{line_end}5" disk,stray quote{line_end * 2}short{line_end}')
+        csv.writer(file, lineterminator=line_end).writerows(rows)
+    rows += [['5" disk', "stray quote"], ["short", None]]
+
+    with (
+        using_setting(spark, "spark.sql.files.maxPartitionBytes", 2000),
+        using_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50),
+    ):
+        found = csv_tables.read_csv_whole(spark, str(tmp_path))
+        assert found.select(F.spark_partition_id()).distinct().count() > 20
+        assert bag(found.collect()) == bag((*row, 2) for row in rows)
+
+        for content, complaint in (("b,a\n1,2\n", "header"), ("a,b\n3,4,5\n", "malformed CSV")):
+            (tmp_path / "phase=2/other.csv").write_text(content)
+            with pytest.raises(SPARK_ERRORS, match=complaint):
+                csv_tables.read_csv_whole(spark, str(tmp_path)).collect()
+
+
 def test_row_order_is_kept_across_files(spark, at, monkeypatch):
     monkeypatch.setitem(csv_tables.WRITE_OPTIONS, "maxRecordsPerFile", 300)
     shuffled = sort_randomly(spark.range(5000), ["id"])
@@ -152,6 +181,15 @@ def test_a_json_file_that_was_cut_short_reads_as_absent(spark, at):
     assert filesystem.read_json(spark, at("state.json")) is None
 
 
+def test_a_table_of_too_many_bytes_is_not_fetched(spark, monkeypatch):
+    table = spark.range(100).select("id", F.repeat(F.col("id").cast("string"), 5000).alias("a.b"))
+    assert lookups.fetch_if_small(table).to_pylist() == by_hand.dicts(table)
+    fetched, to_arrow = [], type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda x: fetched.append(to_arrow(x)) or fetched[-1])
+    monkeypatch.setattr(lookups, "MAX_BYTES", 500_000)
+    assert lookups.fetch_if_small(table) is None and fetched[0].nbytes < 5000
+
+
 def test_a_working_copy_is_removed_afterwards(spark):
     with workspace.working_copy(spark.range(5)) as copy:
         files = copy.inputFiles()

@@ -8,6 +8,7 @@ gives no weight to a feature that all rows share.
 """
 
 import collections
+import contextlib
 import dataclasses
 from collections.abc import Callable, Iterator, Sequence
 
@@ -30,6 +31,7 @@ MAX_LOCAL_COMBINATIONS = 100_000
 
 _TOLERANCE = 1e-9
 _MAX_ITERATIONS = 2_000
+_MAX_HALVINGS = 40
 _HISTORY = 20
 
 # A move must gain this share of what its slope promises, up to the error in summing the loss.
@@ -84,15 +86,16 @@ def fit_baseline(
     known = labelled.where(F.col("label").isin(*LABELS)).withColumns(columns)
     combinations = checkpointed(known.groupBy(*columns).agg(per_label.alias("counts")))
     n_rows, vocabularies, shares = _seen_values(combinations, list(columns))
-    summed_loss = _summed_loss(combinations, vocabularies, max_local)
+    curvature = np.repeat(shares[:, None] / len(LABELS) + 2 * penalty, len(LABELS), axis=1)
 
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = summed_loss(weights)
-        value = loss / n_rows + penalty * (weights**2).sum()
-        return value, gradient / n_rows + 2 * penalty * weights
+    with _summed_loss(combinations, vocabularies, max_local) as summed_loss:
 
-    curvature = np.repeat(shares[:, None] / len(LABELS) + 2 * penalty, len(LABELS), axis=1)
-    return Baseline(vocabularies, _minimise(objective, curvature))
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            loss, gradient = summed_loss(weights)
+            value = loss / n_rows + penalty * (weights**2).sum()
+            return value, gradient / n_rows + 2 * penalty * weights
+
+        return Baseline(vocabularies, _minimise(objective, curvature))
 
 
 def _seen_values(
@@ -113,40 +116,56 @@ def _seen_values(
     return n_rows, [part["value"].combine_chunks() for part in by_column], shares
 
 
+@contextlib.contextmanager
 def _summed_loss(
     combinations: DataFrame, vocabularies: list[pa.Array], max_local: int
-) -> Objective:
+) -> Iterator[Objective]:
     """The loss over all combinations: summed here if they prove few, and otherwise by Spark."""
-    n_labels = len(LABELS)
 
-    def unpack(table: pa.Table, known: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-        counts = pc.list_flatten(table["counts"]).to_numpy().reshape(-1, n_labels)
-        return indicator_slots(table.columns[:-1], known), counts
+    def matrix(lists: pa.Array, width: int) -> np.ndarray:
+        return pc.list_flatten(lists).to_numpy().reshape(-1, width)
 
+    n_labels, n_slots = len(LABELS), len(vocabularies) + 1
     few = fetch_if_small(combinations, max_local)
     if few is not None:
-        slots, counts = unpack(few, vocabularies)
-        return lambda weights: indicator_loss(slots, counts, weights)
+        slots, counts = indicator_slots(few.columns[:-1], vocabularies), matrix(few["counts"], n_labels)
+        yield lambda weights: indicator_loss(slots, counts, weights)
+        return
+
+    context = combinations.sparkSession.sparkContext
+    known = context.broadcast(vocabularies)
+
+    @F.arrow_udf("array<bigint>")
+    def slots_of(*values: pa.Array) -> pa.Array:
+        slots = indicator_slots(values, known.value).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(slots) + 1, n_slots), slots)
 
     def distributed(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        shared = combinations.sparkSession.sparkContext.broadcast((vocabularies, weights))
+        shared = context.broadcast(weights)
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, current = shared.value
+            sums = np.zeros(shared.value.size + 1)
             for batch in batches:
-                loss, gradient = indicator_loss(*unpack(batch, known), current)
-                sums = np.append(gradient, loss)
-                cells = np.flatnonzero(sums)
-                yield pa.record_batch({"cell": cells, "sum": sums[cells]})
+                rows = matrix(batch["slots"], n_slots), matrix(batch["counts"], n_labels)
+                loss, gradient = indicator_loss(*rows, shared.value)
+                sums += np.append(gradient, loss)
+            cells = np.flatnonzero(sums)
+            yield pa.record_batch({"cell": cells, "sum": sums[cells]})
 
-        parts = combinations.mapInArrow(partial_sums, "cell bigint, sum double")
+        parts = encoded.mapInArrow(partial_sums, "cell bigint, sum double")
         totals = parts.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow()
         shared.destroy()
         sums = np.zeros(weights.size + 1)
         sums[totals["cell"].to_numpy()] = totals["sum"].to_numpy()
         return sums[-1], sums[:-1].reshape(weights.shape)
 
-    return distributed
+    # Values are looked up once. A lost executor's part is made again from the checkpoint.
+    encoded = combinations.select(slots_of(*combinations.columns[:-1]).alias("slots"), "counts")
+    encoded.persist()
+    try:
+        yield distributed
+    finally:
+        encoded.unpersist()
 
 
 def _minimise(objective: Objective, curvature: np.ndarray) -> np.ndarray:
@@ -158,10 +177,13 @@ def _minimise(objective: Objective, curvature: np.ndarray) -> np.ndarray:
         if np.abs(gradient).max() < _TOLERANCE:
             return weights
         move = -_newton_direction(gradient, curvature, history)
-        new_value, new_gradient = objective(weights + move)
-        while new_value > value + _LEAST_GAIN * np.vdot(gradient, move) + _SUMMING_ERROR:
-            move /= 2
+        for _ in range(_MAX_HALVINGS):
             new_value, new_gradient = objective(weights + move)
+            if new_value <= value + _LEAST_GAIN * np.vdot(gradient, move) + _SUMMING_ERROR:
+                break
+            move /= 2
+        else:
+            raise RuntimeError("the baseline found no move that lowers its loss")
         history.append((move, new_gradient - gradient))
         weights, value, gradient = weights + move, new_value, new_gradient
     raise RuntimeError(f"the baseline did not converge in {_MAX_ITERATIONS} iterations")

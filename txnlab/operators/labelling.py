@@ -15,6 +15,7 @@ from txnlab.functions.labels import (
 )
 from txnlab.functions.values import column, constant_array
 from txnlab.operators.lookups import broadcast_if_small, fetch_settings
+from txnlab.operators.ordering import sorted_position
 from txnlab.schemas import require_columns
 
 
@@ -53,6 +54,13 @@ def class_index(label: Column, labels: Sequence) -> Column:
     return F.when(place > 0, place - 1).cast("int")
 
 
+def with_class_index(labelled: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``class_index`` as :func:`load_catalog` orders it, from a catalogue of any size."""
+    ordered = sorted_position(catalog.select("label", "sort_no"), [F.col("sort_no"), F.col("label")])
+    indexes = ordered.select("label", F.col("pos").cast("int").alias("class_index"))
+    return labelled.join(broadcast_if_small(indexes), "label", "left")
+
+
 def audit_labels(rows: DataFrame, flag: str = "is_fraud", kind: str = "fraud_type") -> DataFrame:
     """The rows whose label columns are doubtful, with their ``label`` and their ``issue``."""
     issue = label_issue(column(flag), column(kind))

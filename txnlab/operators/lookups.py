@@ -5,7 +5,7 @@ import operator
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlab.functions.values import column
@@ -16,12 +16,26 @@ MAX_BYTES = 64 * 2**20
 # Templates and label catalogues become part of a plan, so they must be far smaller still.
 MAX_SETTING_ROWS = 10_000
 
+_FIXED_SIZE_TYPES = ("boolean", "int", "bigint", "double")
+
 
 def fetch_if_small(table: DataFrame, max_rows: int | None = None) -> pa.Table | None:
-    """The whole table, or ``None`` if it has more rows or bytes than is safe to broadcast."""
+    """The whole table, or ``None`` if it has more rows or bytes than is safe to broadcast.
+
+    Spark adds up the values of no fixed size, and sends them only if they are small enough.
+    """
     limit = MAX_ROWS if max_rows is None else max_rows
-    head = table.limit(limit + 1).toArrow()
-    return head if head.num_rows <= limit and head.nbytes <= MAX_BYTES else None
+    head = table.limit(limit + 1)
+    unsized = [name for name, kind in table.dtypes if kind not in _FIXED_SIZE_TYPES]
+    if unsized:
+        n_bytes = F.octet_length(F.concat_ws("", *(column(x).cast("string") for x in unsized)))
+        # The limit has already brought the rows together, so Spark need not warn about this window.
+        fits = F.sum(n_bytes).over(Window.partitionBy(F.spark_partition_id() * 0)) <= MAX_BYTES
+        guarded = {name: F.when(F.col("_fits"), column(name)) for name in unsized}
+        head = head.withColumn("_fits", fits).withColumns(guarded)
+    head = head.toArrow()
+    too_large = head.num_rows > limit or (unsized and False in head["_fits"][:1].to_pylist())
+    return None if too_large or head.nbytes > MAX_BYTES else head.select(table.columns)
 
 
 def fetch_settings(table: DataFrame, what: str) -> list[dict]:

@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlab.functions.values import column, value_or_null
+from txnlab.operators.lookups import fetch_if_small
 from txnlab.operators.ordering import sorted_position
 
 # 2**14 registers give a standard error below 1% in 8 KB per column.
 _SKETCH_BITS = 14
 
+# Up to this many counts are ranked without the cost of a distributed sort.
+_FEW_LABELS = 10_000
+
 
 def table_shape(rows: DataFrame) -> DataFrame:
     """One row with ``n_rows`` and ``n_columns``."""
@@ -24,7 +29,13 @@ def label_counts(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def label_distribution(labelled: DataFrame) -> DataFrame:
     """``n_rows`` for each ``label``, and its ``place`` from 1, largest class first."""
-    return _with_place(label_counts(labelled), "label")
+    counts = label_counts(labelled)
+    few = fetch_if_small(counts, _FEW_LABELS)
+    if few is None:
+        return _with_place(counts, "label")
+    ordered = few.sort_by([("n_rows", "descending"), ("label", "ascending")], null_placement="at_start")
+    places = pa.array(range(1, len(few) + 1), pa.int64())
+    return labelled.sparkSession.createDataFrame(ordered.append_column("place", places))
 
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:

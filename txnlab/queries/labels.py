@@ -25,10 +25,9 @@ CANONICAL_LABEL_SQL = f"WITH {LABELLED} SELECT transaction_id, flag, slug, label
 def relabel_with_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's label by the user's dictionary, and its index in their catalogue."""
     aliases = read_table(spark, data_dir, "label_aliases")
-    catalog = labelling.load_catalog(read_table(spark, data_dir, "label_catalog"))
-    index = labelling.class_index(F.col("label"), list(catalog))
     labelled = labelling.with_aliased_label(read_cards(spark, data_dir), aliases)
-    return labelled.select("transaction_id", "label", index.alias("class_index"))
+    indexed = labelling.with_class_index(labelled, read_table(spark, data_dir, "label_catalog"))
+    return indexed.select("transaction_id", "label", "class_index")
 
 
 RELABEL_WITH_ALIASES_SQL = f"""
