@@ -1,6 +1,7 @@
 """Every stream is restarted for each delivery, and made to handle each delivery twice."""
 
 import collections
+import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -83,6 +84,21 @@ def test_requests_are_counted_once(spark, deliver):
     assert counts == collections.Counter((row["model"], row["status"]) for row in parsed)
 
 
+def test_a_late_request_counts_and_rewrites_only_its_own_day(spark, deliver):
+    def at_noon(*days):
+        return [(day, datetime.datetime(2025, 7, day, 12, 30), "{}") for day in days]
+
+    output = deliver(start_counting_requests, [], REQUEST_COLUMNS)
+    assert read_dataset(spark, output, []).count() == 0
+    deliver(start_counting_requests, at_noon(1, 9), REQUEST_COLUMNS)
+    untouched = sorted(Path(output).glob("day=2025-07-09/*"))
+    deliver(start_counting_requests, at_noon(1, 1), REQUEST_COLUMNS)
+    counts = {row.hour_start.day: row.n_requests for row in read_dataset(spark, output, []).collect()}
+    assert counts == {1: 3, 9: 1}
+    assert untouched and sorted(Path(output).glob("day=2025-07-09/*")) == untouched
+    assert not Path(output, "_progress/state").exists()
+
+
 def test_scoring_a_stream_equals_scoring_a_table(spark, cards, deliver, model_dir):
     for rows in HALVES:
         output = deliver(lambda stream, out: start_scoring(stream, model_dir, out), rows)

@@ -36,7 +36,7 @@ def request_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving load: requests per hour, requested model and validity."""
     output = new_folder(spark, "request-counts")
     start_counting_requests(_request_stream(spark, data_dir), output).awaitTermination()
-    return read_dataset(spark, output, required=["n_requests"])
+    return read_dataset(spark, output, required=["n_requests"]).drop("day")
 
 
 REQUEST_COUNTS_STREAM_SQL = f"""

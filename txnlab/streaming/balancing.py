@@ -6,7 +6,8 @@ balanced set is stored as that pool plus a cut in ``cuts/``: the last negative t
 
 Bringing the set up to date only moves the cut. A running histogram of the draws says which small
 range of the pool holds it, and only that range is read; no earlier delivery is ever rewritten.
-The rows chosen are those that the batch job would choose.
+The rows chosen are those that the batch job would choose. For other jobs to read, they can also be
+written out as an ordinary dataset after each delivery.
 """
 
 from typing import Any
@@ -20,6 +21,7 @@ from txnlab.functions.values import column
 from txnlab.operators.ordering import DRAW_BITS, SEED, draw_block, number_rows, random_draw
 from txnlab.sources import filesystem
 from txnlab.sources.datasets import read_dataset, write_dataset_parts
+from txnlab.sources.outputs import replace_whole, require_apart
 from txnlab.streaming.sinks import for_each_delivery
 
 _RANGE_BITS = 12
@@ -36,13 +38,23 @@ def start_balancing(
     key: str = "transaction_id",
     seed: int = SEED,
     every: str | None = None,
+    dataset: str | None = None,
 ) -> StreamingQuery:
-    """Keep the set that :func:`read_balanced_set` reads from ``folder`` up to date."""
+    """Keep the set that :func:`read_balanced_set` reads from ``folder`` up to date.
+
+    Given a ``dataset``, each delivery also replaces that with the whole balanced set.
+    """
+    if dataset:
+        require_apart(transactions.sparkSession, dataset, folder)
+
+    def handle(rows: DataFrame, delivery: int) -> None:
+        _take_in(rows, delivery, folder, key)
+        if dataset:
+            replace_whole(read_balanced_set(rows.sparkSession, folder), dataset, "parquet", warn=False)
+
     draw = F.when(column(flag) == 1, _POSITIVE_DRAW).otherwise(random_draw([key], seed, "sample"))
     drawn = transactions.where(column(flag).isin(0, 1)).withColumn("_draw", draw)
-    return for_each_delivery(
-        drawn, lambda rows, delivery: _take_in(rows, delivery, folder, key), folder, every
-    )
+    return for_each_delivery(drawn, handle, folder, every)
 
 
 def read_balanced_set(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Classifying transactions and answering requests as they arrive."""
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from txnlab.learning.model import load_model
 from txnlab.operators.requests import parse_requests
 from txnlab.plans.score import answer_requests, label_transactions
-from txnlab.streaming.sinks import append_rows, keep_current
+from txnlab.sources import filesystem
+from txnlab.sources.datasets import write_dataset_parts
+from txnlab.sources.outputs import part_path, replace_parts
+from txnlab.sources.workspace import working_copy
+from txnlab.streaming.sinks import append_rows, for_each_delivery
+
+_NO_DAY = "unknown"
 
 
 def start_scoring(
@@ -31,16 +39,34 @@ def start_counting_requests(
 ) -> StreamingQuery:
     """Keep ``n_requests`` for each ``hour_start``, ``model`` and ``status`` current in ``output``.
 
-    There is no watermark, so a request counts in its own hour however late it comes. The state is
-    one counter per row of the result.
+    The counts are stored by ``day``, and a delivery rewrites only the days that it touches. The
+    stream holds no state and has no watermark: a request counts in its own hour however late it is.
     """
     received = F.col("received_at")
     # date_trunc would go through the session's time zone, which skips and repeats hours.
     midnight = received.cast("date").cast("timestamp_ntz")
-    hour_start = midnight + F.make_dt_interval(hours=F.hour(received))
-    counts = (
-        parse_requests(requests)
-        .groupBy(hour_start.alias("hour_start"), "model", "status")
-        .agg(F.count("*").alias("n_requests"))
+    hourly = parse_requests(requests).select(
+        (midnight + F.make_dt_interval(hours=F.hour(received))).alias("hour_start"),
+        "model",
+        "status",
+        F.coalesce(received.cast("date").cast("string"), F.lit(_NO_DAY)).alias("day"),
     )
-    return keep_current(counts, output, every)
+    return for_each_delivery(hourly, functools.partial(_add_counts, output=output), output, every)
+
+
+def _add_counts(hourly: DataFrame, delivery: int, output: str) -> None:
+    """Store a delivery's own counts, then add up its days afresh; doing so twice changes nothing."""
+    spark, groups, own_counts = hourly.sparkSession, hourly.columns, f"{output}/_counts/deliveries"
+    counted = hourly.groupBy(groups).agg(F.count("*").alias("n_requests"))
+    with working_copy(counted.withColumn("delivery", F.lit(delivery))) as counted:
+        write_dataset_parts(counted, own_counts, ["day", "delivery"])
+        days = [row.asDict() for row in counted.select("day").distinct().collect()]
+    if days:
+        reader = spark.read.schema(counted.schema).option("basePath", own_counts)
+        parts = reader.parquet(*(part_path(own_counts, **day) for day in days))
+    elif filesystem.list_names(spark, output):
+        return
+    else:
+        parts, days = counted.limit(0), [{"day": _NO_DAY}]
+    totals = parts.groupBy(groups).agg(F.sum("n_requests").alias("n_requests"))
+    replace_parts(totals, output, ["day"], days, "parquet", warn=False)
