@@ -6,9 +6,11 @@ import pytest
 from tests import awkward, by_hand
 from tests.by_hand import bag
 from txnlab.cli import main
+from txnlab.learning.checkpoints import Checkpoints
 from txnlab.learning.model import load_model
 from txnlab.plans import full_run
 from txnlab.plans.full_run import RunSettings, run_everything, run_stages
+from txnlab.plans.reports import read_report
 from txnlab.sources.datasets import read_dataset
 
 CARDS = awkward.cards()
@@ -54,21 +56,64 @@ def test_from_a_raw_csv_to_served_answers(spark, csv_file, awkward_dir, at):
     succeeds("prepare", at("split/phases/phase=1"), at("prepared/phase=1"))
 
     tokenizer = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
-    options = "--phase-epochs", 1, "--max-seq-len", 8
-    succeeds("batches", at("prepared"), tokenizer, at("batches"), *options)
+    for epochs in (2, 1):
+        options = "--phase-epochs", epochs, "--max-seq-len", 8
+        succeeds("batches", at("prepared"), tokenizer, at("batches"), *options)
     batches = read_dataset(spark, at("batches/phase=1/epoch=1"), ["input_ids"]).collect()
     assert {len(row.input_ids) for row in batches} == {8}
+    assert read_dataset(spark, at("batches"), []).count() == len(batches)
 
     training = ["train", at("prepared/phase=1"), at("checkpoints"), at("model"), "--resume", "auto"]
+    training += ["--epochs", 1, "--batch-size", 60, "--shards", 2, "--steps-per-epoch", 0]
     succeeds(*training, "--max-steps", 1)
     assert main(["score", at("prepared"), at("model"), at("scores")]) == 1
     succeeds(*training)
     assert load_model(spark, at("model")).weights.any()
+    assert Checkpoints(spark, at("checkpoints")).read_log().first().step == -(-len(batches) // 120)
 
     succeeds("serve", f"{awkward_dir}/score_requests.parquet", at("model"), at("answers"))
     assert read_dataset(spark, at("answers"), []).count() == len(awkward.request_bodies())
 
 
+def test_an_own_template_travels_from_model_to_model(spark, csv_file, awkward_dir, at):
+    source = csv_file(awkward.cards(dirt=0))
+    options = ["--ratios", 1, 1, "--phase-epochs", 2, 1]
+    options += ["--templates", f"{awkward_dir}/chat_templates.parquet", "--template"]
+    assert main(["train-texts", source, at("run"), *map(str, options), "absent"]) == 1
+    assert not os.path.exists(at("run"))
+
+    succeeds("train-texts", source, at("run"), *options, "01")
+    texts = [row.text for row in read_dataset(spark, at("run/prepared/phase=2")).collect()]
+    assert texts and all(text.startswith("⟦$0\\") and "\n01?Analyse" in text for text in texts)
+    model = load_model(spark, at("run/models/phase=2"))
+    assert model.template.prefixes["user"] == "01?"
+    scored = model.predict(read_dataset(spark, at("run/transactions"), []))
+    assert by_hand.quality(by_hand.dicts(scored)) > 0.9
+    (report,) = read_report(spark, at("run"), "example").collect()
+    assert (report.status, report.is_expected) == ("ok", report.predicted == "CARD_TESTING")
+
+
+@pytest.mark.parametrize(
+    ("record", "complaint"),
+    [
+        ("t1,Rome,x,1,000.50,1,card_testing", "malformed CSV record: "),
+        ("t1,Rome,x,$40.00,1,card_testing", "amount is no double in the CSV record: "),
+    ],
+)
+def test_preparing_refuses_a_record_it_would_misread(spark, tmp_path, at, caplog, record, complaint):
+    header = "transaction_id,merchant_city,memo,amount,is_fraud,fraud_type"
+    (tmp_path / "in.csv").write_text(f"{header}\nt0,Oslo,x,2,0,\n{record}\n")
+    assert main(["prepare", at("in.csv"), at("out")]) == 1
+    assert complaint + record in caplog.text
+    assert not list(tmp_path.glob("out/*/*.parquet"))
+
+
+def test_a_balanced_stream_is_stored_as_an_ordinary_dataset(spark, awkward_dir, at):
+    succeeds("balance-stream", f"{awkward_dir}/card_transactions.parquet", at("state"), at("out"))
+    counts = read_dataset(spark, at("out"), []).groupBy("is_fraud").count().collect()
+    assert dict(counts) == dict.fromkeys((0, 1), sum(row["is_fraud"] == 1 for row in CARDS))
+
+
 def test_delivered_files_are_checked_balanced_and_prepared(spark, awkward_dir, at):
     tables = f"{awkward_dir}/csv_files.parquet", f"{awkward_dir}/csv_records.parquet"
     for command in ("check-files", "balance-files", "prepare-files"):

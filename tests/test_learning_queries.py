@@ -9,7 +9,9 @@ from tests import awkward, by_hand
 from tests.by_hand import bag, dicts, quality
 from txnlab.functions.labels import LABELS
 from txnlab.learning.baseline import PENALTY, fit_baseline
+from txnlab.learning.model import load_model
 from txnlab.operators.labelling import with_label
+from txnlab.plans.text_phases import answer_example
 from txnlab.queries import learning, sampling, serving
 
 
@@ -51,7 +53,27 @@ def test_resumed_training_agrees_with_an_unbroken_run(spark, data_dir, classifie
     rows = sorted(learning.resume_training(spark, data_dir).collect())
     expected = sorted((r["transaction_id"], r["predicted"], r["predicted"]) for r in classified)
     assert [(row[0], row.predicted_straight, row.predicted_resumed) for row in rows] == expected
-    assert 0 < rows[0].resumed_step < rows[0].total_steps
+    assert (rows[0].resumed_step, rows[0].total_steps) == (4, 9)
+
+
+def test_the_step_log_is_unbroken_over_two_attempts(spark, data_dir, classified):
+    n = sum(row["usage"] == "train" for row in classified)
+    step_size = 4 * math.ceil(n / 160)
+    per_epoch = math.ceil(n / step_size)
+    total, warm_up = 3 * per_epoch, math.ceil(3 * per_epoch / 20)
+    rows = sorted(learning.train_with_step_log(spark, data_dir).collect())
+    assert [row.step for row in rows] == [*range(10, total, 10), total]
+    for row in rows:
+        done, place = divmod(row.step - 1, per_epoch)
+        n_seen = done * n + min((place + 1) * step_size, n)
+        rate = (1 + math.cos(math.pi * (row.step - 1 - warm_up) / (total - warm_up))) / 2
+        assert row[1:5] == (done + 1, 1 + (row.step > 50), n_seen, pytest.approx(rate))
+    assert 0 <= rows[-1].loss < rows[0].loss
+
+
+def test_a_one_dollar_purchase_is_answered_as_card_testing(spark, data_dir):
+    model = load_model(spark, learning.train_card_model(spark, data_dir)[1])
+    assert answer_example(spark, model).collect() == [("ok", "CARD_TESTING", True)]
 
 
 def test_phased_models_generalise_and_do_not_forget(spark, data_dir, classified):
@@ -144,6 +166,6 @@ def test_the_baseline_reaches_the_exact_minimum(spark, either_dir):
 
 def test_the_baseline_is_the_same_when_spark_sums_the_loss(cards):
     labelled = with_label(cards)
-    scored = fit_baseline(labelled, penalty=2.0, max_local=0).with_probability(labelled, "p")
-    expected = clean_probabilities_by_newton(awkward.cards(), 2.0)
+    scored = fit_baseline(labelled, max_local=0).with_probability(labelled, "p")
+    expected = clean_probabilities_by_newton(awkward.cards(), PENALTY)
     assert dict(scored.select("transaction_id", "p").collect()) == pytest.approx(expected, abs=1e-6)

@@ -1,17 +1,21 @@
 """The jobs as commands. Paths may be on any file system that Spark can reach."""
 
 import argparse
-import functools
+import dataclasses
 import logging
+import re
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlab.functions.prompts import TEMPLATES
+from txnlab.functions.prompts import TEMPLATES, ChatTemplate
 from txnlab.learning.encodings import CARD_FIELDS, PROMPT_LINES
 from txnlab.learning.model import Classifier, load_model
 from txnlab.learning.trainer import SCHEDULE, Schedule
 from txnlab.operators.batching import CHECKPOINT_EVERY, LAYOUT, PHASE_EPOCHS, BatchLayout
+from txnlab.operators.examples import load_templates
 from txnlab.operators.ordering import SEED
 from txnlab.operators.splitting import RATIOS
 from txnlab.operators.tokenizing import MAX_SEQ_LEN
@@ -23,14 +27,16 @@ from txnlab.plans.prepare import prepare_csv, prepare_phased_csv
 from txnlab.plans.reports import log_table
 from txnlab.plans.score import score_table
 from txnlab.plans.split import split_csv
-from txnlab.plans.train import read_examples, train_model, train_phases
-from txnlab.schemas import REQUEST_COLUMNS
+from txnlab.plans.text_phases import train_phases_on_texts
+from txnlab.plans.train import train_model, train_phases
+from txnlab.schemas import CARD_COLUMNS, REQUEST_COLUMNS
 from txnlab.session import build_session
 from txnlab.sources.csv_tables import write_csv
 from txnlab.sources.datasets import read_dataset
 from txnlab.sources.deliveries import validate_files
 from txnlab.sources.tables import read_stream
 from txnlab.sources.vocabulary import CHATML_MARKERS, END_OF_TEXT, load_vocabulary
+from txnlab.streaming.balancing import start_balancing
 from txnlab.streaming.serving import start_answering
 
 log = logging.getLogger(__name__)
@@ -43,7 +49,8 @@ _ARGUMENTS = {
     "records": {"help": "Parquet table of their records: record_id, file_id, raw_text"},
     "prepared": {"help": "folder of a prepared dataset"},
     "incoming": {"help": "Parquet table of unlabelled transactions"},
-    "inbox": {"help": "folder where Parquet files of raw requests arrive"},
+    "inbox": {"help": "folder where Parquet files arrive"},
+    "state": {"help": "folder for what the stream needs to carry on"},
     "output": {"help": "folder for the result"},
     "backup": {"help": "folder for a copy of the original, which is written only once"},
     "checkpoints": {"help": "folder for training checkpoints"},
@@ -57,7 +64,8 @@ _ARGUMENTS = {
         "action": "store_false",
         "help": "promise that no value holds a line feed, so that many tasks can read one file",
     },
-    "--template": {"choices": TEMPLATES, "default": "chatml", "help": "chat template"},
+    "--template": {"default": "chatml", "help": f"{', '.join(TEMPLATES)}, or one of --templates"},
+    "--templates": {"help": "Parquet table of your own templates: template_name and its markers"},
     "--ratios": {"type": float, "nargs": "+", "default": RATIOS, "help": "share of each phase"},
     "--seed": {"type": int, "default": SEED, "help": "seed of every random choice"},
     "--epochs": {"type": int, "default": SCHEDULE.epochs, "help": "passes over the examples"},
@@ -65,7 +73,13 @@ _ARGUMENTS = {
     "--learning-rate": {"type": float, "default": SCHEDULE.learning_rate, "help": "peak rate"},
     "--reads": {"choices": _ENCODINGS, "default": "fields", "help": "what a new model is shown"},
     "--start-from": {"help": "folder of a saved model to continue from"},
-    "--resume": {"help": "a checkpoint to carry on from, or 'auto' for the latest"},
+    "--resume": {"help": "a checkpoint's step or file to carry on from, or 'auto' for the latest"},
+    "--steps-per-epoch": {
+        "type": int,
+        "default": SCHEDULE.steps_per_epoch,
+        "help": "updates per epoch; with 0, each update takes exactly one batch per shard",
+    },
+    "--shards": {"type": int, "default": SCHEDULE.shards, "help": "fewest tasks of an update"},
     "--checkpoint-every": {"type": int, "default": CHECKPOINT_EVERY, "help": "in steps"},
     "--max-steps": {"type": int, "help": "stop after this step, to be resumed later"},
     "--batch-size": {"type": int, "default": LAYOUT.batch_size, "help": "examples per batch"},
@@ -76,6 +90,11 @@ _ARGUMENTS = {
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_LEARNING = "--learning-rate --batch-size --steps-per-epoch --shards --seed"
+
+# How Spark reports a record that a job refused inside a task.
+_REFUSAL = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE", re.DOTALL)
+
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
@@ -97,22 +116,23 @@ def _balance(spark: SparkSession, args: argparse.Namespace) -> None:
     balance_csv(spark, args.source, args.output, args.backup, flag, key, args.seed, args.multi_line)
 
 
-@_command("split source output --ratios --seed")
+@_command("split source output --ratios --seed --single-line")
 def _split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut each class of a CSV into one CSV per training phase."""
-    log_table("Split", split_csv(spark, args.source, args.output, args.ratios, args.seed))
+    summary = split_csv(spark, args.source, args.output, args.ratios, args.seed, args.multi_line)
+    log_table(f"{args.output}/summary", summary)
 
 
-@_command("prepare source output --template --single-line")
+@_command("prepare source output --template --templates --single-line")
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store one chat-formatted example per transaction of a CSV."""
-    prepare_csv(spark, args.source, args.output, TEMPLATES[args.template], args.multi_line)
+    prepare_csv(spark, args.source, args.output, _template(spark, args), args.multi_line)
 
 
-@_command("prepare-phases source output --template --ratios --seed --single-line")
+@_command("prepare-phases source output --template --templates --ratios --seed --single-line")
 def _prepare_phases(spark: SparkSession, args: argparse.Namespace) -> None:
     """Balance and split a CSV, and store the examples of each phase."""
-    template = TEMPLATES[args.template]
+    template = _template(spark, args)
     prepare_phased_csv(
         spark, args.source, args.output, template, args.ratios, args.seed, args.multi_line
     )
@@ -131,10 +151,10 @@ def _balance_files(spark: SparkSession, args: argparse.Namespace) -> None:
     write_csv(report.orderBy("file_id"), f"{args.output}/report")
 
 
-@_command("prepare-files files records output --template")
+@_command("prepare-files files records output --template --templates")
 def _prepare_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the examples of each delivered file that has both label columns."""
-    prepare_files(*_delivered(spark, args), args.output, TEMPLATES[args.template])
+    prepare_files(*_delivered(spark, args), args.output, _template(spark, args))
 
 
 @_command(
@@ -155,31 +175,37 @@ def _batches(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 @_command(
-    "train prepared checkpoints model --epochs --learning-rate --seed --reads --template "
+    f"train prepared checkpoints model --epochs {_LEARNING} --reads --template --templates "
     "--start-from --resume --checkpoint-every --max-steps"
 )
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a classifier on a prepared dataset and save it."""
-    untrained = Classifier.untrained(_ENCODINGS[args.reads])
+    untrained = Classifier.untrained(_ENCODINGS[args.reads], template=_template(spark, args))
     train_model(
         spark,
         args.prepared,
         args.checkpoints,
         args.model,
-        Schedule(args.epochs, args.learning_rate, seed=args.seed),
+        dataclasses.replace(_schedule(args), epochs=args.epochs),
         start=load_model(spark, args.start_from) if args.start_from else untrained,
-        read=functools.partial(read_examples, template=TEMPLATES[args.template]),
         resume=args.resume,
         checkpoint_every=args.checkpoint_every,
         max_steps=args.max_steps,
     )
 
 
-@_command("train-phases prepared checkpoints model --phase-epochs --learning-rate --seed")
+@_command(f"train-phases prepared checkpoints model --phase-epochs {_LEARNING}")
 def _train_phases(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Train on prepared phases in turn, skipping those that are finished."""
-    first = Schedule(learning_rate=args.learning_rate, seed=args.seed)
-    train_phases(spark, args.prepared, args.checkpoints, args.model, first, args.phase_epochs)
+    """Train on prepared phases in turn, carrying on after those that are finished."""
+    folders = args.prepared, args.checkpoints, args.model
+    train_phases(spark, *folders, _schedule(args), args.phase_epochs)
+
+
+@_command(f"train-texts source output --template --templates --ratios --phase-epochs {_LEARNING}")
+def _train_texts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Prepare a CSV and train phase by phase on its chat texts alone."""
+    settings = _schedule(args), args.ratios, args.phase_epochs
+    train_phases_on_texts(spark, args.source, _template(spark, args), args.output, *settings)
 
 
 @_command("score incoming model output")
@@ -195,13 +221,24 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     start_answering(requests, args.model, args.output, args.every).awaitTermination()
 
 
-@_command("run source incoming output --template --ratios --phase-epochs --learning-rate --seed")
+@_command("balance-stream inbox state output --seed --every")
+def _balance_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a balanced dataset current as labelled transactions arrive in a folder."""
+    arriving = read_stream(spark, args.inbox, CARD_COLUMNS)
+    options = {"seed": args.seed, "every": args.every, "dataset": args.output}
+    start_balancing(arriving, args.state, **options).awaitTermination()
+
+
+@_command(
+    "run source incoming output --template --templates --ratios --phase-epochs --learning-rate "
+    "--seed"
+)
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Do everything from a raw CSV to scored transactions, or carry on after a stop."""
     settings = RunSettings(
         args.source,
         args.incoming,
-        args.template,
+        _template(spark, args),
         args.ratios,
         args.phase_epochs,
         args.learning_rate,
@@ -210,6 +247,26 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     log_table("Stages", run_everything(spark, settings, args.output))
 
 
+def _template(spark: SparkSession, args: argparse.Namespace) -> ChatTemplate:
+    templates = TEMPLATES
+    if args.templates:
+        table = read_dataset(spark, args.templates, required=["template_name"])
+        templates = load_templates(table.where(table["template_name"] == args.template))
+    if args.template not in templates:
+        raise ValueError(f"there is no chat template named {args.template!r}")
+    return templates[args.template]
+
+
+def _schedule(args: argparse.Namespace) -> Schedule:
+    return Schedule(
+        learning_rate=args.learning_rate,
+        batch_size=args.batch_size,
+        seed=args.seed,
+        steps_per_epoch=args.steps_per_epoch or None,
+        shards=args.shards,
+    )
+
+
 def _delivered(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     files = read_dataset(spark, args.files, required=["file_id", "file_name", "header_text"])
     return files, read_dataset(spark, args.records, required=["record_id", "file_id", "raw_text"])
@@ -241,4 +298,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
+    except (PySparkException, Py4JJavaError) as error:
+        refusal = _REFUSAL.search(str(error))
+        if not refusal:
+            raise
+        log.error("%s", refusal[1])
+        return 1
     return 0

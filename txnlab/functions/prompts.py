@@ -123,14 +123,15 @@ def chat_text(turns: Sequence[Turn], template: ChatTemplate = CHATML) -> Column:
 
 
 def split_answer(text: Column, template: ChatTemplate = CHATML) -> tuple[Column, Column]:
-    """Cut a training text into what precedes its last assistant turn and that turn's content.
+    """Cut a training text into the content of its last assistant turn and all that precedes it.
 
-    A text without an assistant turn is all prompt, and its answer is null.
+    Returns the prompt and the answer. A text without such a turn is all prompt; its answer is null.
     """
-    opening = template.prefix("assistant")
+    question_end = F.concat(F.lit(NARRATIVE_CLOSING), F.lit(template.turn_suffix))
+    opening = F.coalesce(F.nullif(template.prefix("assistant"), F.lit("")), question_end)
     answered = text.contains(opening)
     tail = F.call_function("substring_index", text, opening, F.lit(-1))
-    prompt = F.left(text, F.length(text) - F.length(tail) - F.length(opening))
+    prompt = F.left(text, F.length(text) - F.length(tail))
     closing = F.concat(F.lit(template.turn_suffix), F.lit(template.text_end))
     answer = F.split_part(tail, closing, F.lit(1))
     return F.when(answered, prompt).otherwise(text), F.when(answered, answer)

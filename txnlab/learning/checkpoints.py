@@ -1,24 +1,31 @@
 """Saving a training run's progress, and finding it again after a stop."""
 
-import re
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txnlab.operators.batching import CHECKPOINT_EVERY
+from txnlab.schemas import ddl
 from txnlab.sources import filesystem
 
 AUTO = "auto"
 CHECKPOINTS_KEPT = 5
 
-_NAME = re.compile(r"checkpoint-(\d+)\.json")
+LOG_COLUMNS = {
+    "step": "bigint",
+    "epoch": "int",
+    "attempt": "int",
+    "n_seen": "bigint",
+    "rate_factor": "double",
+    "loss": "double",
+}
 
 
 class Checkpoints:
-    """A folder of ``checkpoint-<step>.json`` files, one ``every`` so many steps.
+    """The folder of one run: a checkpoint ``every`` so many steps, and the log of its progress.
 
-    A run keeps the ``keep`` newest of the checkpoints that it writes. It never removes one that
-    was in the folder before it started.
+    There are ``keep`` slots, and a checkpoint takes that of the oldest one. So however often the
+    run is restarted, the folder holds its newest few, and a write that is cut short spoils only one.
     """
 
     def __init__(
@@ -33,30 +40,58 @@ class Checkpoints:
         self.folder = folder
         self.every = every
         self._spark = spark
-        self._files = filesystem.RotatingFiles(spark, keep)
+        slots = (f"{folder}/slot-{no}.json" for no in range(1, keep + 1))
+        self._step_in = {at: (filesystem.read_json(spark, at) or {}).get("step", 0) for at in slots}
 
-    def path(self, step: int) -> str:
-        """The name of the checkpoint that follows ``step``."""
-        return f"{self.folder}/checkpoint-{step}.json"
+    def begin_attempt(self, identity: str) -> int:
+        """Count one more attempt at a run. Raises ``ValueError`` if the folder is another run's."""
+        path = f"{self.folder}/_run.json"
+        earlier = filesystem.read_json(self._spark, path) or {"run": identity, "attempts": 0}
+        if earlier["run"] != identity:
+            raise ValueError(
+                f"{self.folder} is from a run with other data, settings or start model; "
+                "give this run a checkpoint folder of its own"
+            )
+        attempt = earlier["attempts"] + 1
+        filesystem.write_json(self._spark, path, {"run": identity, "attempts": attempt})
+        return attempt
 
     def steps(self) -> list[int]:
-        """The steps that have a checkpoint, in numeric order: 50 comes before 150."""
-        names = map(_NAME.fullmatch, filesystem.list_names(self._spark, self.folder))
-        return sorted(int(name[1]) for name in names if name)
+        """The steps that have a finished checkpoint, in rising order."""
+        return sorted(filter(None, self._step_in.values()))
+
+    def path(self, step: int) -> str:
+        """The file with the checkpoint that follows ``step``."""
+        for slot, saved_step in self._step_in.items():
+            if saved_step == step:
+                return slot
+        raise FileNotFoundError(f"there is no finished checkpoint of step {step} in {self.folder}")
 
     def save(self, step: int, state: dict[str, Any]) -> None:
         """Store the state after ``step``."""
-        self._files.write(self.path(step), state)
+        slot = self.path(step) if step in self.steps() else min(self._step_in, key=self._step_in.get)
+        filesystem.write_json(self._spark, slot, state | {"step": step})
+        self._step_in[slot] = step
 
     def restore(self, resume: str) -> dict[str, Any] | None:
-        """The state in the checkpoint at the path ``resume``.
+        """The state in the checkpoint that ``resume`` names by its step or its path.
 
         ``AUTO`` takes the finished checkpoint with the highest step, or gives ``None``.
         """
         if resume == AUTO:
             paths = map(self.path, reversed(self.steps()))
             return next(filter(None, (filesystem.read_json(self._spark, at) for at in paths)), None)
-        state = filesystem.read_json(self._spark, resume)
+        path = self.path(int(resume)) if resume.isdecimal() else resume
+        state = filesystem.read_json(self._spark, path)
         if state is None:
-            raise FileNotFoundError(f"there is no finished checkpoint at {resume}")
+            raise FileNotFoundError(f"there is no finished checkpoint at {path}")
         return state
+
+    def log(self, entry: dict[str, Any]) -> None:
+        """Store one row of the log. A step that is done again replaces its earlier row."""
+        filesystem.write_json(self._spark, f"{self.folder}/_log/steps/{entry['step']}.json", entry)
+
+    def read_log(self) -> DataFrame:
+        """The log so far, over all attempts."""
+        rows = self._spark.read.schema(ddl(LOG_COLUMNS)).json(f"{self.folder}/_log/steps")
+        return rows.dropna()

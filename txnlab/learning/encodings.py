@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlab.functions.prompts import NARRATIVE_OPENING
 from txnlab.functions.values import column, value_or_null
 from txnlab.operators.columns import default_columns
 
@@ -101,8 +102,9 @@ WALLET_FIELDS = Encoding(
 # A digit, a fraction, or the rest of a word from a digit on if it also has letters.
 _NUMERALS = r"[\d.](?:(?<=\.)\d++|(?<=\d)\d{0,32}+[A-Za-z]\w*+)?"
 
-# The instruction is the same in every prompt, so where markers allow it, it is not even read.
-_QUESTION = r"substring_index(coalesce(_input.prompt, ''), '<|im_start|>user\n', -1)"
+# The instruction is the same in every prompt, so reading starts where the question first opens.
+# No value comes before that, whatever markers it holds; a prompt without it is read whole.
+_QUESTION = f"coalesce(substr(_input.prompt, instr(_input.prompt, '{NARRATIVE_OPENING}')), '')"
 
 # The lines of the question, with each numeral as a 0. Numbers then count by their magnitude, and
 # ids collapse into their format.

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlab.functions.labels import LABELS
+from txnlab.functions.prompts import CHATML, ChatTemplate
 from txnlab.functions.values import constant_array
 from txnlab.learning.encodings import CARD_FIELDS, Encoding
 from txnlab.learning.softmax import best_classes, weights_of
+from txnlab.operators.examples import with_prompt
 from txnlab.sources import filesystem
 
 # Weights are broadcast, so their number is capped: this many take 128 MB.
@@ -28,21 +30,34 @@ class Classifier:
     """Softmax regression over hashed features, with all that is needed to apply it.
 
     ``weights`` has a row for each of the sorted ``buckets`` seen so far and a column per label.
+    ``template`` is the layout of the texts that it learns from, if it reads texts at all.
     """
 
     encoding: Encoding
     labels: Sequence
     buckets: np.ndarray
     weights: np.ndarray
+    template: ChatTemplate = CHATML
 
     def __post_init__(self):
         if self.encoding.n_buckets * len(self.labels) > MAX_WEIGHTS:
             raise ValueError(f"buckets times labels must not exceed {MAX_WEIGHTS}")
 
     @classmethod
-    def untrained(cls, encoding: Encoding = CARD_FIELDS, labels: Sequence = LABELS) -> Self:
+    def untrained(
+        cls,
+        encoding: Encoding = CARD_FIELDS,
+        labels: Sequence = LABELS,
+        template: ChatTemplate = CHATML,
+    ) -> Self:
         """A model that has seen nothing, and so gives every row the first label."""
-        return cls(encoding, list(labels), np.zeros(0, np.int64), np.zeros((0, len(labels))))
+        nothing = np.zeros(0, np.int64), np.zeros((0, len(labels)))
+        return cls(encoding, list(labels), *nothing, template)
+
+    @property
+    def reads_prompts(self) -> bool:
+        """Whether the model is shown chat texts, and not columns."""
+        return "prompt" in self.encoding.inputs
 
     def weights_of(self, buckets: np.ndarray) -> np.ndarray:
         """The weights of these buckets, which are zero where the model has none yet."""
@@ -80,6 +95,7 @@ class Classifier:
         """The whole model as plain values, from which it is restored to the last bit."""
         return {
             "encoding": dataclasses.asdict(self.encoding),
+            "template": dataclasses.asdict(self.template),
             "labels": list(self.labels),
             "buckets": self.buckets.tolist(),
             "weights": base64.b64encode(self.weights.astype(_STORED_TYPE).tobytes()).decode(),
@@ -92,21 +108,27 @@ class Classifier:
         buckets = np.array(content["buckets"], np.int64)
         weights = np.frombuffer(base64.b64decode(content["weights"]), _STORED_TYPE)
         encoding = Encoding(**content["encoding"])
-        return cls(encoding, labels, buckets, weights.reshape(len(buckets), len(labels)))
+        template = ChatTemplate(**content["template"]) if "template" in content else CHATML
+        return cls(encoding, labels, buckets, weights.reshape(len(buckets), len(labels)), template)
 
 
 def predict_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
-    """Add one column of labels per named model. The rows are encoded once for all of them."""
-    encoding, *others = (model.encoding for model in models.values())
-    if any(other != encoding for other in others):
-        raise ValueError("the models must share one encoding")
+    """Add one column of labels per named model. The rows are encoded once for all of them.
+
+    Models that read prompts get them rendered in their own template, unless ``rows`` have some.
+    """
+    first, *others = models.values()
+    if any((other.encoding, other.template) != (first.encoding, first.template) for other in others):
+        raise ValueError("the models must share one encoding and one template")
+    if first.reads_prompts and "prompt" not in rows.columns:
+        return predict_with_each(with_prompt(rows, first.template), models).drop("prompt")
     spark, features = rows.sparkSession, F.col("features")
     labels = {name: model.best_label(spark, features) for name, model in models.items()}
-    return encoding.with_features(rows).withColumns(labels).drop("features")
+    return first.encoding.with_features(rows).withColumns(labels).drop("features")
 
 
 def save_model(spark: SparkSession, model: Classifier, folder: str) -> None:
-    """Store a model together with its input encoding and label order."""
+    """Store a model together with its input encoding, chat template and label order."""
     filesystem.write_json(spark, _model_file(folder), model.to_json())
 
 

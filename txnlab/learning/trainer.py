@@ -1,9 +1,10 @@
 """Training a classifier across the cluster, with epochs, learning rates and resumable steps.
 
-A step is one Spark job. It deals its rows at random into shards of bounded size, each task runs
-gradient descent over a shard from the current weights, and Spark averages the changes. This is
-the iterative parameter mixing of McDonald, Hall and Mann (NAACL 2010). MLlib's estimators are not
-used because they cannot stop part-way through an epoch and carry on to the same result.
+Every epoch shuffles all rows and is cut into steps. A step is one Spark job: it deals its rows into
+several shards of bounded size, each task runs gradient descent over a shard from the current
+weights, and Spark averages the changes into one update. This is the iterative parameter mixing of
+McDonald, Hall and Mann (NAACL 2010); with one batch per shard it is plain data-parallel descent.
+MLlib's estimators are not used because they cannot stop inside an epoch and carry on unchanged.
 
 Shards depend only on the rows and the seed, and changes are summed as whole numbers. The model is
 therefore the same however the input is partitioned, after any task retry and after any restart.
@@ -11,53 +12,73 @@ therefore the same however the input is partitioned, after any task retry and af
 
 import dataclasses
 import hashlib
+import itertools
 import json
 import logging
 import math
-from collections.abc import Callable, Sequence
+import statistics
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlab.functions.values import column
+from txnlab.functions.values import column, floor_div
 from txnlab.learning.checkpoints import Checkpoints
 from txnlab.learning.model import Classifier
-from txnlab.learning.softmax import descend
+from txnlab.learning.softmax import descend, rate_factor
 from txnlab.operators.batching import EPOCHS, LAYOUT
 from txnlab.operators.labelling import class_index
-from txnlab.operators.ordering import SEED, draw_range, random_draw, with_row_key
+from txnlab.operators.ordering import SEED, draw_range, random_draw, random_position, with_row_key
 from txnlab.schemas import TRANSACTION_KEY, ddl
-from txnlab.sources.workspace import checkpointed, new_folder, stored_table
+from txnlab.sources.workspace import checkpointed, working_copy
 
 log = logging.getLogger(__name__)
 
 LEARNING_RATE = 0.4
+STEPS_PER_EPOCH = 3
 ROWS_PER_SHARD = 25_000
-SHARDS_PER_STEP = 20_000
+LOG_EVERY = 10
 
-# Changes and losses are summed as whole multiples of this.
+# Changes and losses are summed as whole multiples of these.
 _UNIT = 2.0**-30
+_LOSS_UNIT = 2.0**-20
 
-# A shard reports its mean loss beside its changes, as if it were one more bucket.
+# A shard reports its summed loss beside its changes, as if it were one more bucket.
 _LOSS_BUCKET = -1
 
-Unfold = Callable[[pa.ListArray, pa.Array], tuple[pa.ListArray, np.ndarray]]
-
 
 @dataclasses.dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to learn. The rate falls from its peak to 0 along a half cosine."""
+    """How long and how fast to learn. The rate warms up to its peak, then falls along a cosine.
+
+    An epoch has ``steps_per_epoch`` steps of about equal size. Each has at least ``shards`` shards,
+    and more where they would exceed ``rows_per_shard``. With ``steps_per_epoch=None``, a step is
+    exactly one batch for each of the ``shards``, and an epoch has as many steps as that takes.
+    """
 
     epochs: int = EPOCHS
     learning_rate: float = LEARNING_RATE
-    batch_size: int = LAYOUT.step_size
+    batch_size: int = LAYOUT.batch_size
     seed: int = SEED
+    steps_per_epoch: int | None = STEPS_PER_EPOCH
+    shards: int = LAYOUT.batches_per_step
+    rows_per_shard: int = ROWS_PER_SHARD
 
     def __post_init__(self):
-        if min(self.epochs, self.batch_size) < 1 or not 0 < self.learning_rate < math.inf:
-            raise ValueError(f"epochs, learning rate and batch size must be positive in {self}")
+        sizes = (self.epochs, self.batch_size, self.steps_per_epoch, self.shards, self.rows_per_shard)
+        if any(size is not None and size < 1 for size in sizes):
+            raise ValueError(f"every count and size must be at least 1 in {self}")
+        if not 0 < self.learning_rate < math.inf:
+            raise ValueError(f"the learning rate must be positive, not {self.learning_rate}")
+
+    def layout(self, n_examples: int) -> tuple[int, int]:
+        """The steps of an epoch over this many examples, and the shards of a step."""
+        if self.steps_per_epoch is None:
+            return math.ceil(max(n_examples, 1) / (self.shards * self.batch_size)), self.shards
+        needed = math.ceil(n_examples / (self.steps_per_epoch * self.rows_per_shard))
+        return self.steps_per_epoch, max(self.shards, needed)
 
 
 SCHEDULE = Schedule()
@@ -65,11 +86,9 @@ SCHEDULE = Schedule()
 
 @dataclasses.dataclass(frozen=True)
 class TrainingSet:
-    """Encoded examples in storage, cut into one slice for each step of an epoch."""
+    """Encoded examples in storage: their ``features``, ``target`` and, as ``example``, a hash."""
 
-    slices: Sequence[DataFrame]
-    shards_per_slice: int
-    unfold: Unfold
+    rows: DataFrame
     n_examples: int
     fingerprint: int
 
@@ -95,7 +114,6 @@ def encode_examples(
     model: Classifier,
     key: Sequence[str] = TRANSACTION_KEY,
     label: str = "label",
-    **sharding: int,
 ) -> TrainingSet:
     """Encode labelled rows for ``model``, once for any number of epochs and runs.
 
@@ -108,39 +126,13 @@ def encode_examples(
         encoded = encoded.select("features", target, *map(column, key))
     else:
         encoded = with_row_key(encoded.select("features", target))
-    return store_examples(
-        encoded, lambda features, targets: (features, targets.to_numpy()), F.lit(1), **sharding
-    )
-
-
-def store_examples(
-    rows: DataFrame,
-    unfold: Unfold,
-    n_rows: Column,
-    rows_per_shard: int = ROWS_PER_SHARD,
-    shards_per_step: int = SHARDS_PER_STEP,
-) -> TrainingSet:
-    """Store examples that have ``features``, a ``target`` and, in any other columns, a key.
-
-    Inside a task, ``unfold`` turns them into rows of features and class indexes, about ``n_rows``
-    for each example.
-    """
-    identity = random_draw(rows.columns, SEED, "example").alias("example")
-    encoded = checkpointed(rows.select(identity, "features", "target"))
-    totals = encoded.agg(F.count("*"), F.count("target"), F.sum(n_rows), F.bit_xor("example"))
-    n_examples, n_known, total_rows, fingerprint = totals.first()
+    identity = random_draw(encoded.columns, SEED, "example").alias("example")
+    encoded = checkpointed(encoded.select(identity, "features", "target"))
+    totals = encoded.agg(F.count("*"), F.count("target"), F.bit_xor("example"))
+    n_examples, n_known, fingerprint = totals.first()
     if n_known < n_examples:
         raise ValueError(f"{n_examples - n_known} examples have a label that the model lacks")
-
-    n_shards = math.ceil((total_rows or 1) / rows_per_shard)
-    n_slices = math.ceil(n_shards / shards_per_step)
-    slices = [encoded]
-    if n_slices > 1:
-        sliced = encoded.withColumn("slice", draw_range(F.col("example"), n_slices))
-        folder = new_folder(rows.sparkSession, "examples")
-        stored = stored_table(sliced.hint("rebalance", "slice"), folder, "slice")
-        slices = [stored.where(F.col("slice") == no) for no in range(n_slices)]
-    return TrainingSet(slices, math.ceil(n_shards / n_slices), unfold, n_examples, fingerprint or 0)
+    return TrainingSet(encoded, n_examples, fingerprint or 0)
 
 
 def fit(
@@ -153,83 +145,116 @@ def fit(
 ) -> TrainingRun:
     """Continue training ``start``, which may be untrained, on ``examples``.
 
-    A checkpoint is saved periodically and after every epoch. ``resume`` names one to carry on
-    from, or is ``"auto"`` for the latest. A run that reaches ``max_steps`` returns unfinished.
+    A checkpoint is saved periodically and after every epoch, and a row of the log after every tenth
+    step and the last. ``resume`` names a checkpoint to carry on from, or is ``"auto"`` for the
+    latest. A run that reaches ``max_steps`` returns unfinished.
     """
-    per_epoch = len(examples.slices)
+    if resume and not checkpoints:
+        raise ValueError("resuming needs a checkpoint folder")
+    per_epoch, n_shards = schedule.layout(examples.n_examples)
     total_steps = schedule.epochs * per_epoch
     identity = _run_identity(start, examples, schedule)
-    model, losses = _starting_point(start, identity, checkpoints, resume)
+    attempt = checkpoints.begin_attempt(identity) if checkpoints else 1
+    model, losses, n_seen = _starting_point(start, identity, resume and checkpoints.restore(resume))
     resumed_step = len(losses)
     log.info("Training on %d examples from step %d", examples.n_examples, resumed_step)
 
     last_step = total_steps if max_steps is None else min(max_steps, total_steps)
-    for step in range(resumed_step + 1, last_step + 1):
-        model, loss = _take_step(model, examples, schedule, step)
+    for epoch, step, rows in _steps(examples, schedule, range(resumed_step + 1, last_step + 1)):
+        model, loss, n_rows = _take_step(model, rows, n_shards, schedule, step, total_steps)
         losses.append(loss)
+        n_seen += n_rows
         log.info("Step %d of %d: training loss %.4f", step, total_steps, loss)
+        if checkpoints and (step % LOG_EVERY == 0 or step == total_steps):
+            checkpoints.log(
+                {
+                    "step": step,
+                    "epoch": epoch,
+                    "attempt": attempt,
+                    "n_seen": n_seen,
+                    "rate_factor": float(rate_factor(step - 1, total_steps)),
+                    "loss": statistics.fmean(losses[(step - 1) // LOG_EVERY * LOG_EVERY :]),
+                }
+            )
         if checkpoints and (step % checkpoints.every == 0 or step % per_epoch == 0):
-            changed = model.changed_since(start).to_json()
-            checkpoints.save(step, {"run": identity, "losses": losses, "changed": changed})
+            state = {"run": identity, "losses": losses, "n_seen": n_seen}
+            checkpoints.save(step, state | {"changed": model.changed_since(start).to_json()})
     return TrainingRun(model, losses, examples.n_examples, resumed_step, total_steps)
 
 
 def _run_identity(start: Classifier, examples: TrainingSet, schedule: Schedule) -> str:
-    layout = [examples.fingerprint, len(examples.slices), examples.shards_per_slice]
-    described = json.dumps([start.to_json(), layout, dataclasses.astuple(schedule)])
+    data = [examples.n_examples, examples.fingerprint]
+    described = json.dumps([start.to_json(), data, dataclasses.astuple(schedule)])
     return hashlib.sha256(described.encode()).hexdigest()
 
 
 def _starting_point(
-    start: Classifier, identity: str, checkpoints: Checkpoints | None, resume: str | None
-) -> tuple[Classifier, list[float]]:
-    if resume and not checkpoints:
-        raise ValueError("resuming needs a checkpoint folder")
-    state = checkpoints.restore(resume) if resume else None
-    if state is None:
-        return start, []
+    start: Classifier, identity: str, state: dict | None
+) -> tuple[Classifier, list[float], int]:
+    """The model, the losses and the number of examples seen, afresh or from a checkpoint."""
+    if not state:
+        return start, [], 0
     if state["run"] != identity:
         raise ValueError("the checkpoint is from a run with other data, settings or start model")
     changed = Classifier.from_json(state["changed"])
-    return start.with_weights(changed.buckets, changed.weights), state["losses"]
+    return start.with_weights(changed.buckets, changed.weights), state["losses"], state["n_seen"]
+
+
+def _steps(
+    examples: TrainingSet, schedule: Schedule, steps: range
+) -> Iterator[tuple[int, int, DataFrame]]:
+    """Each step's epoch, number and rows. These have their ``shard``, and a ``pos`` to sort by."""
+    per_epoch, n_shards = schedule.layout(examples.n_examples)
+    pos, step_size = F.col("pos"), n_shards * schedule.batch_size
+    for epoch, own_steps in itertools.groupby(steps, lambda step: (step - 1) // per_epoch + 1):
+        order = {"key": ["example"], "seed": schedule.seed, "purpose": f"epoch {epoch}"}
+        places = {step: (step - 1) % per_epoch for step in own_steps}
+        if schedule.steps_per_epoch:
+            rows = examples.rows.withColumn("pos", random_draw(**order))
+            rows = rows.withColumn("shard", pos % n_shards)
+            for step, place in places.items():
+                yield epoch, step, rows.where(draw_range(pos, per_epoch) == place)
+        else:
+            # Steps of an exact size need gapless positions, and are too many to each scan all rows.
+            with working_copy(random_position(examples.rows, **order)) as rows:
+                rows = rows.withColumn("shard", floor_div(pos, schedule.batch_size) % n_shards)
+                for step, place in places.items():
+                    first = place * step_size
+                    yield epoch, step, rows.where(pos.between(first, first + step_size - 1))
 
 
 def _take_step(
-    model: Classifier, examples: TrainingSet, schedule: Schedule, step: int
-) -> tuple[Classifier, float]:
-    epoch, place = divmod(step - 1, len(examples.slices))
-    rows = examples.slices[place]
-    total_steps = schedule.epochs * len(examples.slices)
-    peak_rate, batch_size, unfold = schedule.learning_rate, schedule.batch_size, examples.unfold
+    model: Classifier, rows: DataFrame, n_shards: int, schedule: Schedule, step: int, n_steps: int
+) -> tuple[Classifier, float, int]:
+    """The model after one update from ``rows``, their mean loss and their number."""
+    peak_rate, batch_size = schedule.learning_rate, schedule.batch_size
     per_label = [f"label_{no}" for no in range(len(model.labels))]
     shared = rows.sparkSession.sparkContext.broadcast((model.buckets, model.weights))
 
     def learn(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("draw", "ascending"), ("example", "ascending")])
-        features, targets = unfold(
-            shard["features"].combine_chunks(), shard["target"].combine_chunks()
-        )
-        progress = np.linspace(step - 1, step, len(targets), endpoint=False) / total_steps
-        rates = peak_rate * (1 + np.cos(np.pi * progress)) / 2
+        shard = shard.sort_by([("pos", "ascending"), ("example", "ascending")])
+        features, targets = shard["features"].combine_chunks(), shard["target"].to_numpy()
+        batch_starts = np.arange(len(shard)) // batch_size * batch_size
+        rates = peak_rate * rate_factor(step - 1 + batch_starts / len(shard), n_steps)
         used, changes, loss = descend(features, targets, *shared.value, rates, batch_size)
-        report = np.vstack([np.full(len(per_label), loss / len(targets)), changes])
-        columns = [np.append(_LOSS_BUCKET, used), *np.rint(report.T / _UNIT)]
-        return pa.table([values.astype(np.int64) for values in columns], ["bucket", *per_label])
+        report = np.vstack([np.full(len(per_label), loss / _LOSS_UNIT), changes / _UNIT])
+        shares = np.append(len(shard), np.ones_like(used))
+        columns = [np.append(_LOSS_BUCKET, used), shares, *np.rint(report.T)]
+        return pa.table([x.astype(np.int64) for x in columns], ["bucket", "shares", *per_label])
 
-    draw = random_draw(["example"], schedule.seed, f"epoch {epoch + 1}")
     summed = (
-        rows.withColumns({"draw": draw, "shard": (draw % examples.shards_per_slice).cast("int")})
-        .repartitionById(examples.shards_per_slice, "shard")
+        rows.select("example", "features", "target", "pos", F.col("shard").cast("int"))
+        .repartitionById(n_shards, "shard")
         .groupBy("shard")
-        .applyInArrow(learn, ddl(dict.fromkeys(["bucket", *per_label], "bigint")))
+        .applyInArrow(learn, ddl(dict.fromkeys(["bucket", "shares", *per_label], "bigint")))
         .groupBy("bucket")
-        .agg(F.count("*"), *map(F.sum, per_label))
+        .sum("shares", *per_label)
         .toArrow()
     )
     shared.destroy()
     if summed.num_rows == 0:
-        return model, 0.0
-    buckets, n_shards, *sums = (values.to_numpy() for values in summed.sort_by("bucket").columns)
-    means = np.stack(sums, axis=1) * _UNIT / n_shards[:, None]
-    used, changes, loss = buckets[1:], means[1:], float(means[0, 0])
-    return model.with_weights(used, model.weights_of(used) + changes), loss
+        return model, 0.0, 0
+    buckets, shares, *sums = (values.to_numpy() for values in summed.sort_by("bucket").columns)
+    means = np.stack(sums, axis=1) / shares[:, None]
+    used, changes, loss = buckets[1:], means[1:] * _UNIT, float(means[0, 0] * _LOSS_UNIT)
+    return model.with_weights(used, model.weights_of(used) + changes), loss, int(shares[0])

@@ -61,7 +61,8 @@ def with_prompt(transactions: DataFrame, template: ChatTemplate = CHATML) -> Dat
     """Add ``prompt``, the text of an example up to where its answer would start."""
     turns = example_turns(narrative(dict(transactions.dtypes)))[:-1]
     turn_texts = (template.turn(role, content) for role, content in turns)
-    return transactions.withColumn("prompt", F.concat(F.lit(template.text_start), *turn_texts))
+    prompt = F.concat(F.lit(template.text_start), *turn_texts, template.prefix("assistant"))
+    return transactions.withColumn("prompt", prompt)
 
 
 def prompts_and_answers(examples: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:

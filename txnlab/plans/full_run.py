@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlab.functions.prompts import TEMPLATES
+from txnlab.functions.prompts import CHATML, ChatTemplate
 from txnlab.learning.trainer import LEARNING_RATE, Schedule
 from txnlab.operators.batching import PHASE_EPOCHS
 from txnlab.operators.ordering import SEED
@@ -42,15 +42,13 @@ class RunSettings:
 
     source: str
     incoming: str
-    template: str = "chatml"
+    template: ChatTemplate = CHATML
     ratios: Sequence[float] = RATIOS
     epochs: Sequence[int] = PHASE_EPOCHS
     learning_rate: float = LEARNING_RATE
     seed: int = SEED
 
     def __post_init__(self):
-        if self.template not in TEMPLATES:
-            raise ValueError(f"unknown template {self.template!r}")
         if len(self.epochs) != len(phase_numbers(self.ratios)):
             raise ValueError("give one number of epochs for each ratio")
 
@@ -112,8 +110,8 @@ def _stages(spark: SparkSession, settings: RunSettings, root: str) -> dict[str,
         return summary.where(F.col("label") == TOTAL).agg(F.sum("n_rows")).first()[0]
 
     def prepare(phase: int) -> int:
-        output, template = part_path(prepared, phase=phase), TEMPLATES[settings.template]
-        return prepare_csv(spark, phase_csv(split, phase), output, template).count()
+        output = part_path(prepared, phase=phase)
+        return prepare_csv(spark, phase_csv(split, phase), output, settings.template).count()
 
     def train(phase: int) -> int:
         schedule = phase_schedule(phase, first, settings.epochs)

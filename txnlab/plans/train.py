@@ -2,23 +2,14 @@
 
 import dataclasses
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlab.functions.prompts import CHATML, ChatTemplate
 from txnlab.learning.checkpoints import AUTO, Checkpoints
-from txnlab.learning.encodings import PROMPT_LINES
-from txnlab.learning.model import Classifier, find_model, load_model, save_model
-from txnlab.learning.trainer import (
-    SCHEDULE,
-    Schedule,
-    TrainingRun,
-    TrainingSet,
-    encode_examples,
-    fit,
-)
+from txnlab.learning.model import Classifier, load_model, save_model
+from txnlab.learning.trainer import SCHEDULE, Schedule, TrainingRun, encode_examples, fit
 from txnlab.operators.batching import CHECKPOINT_EVERY, PHASE_EPOCHS
 from txnlab.operators.examples import prompts_and_answers
 from txnlab.sources.datasets import read_dataset
@@ -26,18 +17,15 @@ from txnlab.sources.outputs import part_path, require_apart
 
 log = logging.getLogger(__name__)
 
-ExampleReader = Callable[[SparkSession, str, Classifier], TrainingSet]
 
-
-def load_examples(
-    spark: SparkSession, dataset: str, model: Classifier, template: ChatTemplate = CHATML
-) -> DataFrame:
+def load_examples(spark: SparkSession, dataset: str, model: Classifier) -> DataFrame:
     """The inputs that ``model`` reads, and ``label``, for the examples whose label it has.
 
-    A model that reads prompts gets nothing but the dataset's texts, cut up by ``template``.
+    A model that reads prompts gets nothing but the dataset's texts, cut up by its own template.
     """
-    if model.encoding.inputs == PROMPT_LINES.inputs:
-        rows = prompts_and_answers(read_dataset(spark, dataset), template).toDF("prompt", "label")
+    if model.reads_prompts:
+        texts = read_dataset(spark, dataset)
+        rows = prompts_and_answers(texts, model.template).toDF("prompt", "label")
     else:
         rows = read_dataset(spark, dataset, required=["label"])
         if not set(model.encoding.inputs) & set(rows.columns):
@@ -45,13 +33,6 @@ def load_examples(
     return rows.where(F.col("label").isin(*model.labels))
 
 
-def read_examples(
-    spark: SparkSession, dataset: str, model: Classifier, template: ChatTemplate = CHATML
-) -> TrainingSet:
-    """The examples of :func:`load_examples`, encoded for training."""
-    return encode_examples(load_examples(spark, dataset, model, template), model)
-
-
 def train_model(
     spark: SparkSession,
     dataset: str,
@@ -60,7 +41,6 @@ def train_model(
     schedule: Schedule = SCHEDULE,
     *,
     start: Classifier | None = None,
-    read: ExampleReader = read_examples,
     resume: str | None = None,
     checkpoint_every: int = CHECKPOINT_EVERY,
     max_steps: int | None = None,
@@ -68,12 +48,15 @@ def train_model(
     """Train on the prepared ``dataset`` and, once every step is done, save to ``model_dir``.
 
     ``start`` is the model to continue from, by default an untrained one that reads the card
-    fields. ``resume`` and ``max_steps`` are as in ``fit``.
+    fields. ``resume`` and ``max_steps`` are as in ``fit``. Raises ``ValueError`` if there is nothing
+    to learn from, or if ``checkpoint_dir`` is from a run with other data or settings.
     """
     require_apart(spark, model_dir, checkpoint_dir, dataset)
     require_apart(spark, checkpoint_dir, dataset)
     start = start or Classifier.untrained()
-    examples = read(spark, dataset, start)
+    examples = encode_examples(load_examples(spark, dataset, start), start)
+    if not examples.n_examples and not len(start.buckets):
+        raise ValueError(f"{dataset} has no example with one of the model's labels")
     checkpoints = Checkpoints(spark, checkpoint_dir, checkpoint_every)
     run = fit(start, examples, schedule, checkpoints, resume, max_steps)
     if run.finished:
@@ -102,7 +85,6 @@ def train_phase(
     models: str,
     schedule: Schedule,
     start: Classifier | None = None,
-    read: ExampleReader = read_examples,
 ) -> TrainingRun:
     """Train one phase from the previous phase's saved model, resuming it if it was interrupted.
 
@@ -112,7 +94,7 @@ def train_phase(
     if phase > 1:
         start = load_model(spark, part_path(models, phase=phase - 1))
     folders = (part_path(folder, phase=phase) for folder in (datasets, checkpoints, models))
-    return train_model(spark, *folders, schedule, start=start, read=read, resume=AUTO)
+    return train_model(spark, *folders, schedule, start=start, resume=AUTO)
 
 
 def train_phases(
@@ -123,16 +105,14 @@ def train_phases(
     first: Schedule = SCHEDULE,
     epochs: Sequence[int] = PHASE_EPOCHS,
     start: Classifier | None = None,
-    read: ExampleReader = read_examples,
 ) -> list[Classifier]:
-    """Train the phases in turn and return their saved models. Finished phases are skipped."""
-    trained = []
-    for phase in range(1, len(epochs) + 1):
-        model_dir = part_path(models, phase=phase)
-        if find_model(spark, model_dir):
-            log.info("Phase %d already has its model at %s", phase, model_dir)
-        else:
-            schedule = phase_schedule(phase, first, epochs)
-            train_phase(spark, phase, datasets, checkpoints, models, schedule, start, read)
-        trained.append(load_model(spark, model_dir))
-    return trained
+    """Train the phases in turn and return their saved models.
+
+    A finished phase takes no further step, but its data and settings are checked: if they have
+    changed, the job refuses its checkpoints rather than pass an old model off as new.
+    """
+    phases = range(1, len(epochs) + 1)
+    for phase in phases:
+        schedule = phase_schedule(phase, first, epochs)
+        train_phase(spark, phase, datasets, checkpoints, models, schedule, start)
+    return [load_model(spark, part_path(models, phase=phase)) for phase in phases]

@@ -1,15 +1,18 @@
 """Training classifiers, measuring them and scoring with them."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlab.functions.labels import LABELS
 from txnlab.learning.baseline import fit_baseline
-from txnlab.learning.checkpoints import AUTO
+from txnlab.learning.checkpoints import AUTO, Checkpoints
 from txnlab.learning.encodings import PROMPT_LINES, WALLET_FIELDS
 from txnlab.learning.evaluation import class_metrics, confusion_matrix
 from txnlab.learning.model import Classifier, load_model, predict_with_each
-from txnlab.operators.examples import select_examples, with_prompt, with_text
+from txnlab.learning.trainer import Schedule
+from txnlab.operators.examples import select_examples, with_text
 from txnlab.operators.holdout import HELD_OUT, TRAIN, used_as, with_usage
 from txnlab.operators.labelling import with_label
 from txnlab.operators.ordering import with_row_key
@@ -19,12 +22,13 @@ from txnlab.plans.prepare import write_phase_examples
 from txnlab.plans.score import score_table
 from txnlab.plans.train import train_model, train_phases
 from txnlab.schemas import TRANSACTION_KEY
-from txnlab.sources.datasets import write_dataset, write_dataset_parts
+from txnlab.sources.datasets import read_dataset, write_dataset, write_dataset_parts
 from txnlab.sources.outputs import part_path
 from txnlab.sources.tables import read_cards, read_table, spread
 from txnlab.sources.workspace import checkpointed, new_folder
 
 _WALLET_FLAGS = (0, 1)
+_LOGGED_BATCHES_PER_EPOCH = 160
 
 
 def cards_with_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +77,14 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions of an unbroken run beside those of one that was stopped and resumed."""
+    """The predictions of an unbroken run beside those of one resumed inside an epoch."""
     rows = cards_with_usage(spark, data_dir)
     dataset, *straight = run_folders(spark)
     _, *broken = run_folders(spark)
     write_dataset(used_as(rows, TRAIN), dataset)
     total_steps = train_model(spark, dataset, *straight).total_steps
-    train_model(spark, dataset, *broken, max_steps=total_steps // 2)
+    halfway = total_steps // 2
+    train_model(spark, dataset, *broken, checkpoint_every=halfway, max_steps=halfway)
     resumed = train_model(spark, dataset, *broken, resume=AUTO)
 
     models = {
@@ -95,6 +100,19 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_with_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log of a run in small optimizer steps that was stopped halfway and resumed."""
+    dataset, checkpoints, model_dir = run_folders(spark)
+    write_dataset(used_as(cards_with_usage(spark, data_dir), TRAIN), dataset)
+    n_examples = read_dataset(spark, dataset, required=()).count()
+    batch_size = math.ceil(max(n_examples, 1) / _LOGGED_BATCHES_PER_EPOCH)
+    schedule = Schedule(batch_size=batch_size, steps_per_epoch=None)
+    halfway = schedule.epochs * schedule.layout(n_examples)[0] // 2
+    train_model(spark, dataset, checkpoints, model_dir, schedule, max_steps=halfway)
+    train_model(spark, dataset, checkpoints, model_dir, schedule, resume=AUTO)
+    return Checkpoints(spark, checkpoints).read_log()
+
+
 def train_phased(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's training phase, if any, and what the model after each phase predicts."""
     phased = balanced_phases(with_label(read_cards(spark, data_dir)))
@@ -113,7 +131,7 @@ def train_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset, checkpoints, model_dir = run_folders(spark)
     write_dataset(with_text(spread(used_as(rows, TRAIN))).select("text"), dataset)
     train_model(spark, dataset, checkpoints, model_dir, start=Classifier.untrained(PROMPT_LINES))
-    scored = load_model(spark, model_dir).predict(with_prompt(spread(rows)))
+    scored = load_model(spark, model_dir).predict(spread(rows))
     return scored.select("transaction_id", "label", "usage", "predicted")
 
 

@@ -99,21 +99,3 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield folder
     finally:
         system.delete(location, True)
-
-
-class RotatingFiles:
-    """Writes JSON files and keeps the newest few. It only ever removes files that it made."""
-
-    def __init__(self, spark: SparkSession, keep: int):
-        self._spark = spark
-        self._keep = keep
-        self._made: list[str] = []
-
-    def write(self, path: str, content: dict[str, Any]) -> None:
-        """Write one more file, then remove the oldest if there are too many."""
-        if not exists(self._spark, path):
-            self._made.append(path)
-        write_json(self._spark, path, content)
-        while len(self._made) > self._keep:
-            system, location = _locate(self._spark, self._made.pop(0))
-            system.delete(location, False)
