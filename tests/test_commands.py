@@ -100,7 +100,7 @@ def test_an_own_template_travels_from_model_to_model(spark, csv_file, awkward_di
         ("t1,Rome,x,$40.00,1,card_testing", "amount is no double in the CSV record: "),
     ],
 )
-def test_preparing_refuses_a_record_it_would_misread(spark, tmp_path, at, caplog, record, complaint):
+def test_a_record_that_would_be_misread_is_refused(spark, tmp_path, at, caplog, record, complaint):
     header = "transaction_id,merchant_city,memo,amount,is_fraud,fraud_type"
     (tmp_path / "in.csv").write_text(f"{header}\nt0,Oslo,x,2,0,\n{record}\n")
     assert main(["prepare", at("in.csv"), at("out")]) == 1

@@ -26,6 +26,7 @@ from txnlab.sources.tables import read_table
 CARDS = awkward.cards()
 N_FRAUD = sum(row["is_fraud"] == 1 for row in CARDS)
 N_CLEAN = sum(row["is_fraud"] == 0 for row in CARDS)
+FILE_COLUMNS = {"file_id": "bigint", "file_name": "string", "header_text": "string"}
 RECORD_COLUMNS = {"record_id": "bigint", "file_id": "bigint", "raw_text": "string"}
 
 
@@ -175,7 +176,7 @@ def test_refused_files_and_bad_records_are_reported(spark, delivered, at, caplog
 
 def test_reports_are_stored_whole_however_many_files_there_are(spark, frame, at):
     headers = [(no, f"{no}.csv", "is_fraud,fraud_type" if no < 40 else "x") for no in range(150)]
-    files = frame(headers, file_id="bigint", file_name="string", header_text="string")
+    files = frame(headers, **FILE_COLUMNS)
     lines = [(no, no // 2, f"{no % 2},phishing") for no in range(300)]
     prepare_files(files, frame(lines, **RECORD_COLUMNS), at("out"))
     refused = read_report(spark, at("out"), "refused").collect()
@@ -188,7 +189,7 @@ def test_reports_are_stored_whole_however_many_files_there_are(spark, frame, at)
 def test_a_file_that_now_fails_keeps_nothing_from_an_earlier_run(frame, at):
     records = frame([(1, 7, "1,phishing"), (2, 7, "0,")], **RECORD_COLUMNS)
     for header, n_rows in (("is_fraud,fraud_type", 2), ("flag,kind", 0)):
-        files = frame([(7, "a", header)], file_id="bigint", file_name="string", header_text="string")
+        files = frame([(7, "a.csv", header)], **FILE_COLUMNS)
         assert prepare_files(files, records, at("prepared")).count() == n_rows
         assert balance_files(files, records, at("balanced")).first().n_written == n_rows
     assert not any(path.stat().st_size for path in Path(at("balanced/balanced")).rglob("part-*"))

@@ -184,10 +184,10 @@ def test_a_json_file_that_was_cut_short_reads_as_absent(spark, at):
 def test_a_table_of_too_many_bytes_is_not_fetched(spark, monkeypatch):
     table = spark.range(100).select("id", F.repeat(F.col("id").cast("string"), 5000).alias("a.b"))
     assert lookups.fetch_if_small(table).to_pylist() == by_hand.dicts(table)
-    fetched, to_arrow = [], type(table).toArrow
-    monkeypatch.setattr(type(table), "toArrow", lambda x: fetched.append(to_arrow(x)) or fetched[-1])
+    sent, to_arrow = [], type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda x: sent.append(to_arrow(x)) or sent[-1])
     monkeypatch.setattr(lookups, "MAX_BYTES", 500_000)
-    assert lookups.fetch_if_small(table) is None and fetched[0].nbytes < 5000
+    assert lookups.fetch_if_small(table) is None and sent[0].nbytes < 5000
 
 
 def test_a_working_copy_is_removed_afterwards(spark):

@@ -93,7 +93,7 @@ def test_a_late_request_counts_and_rewrites_only_its_own_day(spark, deliver):
     deliver(start_counting_requests, at_noon(1, 9), REQUEST_COLUMNS)
     untouched = sorted(Path(output).glob("day=2025-07-09/*"))
     deliver(start_counting_requests, at_noon(1, 1), REQUEST_COLUMNS)
-    counts = {row.hour_start.day: row.n_requests for row in read_dataset(spark, output, []).collect()}
+    counts = {r.hour_start.day: r.n_requests for r in read_dataset(spark, output, []).collect()}
     assert counts == {1: 3, 9: 1}
     assert untouched and sorted(Path(output).glob("day=2025-07-09/*")) == untouched
     assert not Path(output, "_progress/state").exists()

@@ -128,7 +128,8 @@ def _summed_loss(
     n_labels, n_slots = len(LABELS), len(vocabularies) + 1
     few = fetch_if_small(combinations, max_local)
     if few is not None:
-        slots, counts = indicator_slots(few.columns[:-1], vocabularies), matrix(few["counts"], n_labels)
+        slots = indicator_slots(few.columns[:-1], vocabularies)
+        counts = matrix(few["counts"], n_labels)
         yield lambda weights: indicator_loss(slots, counts, weights)
         return
 

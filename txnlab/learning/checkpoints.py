@@ -25,7 +25,7 @@ class Checkpoints:
     """The folder of one run: a checkpoint ``every`` so many steps, and the log of its progress.
 
     There are ``keep`` slots, and a checkpoint takes that of the oldest one. So however often the
-    run is restarted, the folder holds its newest few, and a write that is cut short spoils only one.
+    run is restarted, the folder holds its newest few, and an interrupted write spoils only one.
     """
 
     def __init__(
@@ -69,7 +69,8 @@ class Checkpoints:
 
     def save(self, step: int, state: dict[str, Any]) -> None:
         """Store the state after ``step``."""
-        slot = self.path(step) if step in self.steps() else min(self._step_in, key=self._step_in.get)
+        oldest = min(self._step_in, key=self._step_in.get)
+        slot = self.path(step) if step in self.steps() else oldest
         filesystem.write_json(self._spark, slot, state | {"step": step})
         self._step_in[slot] = step
 

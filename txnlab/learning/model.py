@@ -117,8 +117,8 @@ def predict_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> Data
 
     Models that read prompts get them rendered in their own template, unless ``rows`` have some.
     """
-    first, *others = models.values()
-    if any((other.encoding, other.template) != (first.encoding, first.template) for other in others):
+    first, *rest = models.values()
+    if any(model.encoding != first.encoding or model.template != first.template for model in rest):
         raise ValueError("the models must share one encoding and one template")
     if first.reads_prompts and "prompt" not in rows.columns:
         return predict_with_each(with_prompt(rows, first.template), models).drop("prompt")

@@ -35,7 +35,7 @@ def best_classes(features: pa.ListArray, buckets: np.ndarray, weights: np.ndarra
 
 
 def rate_factor(steps_done: np.ndarray | int, n_steps: int) -> np.ndarray:
-    """The share of the peak rate: it rises for a twentieth of the run, then falls along a cosine."""
+    """The share of the peak rate: it rises for a twentieth of the run, then falls as a cosine."""
     warm_up = -(-n_steps // 20)
     falling = (1 + np.cos(np.pi * (steps_done - warm_up) / max(n_steps - warm_up, 1))) / 2
     return np.where(steps_done < warm_up, steps_done / warm_up, falling)

@@ -67,8 +67,8 @@ class Schedule:
     rows_per_shard: int = ROWS_PER_SHARD
 
     def __post_init__(self):
-        sizes = (self.epochs, self.batch_size, self.steps_per_epoch, self.shards, self.rows_per_shard)
-        if any(size is not None and size < 1 for size in sizes):
+        steps = 1 if self.steps_per_epoch is None else self.steps_per_epoch
+        if min(self.epochs, self.batch_size, steps, self.shards, self.rows_per_shard) < 1:
             raise ValueError(f"every count and size must be at least 1 in {self}")
         if not 0 < self.learning_rate < math.inf:
             raise ValueError(f"the learning rate must be positive, not {self.learning_rate}")

@@ -56,7 +56,8 @@ def class_index(label: Column, labels: Sequence) -> Column:
 
 def with_class_index(labelled: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``class_index`` as :func:`load_catalog` orders it, from a catalogue of any size."""
-    ordered = sorted_position(catalog.select("label", "sort_no"), [F.col("sort_no"), F.col("label")])
+    order = [F.col("sort_no"), F.col("label")]
+    ordered = sorted_position(catalog.select(order), order)
     indexes = ordered.select("label", F.col("pos").cast("int").alias("class_index"))
     return labelled.join(broadcast_if_small(indexes), "label", "left")
 

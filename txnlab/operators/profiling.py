@@ -33,7 +33,8 @@ def label_distribution(labelled: DataFrame) -> DataFrame:
     few = fetch_if_small(counts, _FEW_LABELS)
     if few is None:
         return _with_place(counts, "label")
-    ordered = few.sort_by([("n_rows", "descending"), ("label", "ascending")], null_placement="at_start")
+    order = [("n_rows", "descending"), ("label", "ascending")]
+    ordered = few.sort_by(order, null_placement="at_start")
     places = pa.array(range(1, len(few) + 1), pa.int64())
     return labelled.sparkSession.createDataFrame(ordered.append_column("place", places))
 

@@ -43,7 +43,8 @@ def write_training_batches(
     """
     stored_text = ["text"] if text is None else []
     require_columns(examples, ["phase", *TRANSACTION_KEY, *stored_text], "the phased dataset")
-    placed = epoch_batches(examples, TRANSACTION_KEY, epochs_of_phase(epochs), layout, ["phase"], seed)
+    own_epochs = epochs_of_phase(epochs)
+    placed = epoch_batches(examples, TRANSACTION_KEY, own_epochs, layout, ["phase"], seed)
     padded = tokenize_and_pad(
         placed,
         F.col("text") if text is None else text,

@@ -44,4 +44,5 @@ def store_report(rows: DataFrame, output: str, name: str, order: Sequence[Column
 
 def report_label_counts(labelled: DataFrame, output: str, by: Sequence[str] = ()) -> None:
     """Store as ``labels`` the number of examples and their distribution, overall or per group."""
-    store_report(counts_with_totals(labelled, by), output, "labels", [*by, F.desc("n_rows"), "label"])
+    order = [*by, F.desc("n_rows"), "label"]
+    store_report(counts_with_totals(labelled, by), output, "labels", order)

@@ -84,7 +84,8 @@ def train_phases_on_texts(
     models = [Classifier.untrained(PROMPT_LINES, template=template)]
     _claim(spark, root, repr((source, template, first, list(ratios), list(epochs))))
     with working_copy(transactions) as parsed:
-        write_dataset(balanced_phases(with_label(parsed), ratios, first.seed), f"{root}/transactions")
+        phased = balanced_phases(with_label(parsed), ratios, first.seed)
+        write_dataset(phased, f"{root}/transactions")
 
     phased = read_dataset(spark, f"{root}/transactions", required=())
     folders = [f"{root}/{name}" for name in ("prepared", "checkpoints", "models")]
@@ -102,7 +103,8 @@ def review_run(spark: SparkSession, root: str, models: Mapping[str, Classifier])
     Phase and text are null where balancing dropped the transaction.
     """
     texts = read_dataset(spark, f"{root}/prepared").select(*TRANSACTION_KEY, "text")
-    rows = read_dataset(spark, f"{root}/transactions", ()).join(texts, list(TRANSACTION_KEY), "left")
+    transactions = read_dataset(spark, f"{root}/transactions", required=())
+    rows = transactions.join(texts, list(TRANSACTION_KEY), "left")
     asked = with_prompt(rows, next(iter(models.values())).template)
     shown = [*TRANSACTION_KEY, "label", "phase", "text", "prompt"]
     return predict_with_each(asked.select(shown), models)

@@ -48,8 +48,8 @@ def train_model(
     """Train on the prepared ``dataset`` and, once every step is done, save to ``model_dir``.
 
     ``start`` is the model to continue from, by default an untrained one that reads the card
-    fields. ``resume`` and ``max_steps`` are as in ``fit``. Raises ``ValueError`` if there is nothing
-    to learn from, or if ``checkpoint_dir`` is from a run with other data or settings.
+    fields. ``resume`` and ``max_steps`` are as in ``fit``. Raises ``ValueError`` if a new model has
+    nothing to learn from, or if ``checkpoint_dir`` is from a run with other data or settings.
     """
     require_apart(spark, model_dir, checkpoint_dir, dataset)
     require_apart(spark, checkpoint_dir, dataset)

@@ -80,7 +80,8 @@ def phase_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored input of an outside trainer: balanced, split, tokenized, shuffled and padded."""
     phased = balanced_phases(with_label(read_cards(spark, data_dir))).dropna(subset="phase")
     examples, output = select_examples(phased, keep=["phase"]), new_folder(spark, "batches")
-    return write_training_batches(examples, output, default_vocabulary(), text=example_text(examples))
+    text = example_text(examples)
+    return write_training_batches(examples, output, default_vocabulary(), text=text)
 
 
 def phase_token_budget(spark: SparkSession, data_dir: str) -> DataFrame:

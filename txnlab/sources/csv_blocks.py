@@ -81,21 +81,22 @@ def _open_borders(lines: DataFrame) -> tuple[dict[Block, int], set[Block]]:
     numbered = lines.withColumn("_no", F.monotonically_increasing_id())
     telling = F.when(F.col("_opens") | ~F.col("_stays"), F.struct("_no", "_opens", "_stays"))
     blocks = numbered.groupBy(*_BLOCK).agg(F.sort_array(F.collect_list(telling)).alias("telling"))
-    summaries = sorted(blocks.select(*_BLOCK, passed_through(False), passed_through(True)).collect())
+    summaries = blocks.select(*_BLOCK, passed_through(False), passed_through(True)).collect()
 
     starts_inside, ends_inside = {}, set()
-    for (file, start, *outcomes), following in pairwise(summaries):
+    for (file, start, *outcomes), following in pairwise(sorted(summaries)):
         outcome = outcomes[(file, start) in starts_inside]
         if outcome["inside"] and following["_file"] == file:
             ends_inside.add((file, start))
-            starts_inside[following[:2]] = starts_inside[file, start] if outcome["unbroken"] else start
+            origin = starts_inside[file, start] if outcome["unbroken"] else start
+            starts_inside[following[:2]] = origin
     return starts_inside, ends_inside
 
 
 def _pieces(
     lines: DataFrame, header: list[str], starts_inside: dict[Block, int], ends_inside: set[Block]
 ) -> DataFrame:
-    """Join each block's lines into records. A mere part of one has its first block as ``_origin``."""
+    """Join each block's lines into records. A mere part names its first block as ``_origin``."""
     kept = lines.drop("_opens", "_stays", "_record")
     places = kept.columns
 
@@ -109,7 +110,7 @@ def _pieces(
 
     def joined(run: pa.RecordBatch, ends: np.ndarray, origin: int | None) -> pa.RecordBatch:
         lists = pa.ListArray.from_arrays(np.append(0, ends), run["_record"].cast(pa.string()))
-        origins = pa.concat_arrays([pa.array([origin], pa.int64()), pa.nulls(len(ends) - 1, "int64")])
+        origins = pa.array([origin] + [None] * (len(ends) - 1), pa.int64())
         rows = run.select(places)[: len(ends)].append_column("_origin", origins)
         return rows.append_column("_record", pc.binary_join(lists, "\n"))
 

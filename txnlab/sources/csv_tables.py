@@ -39,7 +39,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def write_csv_parts(
     rows: DataFrame, folder: str, by: Sequence[str], parts: Iterable[outputs.Part]
 ) -> None:
-    """Write one headed CSV table per value of ``by``, each readable alone, in place of all others."""
+    """Write one headed CSV table per value of ``by``, each readable alone, and empty all others."""
     outputs.replace_all_parts(rows, folder, by, parts, "csv", WRITE_OPTIONS)
 
 
@@ -67,7 +67,8 @@ def read_csv_whole(spark: SparkSession, path: str, multi_line: bool = True) -> D
     if multi_line and lines.rdd.getNumPartitions() >= 2 * text.rdd.getNumPartitions():
         cells = F.from_csv("_record", schema, {**READ_OPTIONS, **checking, "header": False})
         # Catalyst would copy a plain projection, and so the parse, into every filter above it.
-        parsed = csv_blocks.whole_records(lines, header).withColumn("_cells", F.explode(F.array(cells)))
+        once = F.explode(F.array(cells))
+        parsed = csv_blocks.whole_records(lines, header).withColumn("_cells", once)
         rows = parsed.select("_cells.*", *map(column, lines.columns[1:]))
     else:
         rows = _reader(spark, multi_line).options(**checking).schema(schema).csv(path)

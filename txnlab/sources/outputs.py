@@ -55,7 +55,7 @@ def replace_all_parts(
     file_format: str,
     options: Mapping[str, object] | None = None,
 ) -> None:
-    """As :func:`replace_parts`, for a job's whole output: earlier parts without rows are emptied."""
+    """As :func:`replace_parts`, for a job's whole output: all other earlier parts are emptied."""
     earlier: list[Part] = [{}]
     for name in by:
         earlier = [

@@ -50,7 +50,8 @@ def start_balancing(
     def handle(rows: DataFrame, delivery: int) -> None:
         _take_in(rows, delivery, folder, key)
         if dataset:
-            replace_whole(read_balanced_set(rows.sparkSession, folder), dataset, "parquet", warn=False)
+            balanced = read_balanced_set(rows.sparkSession, folder)
+            replace_whole(balanced, dataset, "parquet", warn=False)
 
     draw = F.when(column(flag) == 1, _POSITIVE_DRAW).otherwise(random_draw([key], seed, "sample"))
     drawn = transactions.where(column(flag).isin(0, 1)).withColumn("_draw", draw)

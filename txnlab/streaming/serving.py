@@ -55,7 +55,7 @@ def start_counting_requests(
 
 
 def _add_counts(hourly: DataFrame, delivery: int, output: str) -> None:
-    """Store a delivery's own counts, then add up its days afresh; doing so twice changes nothing."""
+    """Store a delivery's own counts, then add up its days afresh. A repeat changes nothing."""
     spark, groups, own_counts = hourly.sparkSession, hourly.columns, f"{output}/_counts/deliveries"
     counted = hourly.groupBy(groups).agg(F.count("*").alias("n_requests"))
     with working_copy(counted.withColumn("delivery", F.lit(delivery))) as counted:
