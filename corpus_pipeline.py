@@ -18,7 +18,7 @@ from txnlab.sources.tables import read_table, spread
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop texts that are mostly in none of them.
+    """Learn the languages of the labelled documents, and drop texts that are mostly in none.
 
     Null and empty texts and those without letters go. A null ``lang`` only keeps a row out of the
     training; if no row has one, nothing can be judged and all stay. Repeated rows share their fate.

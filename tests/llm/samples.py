@@ -29,7 +29,8 @@ SYLLABLES = {
 def prose(seed, n_words, lang="aa"):
     """Words of an invented language."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 4))) for _ in range(n_words))
+    words = (rng.choices(SYLLABLES[lang], k=rng.randint(2, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def row(doc_id, text, lang="aa", source="site"):

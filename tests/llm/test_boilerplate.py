@@ -19,12 +19,10 @@ def test_a_line_goes_only_where_it_exceeds_its_own_hosts_ratio(documents, max_br
     found = remove_boilerplate(docs, F.col("source"), 0.5, 3, max_broadcast_lines)
     found = found.orderBy("doc_id").collect()
 
-    assert [x["text"] for x in found] == [*map(page, range(600)), "600", "601", "602", *["Menu"] * 2]
-    assert [(found[no]["n_lines"], found[no]["n_lines_removed"]) for no in (1, 600, 603)] == [
-        (5, 2),
-        (2, 1),
-        (1, 0),
-    ]
+    assert [x["text"] for x in found[:600]] == list(map(page, range(600)))
+    assert [x["text"] for x in found[600:]] == ["600", "601", "602", "Menu", "Menu"]
+    counts = [(found[no]["n_lines"], found[no]["n_lines_removed"]) for no in (1, 600, 603)]
+    assert counts == [(5, 2), (2, 1), (1, 0)]
     assert untouched(found)
 
 

@@ -26,7 +26,8 @@ def benchmark(frame):
 
 
 def test_copies_and_reparameterised_questions_are_caught_and_lookalikes_not(documents, benchmark):
-    varied = QUESTION.format("Mary Lou", "Éva", "Éva", "Mary Lou", "1,250.5", "twenty-one", "pounds")
+    names = ("Mary Lou", "Éva", "Éva", "Mary Lou")
+    varied = QUESTION.format(*names, "1,250.5", "twenty-one", "pounds")
     cases = {
         ITEM: 0,
         varied: 0,
@@ -43,7 +44,7 @@ def test_copies_and_reparameterised_questions_are_caught_and_lookalikes_not(docu
         " ".join(reversed(ITEM.split())): None,
         "Yes": None,
     }
-    docs = documents([f"{prose(no, 20)}. {case} {prose(-no, 9)}" for no, case in enumerate(cases, 9)])
+    docs = documents([f"{prose(no, 20)}. {x} {prose(-no, 9)}" for no, x in enumerate(cases, 9)])
     leaks = find_leaks(docs, benchmark)
     found = sorted(flag_contaminated(docs, leaks).collect())
     assert [x["item_id"] for x in found] == list(cases.values())

@@ -8,7 +8,8 @@ from txnlab.llm.personal_data import EVIDENT_KINDS, find_personal_data
 
 
 def luhn(digits):
-    return sum(sum(divmod(int(x) * (1 + no % 2), 10)) for no, x in enumerate(digits[::-1])) % 10 == 0
+    terms = (int(digit) * (1 + no % 2) for no, digit in enumerate(reversed(digits)))
+    return sum(term // 10 + term % 10 for term in terms) % 10 == 0
 
 
 PLAIN_RULES = {

@@ -10,7 +10,7 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.samples import words_of
-from tests.llm.test_personal_data import by_plain_rules
+from tests.llm.test_personal_data import PLAIN_RULES, by_plain_rules
 from tests.llm.test_simhash import by_all_pairs, simhash
 from txnlab.llm import queries
 from txnlab.llm.byte_bpe import SPLIT_PATTERN, load_ranks
@@ -90,7 +90,7 @@ def test_personal_data_digests(paired):
     for doc, x in paired(queries.personal_data_spans):
         spans = by_plain_rules(doc["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         assert x[1:] == (*counts, sha256(listed.encode()), listed)
 
 

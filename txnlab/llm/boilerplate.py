@@ -31,7 +31,7 @@ def host_of(url: Column) -> Column:
 def boilerplate_by_host(
     docs: DataFrame, host: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """Per ``site`` (a host's hash) that has boilerplate: ``n_pages`` and the hashes of its ``lines``.
+    """Per ``site`` (a host's hash) with boilerplate: ``n_pages`` and the hashes of those ``lines``.
 
     However large the host, its list is at most ``1 / max_ratio`` times as long as its mean page.
     """

@@ -52,7 +52,7 @@ def find_leaks(
     min_matched: int = MIN_MATCHED,
     min_consistency: float = MIN_CONSISTENCY,
 ) -> DataFrame:
-    """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it holds.
+    """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     It holds an item if shared windows cover ``min_matched`` of the item's tokens, or all of a
     shorter item, and at least ``min_consistency`` of their slots are filled consistently. The
@@ -95,7 +95,7 @@ def find_leaks(
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``contaminated``, and its fullest leak by :func:`find_leaks`.
+    """Per row of ``docs``: ``doc_id``, ``contaminated``, and the fullest of its ``leaks``.
 
     Ties go to the smallest ``item_id``. Null and empty texts are clean, and null, empty and very
     short items match nothing. Repeated rows are each returned, ids may be null, other columns are

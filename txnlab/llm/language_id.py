@@ -91,7 +91,9 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages.to_pylist(), log_ratios)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = PENALTY) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, penalty: float = PENALTY
+) -> DataFrame:
     """Add ``languages`` with their shares of the text, the largest as ``lang_pred``, and ``score``.
 
     The score is that language's share times the chance that it was not mistaken for another. Text
@@ -103,7 +105,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = P
     return with_fields(docs, _identified(docs, model, penalty))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = MIN_KNOWN_SHARE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_share: float = MIN_KNOWN_SHARE
+) -> DataFrame:
     """The rows whose text is mostly in learned languages: these hold at least ``min_share`` of it.
 
     Texts without letters go. A model without languages can judge nothing, so then all rows stay.
@@ -135,7 +139,8 @@ def _word_grams(words: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.
     letters = pc.utf8_lower(words.cast(pa.string()))
     has_letter = pc.utf8_is_alpha(letters)
     mixed = pc.invert(has_letter)
-    cleaned = pc.ascii_trim(pc.replace_substring_regex(letters.filter(mixed), r"[^\pL\pM]+", " "), " ")
+    cleaned = pc.replace_substring_regex(letters.filter(mixed), r"[^\pL\pM]+", " ")
+    cleaned = pc.ascii_trim_whitespace(cleaned)
     letters = pc.replace_with_mask(letters, mixed, cleaned)
     has_letter = pc.replace_with_mask(has_letter, mixed, pc.match_substring_regex(cleaned, r"\pL"))
 
@@ -204,8 +209,8 @@ def _select_mixtures(evidence: np.ndarray, n_spans: np.ndarray, penalty: float)
     growing, heads = np.arange(len(n_spans)), offsets_of(n_spans)[:-1]
     for size in range(1, len(evidence) + 1):
         lengths = n_spans[growing]
-        spans = ranges(heads[growing], lengths)
-        _, fit, shares = _fit_mixtures(likelihoods.take(spans, 1), lengths, ranks[:, growing] < size)
+        spans, allowed = ranges(heads[growing], lengths), ranks[:, growing] < size
+        _, fit, shares = _fit_mixtures(likelihoods.take(spans, axis=1), lengths, allowed)
         fit -= size * (penalty + np.log(lengths) / 2)
         better = fit > best[growing]
         in_better = np.repeat(better, lengths)
@@ -217,7 +222,9 @@ def _select_mixtures(evidence: np.ndarray, n_spans: np.ndarray, penalty: float)
     return chosen
 
 
-def _identify(texts: pa.Array, names: list[str], log_ratios: np.ndarray, penalty: float) -> pa.Array:
+def _identify(
+    texts: pa.Array, names: list[str], log_ratios: np.ndarray, penalty: float
+) -> pa.Array:
     evidence, n_bytes, n_spans = _spans(texts, log_ratios)
     main, scores = np.full(len(texts), len(names)), np.zeros(len(texts))
     shares = np.zeros((len(texts), len(evidence)))
@@ -242,6 +249,7 @@ def _identify(texts: pa.Array, names: list[str], log_ratios: np.ndarray, penalty
     order = np.argsort(-shares, axis=1, stable=True)
     shares = np.take_along_axis(shares, order, axis=1)
     parts = pa.record_batch({"lang": labels.take(order[shares > 0]), "share": shares[shares > 0]})
-    mixtures = pa.ListArray.from_arrays(offsets_of((shares > 0).sum(axis=1)), parts.to_struct_array())
+    per_row = offsets_of(np.count_nonzero(shares, axis=1))
+    mixtures = pa.ListArray.from_arrays(per_row, parts.to_struct_array())
     columns = {"lang_pred": labels.take(main), "score": scores, "languages": mixtures}
     return pa.record_batch(columns).to_struct_array()

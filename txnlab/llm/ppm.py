@@ -197,7 +197,7 @@ def _trie(paths: DataFrame, order: int, folder: str) -> tuple[DataFrame, DataFra
     """
     lengths = F.explode(F.lit([256**length for length in range(1, order + 2)]).cast("array<long>"))
     lead, key = F.col("lead"), F.col("key")
-    nodes = paths.select("key", lengths.alias("lead")).select((key % lead + lead).alias("key"), "lead")
+    nodes = paths.select("key", lengths.alias("lead")).withColumn("key", key % lead + lead)
     shorter = key % F.shiftright(lead, 8) + F.shiftright(lead, 8)
     n_forms = F.count("*").over(Window.partitionBy("shorter"))
     nodes = nodes.distinct().select("key", shorter.alias("shorter")).withColumn("n_forms", n_forms)

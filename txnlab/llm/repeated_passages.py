@@ -27,6 +27,7 @@ from txnlab.llm.texts import (
     covered,
     fold_windows,
     offsets_of,
+    ranges,
     small_batches,
     split_words,
     true_runs,
@@ -136,7 +137,7 @@ def _doubtful_stretches(docs: DataFrame, shard: Column, size: int) -> DataFrame:
             doubtful[window_starts(words.offsets, size)[0]] = True
             doubtful &= ~covered(len(doubtful), firsts, firsts + unique.field("length").to_numpy())
 
-            word_nos = np.arange(len(doubtful)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
+            word_nos = ranges(0, np.diff(words.offsets))
             starts, n_windows = true_runs(doubtful, np.flatnonzero(word_nos % 2**_WINDOW_BITS == 0))
             shards = batch["shard"].take(np.searchsorted(words.offsets, starts, "right") - 1)
             texts = words.excerpts(starts, n_windows + size - 1).joined()

@@ -47,7 +47,7 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def gray_rank(bits: Column) -> Column:
-    """The place of a 64-bit pattern in the reflected Gray code, shifted so that it sorts as a long."""
+    """The place of a 64-bit pattern in the reflected Gray code, shifted to sort as a long."""
     for distance in (1, 2, 4, 8, 16, 32):
         bits = bits.bitwiseXOR(F.shiftrightunsigned(bits, distance))
     return bits.bitwiseXOR(F.lit(-(2**63)))
@@ -63,7 +63,9 @@ def group_fingerprints(
     """
     if not 0 <= max_distance < 16 or max_cell_size < 2:
         raise ValueError("max_distance must be from 0 to 15, and max_cell_size at least 2")
-    merged = rows.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("n_rows"))
+    merged = rows.groupBy("fingerprint").agg(
+        F.min("key").alias("key"), F.count("*").alias("n_rows")
+    )
     with scratch_folder(rows.sparkSession) as folder:
         merged = stored(merged, "fingerprints", folder)
         cells = _bounded_cells(merged.drop("n_rows"), max_distance, max_cell_size, folder)

@@ -100,7 +100,7 @@ class TokenReader:
         return tokens._replace(values=np.where(entries < 0, tokens.values, self._meanings[entries]))
 
     def _spell(self, texts: pa.Array) -> Tokens:
-        """Tokens typed by their look alone: digits make a number, and one leading capital a name."""
+        """Tokens typed by their look alone: digits make a number, and a leading capital a name."""
         ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n\n")
         line = "\n\n" + str(utf8_view(ended)[0].data, "utf-8")
         points = np.frombuffer(line.encode("utf-32-le"), np.uint32)

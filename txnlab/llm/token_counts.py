@@ -51,7 +51,8 @@ def count_tokens(
     loaders = {".json": _load_tokenizers, ".model": _load_sentencepiece}
     if path.suffix not in loaders:
         raise ValueError(f"{path} is neither a .json nor a .model file")
-    load, content = loaders[path.suffix], docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    load = loaders[path.suffix]
+    content = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
 
     def start_task() -> Callable[[pa.Array], pa.Array]:
         encode, cut_before = load(content.value)
@@ -113,8 +114,8 @@ def _cut(texts: pa.Array, cut_before: bytes) -> tuple[pa.Array, np.ndarray]:
 
     places = np.searchsorted(cuts, offsets)
     bounds = np.insert(cuts, places, offsets)
-    buffers = pa.py_buffer(bounds), pa.py_buffer(data)
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers), places + np.arange(len(places))
+    pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+    return pieces, places + np.arange(len(places))
 
 
 def _load_sentencepiece(content: bytes) -> tuple[Callable, bytes]:
