@@ -4,7 +4,7 @@ import random
 import re
 
 from tests.llm.samples import odd_rows, untouched
-from txnlab.llm.personal_data import EVIDENT_KINDS, find_personal_data
+from txnlab.llm.personal_data import EVIDENT_KINDS, find_personal_data, redact_personal_data
 
 
 def luhn(digits):
@@ -73,6 +73,18 @@ def test_long_runs_and_many_spans_take_neither_deep_stacks_nor_quadratic_time(do
     assert found[3][-1][:3] == ("ip", 199_992, 199_999)
 
 
+def test_redaction_covers_overlapping_spans(documents):
+    cases = {
+        "😀 a@b.example, 10.0.0.1 é": "😀 <EMAIL>, <IP> é",
+        "x@1.2.3.4.example+1 555 010 9999": "<EMAIL><PHONE>",
+        "call +1 555 010 9999@b.example now": "call <PHONE> now",
+        "nothing": "nothing",
+        None: None,
+    }
+    found = redact_personal_data(documents(list(cases))).orderBy("doc_id").collect()
+    assert [x["text"] for x in found] == list(cases.values())
+
+
 def test_odd_rows_and_no_rows(odd_documents, documents):
     found = find_personal_data(odd_documents).collect()
     assert [x["spans"] for x in found] == [[]] * len(odd_rows())

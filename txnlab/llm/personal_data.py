@@ -4,6 +4,7 @@ A pattern proposes spans, a validator such as a checksum confirms them, and the
 or lower their score.
 """
 
+import operator
 import string
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -186,6 +187,38 @@ def find_personal_data(
     return docs.withColumn("spans", F.filter(spans, lambda span: span["score"] >= min_score))
 
 
+def redact_personal_data(
+    docs: DataFrame,
+    recognizers: Sequence[Recognizer] = EVIDENT_KINDS + FURTHER_KINDS,
+    min_score: float = MIN_SCORE,
+) -> DataFrame:
+    """As :func:`find_personal_data`, also replacing each span in ``text`` with ``<KIND>``.
+
+    Overlapping spans go together, under the kind of the first. A null text stays null.
+    """
+
+    def rewritten(spans: Column, chars: Column, reach: Column) -> Column:
+        def text_between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(chars, start + 1, end - start), "")
+
+        def up_to_placeholder(span: Column, no: Column) -> Column:
+            done = F.coalesce(F.get(reach, no - 1), F.lit(0))
+            placeholder = F.format_string("<%s>", F.upper(span["kind"]))
+            piece = F.concat(text_between(done, span["start"]), placeholder)
+            return F.when(span["start"] >= done, piece)
+
+        pieces = F.array_join(F.transform(spans, up_to_placeholder), "")
+        return F.concat(pieces, text_between(F.array_max(reach), F.size(chars)))
+
+    def redacted(spans: Column) -> Column:
+        chars, reach = F.split("text", ""), _running(F.greatest, spans["end"])
+        return let(chars, lambda own: let(reach, lambda ends: rewritten(spans, own, ends)))
+
+    by_start = F.array_sort("spans", lambda one, other: one["start"] - other["start"])
+    text = F.when(F.size("spans") > 0, let(by_start, redacted)).otherwise(F.col("text"))
+    return find_personal_data(docs, recognizers, min_score).withColumn("text", text)
+
+
 def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
     """Spark gives matches without their places, so these are added up from matches and gaps."""
 
@@ -202,7 +235,7 @@ def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
             return F.when(recognizer.is_valid(matches[no]), found)
 
         steps = F.transform(matches, lambda match, no: F.length(gaps[no]) + F.length(match))
-        return F.filter(F.transform(_running_sums(steps), span), lambda found: found.isNotNull())
+        return F.array_compact(F.transform(_running(operator.add, steps), span))
 
     def locate_any(matches: Column) -> Column:
         located = let(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps))
@@ -222,17 +255,16 @@ def _score(nearby: Column, recognizer: Recognizer) -> Column:
     return F.round(F.least(recognizer.score + bonus - penalty, F.lit(1.0)), 2)
 
 
-def _running_sums(values: Column) -> Column:
-    """Prefix sums by doubling, since appending to an array in a fold takes quadratic time."""
+def _running(combine: Callable[[Column, Column], Column], values: Column) -> Column:
+    """Running sums or maxima, by doubling: appending to an array in a fold takes quadratic time."""
 
-    def add_earlier(sums: Column, power: Column) -> Column:
-        distance = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda x, no: x + F.coalesce(F.get(sums, no - distance), F.lit(0)))
+    def with_earlier(totals: Column, power: Column) -> Column:
+        def earlier(no: Column) -> Column:
+            return F.coalesce(F.get(totals, no - F.pow(2, power).cast("int")), F.lit(0))
 
-    return let(
-        values, lambda own: F.aggregate(F.sequence(F.lit(0), _log2(own)), own, add_earlier)
-    )
+        return F.transform(totals, lambda total, no: combine(total, earlier(no)))
 
+    def scan(own: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, with_earlier)
 
-def _log2(values: Column) -> Column:
-    return F.log2(F.size(values)).cast("int")
+    return let(values, scan)
