@@ -39,6 +39,12 @@ def test_long_pages_of_nothing_but_boilerplate(documents):
     assert bag(found, "text", "n_lines_removed") == {("", 50_000): 5}
 
 
+def test_copies_can_count_as_one_page(documents):
+    docs = documents(["Menu\ncopied"] * 50 + [f"Menu\n{no}" for no in range(4)])
+    found = remove_boilerplate(docs, F.col("source"), copies_count_once=True).collect()
+    assert {x["text"] for x in found} == {"copied", *"0123"}
+
+
 def test_no_rows(documents):
     assert remove_boilerplate(documents([]), F.col("source")).collect() == []
 

@@ -29,7 +29,11 @@ def host_of(url: Column) -> Column:
 
 
 def boilerplate_by_host(
-    docs: DataFrame, host: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: Column,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Per ``site`` (a host's hash) with boilerplate: ``n_pages`` and the hashes of those ``lines``.
 
@@ -39,7 +43,10 @@ def boilerplate_by_host(
         raise ValueError(f"max_ratio must be above 0 and at most 1, not {max_ratio}")
     # Every page holds the null line once, so that the same pass counts the pages.
     own_lines = F.array_union(_line_hashes(), F.array(F.lit(None).cast("long")))
-    uses = docs.select(_site(host).alias("site"), F.explode(own_lines).alias("line"))
+    pages = docs.select(_site(host).alias("site"), own_lines.alias("lines"))
+    if copies_count_once:
+        pages = pages.distinct()
+    uses = pages.select("site", F.explode_outer("lines").alias("line"))
     with scratch_folder(docs.sparkSession) as folder:
         counts = uses.groupBy("site", "line").count().where(F.col("count") >= min_pages)
         counts = stored(counts, "line-counts", folder)
@@ -59,17 +66,22 @@ def remove_boilerplate(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     max_broadcast_lines: int = MAX_BROADCAST_LINES,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Drop from ``text`` the lines that are on more than ``max_ratio`` of their host's pages.
 
     Adds ``n_lines`` and ``n_lines_removed``; other columns stay as they are. Lines are compared
     without the white space around them and count once per page. Blank lines stay, and so does a
-    line exactly at the ratio or on fewer than ``min_pages`` pages. Every row is a page, repeated
-    ones too, and rows without a host form one site. A null text stays null and has one blank line.
+    line exactly at the ratio or on fewer than ``min_pages`` pages. Rows without a host form one
+    site. A null text stays null and has one blank line.
+
+    Every row is a page, repeated ones too. With ``copies_count_once``, a host's pages of the same
+    lines are one page, so that a much-copied text is not taken for boilerplate as a whole.
     """
     require_columns(docs, ["text"])
     site, n_pages, lines, gone = (unused_name(docs, x) for x in ("site", "pages", "lines", "gone"))
-    boilerplate = boilerplate_by_host(docs, host, max_ratio, min_pages).toDF(site, n_pages, lines)
+    boilerplate = boilerplate_by_host(docs, host, max_ratio, min_pages, copies_count_once)
+    boilerplate = boilerplate.toDF(site, n_pages, lines)
 
     pages = docs.withColumn(site, _site(host))
     if (boilerplate.agg(F.sum(F.size(lines))).first()[0] or 0) <= max_broadcast_lines:
