@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -7,10 +8,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.llm.samples import odd_rows, row, untouched, with_clashes
+from tests.llm.samples import bag, odd_rows, row, untouched, with_clashes
 from txnlab.llm.byte_bpe import (
     SPLIT_PATTERN,
-    TreeEncoder,
+    TreeCodec,
     decode_documents,
     encode_documents,
     load_ranks,
@@ -66,13 +67,19 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(hard_documents, ranks):
         assert (x["n_tokens"], x["decoded"]) == (len(x["token_ids"]), (x["text"] or "").encode())
     assert untouched(found, "n_tokens", "token_ids")
 
+    in_one_go = encode_documents(hard_documents, ranks, packed=True, decode=True).collect()
+    packed = [x.asDict() | {"token_ids": np.array(x["token_ids"], "<u4").tobytes()} for x in found]
+    columns = ("doc_id", "text", "token_ids", "n_tokens", "decoded", "record")
+    assert bag(in_one_go, *columns) == bag(packed, *columns)
+
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 @pytest.mark.parametrize("leaf_size", [1, 5])
 def test_every_seam_is_mended(tokenizer_dir, name, leaf_size):
     ranks = load_ranks(f"{tokenizer_dir}/{name}")
-    encoder, encoding = TreeEncoder(ranks, leaf_size=leaf_size), library(ranks)
-    for text in [*scrambled(300), *(unit * 333 for unit in ("a", "=", " ", "ab", "語", "0", "\n"))]:
+    encoder, encoding = TreeCodec(ranks, leaf_size=leaf_size), library(ranks)
+    runs = [unit * 333 for unit in ("a", "=", " ", "ab", "語", "0", "\n")]
+    for text in scrambled(300) + runs:
         assert encoder.encode(text).tolist() == encoding.encode_ordinary(text)
 
 
@@ -85,7 +92,7 @@ def test_every_seam_is_mended(tokenizer_dir, name, leaf_size):
 def test_seams_are_mended_under_any_ranks(tokens, text, leaf_size):
     tokens = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    found = TreeEncoder(ranks, leaf_size=leaf_size).encode(text)
+    found = TreeCodec(ranks, leaf_size=leaf_size).encode(text)
     assert found.tolist() == library(ranks).encode_ordinary(text)
 
 

@@ -7,13 +7,15 @@ nothing outside can change. Until then the window doubles, but never past the wo
 """
 
 import base64
+import functools
 import os
 from array import array
 from bisect import bisect_right
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import accumulate, islice
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlab.llm.frames import map_texts
-from txnlab.llm.texts import Memo, offsets_of
+from txnlab.llm.frames import map_texts, with_fields
+from txnlab.llm.texts import Memo
 from txnlab.schemas import require_columns
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
@@ -47,18 +49,35 @@ def encode_documents(
     ranks: Mapping[bytes, int],
     pattern: str = SPLIT_PATTERN,
     leaf_size: int = LEAF_SIZE,
+    *,
+    packed: bool = False,
+    decode: bool = False,
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, without special tokens, and ``n_tokens``.
 
+    The ids are a list or, if ``packed``, little-endian unsigned 32-bit integers as trainers read
+    them from disk. With ``decode``, the same worker also adds what :func:`decode_documents` would.
+
     ``leaf_size`` has no effect on the result. A null or empty text has no tokens. Each row is
     encoded alone, so repeated rows get equal ids, and other columns stay as they are.
     """
     require_columns(docs, ["text"])
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for every byte")
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-    ids = map_texts(lambda: TreeEncoder(shared.value, pattern, leaf_size).encode_all, "array<int>")
-    return docs.withColumn("token_ids", ids).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    make_codec = _shared_codec(docs, ranks, pattern, leaf_size)
+
+    def encode(codec: TreeCodec, texts: pa.Array) -> pa.Array:
+        encoded = list(map(codec.encode, texts.to_pylist()))
+        ids = [np.asarray(own, "<i4") for own in encoded]
+        columns = {
+            "token_ids": [own.tobytes() for own in ids] if packed else ids,
+            "n_tokens": list(map(len, ids)),
+        }
+        if decode:
+            columns["decoded"] = list(map(codec.decode, encoded))
+        return pa.record_batch(columns).to_struct_array()
+
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    fields += ", decoded binary" if decode else ""
+    return with_fields(docs, map_texts(lambda: functools.partial(encode, make_codec()), fields))
 
 
 def decode_documents(
@@ -70,30 +89,48 @@ def decode_documents(
     and a null list, or one with a null or unknown id, gives null.
     """
     require_columns(rows, ["token_ids"])
-    shared = rows.sparkSession.sparkContext.broadcast({no: token for token, no in ranks.items()})
+    make_codec = _shared_codec(rows, ranks, SPLIT_PATTERN, leaf_size)
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        token_of = shared.value.__getitem__
-
-        def concatenate(ids: np.ndarray) -> bytes:
-            if len(ids) <= leaf_size:
-                return b"".join(map(token_of, ids.tolist()))
-            return concatenate(ids[: len(ids) // 2]) + concatenate(ids[len(ids) // 2 :])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = make_codec()
 
         def decode_one(ids: pa.ListScalar) -> bytes | None:
             try:
-                return concatenate(np.asarray(ids.values)) if ids.is_valid else None
+                return codec.decode(np.asarray(ids.values)) if ids.is_valid else None
             except KeyError:
                 return None
 
-        return pa.array(map(decode_one, lists), pa.binary(), size=len(lists))
+        for lists in batches:
+            yield pa.array(map(decode_one, lists), pa.binary(), size=len(lists))
 
     return rows.withColumn("decoded", decode("token_ids"))
 
 
-class TreeEncoder:
-    """One task's encoder. Ids are held in arrays of 32-bit integers."""
+def _shared_codec(
+    rows: DataFrame, ranks: Mapping[bytes, int], pattern: str, leaf_size: int
+) -> Callable[[], "TreeCodec"]:
+    if leaf_size < 1 or any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("leaf_size must be at least 1, and every byte needs a token")
+    shared = rows.sparkSession.sparkContext.broadcast(dict(ranks))
+    return lambda: TreeCodec(shared.value, pattern, leaf_size)
+
+
+class _Split(NamedTuple):
+    """The matches of the split pattern in one text, and the character at which each starts."""
+
+    words: list[str]
+    starts: list[int]
+
+    def word_at(self, place: int) -> int:
+        return bisect_right(self.starts, place) - 1
+
+    def part_of(self, no: int, low: int, high: int) -> str:
+        return self.words[no][max(low - self.starts[no], 0) : high - self.starts[no]]
+
+
+class TreeCodec:
+    """One task's encoder and decoder. Ids are held in arrays of 32-bit integers."""
 
     def __init__(
         self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, leaf_size: int = LEAF_SIZE
@@ -102,50 +139,42 @@ class TreeEncoder:
         self._tokens = {no: token for token, no in ranks.items()}
         self._find_words = regex.compile(pattern).findall
         # The short, uncut words inside a leaf are merged by compiled code, and remembered.
-        self._single_words = tiktoken.Encoding(
-            "single-words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
-        )
-        self._words = Memo(self._encode_word)
-
-    def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        encoded = [self.encode(text) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        return pa.ListArray.from_arrays(offsets_of(list(map(len, encoded))), ids)
+        plain = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self._whole_words = Memo(lambda word: array("i", plain.encode_ordinary(word)).tobytes())
 
     def encode(self, text: str) -> array:
-        """The ids of one text."""
+        """The ids of a text."""
         words = self._find_words(text)
-        starts = [0, *accumulate(map(len, words))]
-
-        def part_of(no: int, low: int, high: int) -> str:
-            return words[no][max(low - starts[no], 0) : high - starts[no]]
-
-        def edge(no: int, low: int, high: int) -> bytes:
-            part = part_of(no, low, high)
-            whole = len(part) == len(words[no])
-            return self._words[part] if whole else self._merge(part.encode()).tobytes()
-
-        def leaf(low: int, high: int) -> array:
-            first, last = bisect_right(starts, low) - 1, bisect_right(starts, high - 1) - 1
-            if first == last:
-                return array("i", edge(first, low, high))
-            inner = map(self._words.__getitem__, words[first + 1 : last])
-            return array("i", b"".join([edge(first, low, high), *inner, edge(last, low, high)]))
-
-        def subtree(low: int, high: int) -> array:
-            if high - low <= self._leaf_size:
-                return leaf(low, high)
-            middle = (low + high) // 2
-            left, right = subtree(low, middle), subtree(middle, high)
-            no = bisect_right(starts, middle) - 1
-            before, after = part_of(no, low, middle).encode(), part_of(no, middle, high).encode()
-            if not before:
-                return left + right
-            whole = low <= starts[no] and starts[no + 1] <= high
-            return self._join(left, right, before, after, whole)
-
-        return subtree(0, starts[-1]) if starts[-1] else array("i")
+        split = _Split(words, [0, *accumulate(map(len, words))])
+        return self._subtree(split, 0, split.starts[-1]) if split.starts[-1] else array("i")
+
+    def decode(self, ids: array | np.ndarray) -> bytes:
+        """The bytes of some ids. Raises ``KeyError`` on an id that is not in the vocabulary."""
+        if len(ids) <= self._leaf_size:
+            return b"".join(map(self._tokens.__getitem__, ids.tolist()))
+        return self.decode(ids[: len(ids) // 2]) + self.decode(ids[len(ids) // 2 :])
+
+    def _subtree(self, split: _Split, low: int, high: int) -> array:
+        if high - low <= self._leaf_size:
+            return array("i", b"".join(self._leaf(split, low, high)))
+        middle = (low + high) // 2
+        left, right = self._subtree(split, low, middle), self._subtree(split, middle, high)
+        no = split.word_at(middle)
+        before, after = split.part_of(no, low, middle), split.part_of(no, middle, high)
+        if not before:
+            return left + right
+        whole = len(before) + len(after) == len(split.words[no])
+        return self._join(left, right, before.encode(), after.encode(), whole)
+
+    def _leaf(self, split: _Split, low: int, high: int) -> list[bytes]:
+        def edge(no: int) -> bytes:
+            part = split.part_of(no, low, high)
+            whole = len(part) == len(split.words[no])
+            return self._whole_words[part] if whole else self._merge(part.encode()).tobytes()
+
+        first, last = split.word_at(low), split.word_at(high - 1)
+        inner = map(self._whole_words.__getitem__, split.words[first + 1 : last])
+        return [edge(first)] if first == last else [edge(first), *inner, edge(last)]
 
     def _join(self, left: array, right: array, before: bytes, after: bytes, whole: bool) -> array:
         """Join two encodings whose seam cuts a word into ``before`` and ``after``.
@@ -174,9 +203,6 @@ class TreeEncoder:
                 break
         return n_tokens, n_bytes
 
-    def _encode_word(self, word: str) -> bytes:
-        return array("i", self._single_words.encode_ordinary(word)).tobytes()
-
     def _merge(self, data: bytes) -> array:
         """Plain BPE: merge the neighbours of lowest rank, leftmost first, while there are any."""
         rank_of, size = self._ranks.get, len(data)

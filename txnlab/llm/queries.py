@@ -1,15 +1,11 @@
 """Each corpus operator applied to a whole table, with digests in place of long values."""
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlab.llm import ppm
 from txnlab.llm.boilerplate import MAX_RATIO, MIN_PAGES, host_of, remove_boilerplate
-from txnlab.llm.byte_bpe import decode_documents, encode_documents, load_ranks
+from txnlab.llm.byte_bpe import encode_documents, load_ranks
 from txnlab.llm.decontamination import find_leaks, flag_contaminated
 from txnlab.llm.exact_dedup import find_exact_copies
 from txnlab.llm.frames import whole_text
@@ -52,7 +48,8 @@ WITH split AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM split LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
@@ -118,18 +115,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        packed = (np.asarray(ids.values, "<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    ranks = load_ranks()
-    encoded = encode_documents(spread(_documents(spark, data_dir)), ranks)
-    return decode_documents(encoded, ranks).select(
+    docs = spread(_documents(spark, data_dir))
+    return encode_documents(docs, load_ranks(), packed=True, decode=True).select(
         "doc_id",
         "n_tokens",
-        ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
