@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from txnlab.llm.boilerplate import remove_boilerplate
 from txnlab.llm.byte_bpe import encode_documents, load_ranks
 from txnlab.llm.decontamination import drop_contaminated, find_leaks
-from txnlab.llm.frames import stored
+from txnlab.llm.frames import stored, whole_text
 from txnlab.llm.language_id import keep_identified, learn_languages
 from txnlab.llm.simhash import drop_near_copies
 from txnlab.sources.tables import read_table, spread
+from txnlab.sources.workspace import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop texts that are mostly in none.
+    """Learn the languages of the labelled documents, and drop texts without a main one.
 
     Null and empty texts and those without letters go. A null ``lang`` only keeps a row out of the
     training; if no row has one, nothing can be judged and all stay. Repeated rows share their fate.
@@ -30,11 +31,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that recur across a ``source``, and bring ``n_chars`` up to date.
 
-    A document that was nothing but boilerplate goes. Null and empty texts pass unchanged, rows
-    without a source form one site, and repeated rows each count as a page.
+    A document that was nothing but boilerplate goes. Null and empty texts pass unchanged, and rows
+    without a source form one site. Copies count as one page, and are left to the next stage.
     """
     pages = docs.select(F.struct("*").alias("given"), "text")
-    cleaned = remove_boilerplate(pages, F.col("given.source"))
+    cleaned = remove_boilerplate(pages, F.col("given.source"), copies_count_once=True)
     cleaned = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
     updated = F.col("given").withField("text", F.col("text"))
     updated = updated.withField("n_chars", F.length("text").cast("long"))
@@ -58,8 +59,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row; a null or empty text has no tokens."""
-    return encode_documents(spread(docs), load_ranks())
+    """Add each row's ``token_ids``, ``n_tokens``, and whether the ids decode ``to_same_text``.
+
+    A null or empty text has no tokens, and repeated rows get equal ids.
+    """
+    encoded = encode_documents(spread(docs), load_ranks(), decode=True)
+    is_same = F.col("decoded") == whole_text().cast("binary")
+    return encoded.withColumn("to_same_text", is_same).drop("decoded")
 
 
 STAGES = [
@@ -72,8 +78,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` table through all stages."""
+    """Take the ``documents`` table through all stages. Only the last one's table is kept."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, (last_name, last_stage) = STAGES
+    with scratch_folder(spark) as folder:
+        for name, stage in cleaning:
+            docs = stored(stage(spark, docs, sf_dir), name, folder)
+        return stored(last_stage(spark, docs, sf_dir), last_name)

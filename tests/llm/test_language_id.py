@@ -38,7 +38,8 @@ def test_the_penalty_decides_whether_a_quotation_counts_as_a_language(documents,
 
 
 def test_an_unknown_script_scores_nothing_and_is_rejected(documents, model):
-    docs = documents(["αυτό είναι ένα κείμενο " * 9, "123 456", None, prose(1, 9)])
+    medley = " ".join([prose(1, 60), prose(2, 45, "bb"), prose(3, 35, "cc")])
+    docs = documents(["αυτό είναι ένα κείμενο " * 9, "123 456", None, prose(1, 9), medley])
     foreign = identify(docs, model)[0]
     assert (foreign["languages"], foreign["score"]) == ([("und", 1.0)], 0)
     assert foreign["lang_pred"] in SYLLABLES

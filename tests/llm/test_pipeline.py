@@ -30,7 +30,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_left(spark, folder):
     pq.write_table(awkward.arrow_table(rows, COLUMNS), f"{folder}/documents.parquet")
     found = decode_documents(corpus_pipeline.run(spark, folder), load_ranks()).collect()
     assert {x["doc_id"]: x["decoded"].decode() for x in found} == clean
-    assert all(x["n_chars"] == len(x["text"]) for x in found)
+    assert all(x["n_chars"] == len(x["text"]) and x["to_same_text"] for x in found)
 
 
 def test_odd_rows_pass_every_stage(spark, folder, odd_documents):
@@ -38,11 +38,13 @@ def test_odd_rows_pass_every_stage(spark, folder, odd_documents):
     for (_, stage), n_gone in zip(corpus_pipeline.STAGES, (6, 0, 4, 2, 0), strict=True):
         result = stored(stage(spark, odd_documents, folder), "stage")
         found = result.collect()
-        assert (result.columns, len(found)) == (odd_documents.columns, n_rows - n_gone)
+        assert result.drop("to_same_text").columns == odd_documents.columns
+        assert len(found) == n_rows - n_gone
         assert untouched(found, "n_tokens", "token_ids")
 
 
 def test_no_rows_pass_every_stage(spark, folder):
     pq.write_table(awkward.arrow_table([], COLUMNS), f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
-    assert (result.columns, result.count()) == ([*COLUMNS, "token_ids", "n_tokens"], 0)
+    assert result.columns == [*COLUMNS, "token_ids", "n_tokens", "to_same_text"]
+    assert result.count() == 0

@@ -7,6 +7,7 @@ uniform distribution competes too, and takes text that resembles no learned lang
 """
 
 import functools
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -33,7 +34,7 @@ UNDETERMINED = "und"
 # A further language must raise a document's log-likelihood by this, plus half the log of its spans.
 PENALTY = 10.0
 
-MIN_KNOWN_SHARE = 0.5
+MIN_SCORE = 0.5
 
 _LONGEST_GRAM = 4
 _SMOOTHING = 0.1
@@ -106,17 +107,17 @@ def identify_languages(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_share: float = MIN_KNOWN_SHARE
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows whose text is mostly in learned languages: these hold at least ``min_share`` of it.
+    """The rows that have a main language: one that scores at least ``min_score``, and above 0.
 
-    Texts without letters go. A model without languages can judge nothing, so then all rows stay.
+    So texts without letters, in unknown languages or in an even mix of many go. A model without
+    languages can judge nothing, so then all rows stay.
     """
     if not model.languages:
         return docs
-    languages = _identified(docs, model, PENALTY)["languages"]
-    known = F.filter(languages, lambda part: part["lang"] != UNDETERMINED)
-    return docs.where(F.aggregate(known["share"], F.lit(0.0), lambda a, b: a + b) >= min_share)
+    score = _identified(docs, model, PENALTY)["score"]
+    return docs.where(score >= max(min_score, math.ulp(0)))
 
 
 def _identified(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
