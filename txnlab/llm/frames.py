@@ -86,11 +86,15 @@ def count_shards(docs: DataFrame, shard_bytes: int) -> int:
 def stored(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` into a table that outlives any executor, and free their shuffle files.
 
-    The table lies in ``folder``, or else directly in the session's shared folder.
+    The table lies in ``folder``, or else directly in the session's shared folder. Python workers
+    get their rows in batches no larger than they work on.
     """
     spark = rows.sparkSession
     path = filesystem.unused_path(folder or shared_folder(spark), purpose)
-    with using_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        using_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        using_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BYTES_AT_ONCE),
+    ):
         return stored_table(rows, path)
 
 

@@ -9,11 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlab.llm.frames import count_shards, type_of, valid_text
-from txnlab.llm.texts import small_batches
+from txnlab.llm.frames import count_shards, stored, type_of, valid_text
+from txnlab.llm.texts import BYTES_AT_ONCE, small_batches
 
-# Rows of a few numbers each: at most about 200 MB.
-MAX_BROADCAST_ROWS = 8_000_000
+# Rows of a few numbers each: at most about 150 MB.
+MAX_BROADCAST_ROWS = 7_000_000
 
 _SHARD_BYTES = 2**23
 
@@ -40,7 +40,7 @@ def map_with_tables(
 ) -> DataFrame:
     """Each row's ``doc_id`` and the columns that ``compute`` gives for its text.
 
-    The tables hold whole numbers, among them a unique ``key``. If they are measured to be small,
+    The tables hold a unique long ``key`` and counts. If they are measured to be small,
     they are broadcast. Otherwise documents are dealt into shards, and a join fetches for each shard
     just the rows that ``needed_keys`` names. Both ways give the same result.
     """
@@ -48,13 +48,21 @@ def map_with_tables(
     schema = f"doc_id {type_of(docs, 'doc_id')}, {result_columns}"
 
     def results(batches: Iterator[pa.RecordBatch], local: Mapping) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BYTES_AT_ONCE // 2):
             yield pa.record_batch({"doc_id": batch["doc_id"], **compute(batch["text"], local)})
 
     if sum(table.count() for table in tables.values()) <= max_broadcast_rows:
-        whole = {name: _sorted_columns(table.toArrow()) for name, table in tables.items()}
-        shared = docs.sparkSession.sparkContext.broadcast(whole)
-        return docs.mapInArrow(lambda batches: results(batches, shared.value), schema)
+        broadcast = docs.sparkSession.sparkContext.broadcast
+        shared = {name: broadcast(_sorted_columns(table.toArrow())) for name, table in tables.items()}
+
+        def with_whole_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return results(batches, {name: table.value for name, table in shared.items()})
+
+        try:
+            return stored(docs.mapInArrow(with_whole_tables, schema), "scores")
+        finally:
+            for table in shared.values():
+                table.destroy()
 
     columns = {name: table.columns for name, table in tables.items()}
 
@@ -78,9 +86,14 @@ def map_with_tables(
     entries = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
     requests = shards.applyInArrow(request, "shard long, table_no long, key long")
     fetched = requests.join(entries, ["table_no", "key"])
-    return shards.cogroup(fetched.groupBy("shard")).applyInArrow(score, schema)
+    return stored(shards.cogroup(fetched.groupBy("shard")).applyInArrow(score, schema), "scores")
 
 
 def _sorted_columns(rows: pa.Table) -> Table:
+    """Counts are held in the smallest type that fits them."""
     order = np.argsort(rows["key"].to_numpy())
-    return {name: rows[name].to_numpy()[order] for name in rows.column_names}
+    columns = {"key": rows["key"].to_numpy()[order]}
+    for name in rows.drop_columns("key").column_names:
+        counts = rows[name].to_numpy()
+        columns[name] = counts.astype(np.min_scalar_type(counts.max(initial=0)))[order]
+    return columns

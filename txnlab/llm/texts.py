@@ -82,9 +82,11 @@ def byte_slices(texts: pa.Array, size: int = BYTES_AT_ONCE) -> Iterator[slice]:
     return even_slices(utf8_view(texts)[1], size)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about equally many bytes of ``text``."""
-    return (batch[part] for batch in batches for part in byte_slices(batch["text"]))
+def small_batches(
+    batches: Iterable[pa.RecordBatch], size: int = BYTES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes of ``text``."""
+    return (batch[part] for batch in batches for part in byte_slices(batch["text"], size))
 
 
 def split_words(texts: pa.Array) -> Words:
