@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests import awkward, by_hand
 from tests.by_hand import bag
-from txnlab.operators.batching import BatchLayout, epoch_batches, remaining_batches
+from txnlab.operators.batching import BatchLayout, epoch_batches, pad_batches, remaining_batches
 from txnlab.operators.tokenizing import tokenize_text
 from txnlab.queries import tokens as queries
 from txnlab.sources.vocabulary import (
@@ -130,6 +130,12 @@ def test_batches_in_id_order_are_padded(spark, awkward_dir, ids_of, rows_per_tra
         assert_padded(batch, ids_of)
 
 
+def test_ids_from_elsewhere_are_padded_per_batch(spark):
+    rows = spark.createDataFrame([(0, [9]), (0, [1, 2]), (1, [])], "no int, input_ids array<int>")
+    expected = [(0, [1, 2], 2, [1, 1]), (0, [9, 9], 1, [1, 0]), (1, [], 0, [])]
+    assert sorted(pad_batches(rows, ["no"], pad_id=9).collect()) == expected
+
+
 def test_stored_batches_cover_every_phase_and_epoch(spark, awkward_dir, ids_of):
     rows = sorted(queries.phase_training_batches(spark, awkward_dir).collect())
     runs = {run: list(members) for run, members in itertools.groupby(rows, lambda row: row[:2])}

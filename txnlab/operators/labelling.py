@@ -14,7 +14,7 @@ from txnlab.functions.labels import (
     slug_label,
 )
 from txnlab.functions.values import column, constant_array
-from txnlab.operators.lookups import broadcast_if_small, fetch_settings
+from txnlab.operators.lookups import fetch_settings, look_up
 from txnlab.operators.ordering import sorted_position
 from txnlab.schemas import require_columns
 
@@ -33,12 +33,12 @@ def with_aliased_label(
     Keys must be unique. They are matched as they are, and aliases are not chained.
     """
     require_columns(rows, [flag, kind])
-    dictionary = aliases.select(F.col("raw_key").alias("_key"), F.col("label").alias("_alias"))
+    dictionary = aliases.select(F.col("raw_key").alias("_slug"), F.col("label").alias("_alias"))
     slug = F.col("_slug")
     slugged = rows.withColumn("_slug", F.when(is_flagged(column(flag)), label_slug(column(kind))))
-    joined = slugged.join(broadcast_if_small(dictionary), slug == F.col("_key"), "left")
+    joined = look_up(slugged, dictionary, "_slug", "left")
     label = F.coalesce("_alias", slug_label(slug), F.lit(CLEAN))
-    return joined.withColumn("label", label).drop("_slug", "_key", "_alias")
+    return joined.withColumn("label", label).drop("_slug", "_alias")
 
 
 def load_catalog(table: DataFrame) -> Mapping[str, str | None]:
@@ -59,7 +59,7 @@ def with_class_index(labelled: DataFrame, catalog: DataFrame) -> DataFrame:
     order = [F.col("sort_no"), F.col("label")]
     ordered = sorted_position(catalog.select(order), order)
     indexes = ordered.select("label", F.col("pos").cast("int").alias("class_index"))
-    return labelled.join(broadcast_if_small(indexes), "label", "left")
+    return look_up(labelled, indexes, "label", "left")
 
 
 def audit_labels(rows: DataFrame, flag: str = "is_fraud", kind: str = "fraud_type") -> DataFrame:

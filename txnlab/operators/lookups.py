@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlab.functions.values import column
+from txnlab.session import shuffle_partitions
 
 MAX_ROWS = 1_000_000
 MAX_BYTES = 64 * 2**20
@@ -58,6 +59,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table.sparkSession.createDataFrame(fetched, table.schema))
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which any share may have one ``key``, to a table where keys are unique.
+
+    A table that proves small is broadcast. Otherwise each key's rows are dealt over all tasks by a
+    salt, and a table row is copied only for the salts that its key has.
+    """
+    lookup = broadcast_if_small(table)
+    if lookup is not table:
+        return rows.join(lookup, key, how)
+    content = (column(name) for name, kind in rows.dtypes if "map<" not in kind)
+    salt = F.pmod(F.xxhash64(*content), shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``groups`` to the rows of each group. A null key is a group too."""
     renamed = {name: f"_group_key_{place}" for place, name in enumerate(keys)}

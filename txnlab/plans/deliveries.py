@@ -14,7 +14,7 @@ from txnlab.functions.values import ceil_div
 from txnlab.operators.balancing import class_counts
 from txnlab.operators.examples import select_examples, with_text
 from txnlab.operators.labelling import with_label
-from txnlab.operators.lookups import broadcast_if_small
+from txnlab.operators.lookups import look_up
 from txnlab.operators.ordering import SEED, draw_range, random_draw
 from txnlab.operators.sampling import random_parts
 from txnlab.plans.reports import report_label_counts, store_report
@@ -49,8 +49,8 @@ def prepare_files(
     refused = headers.where(~accepted).select("file_id", "file_name", "absent_labels")
     store_report(refused, output, "refused", ["file_id"])
 
-    gaps = broadcast_if_small(headers.where(accepted).select("file_id", "absent"))
-    labelled = with_label(load_records(files, records, output).join(gaps, "file_id"))
+    gaps = headers.where(accepted).select("file_id", "absent")
+    labelled = with_label(look_up(load_records(files, records, output), gaps, "file_id"))
     rendered = with_text(labelled.sortWithinPartitions("file_id"), template, absent=F.col("absent"))
     examples = select_examples(rendered, keep=["record_id", "file_id"])
     write_whole_dataset_in_parts(examples, f"{output}/examples", ["file_id"])
@@ -106,8 +106,8 @@ def _check_classes(files: DataFrame, good: DataFrame) -> DataFrame:
 
 def _undersample_each(good: DataFrame, files: DataFrame, seed: int) -> DataFrame:
     """Of both classes of each file, as many random records as the file has positives."""
-    sizes = broadcast_if_small(files.select("file_id", "n_fraud"))
-    candidates = good.where(F.col("flag").isin(0, 1)).join(sizes, "file_id")
+    sizes = files.select("file_id", "n_fraud")
+    candidates = look_up(good.where(F.col("flag").isin(0, 1)), sizes, "file_id")
     classes = ["file_id", "flag", "n_fraud"]
     dealt = random_parts(candidates, lambda _: [F.col("n_fraud")], _RECORD_KEY, classes, seed)
     return dealt.where(F.col("part") == 1)

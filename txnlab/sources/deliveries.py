@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnlab.functions.csv_text import header_names, split_record
 from txnlab.functions.values import constant_array, parse_decimal, text_or_null
-from txnlab.operators.lookups import broadcast_if_small
+from txnlab.operators.lookups import look_up
 from txnlab.schemas import CARD_COLUMNS, LABEL_COLUMNS
 
 # The names that a file's binary flag may go by, in order of preference.
@@ -54,8 +54,7 @@ def parse_records(files: DataFrame, records: DataFrame) -> DataFrame:
     places = {name: F.expr(f"places[{no}]") for no, name in enumerate(CARD_COLUMNS)}
     places["flag"] = F.col("flag_place")
     cells = (
-        records.where(F.col("raw_text") != "")
-        .join(broadcast_if_small(layouts), "file_id")
+        look_up(records.where(F.col("raw_text") != ""), layouts, "file_id")
         .withColumn("fields", F.transform(split_record(F.col("raw_text")), text_or_null))
         .withColumns({name: F.get(fields, place) for name, place in places.items()})
     )
