@@ -11,6 +11,7 @@ from txnlab.learning.model import load_model
 from txnlab.plans import full_run
 from txnlab.plans.full_run import RunSettings, run_everything, run_stages
 from txnlab.plans.reports import read_report
+from txnlab.plans.text_phases import review_run
 from txnlab.sources.datasets import read_dataset
 
 CARDS = awkward.cards()
@@ -87,8 +88,9 @@ def test_an_own_template_travels_from_model_to_model(spark, csv_file, awkward_di
     assert texts and all(text.startswith("⟦$0\\") and "\n01?Analyse" in text for text in texts)
     model = load_model(spark, at("run/models/phase=2"))
     assert model.template.prefixes["user"] == "01?"
-    scored = model.predict(read_dataset(spark, at("run/transactions"), []))
-    assert by_hand.quality(by_hand.dicts(scored)) > 0.9
+    scored = by_hand.dicts(review_run(spark, at("run"), {"predicted": model}))
+    assert by_hand.quality(scored) > 0.9
+    assert all(x["text"] == (x["phase"] and f"{x['prompt']}{x['label']}\n") for x in scored)
     (report,) = read_report(spark, at("run"), "example").collect()
     assert (report.status, report.is_expected) == ("ok", report.predicted == "CARD_TESTING")
 
