@@ -51,6 +51,7 @@ def find_leaks(
     window_size: int = WINDOW_SIZE,
     min_matched: int = MIN_MATCHED,
     min_consistency: float = MIN_CONSISTENCY,
+    min_item_tokens: int = MIN_ITEM_TOKENS,
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
@@ -58,13 +59,16 @@ def find_leaks(
     shorter item, and at least ``min_consistency`` of their slots are filled consistently. The
     columns are ``key`` (with the ``doc_id``), ``item_id``, ``n_matched``, the item's ``coverage``,
     ``slot_consistency``, ``n_changed_slots``, and ``start`` and ``end`` in the document's tokens.
+    An item with fewer than ``min_item_tokens`` matches nothing.
     """
     require_columns(docs, ["doc_id", "text"])
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
+    if min(window_size, min_item_tokens) < 1:
+        raise ValueError("window_size and min_item_tokens must be at least 1")
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
 
     with scratch_folder(docs.sparkSession) as folder:
-        wanted = stored(_item_windows(items, window_size), "item-windows", folder)
+        wanted = stored(_item_windows(items, min_item_tokens, window_size), "windows", folder)
         sizes = [row["size"] for row in wanted.select("size").distinct().collect()]
         found = stored(_document_windows(docs, sizes, hash_filter(wanted, "hash")), "hits", folder)
 
@@ -122,11 +126,11 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return docs.withColumn(key, document_key()).join(leaking, key, "left_anti").drop(key)
 
 
-def _item_windows(items: DataFrame, window_size: int) -> DataFrame:
+def _item_windows(items: DataFrame, min_size: int, window_size: int) -> DataFrame:
     """All windows of each item. An item that is shorter than a window is one window of its own."""
 
     def choose(template: Template) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for size in range(min(MIN_ITEM_TOKENS, window_size), window_size + 1):
+        for size in range(min(min_size, window_size), window_size + 1):
             starts, rows = window_starts(template.offsets, size)
             starts = starts[np.minimum(np.diff(template.offsets), window_size)[rows] == size]
             yield size, starts, window_hashes(template.symbols, size, seed=size)[starts]
