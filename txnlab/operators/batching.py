@@ -12,6 +12,7 @@ from txnlab.functions.values import ceil_div, floor_div
 from txnlab.operators.ordering import SEED, random_position
 from txnlab.operators.tokenizing import MAX_SEQ_LEN
 from txnlab.schemas import ddl
+from txnlab.session import shuffle_partitions
 from txnlab.sources.vocabulary import END_OF_TEXT, Vocabulary, encode_texts
 
 EPOCHS = 3
@@ -123,7 +124,9 @@ def tokenize_and_pad(
     tokenized and measured in one pass. Only the ``batch`` and ``keep`` columns stay.
     """
     encoder = rows.sparkSession.sparkContext.broadcast(vocabulary.encoder)
-    together = rows.repartition(*batch).sortWithinPartitions(*batch)
+    # The work lies ahead of these small rows, so Spark must not merge tasks by their size.
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    together = rows.repartition(n_tasks, *batch).sortWithinPartitions(*batch)
     texts = together.select(*keep, *batch, text.alias("text"))
 
     def batch_starts(chunk: pa.RecordBatch) -> np.ndarray:
