@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from txnlab.functions.values import column, floor_div
 from txnlab.learning.checkpoints import Checkpoints
@@ -31,7 +32,7 @@ from txnlab.learning.softmax import descend, rate_factor
 from txnlab.operators.batching import EPOCHS, LAYOUT
 from txnlab.operators.labelling import class_index
 from txnlab.operators.ordering import SEED, draw_range, random_draw, random_position, with_row_key
-from txnlab.schemas import TRANSACTION_KEY, ddl
+from txnlab.schemas import TRANSACTION_KEY
 from txnlab.sources.workspace import checkpointed, working_copy
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,9 @@ STEPS_PER_EPOCH = 3
 ROWS_PER_SHARD = 25_000
 LOG_EVERY = 10
 
+# The changes of up to this many shards, each at most a model, are fetched without a shuffle.
+_FEW_SHARDS = 4
+
 # Changes and losses are summed as whole multiples of these.
 _UNIT = 2.0**-30
 _LOSS_UNIT = 2.0**-20
@@ -228,30 +232,30 @@ def _take_step(
 ) -> tuple[Classifier, float, int]:
     """The model after one update from ``rows``, their mean loss and their number."""
     peak_rate, batch_size = schedule.learning_rate, schedule.batch_size
-    per_label = [f"label_{no}" for no in range(len(model.labels))]
-    shared = rows.sparkSession.sparkContext.broadcast((model.buckets, model.weights))
+    n_labels = len(model.labels)
+    names = ["bucket", "shares", *(f"label_{no}" for no in range(n_labels))]
+    current = model.buckets, model.weights
 
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("pos", "ascending"), ("example", "ascending")])
         features, targets = shard["features"].combine_chunks(), shard["target"].to_numpy()
         batch_starts = np.arange(len(shard)) // batch_size * batch_size
         rates = peak_rate * rate_factor(step - 1 + batch_starts / len(shard), n_steps)
-        used, changes, loss = descend(features, targets, *shared.value, rates, batch_size)
-        report = np.vstack([np.full(len(per_label), loss / _LOSS_UNIT), changes / _UNIT])
+        used, changes, loss = descend(features, targets, *current, rates, batch_size)
+        report = np.vstack([np.full(n_labels, loss / _LOSS_UNIT), changes / _UNIT])
         shares = np.append(len(shard), np.ones_like(used))
         columns = [np.append(_LOSS_BUCKET, used), shares, *np.rint(report.T)]
-        return pa.table([x.astype(np.int64) for x in columns], ["bucket", "shares", *per_label])
+        return pa.table([x.astype(np.int64) for x in columns], names)
 
-    summed = (
+    reports = (
         rows.select("example", "features", "target", "pos", F.col("shard").cast("int"))
         .repartitionById(n_shards, "shard")
         .groupBy("shard")
-        .applyInArrow(learn, ddl(dict.fromkeys(["bucket", "shares", *per_label], "bigint")))
-        .groupBy("bucket")
-        .sum("shares", *per_label)
-        .toArrow()
+        .applyInArrow(learn, StructType([StructField(name, LongType()) for name in names]))
     )
-    shared.destroy()
+    if n_shards > _FEW_SHARDS:
+        reports = reports.groupBy("bucket").sum(*names[1:]).toDF(*names)
+    summed = reports.toArrow().group_by("bucket").aggregate([(name, "sum") for name in names[1:]])
     if summed.num_rows == 0:
         return model, 0.0, 0
     buckets, shares, *sums = (values.to_numpy() for values in summed.sort_by("bucket").columns)
