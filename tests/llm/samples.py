@@ -15,7 +15,7 @@ COLUMNS = {
 }
 
 CLASHING_NAMES = """
-    key KEY_ count hash salt n_salts key_hash shard record site pages lines gone given fingerprint
+    key KEY_ count hash salt n_salts key_hash shard record site pages lines kept given fingerprint
     recipe keep_id score spans n_tokens token_ids languages n_words mask root leak a.b
 """.split()
 

@@ -1,13 +1,9 @@
 """Line deduplication by site: a line that many of a host's pages carry is not their content."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlab.llm.frames import salted_join, stored, unused_name, whole_text
-from txnlab.llm.texts import offsets_of
+from txnlab.llm.frames import let, salted_join, stored, unused_name, whole_text
 from txnlab.schemas import require_columns
 from txnlab.sources.workspace import scratch_folder
 
@@ -42,7 +38,8 @@ def boilerplate_by_host(
     if not 0 < max_ratio <= 1:
         raise ValueError(f"max_ratio must be above 0 and at most 1, not {max_ratio}")
     # Every page holds the null line once, so that the same pass counts the pages.
-    own_lines = F.array_union(_line_hashes(), F.array(F.lit(None).cast("long")))
+    hashes = F.transform(F.split(whole_text(), "\n"), _line_hash)
+    own_lines = F.array_union(hashes, F.array(F.lit(None).cast("long")))
     pages = docs.select(_site(host).alias("site"), own_lines.alias("lines"))
     if copies_count_once:
         pages = pages.distinct()
@@ -55,7 +52,7 @@ def boilerplate_by_host(
             salted_join(counts.where("line IS NOT NULL"), totals, "site", "n_pages", F.col("line"))
             .where(F.col("count") / F.col("n_pages") > max_ratio)
             .groupBy("site", "n_pages")
-            .agg(F.collect_list("line").alias("lines"))
+            .agg(F.sort_array(F.collect_list("line")).alias("lines"))
         )
         return stored(frequent, "boilerplate")
 
@@ -79,7 +76,7 @@ def remove_boilerplate(
     lines are one page, so that a much-copied text is not taken for boilerplate as a whole.
     """
     require_columns(docs, ["text"])
-    site, n_pages, lines, gone = (unused_name(docs, x) for x in ("site", "pages", "lines", "gone"))
+    site, n_pages, lines, kept = (unused_name(docs, x) for x in ("site", "pages", "lines", "kept"))
     boilerplate = boilerplate_by_host(docs, host, max_ratio, min_pages, copies_count_once)
     boilerplate = boilerplate.toDF(site, n_pages, lines)
 
@@ -90,33 +87,34 @@ def remove_boilerplate(
         page = F.struct(*(name for name in ("doc_id", "text") if name in docs.columns))
         pages = salted_join(pages, boilerplate, site, n_pages, page, "left")
 
-    is_listed = F.arrow_udf(_is_listed, "array<boolean>")
-    kept = F.filter(F.split("text", "\n"), lambda _, no: ~F.col(gone)[no])
+    all_lines = F.split(whole_text(), "\n")
+    own_lines = F.filter(all_lines, lambda line: ~_is_listed(_line_hash(line), F.col(lines)))
     results = {
-        "text": F.array_join(kept, "\n"),
-        "n_lines": F.size(gone).cast("long"),
-        "n_lines_removed": F.size(F.array_remove(gone, False)).cast("long"),
+        "text": F.when(F.isnotnull("text"), F.array_join(kept, "\n")),
+        "n_lines": F.size(all_lines).cast("long"),
+        "n_lines_removed": (F.size(all_lines) - F.size(kept)).cast("long"),
     }
-    judged = pages.withColumn(gone, is_listed(_line_hashes(), lines))
-    return judged.withColumns(results).drop(site, n_pages, lines, gone)
+    return pages.withColumn(kept, own_lines).withColumns(results).drop(site, n_pages, lines, kept)
 
 
 def _site(host: Column) -> Column:
     return F.xxhash64(host.cast("string"))
 
 
-def _line_hashes() -> Column:
-    """A hash for each line of ``text``, and null for a blank one."""
-    bare = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    return F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line)))
+def _line_hash(line: Column) -> Column:
+    """Null for a blank line."""
+    return let(F.btrim(line, F.lit(_PADDING)), lambda bare: F.when(bare != "", F.xxhash64(bare)))
 
 
-def _is_listed(lines: pa.Array, listed: pa.Array) -> pa.Array:
-    """Look each page's lines up in its list by hashing; ``array_contains`` would be quadratic."""
+def _is_listed(line: Column, listed: Column) -> Column:
+    """A binary search in a sorted list; ``array_contains`` would be quadratic on long pages."""
 
-    def tied_to_page(hashes: pa.Array) -> pa.Array:
-        lengths = hashes.value_lengths().fill_null(0)
-        return pc.add(hashes.flatten(), np.repeat(np.arange(len(hashes)), lengths))
+    def search(wanted: Column) -> Column:
+        def step(place: Column, power: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.get(listed, further) <= wanted, further).otherwise(place)
 
-    found = pc.is_in(tied_to_page(lines), tied_to_page(listed))
-    return pa.ListArray.from_arrays(offsets_of(lines.value_lengths()), found)
+        powers = F.sequence(F.log2(F.size(listed)).cast("int") + 1, F.lit(0))
+        return F.get(listed, F.aggregate(powers, F.lit(0), step)) == wanted
+
+    return F.coalesce(let(line, search), F.lit(False))
