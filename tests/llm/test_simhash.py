@@ -10,6 +10,7 @@ from tests.llm.samples import bag, lower_words_of, odd_rows, prose, untouched
 from txnlab.llm.components import smallest_reachable
 from txnlab.llm.gray_index import linked_groups
 from txnlab.llm.simhash import drop_near_copies, find_near_copies, gray_rank, group_fingerprints
+from txnlab.session import using_setting
 
 
 def simhash(text):
@@ -103,5 +104,11 @@ def test_the_first_of_lightly_edited_copies_stays(documents):
     assert sorted(x["doc_id"] for x in drop_near_copies(documents(texts)).collect()) == [0, 1, 4]
 
 
+def test_texts_are_shuffled_only_once(spark, documents, capsys):
+    with using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        drop_near_copies(documents(["a text"])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_no_rows(documents):
     assert find_near_copies(documents([])).collect() == []

@@ -107,8 +107,9 @@ def drop_near_copies(
     groups = group_fingerprints(rows, max_distance, max_cell_size)
     key = unused_name(docs, "key")
     staying = groups.where("key = root").select(F.col("key").alias(key))
-    different = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return different.join(staying, key, "left_semi").drop(key)
+    # With one type on both sides, the join reuses the shuffle that merges repeated rows.
+    keyed = docs.withColumn(key, document_key().cast(type_of(staying, key)))
+    return keyed.dropDuplicates([key]).join(staying, key, "left_semi").drop(key)
 
 
 def _keyed_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
