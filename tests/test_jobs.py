@@ -19,6 +19,7 @@ from txnlab.plans.reports import read_report
 from txnlab.plans.rerun import audit_rerun
 from txnlab.plans.split import phase_csv, split_csv
 from txnlab.schemas import CARD_COLUMNS, WALLET_COLUMNS
+from txnlab.session import using_setting
 from txnlab.sources.csv_tables import read_csv_in_order
 from txnlab.sources.datasets import read_dataset, read_snapshot
 from txnlab.sources.tables import read_table
@@ -153,6 +154,23 @@ def test_prepared_phases_are_balanced_stratified_and_replaced_by_a_rerun(spark,
     assert {row.phase for row in halved} == {1, 2}
 
 
+def test_jobs_give_the_same_rows_when_many_tasks_read_the_one_file(spark, csv_file, at):
+    source = csv_file(CARDS)
+
+    def results(root):
+        balance_dataset(spark, source, f"{root}/balanced", f"{root}/backup", "card")
+        split_csv(spark, source, f"{root}/split")
+        examples = prepare_csv(spark, source, f"{root}/prepared")
+        written = [by_hand.csv_records(f"{root}/{name}")[1] for name in ("balanced", "split")]
+        return len(examples.inputFiles()), [*map(bag, written), bag(examples.collect())]
+
+    n_files, expected = results(at("one"))
+    with using_setting(spark, "spark.sql.files.maxPartitionBytes", 16_000):
+        n_more_files, found = results(at("many"))
+    assert n_files == 1 and n_more_files > 8
+    assert found == expected
+
+
 def test_each_template_has_a_dataset_of_its_own(spark, cards, at):
     prepare_for_templates(with_label(cards), {"a/b": CHATML, "é": TRANSCRIPT}, at("out"))
     texts = [row.text for row in read_dataset(spark, template_dataset(at("out"), "é")).collect()]

@@ -92,7 +92,8 @@ def test_one_file_with_quoted_line_feeds_is_read_by_many_tasks(spark, tmp_path,
     ):
         found = csv_tables.read_csv_whole(spark, str(tmp_path))
         assert found.select(F.spark_partition_id()).distinct().count() > 20
-        assert bag(found.collect()) == bag((*row, 2) for row in rows)
+        with using_setting(spark, "spark.sql.files.maxPartitionBytes", 3001):
+            assert bag(found.collect()) == bag((*row, 2) for row in rows)
 
         for content, complaint in (("b,a\n1,2\n", "header"), ("a,b\n3,4,5\n", "malformed CSV")):
             (tmp_path / "phase=2/other.csv").write_text(content)

@@ -37,15 +37,18 @@ def whole_records(lines: DataFrame, header: Sequence[str]) -> DataFrame:
 
     The scan fails if a file's header is not the given one.
     """
-    line, partitions = F.col("value"), [column(name) for name in lines.columns[1:]]
-    described = lines.select(
+    record, partitions = F.col("_record"), [column(name) for name in lines.columns[1:]]
+    placed = lines.select(
         *partitions,
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
-        (line.contains('"') & line.rlike(_OPEN_LINE)).alias("_opens"),
-        (~line.contains('"') | F.concat(F.lit('"'), line).rlike(_OPEN_LINE)).alias("_stays"),
-        line.alias("_record"),
+        F.col("value").alias("_record"),
     )
+    quoting = {
+        "_opens": record.contains('"') & record.rlike(_OPEN_LINE),
+        "_stays": ~record.contains('"') | F.concat(F.lit('"'), record).rlike(_OPEN_LINE),
+    }
+    described = _with_fixed_blocks(placed).withColumns(quoting)
     starts_inside, ends_inside = _open_borders(described)
 
     def pieces(blocks: DataFrame) -> DataFrame:
@@ -58,11 +61,17 @@ def whole_records(lines: DataFrame, header: Sequence[str]) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct("_start", "_record")))["_record"]
         mended = cut.groupBy(*partitions, "_file", "_origin").agg(F.array_join(in_order, "\n"))
         records = records.union(mended.drop("_file", "_origin"))
-    record = F.col("_record")
     ended = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     return records.where(~record.isin("", "\r")).withColumn("_record", ended)
 
 
+def _with_fixed_blocks(scan: DataFrame) -> DataFrame:
+    """Plan a scan once. Spark would cut its files anew for each job, by the cores it then has."""
+    spark = scan.sparkSession
+    planned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    return DataFrame(planned, spark)
+
+
 def _open_borders(lines: DataFrame) -> tuple[dict[Block, int], set[Block]]:
     """The blocks that start inside a record, with where that began, and those that end inside one.
 
