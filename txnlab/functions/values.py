@@ -104,11 +104,12 @@ def _rounded_whole_forms(size: Column) -> list[Column]:
     shift = F.floor(F.log2(size)) - 55
     mantissa, scale = (x.cast("long") for x in (size / F.pow(2, shift), F.pow(2, shift)))
     exact = (mantissa.cast("decimal(18,0)") * scale.cast("decimal(19,0)")).cast("string")
-    leading = F.left(exact, F.lit(18)).cast("long")
+    leading = F.substring(exact, 1, 18).cast("long")
+    exponent = F.substring(F.format_string("%.16e", size), -4, 4)
 
     def form(dropped: int) -> Column:
         digits = floor_div(leading + 10**dropped // 2, 10**dropped).cast("string")
-        text = F.concat(F.overlay(digits, F.lit("."), 2, 0), F.lit("e+"), F.length(exact) - 1)
+        text = F.concat(F.overlay(digits, F.lit("."), 2, 0), exponent)
         return F.when((size >= 1e17) & (size < 1e34), text)
 
     return [form(dropped) for dropped in (3, 2, 1)]
