@@ -102,12 +102,6 @@ def test_near_copies(paired):
     assert [x["component_id"] for _, x in found] == firsts
 
 
-def test_every_page_is_reported(spark, data_dir):
-    pages = pq.read_table(f"{data_dir}/pages.parquet").to_pylist()
-    found = queries.site_boilerplate(spark, data_dir).select("page_id", "n_lines").collect()
-    assert dict(found) == {x["page_id"]: x["html"].count("\n") + 1 for x in pages}
-
-
 @pytest.mark.parametrize("query", [queries.exact_copies, queries.personal_data_spans])
 def test_native_queries_run_no_python(spark, data_dir, capsys, query):
     query(spark, data_dir).explain()

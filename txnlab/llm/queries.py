@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlab.llm import ppm
-from txnlab.llm.boilerplate import MAX_RATIO, MIN_PAGES, host_of, remove_boilerplate
+from txnlab.llm.boilerplate import MAX_RATIO, MIN_PAGES, remove_boilerplate
 from txnlab.llm.byte_bpe import encode_documents, load_ranks
 from txnlab.llm.decontamination import find_leaks, flag_contaminated
 from txnlab.llm.exact_dedup import find_exact_copies
@@ -143,14 +143,8 @@ def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the boilerplate lines of its source."""
     cleaned = remove_boilerplate(_documents(spark, data_dir), F.col("source"))
-    return _line_report(cleaned, "doc_id")
-
-
-def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each web page without the lines of HTML that its host puts on most pages."""
-    pages = read_table(spark, data_dir, "pages").withColumnRenamed("html", "text")
-    cleaned = remove_boilerplate(pages, host_of(F.col("url")), max_ratio=0.5)
-    return _line_report(cleaned, "page_id")
+    digest = F.sha2(whole_text(), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_lines_removed", digest)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +178,3 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
-
-
-def _line_report(cleaned: DataFrame, id_column: str) -> DataFrame:
-    digest = F.sha2(whole_text(), 256).alias("kept_sha256")
-    return cleaned.select(id_column, "n_lines", "n_lines_removed", digest)
