@@ -57,6 +57,14 @@ def test_copies_and_reparameterised_questions_are_caught_and_lookalikes_not(docu
     assert lenient["coverage"] == 1 and lenient["slot_consistency"] < 0.6
 
 
+def test_pronouns_may_change_and_a_verbatim_copy_needs_no_slot_check(documents, frame):
+    item = "{0} feeds {1} cat before school, so when does {2} leave if {0} is never late?"
+    items = frame([(1, item.format("Tom", "his", "he"))], item_id="bigint", text="string")
+    docs = documents([item.format("Ann", "her", "she"), "Quiz " + item.format("Tom", "his", "he")])
+    found = find_leaks(docs, items).orderBy("key").select("n_verbatim", "slot_consistency")
+    assert found.collect() == [(11, 1.0), (16, 0.5)]
+
+
 def test_odd_rows(odd_documents, benchmark):
     leaks = find_leaks(odd_documents, benchmark)
     rows = [x | {"contaminated": prose(1, 60) in (x["text"] or "")} for x in odd_rows()]

@@ -39,9 +39,15 @@ MIN_ITEM_TOKENS = 5
 # Windows count as one occurrence if edits have shifted them by at most this many tokens.
 _MAX_DRIFT = 16
 
-_VERDICT = pa.struct(
-    {"n_matched": pa.int64(), "slot_consistency": pa.float64(), "n_changed_slots": pa.int64()}
-    | {"start": pa.int64(), "end": pa.int64()}
+_OCCURRENCE = pa.struct(
+    {
+        "n_matched": pa.int64(),
+        "n_verbatim": pa.int64(),
+        "slot_consistency": pa.float64(),
+        "n_changed_slots": pa.int64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+    }
 )
 
 
@@ -56,10 +62,12 @@ def find_leaks(
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     It holds an item if shared windows cover ``min_matched`` of the item's tokens, or all of a
-    shorter item, and at least ``min_consistency`` of their slots are filled consistently. The
-    columns are ``key`` (with the ``doc_id``), ``item_id``, ``n_matched``, the item's ``coverage``,
-    ``slot_consistency``, ``n_changed_slots``, and ``start`` and ``end`` in the document's tokens.
-    An item with fewer than ``min_item_tokens`` matches nothing.
+    shorter item, either word for word or with at least ``min_consistency`` of their slots filled
+    consistently. An item with fewer than ``min_item_tokens`` matches nothing.
+
+    The columns are ``key`` (with the ``doc_id``), ``item_id``, the item's ``coverage``, its tokens
+    ``n_matched`` and ``n_verbatim``, ``slot_consistency``, ``n_changed_slots``, and ``start`` and
+    ``end`` in the document's tokens.
     """
     require_columns(docs, ["doc_id", "text"])
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
@@ -81,19 +89,19 @@ def find_leaks(
             .agg(F.collect_set(F.struct("seen", "window")).alias("pairs"))
         )
 
-        @F.arrow_udf(from_arrow_type(pa.list_(_VERDICT)))
-        def judge(pairs: pa.Array, n_tokens: pa.Array) -> pa.Array:
-            verdicts = (
+        @F.arrow_udf(from_arrow_type(pa.list_(_OCCURRENCE)))
+        def confirmed(pairs: pa.Array, n_tokens: pa.Array) -> pa.Array:
+            occurrences = (
                 _best_occurrence(own.as_py(), min(length, min_matched), min_consistency)
                 for own, length in zip(pairs, n_tokens.to_pylist(), strict=True)
             )
-            return pa.array(verdicts, pa.list_(_VERDICT))
+            return pa.array(occurrences, pa.list_(_OCCURRENCE))
 
-        leaks = shared.withColumn("verdict", F.explode(judge("pairs", "n_tokens"))).select(
+        leaks = shared.withColumn("leak", F.explode(confirmed("pairs", "n_tokens"))).select(
             "key",
             F.col("item.doc_id").alias("item_id"),
-            (F.col("verdict.n_matched") / F.col("n_tokens")).alias("coverage"),
-            "verdict.*",
+            (F.col("leak.n_matched") / F.col("n_tokens")).alias("coverage"),
+            "leak.*",
         )
         return stored(leaks, "leaks")
 
@@ -205,33 +213,36 @@ def _window_rows(
 def _best_occurrence(pairs: list[dict], min_matched: int, min_consistency: float) -> list[dict]:
     """The fullest occurrence of an item that is long and consistent enough, if there is one."""
     by_shift = defaultdict(list)
-    for pair in pairs:
+    for pair in sorted(pairs, key=lambda pair: pair["seen"]["start"]):
         by_shift[pair["seen"]["start"] - pair["window"]["start"]].append(pair)
 
-    verdicts = []
+    def is_leak(found: dict) -> bool:
+        consistent = found["slot_consistency"] >= min_consistency
+        return found["n_matched" if consistent else "n_verbatim"] >= min_matched
+
+    occurrences = []
+    drifts = sorted(range(-_MAX_DRIFT, _MAX_DRIFT + 1), key=abs)
     for shift in sorted(by_shift, key=lambda shift: (-len(by_shift[shift]), shift)):
         if shift in by_shift:
-            drifts = sorted(range(-_MAX_DRIFT, _MAX_DRIFT + 1), key=abs)
-            verdicts.append(_verdict([x for by in drifts for x in by_shift.pop(shift + by, ())]))
-    leaks = (
-        verdict
-        for verdict in verdicts
-        if verdict["n_matched"] >= min_matched and verdict["slot_consistency"] >= min_consistency
-    )
-    return sorted(leaks, key=lambda verdict: -verdict["n_matched"])[:1]
+            aligned = [pair for drift in drifts for pair in by_shift.pop(shift + drift, ())]
+            occurrences.append(_measure(aligned))
+    return sorted(filter(is_leak, occurrences), key=lambda found: -found["n_matched"])[:1]
 
 
-def _verdict(pairs: list[dict]) -> dict:
-    """Measure one occurrence. Where windows disagree about a slot, the first one counts."""
-    in_item, in_document, fillings = set(), set(), {}
+def _measure(pairs: list[dict]) -> dict:
+    """Describe one occurrence. Where windows disagree about a slot, the first one counts."""
+    in_item, verbatim, in_document, fillings = set(), set(), set(), {}
     for seen, window in (pair.values() for pair in pairs):
         in_item.update(range(window["start"], window["end"]))
         in_document.update(range(seen["start"], seen["end"]))
+        if not window["slots"]:
+            verbatim.update(range(window["start"], window["end"]))
         slots = zip(window["slots"], seen["slots"], strict=False)
         for slot_no, filling in enumerate(slots, window["first_slot"]):
             fillings.setdefault(slot_no, filling)
     return {
         "n_matched": len(in_item),
+        "n_verbatim": len(verbatim),
         "slot_consistency": _n_consistent(fillings.values()) / len(fillings) if fillings else 1.0,
         "n_changed_slots": sum(asked != given for asked, given in fillings.values()),
         "start": min(in_document),

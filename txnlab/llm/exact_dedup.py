@@ -88,7 +88,7 @@ def find_exact_copies(
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of identical texts the one with the largest id stays. Null and empty texts form one group.
-    Repeated rows each count in ``group_size`` and share their verdict. A null id stays only where
+    Repeated rows each count in ``group_size`` and share their result. A null id stays only where
     its whole group has no id. Other columns are ignored, and no rows give no rows.
     """
     recipes = chunk_recipes(docs, phrases_per_chunk, hash_bits)

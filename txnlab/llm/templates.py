@@ -37,10 +37,13 @@ UNITS = """
 # Words that have a capital because they open a sentence, not because they are names.
 SENTENCE_OPENERS = """
     a after all an and are as at before but by calculate can compute did do does each every explain
-    find for from given he her his how i if in is it its let my now on she so solve some suppose
-    that the their then there these they this to we what when where which while who why with you
+    find for from given how i if in is it its let my now on so solve some suppose that the their
+    then there these they this to we what when where which while who why with you
 """
 
+# Pronouns change along with the names that they stand for, so they all count as one word.
+PRONOUNS = "he she him her his hers himself herself"
+
 _OTHER, _LETTER, _DIGIT, _LONE, _POINT = range(5)
 
 # Scripts without spaces give one token per character, as do signs that are units.
@@ -87,6 +90,7 @@ class TokenReader:
             self._capital[ord(char)] = char.isupper()
 
         listed = {word: (word, WORD) for word in SENTENCE_OPENERS.split()}
+        listed |= dict.fromkeys(PRONOUNS.split(), ("he", WORD))
         listed |= {word: (word, NUMBER) for word in NUMBER_WORDS.split()}
         for spellings in (unit.split("/") for unit in UNITS.split()):
             listed |= dict.fromkeys(spellings, (spellings[0], UNIT))
