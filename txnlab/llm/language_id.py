@@ -7,7 +7,6 @@ uniform distribution competes too, and takes text that resembles no learned lang
 """
 
 import functools
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -109,15 +108,14 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows that have a main language: one that scores at least ``min_score``, and above 0.
+    """The rows that have a main language: one that scores at least ``min_score``.
 
     So texts without letters, in unknown languages or in an even mix of many go. A model without
-    languages can judge nothing, so then all rows stay.
+    languages can tell nothing, so then all rows stay.
     """
     if not model.languages:
         return docs
-    score = _identified(docs, model, PENALTY)["score"]
-    return docs.where(score >= max(min_score, math.ulp(0)))
+    return docs.where(_identified(docs, model, PENALTY)["score"] >= min_score)
 
 
 def _identified(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
