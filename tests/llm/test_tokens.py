@@ -19,9 +19,9 @@ from txnlab.llm.byte_bpe import (
 from txnlab.llm.token_counts import count_tokens
 
 PARTS = [
-    *[" ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u3000", "\u2003", "\x85", "\x1c", "▁", "\x00"],
+    *[" ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u3000", "\u2003", "\x85", "\x1c"],
     *["the", "a", "aaaa", "'s", "'", "ll", "1", "2024", ".", "==", "é", "e\u0301", "語", "😀", "Σ"],
-    *["<s>", "<|endoftext|>"],
+    *["▁", "\x00", "<s>", "<|endoftext|>"],
 ]
 
 

@@ -8,6 +8,7 @@ nothing outside can change. Until then the window doubles, but never past the wo
 
 import base64
 import functools
+import math
 import os
 from array import array
 from bisect import bisect_right
@@ -141,6 +142,7 @@ class TreeCodec:
         # The short, uncut words inside a leaf are merged by compiled code, and remembered.
         plain = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self._whole_words = Memo(lambda word: array("i", plain.encode_ordinary(word)).tobytes())
+        self._cut_words = Memo(lambda part: merge_bytes(part.encode(), ranks).tobytes(), 2**22)
 
     def encode(self, text: str) -> array:
         """The ids of a text."""
@@ -157,7 +159,9 @@ class TreeCodec:
     def _subtree(self, split: _Split, low: int, high: int) -> array:
         if high - low <= self._leaf_size:
             return array("i", b"".join(self._leaf(split, low, high)))
-        middle = (low + high) // 2
+        # Halves of whole leaves keep a long run of one character in step across most seams.
+        n_leaves = math.ceil((high - low) / self._leaf_size)
+        middle = low + n_leaves // 2 * self._leaf_size
         left, right = self._subtree(split, low, middle), self._subtree(split, middle, high)
         no = split.word_at(middle)
         before, after = split.part_of(no, low, middle), split.part_of(no, middle, high)
@@ -170,7 +174,7 @@ class TreeCodec:
         def edge(no: int) -> bytes:
             part = split.part_of(no, low, high)
             whole = len(part) == len(split.words[no])
-            return self._whole_words[part] if whole else self._merge(part.encode()).tobytes()
+            return (self._whole_words if whole else self._cut_words)[part]
 
         first, last = split.word_at(low), split.word_at(high - 1)
         inner = map(self._whole_words.__getitem__, split.words[first + 1 : last])
@@ -187,7 +191,7 @@ class TreeCodec:
             n_left, left_bytes = self._reach(reversed(left), width, len(before))
             n_right, right_bytes = self._reach(right, width, len(after))
             spanned = before[-left_bytes:] + after[:right_bytes]
-            window = self._merge(spanned) if listed is None else array("i", [listed])
+            window = merge_bytes(spanned, self._ranks) if listed is None else array("i", [listed])
             left_is_stable = left_bytes == len(before) or window[0] == left[-n_left]
             right_is_stable = right_bytes == len(after) or window[-1] == right[n_right - 1]
             if left_is_stable and right_is_stable:
@@ -203,21 +207,22 @@ class TreeCodec:
                 break
         return n_tokens, n_bytes
 
-    def _merge(self, data: bytes) -> array:
-        """Plain BPE: merge the neighbours of lowest rank, leftmost first, while there are any."""
-        rank_of, size = self._ranks.get, len(data)
-        # The token that starts at a byte ends at ends[byte]; it has 0 once it is merged away.
-        ends, previous = list(range(1, size + 2)), list(range(-1, size))
-        pairs = ((rank_of(data[at : at + 2]), at, at + 2) for at in range(size - 1))
-        queue = [pair for pair in pairs if pair[0] is not None]
-        heapify(queue)
-        while queue:
-            _, start, end = heappop(queue)
-            middle = ends[start]
-            if not middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], previous[end] = end, 0, start
-            for low, high in ((previous[start], end), (start, ends[end])):
-                if low >= 0 and high <= size and (rank := rank_of(data[low:high])) is not None:
-                    heappush(queue, (rank, low, high))
-        return array("i", [rank_of(data[at : ends[at]]) for at in range(size) if ends[at]])
+
+def merge_bytes(data: bytes, ranks: Mapping[bytes, int]) -> array:
+    """Plain BPE: merge the neighbours of lowest rank, leftmost first, while there are any."""
+    rank_of, size = ranks.get, len(data)
+    # The token that starts at a byte ends at ends[byte]; it has 0 once it is merged away.
+    ends, previous = list(range(1, size + 2)), list(range(-1, size))
+    pairs = ((rank_of(data[at : at + 2]), at, at + 2) for at in range(size - 1))
+    queue = [pair for pair in pairs if pair[0] is not None]
+    heapify(queue)
+    while queue:
+        _, start, end = heappop(queue)
+        middle = ends[start]
+        if not middle or ends[middle] != end:
+            continue
+        ends[start], ends[middle], previous[end] = end, 0, start
+        for low, high in ((previous[start], end), (start, ends[end])):
+            if low >= 0 and high <= size and (rank := rank_of(data[low:high])) is not None:
+                heappush(queue, (rank, low, high))
+    return array("i", [rank_of(data[at : ends[at]]) for at in range(size) if ends[at]])
