@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages of the labelled documents, and drop texts without a main one.
 
     Null and empty texts and those without letters go. A null ``lang`` only keeps a row out of the
-    training; if no row has one, nothing can be judged and all stay. Repeated rows share their fate.
+    training; if no row has one, nothing can be told and all stay. Repeated rows share their fate.
     """
     docs = spread(docs)
     return keep_identified(docs, learn_languages(docs))
@@ -34,7 +34,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document that was nothing but boilerplate goes. Null and empty texts pass unchanged, and rows
     without a source form one site. Copies count as one page, and are left to the next stage.
     """
-    pages = docs.select(F.struct("*").alias("given"), "text")
+    # The other columns travel as one value, where the operator's own cannot replace them.
+    pages = docs.select(F.struct("*").withField("text", F.lit("")).alias("given"), "text")
     cleaned = remove_boilerplate(pages, F.col("given.source"), copies_count_once=True)
     cleaned = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
     updated = F.col("given").withField("text", F.col("text"))

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import bag, odd_rows, row, untouched, with_clashes
 from txnlab.llm.boilerplate import host_of, remove_boilerplate
+from txnlab.session import using_setting
 
 
 @pytest.mark.parametrize("max_broadcast_lines", [1000, 0])
@@ -45,6 +46,17 @@ def test_copies_can_count_as_one_page(documents):
     assert {x["text"] for x in found} == {"copied", *"0123"}
 
 
+def test_a_host_of_copies_is_spread_over_the_tasks(spark, documents):
+    with (
+        using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        using_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        docs = documents(["same"] * 9000).withColumn("tags", F.create_map("lang", "source"))
+        cleaned = remove_boilerplate(docs, F.col("source"), max_broadcast_lines=0)
+        sizes = cleaned.groupBy(F.spark_partition_id()).sum("n_lines_removed").collect()
+    assert sum(size for _, size in sizes) == 9000 and max(size for _, size in sizes) < 3000
+
+
 def test_no_rows(documents):
     assert remove_boilerplate(documents([]), F.col("source")).collect() == []
 

@@ -1,8 +1,11 @@
 """Line deduplication by site: a line that many of a host's pages carry is not their content."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlab.functions.values import column
 from txnlab.llm.frames import let, salted_join, stored, unused_name, whole_text
 from txnlab.schemas import require_columns
 from txnlab.sources.workspace import scratch_folder
@@ -84,8 +87,8 @@ def remove_boilerplate(
     if (boilerplate.agg(F.sum(F.size(lines))).first()[0] or 0) <= max_broadcast_lines:
         pages = pages.join(F.broadcast(boilerplate), site, "left")
     else:
-        page = F.struct(*(name for name in ("doc_id", "text") if name in docs.columns))
-        pages = salted_join(pages, boilerplate, site, n_pages, page, "left")
+        hashable = (column(x) for x, kind in docs.dtypes if not re.search("map<|variant", kind))
+        pages = salted_join(pages, boilerplate, site, n_pages, F.struct(*hashable), "left")
 
     all_lines = F.split(whole_text(), "\n")
     own_lines = F.filter(all_lines, lambda line: ~_is_listed(_line_hash(line), F.col(lines)))
