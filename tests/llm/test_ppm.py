@@ -51,7 +51,8 @@ def test_scores_equal_a_sequential_coder_whether_broadcast_or_joined(documents,
     model, coder = ppm.train_ppm(documents(training), order), SequentialPpm(training, order)
     found = sorted(ppm.score_documents(documents(texts), model).collect())
     assert [x["score"] for x in found] == pytest.approx(list(map(coder.score, texts)))
-    assert sorted(ppm.score_documents(documents(texts), model, 0).collect()) == found
+    for limit in (0, min(table.count() for table in model.tables.values())):
+        assert sorted(ppm.score_documents(documents(texts), model, limit).collect()) == found
     for contexts, _ in events("takó ta", order):
         assert sum(coder.probability(contexts, x) for x in range(256)) == pytest.approx(1)
 

@@ -1,7 +1,7 @@
 """Brings a model's tables to the texts that it scores, whatever the size of the model."""
 
 import functools
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from txnlab.llm.frames import count_shards, stored, type_of, valid_text
 from txnlab.llm.texts import BYTES_AT_ONCE, small_batches
 
-# Rows of a few numbers each: at most about 150 MB.
-MAX_BROADCAST_ROWS = 7_000_000
+# Rows of a few numbers each: about 100 MB, and never more than 180.
+MAX_BROADCAST_ROWS = 8_000_000
 
 _SHARD_BYTES = 2**23
 
@@ -33,52 +33,64 @@ def look_up(table: Table, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
 def map_with_tables(
     docs: DataFrame,
     tables: Mapping[str, DataFrame],
-    needed_keys: Callable[[pa.Array], Mapping[str, np.ndarray]],
+    needed_keys: Callable[[pa.Array, str], np.ndarray],
     compute: Callable[[pa.Array, Mapping[str, Table]], Mapping[str, np.ndarray]],
     result_columns: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Each row's ``doc_id`` and the columns that ``compute`` gives for its text.
 
-    The tables hold a unique long ``key`` and counts. If they are measured to be small,
-    they are broadcast. Otherwise documents are dealt into shards, and a join fetches for each shard
-    just the rows that ``needed_keys`` names. Both ways give the same result.
+    The tables hold a unique long ``key`` and counts. The smallest are broadcast, for as long as
+    their measured rows stay within ``max_broadcast_rows``. For any others, documents are dealt into
+    shards, and a join fetches for each shard just the rows that ``needed_keys`` names. The result
+    is the same either way.
     """
     docs = docs.select("doc_id", valid_text().alias("text"))
     schema = f"doc_id {type_of(docs, 'doc_id')}, {result_columns}"
-
-    def results(batches: Iterator[pa.RecordBatch], local: Mapping) -> Iterator[pa.RecordBatch]:
+    shared, room = {}, max_broadcast_rows
+    for n_rows, name in sorted((table.count(), name) for name, table in tables.items()):
+        room -= n_rows
+        if room >= 0:
+            table = _sorted_columns(tables[name].toArrow())
+            shared[name] = docs.sparkSession.sparkContext.broadcast(table)
+
+    def results(batches: Iterable[pa.RecordBatch], **fetched: Table) -> Iterator[pa.RecordBatch]:
+        local = fetched | {name: table.value for name, table in shared.items()}
         for batch in small_batches(batches, BYTES_AT_ONCE // 2):
             yield pa.record_batch({"doc_id": batch["doc_id"], **compute(batch["text"], local)})
 
-    if sum(table.count() for table in tables.values()) <= max_broadcast_rows:
-        broadcast = docs.sparkSession.sparkContext.broadcast
-        shared = {name: broadcast(_sorted_columns(table.toArrow())) for name, table in tables.items()}
-
-        def with_whole_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return results(batches, {name: table.value for name, table in shared.items()})
+    large = {name: table for name, table in tables.items() if name not in shared}
+    try:
+        if large:
+            return stored(_map_shards(docs, large, needed_keys, results, schema), "scores")
+        return stored(docs.mapInArrow(results, schema), "scores")
+    finally:
+        for table in shared.values():
+            table.destroy()
 
-        try:
-            return stored(docs.mapInArrow(with_whole_tables, schema), "scores")
-        finally:
-            for table in shared.values():
-                table.destroy()
 
+def _map_shards(
+    docs: DataFrame,
+    tables: Mapping[str, DataFrame],
+    needed_keys: Callable[[pa.Array, str], np.ndarray],
+    results: Callable[..., Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """A key is requested once per shard, so even the commonest is no burden to the join."""
     columns = {name: table.columns for name, table in tables.items()}
 
     def request(shard: pa.Table) -> pa.Table:
-        needed = needed_keys(shard["text"].combine_chunks())
-        keys = np.concatenate([needed[name] for name in columns])
-        table_nos = np.repeat(np.arange(len(columns)), [len(needed[name]) for name in columns])
-        shards = pa.repeat(shard["shard"][0], len(keys))
-        return pa.table({"shard": shards, "table_no": table_nos, "key": keys})
+        needed = [needed_keys(shard["text"].combine_chunks(), name) for name in columns]
+        table_nos = np.repeat(np.arange(len(needed)), list(map(len, needed)))
+        shards = pa.repeat(shard["shard"][0], len(table_nos))
+        return pa.table({"shard": shards, "table_no": table_nos, "key": np.concatenate(needed)})
 
     def score(shard: pa.Table, rows: pa.Table) -> pa.Table:
-        local = {
+        fetched = {
             name: _sorted_columns(rows.select(own).filter(pc.equal(rows["table_no"], no)))
             for no, (name, own) in enumerate(columns.items())
         }
-        return pa.Table.from_batches(results(shard.to_batches(), local))
+        return pa.Table.from_batches(results(shard.to_batches(), **fetched))
 
     shard_no = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count_shards(docs, _SHARD_BYTES)))
     shards = docs.withColumn("shard", shard_no).groupBy("shard")
@@ -86,7 +98,7 @@ def map_with_tables(
     entries = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
     requests = shards.applyInArrow(request, "shard long, table_no long, key long")
     fetched = requests.join(entries, ["table_no", "key"])
-    return stored(shards.cogroup(fetched.groupBy("shard")).applyInArrow(score, schema), "scores")
+    return shards.cogroup(fetched.groupBy("shard")).applyInArrow(score, schema)
 
 
 def _sorted_columns(rows: pa.Table) -> Table:

@@ -11,7 +11,7 @@ once for each longer context in which it was new, just as sequential training wo
 """
 
 import functools
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from txnlab.llm.frames import stored, valid_text
 from txnlab.llm.model_tables import MAX_BROADCAST_ROWS, Table, look_up, map_with_tables
-from txnlab.llm.texts import BYTES_AT_ONCE, Words, run_sums, small_batches, split_words, utf8_view
+from txnlab.llm.texts import (
+    BYTES_AT_ONCE,
+    Words,
+    byte_slices,
+    run_sums,
+    small_batches,
+    split_words,
+    utf8_view,
+)
 from txnlab.schemas import require_columns
 from txnlab.sources import filesystem
 from txnlab.sources.workspace import new_folder, scratch_folder
@@ -260,12 +268,15 @@ def _scores(texts: pa.Array, tables: Mapping[str, Table], model: PpmModel) -> di
     }
 
 
-def _needed_keys(texts: pa.Array, order: int) -> dict[str, np.ndarray]:
-    def distinct(parts: Iterator[np.ndarray]) -> np.ndarray:
+def _needed_keys(texts: pa.Array, table: str, order: int) -> np.ndarray:
+    """The different keys that scoring the texts may look up in one of the model's tables."""
+
+    def distinct(parts: Iterable[np.ndarray]) -> np.ndarray:
         return pa.chunked_array([pc.unique(part) for part in parts]).unique().to_numpy()
 
-    words = _words(texts)
-    longest = distinct(keys for keys, _ in _paths(words, order))
-    symbols = distinct(_suffix(longest, length) for length in range(1, order + 2))
-    hashes = words.hashes().view(np.int64)
-    return {"symbols": symbols, "contexts": distinct([symbols >> 8]), "words": distinct([hashes])}
+    slices = (_words(texts[part]) for part in byte_slices(texts))
+    if table == "words":
+        return distinct(words.hashes().view(np.int64) for words in slices)
+    longest = distinct(keys for words in slices for keys, _ in _paths(words, order))
+    symbols = (_suffix(longest, length) for length in range(1, order + 2))
+    return distinct(symbols if table == "symbols" else (keys >> 8 for keys in symbols))
