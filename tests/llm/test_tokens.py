@@ -83,6 +83,14 @@ def test_every_seam_is_mended(tokenizer_dir, name, leaf_size):
         assert encoder.encode(text).tolist() == encoding.encode_ordinary(text)
 
 
+def test_every_character_splits_as_in_the_library_whatever_its_unicode_version(ranks):
+    encoder, encoding = TreeCodec(ranks), library(ranks)
+    for first in (*range(0, 0xD800, 2048), *range(0xE000, 0x40000, 2048), 0xE0000):
+        # The apostrophe goes with the s after a letter or digit, and with any other sign before it.
+        text = "".join(f"{chr(point)}'s " for point in range(first, first + 2048))
+        assert encoder.encode(text).tolist() == encoding.encode_ordinary(text), hex(first)
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),

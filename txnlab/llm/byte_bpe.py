@@ -37,6 +37,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A leaf has at most this many characters when encoding, and this many tokens when decoding.
 LEAF_SIZE = 1024
 
+# No version of Unicode will ever assign this code point.
+_UNASSIGNED = 0xFFFF
+
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
     """The tokens and ids of a ``.tiktoken`` file, by default the 50k one in ``$TOKENIZER_DIR``."""
@@ -117,6 +120,33 @@ def _shared_codec(
     return lambda: TreeCodec(shared.value, pattern, leaf_size)
 
 
+def _word_finder(pattern: str) -> Callable[[str], list[str]]:
+    """Finds the matches of a split pattern as tiktoken does.
+
+    ``regex`` may know a later Unicode. Its newest letters and digits are unassigned to tiktoken, so
+    an unassigned code point stands in for them while a text is split.
+    """
+    every = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    assigned = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", every)
+    as_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("", pat_str=r"\p{Cn}", mergeable_ranks=as_bytes, special_tokens={})
+    is_newer = np.zeros(len(every), bool)
+    is_newer[_code_points(bytes(probe.encode_ordinary(assigned)).decode())] = True
+    compiled = regex.compile(pattern)
+
+    def find_words(text: str) -> list[str]:
+        if text.isascii() or not is_newer[points := _code_points(text)].any():
+            return compiled.findall(text)
+        masked = np.where(is_newer[points], _UNASSIGNED, points).tobytes().decode("utf-32-le")
+        return [text[match.start() : match.end()] for match in compiled.finditer(masked)]
+
+    return find_words
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 class _Split(NamedTuple):
     """The matches of the split pattern in one text, and the character at which each starts."""
 
@@ -138,7 +168,7 @@ class TreeCodec:
     ):
         self._ranks, self._leaf_size = ranks, leaf_size
         self._tokens = {no: token for token, no in ranks.items()}
-        self._find_words = regex.compile(pattern).findall
+        self._find_words = _word_finder(pattern)
         # The short, uncut words inside a leaf are merged by compiled code, and remembered.
         plain = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self._whole_words = Memo(lambda word: array("i", plain.encode_ordinary(word)).tobytes())
