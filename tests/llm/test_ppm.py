@@ -2,10 +2,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import lower_words_of, odd_rows, prose
 from txnlab.llm import ppm
+from txnlab.llm.model_tables import map_with_tables
 
 END = 255
 
@@ -51,7 +53,8 @@ def test_scores_equal_a_sequential_coder_whether_broadcast_or_joined(documents,
     model, coder = ppm.train_ppm(documents(training), order), SequentialPpm(training, order)
     found = sorted(ppm.score_documents(documents(texts), model).collect())
     assert [x["score"] for x in found] == pytest.approx(list(map(coder.score, texts)))
-    for limit in (0, min(table.count() for table in model.tables.values())):
+    sizes = [table.count() for table in model.tables.values()]
+    for limit in (0, min(sizes), sum(sizes) - 1):
         assert sorted(ppm.score_documents(documents(texts), model, limit).collect()) == found
     for contexts, _ in events("takó ta", order):
         assert sum(coder.probability(contexts, x) for x in range(256)) == pytest.approx(1)
@@ -79,6 +82,23 @@ def test_odd_rows_and_a_stored_model_that_prefers_unseen_prose(spark, odd_docume
     assert fluent["bits_per_byte"] < 2 < 5 < jumbled["bits_per_byte"]
 
 
+def test_the_commonest_rows_are_broadcast_and_just_the_missing_ones_fetched(spark, documents):
+    def table(n_rows):
+        return spark.range(n_rows).selectExpr("id AS key", "shiftleft(1L, int(id)) AS count")
+
+    def missing_keys(texts, tables):
+        yield "large", np.array([3, 99])
+
+    def held_keys(texts, tables):
+        parts = {name: [part["key"].tolist() for part in own] for name, own in tables.items()}
+        return {name: [parts[name]] * len(texts) for name in ("small", "large")}
+
+    tables = {"large": table(40), "small": table(2)}
+    columns = "small array<array<long>>, large array<array<long>>"
+    found = map_with_tables(documents(["a"]), tables, missing_keys, held_keys, columns, 5)
+    assert found.collect() == [(0, [[0, 1]], [[37, 38, 39], [3]])]
+
+
 def test_no_rows(documents):
     model = ppm.train_ppm(documents([]))
     assert ppm.score_documents(documents([]), model).collect() == []

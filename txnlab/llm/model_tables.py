@@ -1,12 +1,17 @@
-"""Brings a model's tables to the texts that it scores, whatever the size of the model."""
+"""Brings a model's tables to the texts that it scores, whatever the size of the model.
+
+Most lookups fall on a small part of a model. So its commonest rows are broadcast, up to a fixed
+number, and only the rare rows that a shard of documents needs are fetched for it by a join.
+"""
 
 import functools
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlab.llm.frames import count_shards, stored, type_of, valid_text
@@ -17,62 +22,98 @@ MAX_BROADCAST_ROWS = 8_000_000
 
 _SHARD_BYTES = 2**23
 
-# The columns of a table by name, in the order of its column ``key``.
-Table = dict[str, np.ndarray]
+# Some rows of a table: their columns by name, in the order of the column ``key``.
+Rows = dict[str, np.ndarray]
+
+# What a task holds of a table, in parts that share no key.
+Table = list[Rows]
 
 
-def look_up(table: Table, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
+def look_up(table: Table, keys: np.ndarray, *columns: str) -> np.ndarray:
     """The values of some columns at ``keys``, and 0 for a key that the table lacks."""
-    if not len(table["key"]):
-        return [np.zeros(len(keys), np.int64) for _ in columns]
-    places = np.searchsorted(table["key"][:-1], keys)
-    found = table["key"][places] == keys
-    return [table[column][places].astype(np.int64) * found for column in columns]
+    result = np.zeros((len(columns), len(keys)), np.int64)
+    for part in (part for part in table if len(part["key"])):
+        places = np.searchsorted(part["key"][:-1], keys)
+        found = part["key"][places] == keys
+        for values, column in zip(result, columns, strict=True):
+            values += part[column][places].astype(np.int64) * found
+    return result
 
 
 def map_with_tables(
     docs: DataFrame,
     tables: Mapping[str, DataFrame],
-    needed_keys: Callable[[pa.Array, str], np.ndarray],
+    missing_keys: Callable[[pa.Array, Mapping[str, Table]], Iterable[tuple[str, np.ndarray]]],
     compute: Callable[[pa.Array, Mapping[str, Table]], Mapping[str, np.ndarray]],
     result_columns: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Each row's ``doc_id`` and the columns that ``compute`` gives for its text.
 
-    The tables hold a unique long ``key`` and counts. The smallest are broadcast, for as long as
-    their measured rows stay within ``max_broadcast_rows``. For any others, documents are dealt into
-    shards, and a join fetches for each shard just the rows that ``needed_keys`` names. The result
-    is the same either way.
+    A table has a unique long ``key`` and then counts, of which the first says how common the key
+    is. At most ``max_broadcast_rows`` of all tables' rows are broadcast. Given texts and those
+    rows, ``missing_keys`` names, by table, the other keys that ``compute`` may look up. The bound
+    has no effect on the result.
     """
     docs = docs.select("doc_id", valid_text().alias("text"))
     schema = f"doc_id {type_of(docs, 'doc_id')}, {result_columns}"
-    shared, room = {}, max_broadcast_rows
-    for n_rows, name in sorted((table.count(), name) for name, table in tables.items()):
-        room -= n_rows
-        if room >= 0:
-            table = _sorted_columns(tables[name].toArrow())
-            shared[name] = docs.sparkSession.sparkContext.broadcast(table)
+    shared, rare = {}, {}
+    for name, level in _lowest_broadcast_levels(tables, max_broadcast_rows).items():
+        is_common = _level(tables[name]) >= level
+        common = _sorted_columns(tables[name].where(is_common).toArrow())
+        shared[name] = docs.sparkSession.sparkContext.broadcast(common)
+        if level:
+            rare[name] = tables[name].where(~is_common)
+
+    def held(**fetched: Table) -> dict[str, Table]:
+        return {name: [rows.value, *fetched.get(name, ())] for name, rows in shared.items()}
+
+    def missing(texts: pa.Array) -> Iterable[tuple[str, np.ndarray]]:
+        return missing_keys(texts, held())
 
     def results(batches: Iterable[pa.RecordBatch], **fetched: Table) -> Iterator[pa.RecordBatch]:
-        local = fetched | {name: table.value for name, table in shared.items()}
+        local = held(**fetched)
         for batch in small_batches(batches, BYTES_AT_ONCE // 2):
             yield pa.record_batch({"doc_id": batch["doc_id"], **compute(batch["text"], local)})
 
-    large = {name: table for name, table in tables.items() if name not in shared}
     try:
-        if large:
-            return stored(_map_shards(docs, large, needed_keys, results, schema), "scores")
+        if rare:
+            return stored(_map_shards(docs, rare, missing, results, schema), "scores")
         return stored(docs.mapInArrow(results, schema), "scores")
     finally:
-        for table in shared.values():
-            table.destroy()
+        for rows in shared.values():
+            rows.destroy()
+
+
+def _level(table: DataFrame) -> Column:
+    """How common a row is, from 0 to 252: four steps for each doubling of its first count."""
+    return F.floor(4 * F.log2(F.greatest(table.columns[1], F.lit(1))))
+
+
+def _lowest_broadcast_levels(tables: Mapping[str, DataFrame], room: int) -> dict[str, int]:
+    """Per table, the level from which its rows fit an even share of ``room``; 0 if they all do.
+
+    What a smaller table leaves of its share goes to the larger ones.
+    """
+    levels = (table.select(F.lit(name), _level(table)) for name, table in tables.items())
+    levels = functools.reduce(DataFrame.union, levels).toDF("name", "level")
+    sizes = {name: Counter() for name in tables}
+    for name, level, n_rows in levels.groupBy("name", "level").count().collect():
+        sizes[name][level] = n_rows
+
+    lowest = {}
+    for name in sorted(sizes, key=lambda name: sizes[name].total()):
+        share, level, n_rows = max(room, 0) // (len(sizes) - len(lowest)), 0, sizes[name].total()
+        while n_rows > share:
+            level, n_rows = level + 1, n_rows - sizes[name][level]
+        lowest[name], room = level, room - n_rows
+    return lowest
 
 
 def _map_shards(
     docs: DataFrame,
     tables: Mapping[str, DataFrame],
-    needed_keys: Callable[[pa.Array, str], np.ndarray],
+    missing: Callable[[pa.Array], Iterable[tuple[str, np.ndarray]]],
     results: Callable[..., Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
@@ -80,14 +121,17 @@ def _map_shards(
     columns = {name: table.columns for name, table in tables.items()}
 
     def request(shard: pa.Table) -> pa.Table:
-        needed = [needed_keys(shard["text"].combine_chunks(), name) for name in columns]
+        batches = small_batches(shard.to_batches())
+        named = [part for batch in batches for part in missing(batch["text"])]
+        parts = ([keys for name, keys in named if name == own] for own in columns)
+        needed = [pa.chunked_array(own, pa.int64()).unique() for own in parts]
         table_nos = np.repeat(np.arange(len(needed)), list(map(len, needed)))
         shards = pa.repeat(shard["shard"][0], len(table_nos))
-        return pa.table({"shard": shards, "table_no": table_nos, "key": np.concatenate(needed)})
+        return pa.table({"shard": shards, "table_no": table_nos, "key": pa.concat_arrays(needed)})
 
     def score(shard: pa.Table, rows: pa.Table) -> pa.Table:
         fetched = {
-            name: _sorted_columns(rows.select(own).filter(pc.equal(rows["table_no"], no)))
+            name: [_sorted_columns(rows.select(own).filter(pc.equal(rows["table_no"], no)))]
             for no, (name, own) in enumerate(columns.items())
         }
         return pa.Table.from_batches(results(shard.to_batches(), **fetched))
@@ -101,7 +145,7 @@ def _map_shards(
     return shards.cogroup(fetched.groupBy("shard")).applyInArrow(score, schema)
 
 
-def _sorted_columns(rows: pa.Table) -> Table:
+def _sorted_columns(rows: pa.Table) -> Rows:
     """Counts are held in the smallest type that fits them."""
     order = np.argsort(rows["key"].to_numpy())
     columns = {"key": rows["key"].to_numpy()[order]}

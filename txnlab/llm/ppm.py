@@ -11,7 +11,7 @@ once for each longer context in which it was new, just as sequential training wo
 """
 
 import functools
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +22,7 @@ from pyspark.sql import functions as F
 
 from txnlab.llm.frames import stored, valid_text
 from txnlab.llm.model_tables import MAX_BROADCAST_ROWS, Table, look_up, map_with_tables
-from txnlab.llm.texts import (
-    BYTES_AT_ONCE,
-    Words,
-    byte_slices,
-    run_sums,
-    small_batches,
-    split_words,
-    utf8_view,
-)
+from txnlab.llm.texts import BYTES_AT_ONCE, Words, run_sums, small_batches, split_words, utf8_view
 from txnlab.schemas import require_columns
 from txnlab.sources import filesystem
 from txnlab.sources.workspace import new_folder, scratch_folder
@@ -116,7 +108,7 @@ def score_documents(
     return map_with_tables(
         docs,
         model.tables,
-        functools.partial(_needed_keys, order=model.order),
+        functools.partial(_missing_keys, order=model.order),
         functools.partial(_scores, model=model._replace(tables={})),
         "n_tokens long, n_known long, base_score double, score double, bits_per_byte double",
         max_broadcast_rows,
@@ -268,15 +260,23 @@ def _scores(texts: pa.Array, tables: Mapping[str, Table], model: PpmModel) -> di
     }
 
 
-def _needed_keys(texts: pa.Array, table: str, order: int) -> np.ndarray:
-    """The different keys that scoring the texts may look up in one of the model's tables."""
+def _missing_keys(
+    texts: pa.Array, tables: Mapping[str, Table], order: int
+) -> Iterator[tuple[str, np.ndarray]]:
+    """The keys that scoring the texts may look up beyond those in ``tables``, by table.
 
-    def distinct(parts: Iterable[np.ndarray]) -> np.ndarray:
-        return pa.chunked_array([pc.unique(part) for part in parts]).unique().to_numpy()
+    A path whose symbol is at hand cannot escape, so its shorter forms are not asked for.
+    """
+
+    def lacking(table: str, keys: np.ndarray, column: str) -> np.ndarray:
+        keys = np.sort(pc.unique(keys))
+        return keys[look_up(tables[table], keys, column)[0] == 0]
 
-    slices = (_words(texts[part]) for part in byte_slices(texts))
-    if table == "words":
-        return distinct(words.hashes().view(np.int64) for words in slices)
-    longest = distinct(keys for words in slices for keys, _ in _paths(words, order))
-    symbols = (_suffix(longest, length) for length in range(1, order + 2))
-    return distinct(symbols if table == "symbols" else (keys >> 8 for keys in symbols))
+    words = _words(texts)
+    yield "words", lacking("words", words.hashes().view(np.int64), "count")
+    for keys, _ in _paths(words, order):
+        keys = pc.unique(keys).to_numpy()
+        for length in range(order + 1, 0, -1):
+            yield "contexts", lacking("contexts", _suffix(keys, length) >> 8, "total")
+            keys = lacking("symbols", _suffix(keys, length), "count")
+            yield "symbols", keys
