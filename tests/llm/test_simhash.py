@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.samples import bag, lower_words_of, odd_rows, prose, untouched
+from txnlab.llm import simhash as simhash_module
 from txnlab.llm.components import smallest_reachable
 from txnlab.llm.gray_index import linked_groups
 from txnlab.llm.simhash import drop_near_copies, find_near_copies, gray_rank, group_fingerprints
@@ -67,6 +68,20 @@ def test_splitting_crowded_cells_loses_no_link(frame, max_cell_size):
     assert [x["root"] for x in found] == by_all_pairs(fingerprints)
 
 
+def test_a_crowd_that_its_blocks_unite_is_not_searched_in_pairs_of_blocks(spark, monkeypatch):
+    searched, links = [], simhash_module._links
+
+    def counted_links(cells, max_distance):
+        searched.append(cells.count())
+        return links(cells, max_distance)
+
+    monkeypatch.setattr(simhash_module, "_links", counted_links)
+    crowd = spark.range(4096).selectExpr("id AS key", "id % 64 + (id DIV 64 << 20) AS fingerprint")
+    found = group_fingerprints(crowd, max_cell_size=100)
+    assert found.groupBy("root").count().collect() == [(0, 4096)]
+    assert searched[1] == 0
+
+
 def test_neighbours_by_gray_rank_differ_in_one_bit(spark):
     patterns = spark.range(64).select(F.shiftleft("id", 58).alias("bits"))
     ordered = np.array([x["bits"] for x in patterns.orderBy(gray_rank(F.col("bits"))).collect()])

@@ -3,6 +3,9 @@
 Equal fingerprints are merged first. The different ones are dealt into cells of bounded size so that
 any two near ones meet in some cell, and each cell is searched through a Gray-order index. A cell
 reports at most one link per fingerprint, never all pairs, and Spark joins these into components.
+
+A large group of near copies crowds its cells. These are first searched block by block, which unites
+nearly all of the group. Only the strays that remain are then taken to the other blocks.
 """
 
 import functools
@@ -68,8 +71,8 @@ def group_fingerprints(
     )
     with scratch_folder(rows.sparkSession) as folder:
         merged = stored(merged, "fingerprints", folder)
-        cells = _bounded_cells(merged.drop("n_rows"), max_distance, max_cell_size, folder)
-        roots = smallest_reachable(_links(cells, max_distance), folder).toDF("key", "root")
+        links = _spanning_links(merged.drop("n_rows"), max_distance, max_cell_size, folder)
+        roots = smallest_reachable(links, folder).toDF("key", "root")
         groups = merged.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
         return stored(groups, "fingerprint-groups")
 
@@ -150,8 +153,11 @@ def _cell_masks(n_fingerprints: int, max_distance: int, max_cell_size: int) -> l
     return [int(np.concatenate(chosen).sum()) for chosen in combinations(parts, n_agreeing)]
 
 
-def _bounded_cells(rows: DataFrame, max_distance: int, max_size: int, folder: str) -> DataFrame:
-    """Copy fingerprints into cells, each of those that show one ``pattern`` under one ``mask``."""
+def _spanning_links(rows: DataFrame, max_distance: int, max_size: int, folder: str) -> DataFrame:
+    """Links between keys that connect whatever the pairs of near fingerprints connect.
+
+    Fingerprints are copied into cells, each of those that show one ``pattern`` under one ``mask``.
+    """
     masks = F.lit(_cell_masks(rows.count(), max_distance, max_size)).cast("array<long>")
     rows = rows.withColumn("mask", F.explode(masks))
     rows = rows.withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
@@ -160,27 +166,52 @@ def _bounded_cells(rows: DataFrame, max_distance: int, max_size: int, folder: st
 
     whole = rows.withColumns({"block": F.lit(0), "partner": F.lit(0)})
     if crowded.isEmpty():
-        return whole
-    cut = _paired_blocks(rows.join(crowded, _CELL, "left_semi"), max_distance, max_size // 2)
-    return whole.join(crowded, _CELL, "left_anti").unionByName(cut)
+        return _links(whole, max_distance)
+
+    crowds, block_size = rows.join(crowded, _CELL, "left_semi"), max_size // 2
+    blocks = _in_blocks(crowds, max_size).withColumn("partner", F.col("block"))
+    cells = whole.join(crowded, _CELL, "left_anti").unionByName(blocks)
+    roots = smallest_reachable(_links(cells, max_distance), folder).toDF("key", "root")
+    members = _in_blocks(_with_strays(crowds, roots, folder), block_size, F.col("stray"))
+    return roots.union(_links(_paired_blocks(members, max_distance), max_distance))
+
 
+def _in_blocks(crowds: DataFrame, size: int, *first_by: Column) -> DataFrame:
+    """Cut each cell's Gray order into numbered blocks: the top level of the index."""
+    numbered = sorted_position(crowds, [*first_by, gray_rank(F.col("fingerprint"))], _CELL)
+    return numbered.select(*crowds.columns, F.floor(F.col("pos") / size).alias("block"))
 
-def _paired_blocks(crowds: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """Replace crowded cells with pairs of blocks of their Gray order: the index's top level.
 
-    A fingerprint meets its own block, and each other one whose shared bits are near enough.
+def _with_strays(crowds: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+    """Mark as ``stray`` the fingerprints that are not yet in the largest group of their cell."""
+    grouped = crowds.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    sizes = grouped.groupBy(*_CELL, "root").count()
+    largest = sizes.groupBy(_CELL).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    grouped = grouped.join(stored(largest, "largest-groups", folder), _CELL)
+    return grouped.select(*crowds.columns, (F.col("root") != F.col("largest")).alias("stray"))
+
+
+def _paired_blocks(members: DataFrame, max_distance: int) -> DataFrame:
+    """Copy fingerprints into the pairs of blocks that can still join two groups.
+
+    One of the two must hold a stray. A fingerprint meets only blocks whose shared bits are near.
     """
-    bits = F.col("fingerprint")
-    numbered = sorted_position(crowds, [gray_rank(bits)], _CELL)
-    members = numbered.select(*crowds.columns, F.floor(F.col("pos") / block_size).alias("own"))
-    blocks = members.groupBy(*_CELL, F.col("own").alias("met")).agg(
-        F.bit_and(bits).alias("in_all"), F.bit_or(bits).alias("in_any")
+    bits, has_stray = F.col("fingerprint"), F.col("has_stray")
+    blocks = members.groupBy(*_CELL, F.col("block").alias("met")).agg(
+        F.bit_and(bits).alias("in_all"),
+        F.bit_or(bits).alias("in_any"),
+        F.bool_or("stray").alias("has_stray"),
     )
-    meetings = blocks.select(*_CELL, F.col("met").alias("own")).join(blocks, _CELL)
+
+    def meet(visitors: DataFrame, visited: DataFrame) -> DataFrame:
+        return visitors.select(*_CELL, F.col("met").alias("block")).join(visited, _CELL)
+
+    unsettled = blocks.where(has_stray)
+    meetings = meet(blocks, unsettled).union(meet(unsettled, blocks.where(~has_stray)))
     differences = F.expr("bit_count((in_all & ~fingerprint) | (fingerprint & ~in_any))")
-    pair = F.least("own", "met").alias("block"), F.greatest("own", "met").alias("partner")
-    met = members.join(meetings, [*_CELL, "own"]).where(differences <= max_distance)
-    return met.select(*crowds.columns, *pair)
+    pair = F.least("block", "met").alias("block"), F.greatest("block", "met").alias("partner")
+    met = members.join(meetings, [*_CELL, "block"]).where(differences <= max_distance)
+    return met.select("key", bits, *_CELL, *pair)
 
 
 def _links(cells: DataFrame, max_distance: int) -> DataFrame:
