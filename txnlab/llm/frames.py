@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlab.llm.texts import BYTES_AT_ONCE, byte_slices
+from txnlab.operators.ordering import with_row_key
 from txnlab.session import shuffle_partitions, using_setting
 from txnlab.sources import filesystem
 from txnlab.sources.workspace import shared_folder, stored_table
@@ -77,10 +78,25 @@ def map_texts(
     return per_text(valid_text())
 
 
-def count_shards(docs: DataFrame, shard_bytes: int) -> int:
-    """Into how many shards the documents must be dealt for each to get ``shard_bytes`` of text."""
-    n_bytes = docs.agg(F.sum(F.octet_length(whole_text()) + 64)).first()[0]
-    return math.ceil((n_bytes or 1) / shard_bytes)
+def ready_for_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's ``doc_id``, ``text`` and ``copy`` number, and how many shards the texts fill.
+
+    Identical rows that would overfill a shard get different copy numbers, so that a hash of the
+    three columns deals any table evenly. Only such rows are shuffled, and after being counted.
+    """
+    docs, row = docs.select("doc_id", "text"), F.xxhash64("doc_id", "text")
+    size = F.octet_length(whole_text()).cast("long") + 64
+    sizes = docs.groupBy(row.alias("row")).agg(
+        F.sum(size).alias("n_bytes"), (F.sum(size) - F.max(size) > shard_bytes).alias("overfills")
+    )
+    n_bytes, any_overfills = sizes.agg(F.sum("n_bytes"), F.bool_or("overfills")).first()
+    n_shards, numbered = math.ceil((n_bytes or 1) / shard_bytes), docs.withColumn("copy", F.lit(0))
+    if any_overfills:
+        hot, is_hot = stored(sizes.where("overfills"), "repeated-rows"), row == F.col("row")
+        copies = with_row_key(docs.join(hot, is_hot, "left_semi"))
+        copies = copies.select("doc_id", "text", "row_key.copy")
+        numbered = numbered.join(hot, is_hot, "left_anti").union(copies)
+    return numbered, n_shards
 
 
 def stored(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlab.llm.frames import count_shards, stored, type_of, valid_text
+from txnlab.llm.frames import ready_for_shards, stored, type_of, valid_text
 from txnlab.llm.texts import BYTES_AT_ONCE, small_batches
 
 # Rows of a few numbers each: about 100 MB, and never more than 180.
@@ -136,8 +136,9 @@ def _map_shards(
         }
         return pa.Table.from_batches(results(shard.to_batches(), **fetched))
 
-    shard_no = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count_shards(docs, _SHARD_BYTES)))
-    shards = docs.withColumn("shard", shard_no).groupBy("shard")
+    docs, n_shards = ready_for_shards(docs, _SHARD_BYTES)
+    shard_no = F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(n_shards))
+    shards = docs.select("doc_id", "text", shard_no.alias("shard")).groupBy("shard")
     numbered = (table.withColumn("table_no", F.lit(no)) for no, table in enumerate(tables.values()))
     entries = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
     requests = shards.applyInArrow(request, "shard long, table_no long, key long")

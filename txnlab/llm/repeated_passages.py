@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlab.llm.frames import count_shards, salted_join, stored, type_of, valid_text, whole_text
+from txnlab.llm.frames import ready_for_shards, salted_join, stored, type_of, valid_text, whole_text
 from txnlab.llm.hash_filter import hash_filter
 from txnlab.llm.texts import (
     Words,
@@ -65,10 +65,11 @@ def remove_repeated_passages(
     require_columns(docs, ["doc_id", "text"])
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, not {window_words}")
-    shard = F.pmod(F.xxhash64(*_KEY), F.lit(count_shards(docs, shard_bytes))).alias("shard")
+    docs, n_shards = ready_for_shards(docs, shard_bytes)
+    shard = F.pmod(F.xxhash64(*_KEY), F.lit(n_shards)).alias("shard")
     docs = docs.select(
         "doc_id",
-        F.xxhash64("doc_id").alias("id_hash"),
+        F.xxhash64("doc_id", "copy").alias("id_hash"),
         F.xxhash64(whole_text()).alias("text_hash"),
         valid_text().alias("text"),
     )
