@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,7 @@ from tests import awkward, by_hand
 from tests.by_hand import dicts
 from txnlab.functions.labels import LABELS
 from txnlab.functions.prompts import NARRATIVE_OPENING
+from txnlab.learning import trainer
 from txnlab.learning.checkpoints import AUTO, Checkpoints
 from txnlab.learning.encodings import CARD_FIELDS, PROMPT_LINES, Encoding
 from txnlab.learning.model import Classifier, find_model, load_model, save_model
@@ -63,6 +65,22 @@ def test_the_model_does_not_depend_on_partitioning(labelled, dropped):
     assert same(trained(labelled.coalesce(1)), trained(labelled.repartition(7)))
 
 
+def test_an_epoch_of_many_steps_reads_the_examples_once(spark, examples, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    watched = replace(examples, rows=examples.rows.mapInArrow(counted, examples.rows.schema))
+    schedule = Schedule(epochs=1, steps_per_epoch=9)
+    from_copy = fit(UNTRAINED, watched, schedule)
+    assert n_read.value == examples.n_examples
+    monkeypatch.setattr(trainer, "_FEW_STEPS", 9)
+    assert same(from_copy.model, fit(UNTRAINED, examples, schedule).model)
+
+
 def test_a_resumed_run_ends_with_the_same_model(spark, examples, straight, at):
     def run(**options):
         checkpoints = Checkpoints(spark, at("run"), every=2)

@@ -10,6 +10,7 @@ Shards depend only on the rows and the seed, and changes are summed as whole num
 therefore the same however the input is partitioned, after any task retry and after any restart.
 """
 
+import contextlib
 import dataclasses
 import hashlib
 import itertools
@@ -45,6 +46,9 @@ LOG_EVERY = 10
 # The changes of up to this many shards, each at most a model, are fetched without a shuffle.
 _FEW_SHARDS = 4
 
+# Up to this many steps each scan all examples. An epoch of more is first stored step by step.
+_FEW_STEPS = 8
+
 # Changes and losses are summed as whole multiples of these.
 _UNIT = 2.0**-30
 _LOSS_UNIT = 2.0**-20
@@ -215,9 +219,10 @@ def _steps(
         places = {step: (step - 1) % per_epoch for step in own_steps}
         if schedule.steps_per_epoch:
             rows = examples.rows.withColumn("pos", random_draw(**order))
-            rows = rows.withColumn("shard", pos % n_shards)
-            for step, place in places.items():
-                yield epoch, step, rows.where(draw_range(pos, per_epoch) == place)
+            rows = rows.withColumns({"shard": pos % n_shards, "place": draw_range(pos, per_epoch)})
+            with _readable_by_place(rows, len(places)) as rows:
+                for step, place in places.items():
+                    yield epoch, step, rows.where(F.col("place") == place)
         else:
             # Steps of an exact size need gapless positions, and are too many to each scan all rows.
             with working_copy(random_position(examples.rows, **order)) as rows:
@@ -227,6 +232,13 @@ def _steps(
                     yield epoch, step, rows.where(pos.between(first, first + step_size - 1))
 
 
+def _readable_by_place(rows: DataFrame, n_reads: int) -> contextlib.AbstractContextManager:
+    """``rows`` themselves for a few reads, and else a copy that is partitioned by ``place``."""
+    if n_reads <= _FEW_STEPS:
+        return contextlib.nullcontext(rows)
+    return working_copy(rows.repartition("place", "shard"), "place")
+
+
 def _take_step(
     model: Classifier, rows: DataFrame, n_shards: int, schedule: Schedule, step: int, n_steps: int
 ) -> tuple[Classifier, float, int]:

@@ -54,7 +54,7 @@ def scratch_folder(spark: SparkSession) -> contextlib.AbstractContextManager[str
 
 
 @contextlib.contextmanager
-def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
+def working_copy(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """``rows`` as a :func:`stored_table`, for the length of a ``with`` block."""
     with scratch_folder(rows.sparkSession) as folder:
-        yield stored_table(rows, f"{folder}/rows")
+        yield stored_table(rows, f"{folder}/rows", *partition_by)
