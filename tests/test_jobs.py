@@ -1,15 +1,18 @@
 import collections
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward, by_hand
 from tests.by_hand import bag
-from txnlab.functions.prompts import CHATML, TRANSCRIPT
+from txnlab.functions.prompts import CHATML, TRANSCRIPT, ChatTemplate
+from txnlab.operators.examples import select_examples, with_text
 from txnlab.operators.labelling import with_label
 from txnlab.plans.balance import balance_csv, balance_dataset
 from txnlab.plans.deliveries import balance_files, prepare_files
 from txnlab.plans.prepare import (
+    TEMPLATES_PER_SCAN,
     prepare_csv,
     prepare_for_templates,
     prepare_phased_csv,
@@ -178,6 +181,19 @@ def test_each_template_has_a_dataset_of_its_own(spark, cards, at):
     assert prepare_for_templates(with_label(cards), {}, at("none")).count() == 0
 
 
+def test_many_templates_are_stored_whole_and_compressed(spark, cards, at):
+    labelled, numbers = with_label(cards), range(TEMPLATES_PER_SCAN + 1)
+    templates = {f"{number:02}": ChatTemplate(text_start=f"<{number}>") for number in numbers}
+    stored = prepare_for_templates(labelled, templates, at("out"))
+    assert stored.count() == len(templates) * len(CARDS)
+    for name, template in templates.items():
+        alone = read_dataset(spark, template_dataset(at("out"), name)).collect()
+        expected = select_examples(with_text(labelled, template)).collect()
+        assert bag(alone) == bag((name, *row) for row in expected)
+    footers = map(pq.read_metadata, Path(at("out")).rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
 def test_refused_files_and_bad_records_are_reported(spark, delivered, at, caplog):
     caplog.set_level("INFO", "txnlab")
     prepare_files(*delivered, at("out"))

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from txnlab.functions.prompts import CHATML
 from txnlab.learning.model import Classifier
-from txnlab.plans import batches
+from txnlab.operators.labelling import with_label
+from txnlab.plans import batches, prepare
 from txnlab.queries import labels, prompts, sampling, tokens
 from txnlab.sources.tables import read_table
 
@@ -71,6 +73,27 @@ def test_stored_batches_shuffle_neither_texts_nor_ids(spark, data_dir, plan_of,
     assert shuffled and not re.search("text#|input_ids#", " ".join(shuffled))
 
 
+@pytest.mark.parametrize(("n_templates", "per_scan"), [(3, [3]), (10, [8, 2])])
+def test_texts_reach_their_templates_files_unsorted(
+    spark, cards, at, plan_of, monkeypatch, n_templates, per_scan
+):
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    n_parts, write, before = [], prepare.write_dataset_parts, spark.conf.get(open_files)
+
+    def watched(rows, folder, by, parts, *options):
+        assert not {"Exchange", "Sort"} & set(steps(plan_of(rows)))
+        # Without a file to spare, the writer would add a sort of its own.
+        assert int(spark.conf.get(open_files)) > len(parts)
+        n_parts.append(len(parts))
+        write(rows, folder, by, parts, *options)
+
+    monkeypatch.setattr(prepare, "write_dataset_parts", watched)
+    templates = {f"model {number}": CHATML for number in range(n_templates)}
+    prepare.prepare_for_templates(with_label(cards), templates, at("out"))
+    assert n_parts == per_scan
+    assert spark.conf.get(open_files) == before
+
+
 def test_a_request_is_parsed_once_even_under_a_filter(spark, data_dir, plan_of):
     plan = plan_of(prompts.parse_requests(spark, data_dir).where("status = 'ok'"))
     assert plan.count("from_json(StructField(values") == 1

@@ -74,8 +74,7 @@ def prompts_and_answers(examples: DataFrame, template: ChatTemplate = CHATML) ->
 def with_text_per_template(labelled: DataFrame, templates: Mapping[str, ChatTemplate]) -> DataFrame:
     """Repeat each row for each named template, adding ``template`` and its ``text``.
 
-    Each task's rows come grouped by template, as a partitioned writer needs them. They are sorted
-    before the long instruction is added.
+    The rows are not grouped by template: sorting them would spill every copy of a large input.
     """
     choices = (
         F.struct(
@@ -88,11 +87,8 @@ def with_text_per_template(labelled: DataFrame, templates: Mapping[str, ChatTemp
         for name, template in templates.items()
     )
     fields = ", ".join(f"{name}: string" for name in ("template", *_MARKERS))
-    repeated = (
-        labelled.withColumn("_question", narrative(dict(labelled.dtypes)))
-        .select("*", F.inline(F.array(*choices).cast(f"array<struct<{fields}>>")))
-        .sortWithinPartitions("template")
-    )
+    asked = labelled.withColumn("_question", narrative(dict(labelled.dtypes)))
+    repeated = asked.select("*", F.inline(F.array(*choices).cast(f"array<struct<{fields}>>")))
     per_row = _from_markers({name: F.col(name) for name in _MARKERS})
     text = chat_text(example_turns(F.col("_question")), per_row)
     return repeated.withColumn("text", text).drop("_question", *_MARKERS)

@@ -4,6 +4,7 @@ A prepared dataset has each example's ``text`` and ``label``, and the fields sho
 language model trains on the text and a tabular one on the fields; neither needs the CSV again.
 """
 
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import quote
 
@@ -17,6 +18,7 @@ from txnlab.operators.ordering import SEED
 from txnlab.operators.splitting import RATIOS, balanced_phases, phase_numbers
 from txnlab.plans.reports import report_label_counts
 from txnlab.schemas import LABEL_COLUMNS, TRANSACTION_KEY, require_columns
+from txnlab.session import using_setting
 from txnlab.sources.csv_tables import read_csv
 from txnlab.sources.datasets import (
     read_dataset,
@@ -27,6 +29,10 @@ from txnlab.sources.datasets import (
 from txnlab.sources.outputs import Part, part_path, require_apart
 from txnlab.sources.workspace import working_copy
 
+# A task has a file open for each template of a scan, and each file buffers one row group.
+TEMPLATES_PER_SCAN = 8
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 def read_labelled_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The label columns of a transaction CSV, and those of the shown columns that it has."""
@@ -100,7 +106,26 @@ def template_dataset(output: str, name: str) -> str:
 def prepare_for_templates(
     labelled: DataFrame, templates: Mapping[str, ChatTemplate], output: str
 ) -> DataFrame:
-    """Store one dataset per named template from a single scan, and return all of them."""
+    """Store one dataset per named template, and return all of them.
+
+    Each text goes straight to its template's file, with no sort or shuffle. ``labelled`` is scanned
+    once for every ``TEMPLATES_PER_SCAN`` templates, whose datasets are replaced together.
+    """
+    spark = labelled.sparkSession
+    if not templates:
+        return _template_examples(labelled, templates).drop("template")
+    # The texts share most of their wording, which Zstandard stores far smaller than Snappy does.
+    options = {"compression": "zstd", "parquet.block.size": _ROW_GROUP_BYTES}
+    # Spark falls back to sorting as soon as a task reaches this number of open files.
+    with using_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", TEMPLATES_PER_SCAN + 1):
+        for group in itertools.batched(templates.items(), TEMPLATES_PER_SCAN):
+            examples = _template_examples(labelled, dict(group))
+            parts = [{"template": _folder_name(name)} for name, _ in group]
+            write_dataset_parts(examples, output, ["template"], parts, options)
+    return spark.read.parquet(*(template_dataset(output, name) for name in templates))
+
+
+def _template_examples(labelled: DataFrame, templates: Mapping[str, ChatTemplate]) -> DataFrame:
     names = F.map_from_entries(
         F.array(*(F.struct(F.lit(_folder_name(name)), F.lit(name)) for name in templates)).cast(
             "array<struct<folder: string, name: string>>"
@@ -109,12 +134,7 @@ def prepare_for_templates(
     by_folder = {_folder_name(name): template for name, template in templates.items()}
     rendered = with_text_per_template(labelled, by_folder)
     named = rendered.withColumn("template_name", names[F.col("template")])
-    examples = select_examples(named, keep=["template", "template_name"])
-    if not templates:
-        return examples.drop("template")
-    write_dataset_parts(examples, output, ["template"], [{"template": name} for name in by_folder])
-    datasets = (template_dataset(output, name) for name in templates)
-    return labelled.sparkSession.read.parquet(*datasets)
+    return select_examples(named, keep=["template", "template_name"])
 
 
 def _folder_name(name: str) -> str:

@@ -1,7 +1,7 @@
 """Prepared datasets and backups, stored as Parquet."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,14 @@ def write_dataset(rows: DataFrame, folder: str) -> None:
 
 
 def write_dataset_parts(
-    rows: DataFrame, folder: str, by: Sequence[str], parts: Iterable[outputs.Part] = ()
+    rows: DataFrame,
+    folder: str,
+    by: Sequence[str],
+    parts: Iterable[outputs.Part] = (),
+    options: Mapping[str, object] | None = None,
 ) -> None:
     """Store one dataset per value of ``by``, leaving the datasets of other values untouched."""
-    outputs.replace_parts(rows, folder, by, parts, "parquet")
+    outputs.replace_parts(rows, folder, by, parts, "parquet", options)
 
 
 def write_whole_dataset_in_parts(
